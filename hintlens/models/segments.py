@@ -2,13 +2,12 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hintlens.functions.columns import named
+from hintlens.functions.columns import let, named
 from hintlens.models.features import with_features
 from hintlens.operators.profiles import RATES, graded_episodes
 from hintlens.schema import STUDENT
-from hintlens.session import cached, materialize
+from hintlens.session import materialize
 
 SEGMENTS = 4
 
@@ -16,22 +15,32 @@ SEGMENTS = 4
 STARTS = 2
 
 
+def _centres(points: DataFrame, segments: int, seed: int) -> list[tuple[float, ...]]:
+    few = points.select(*RATES).take(segments + 1)
+    if len(few) <= segments:
+        return [tuple(point) for point in few]
+    weighted = with_features(points, list(RATES))
+    fits = [
+        KMeans(k=segments, weightCol="count", seed=seed + start, maxIter=100).fit(weighted)
+        for start in range(STARTS)
+    ]
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return [tuple(centre.tolist()) for centre in best.clusterCenters()]
+
+
 def student_segments(log: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
     """Each student's three rates and k-means ``segment``, numbered by rising first-try rate.
 
     Many students have the same rates, so the fit runs on distinct points weighted by their count.
     """
     students = materialize(graded_episodes(log).groupBy(*STUDENT).agg(*named(**RATES)))
-    if students.isEmpty():
-        return students.withColumn("segment", F.lit(0))
-    points = with_features(materialize(students.groupBy(*RATES).count()), list(RATES))
-    with cached(points):
-        fits = [
-            KMeans(k=segments, weightCol="count", seed=seed + start, maxIter=100).fit(points)
-            for start in range(STARTS)
-        ]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centres = [tuple(centre) for centre in best.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    assigned = best.transform(with_features(students, list(RATES)))
-    return assigned.select(*students.columns, F.get(numbers, "prediction").alias("segment"))
+    centres = _centres(materialize(students.groupBy(*RATES).count()), segments, seed)
+    distances = ", ".join(
+        " + ".join(f"pow({rate} - {value!r}D, 2)" for rate, value in zip(RATES, centre))
+        for centre in sorted(centres)
+    )
+    nearest = let(
+        "int(array_position(distances, array_min(distances)) - 1)",
+        distances=f"CAST(array({distances}) AS array<double>)",
+    )
+    return students.select("*", *named(segment=nearest))

@@ -122,7 +122,7 @@ def bootstrap_hint_effect(
     return observed.join(spread, "week_no", "left")
 
 
-def _shuffled_totals(
+def shuffled_totals(
     generator: np.random.Generator, values: np.ndarray, counts: np.ndarray, drawn: int, times: int
 ) -> np.ndarray:
     """Totals of ``drawn`` values taken without replacement from a histogram, ``times`` over."""
@@ -154,7 +154,7 @@ def permutation_test_hint_effect(
 
     def shuffle(question: tuple, bins: pa.Table) -> pa.Table:
         bins = bins.sort_by("attempts")
-        totals = _shuffled_totals(
+        totals = shuffled_totals(
             _generator(seed, *(value.as_py() for value in question)),
             bins["attempts"].to_numpy(),
             bins["episodes"].to_numpy(),

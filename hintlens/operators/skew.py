@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
@@ -23,7 +23,7 @@ TIME_BLOCK_BITS = 10
 BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 1000
 SALTS = 512
-_HOT_KEY_SAMPLE = 0.02
+HOT_KEY_SAMPLE = 0.02
 
 
 def row_block(position: str) -> Column:
@@ -149,10 +149,9 @@ def lookup_join(
     The lookup is computed once and measured. Up to ``BROADCAST_BYTES`` it is broadcast and
     ``rows`` don't move; beyond that the join shuffles, with the hottest keys salted.
     """
-    size = Observation()
-    as_text = F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0) AS bytes")
-    lookup = materialize(lookup.observe(size, as_text))
-    if size.get.get("bytes", 0) <= BROADCAST_BYTES:
+    lookup = materialize(lookup)
+    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, list(keys), how)
 
@@ -162,7 +161,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
 
     The sample only decides which keys are spread. Every row is joined either way.
     """
-    counts = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+    counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
     hottest = counts.orderBy(F.desc("count")).limit(HOT_KEYS)
     hot = F.broadcast(materialize(hottest.select(*keys, F.lit(SALTS).alias("_salts"))))
     salts = F.coalesce("_salts", F.lit(1))
