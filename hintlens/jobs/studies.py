@@ -1,11 +1,10 @@
 """The two studies as complete jobs: from raw files to reports, and for every saved scope."""
 
-import logging
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
@@ -14,34 +13,32 @@ from hintlens.schema import QUESTION
 from hintlens.scope import ATTEMPTS_STUDY_SCOPE, TIME_STUDY_SCOPE, Scope, select_scope
 from hintlens.session import materialize
 from hintlens.sources import log_files
-from hintlens.sources.exports import write_report
+from hintlens.sources.exports import write_report, write_summary
 from hintlens.sources.stored import StoredTable
 
-logger = logging.getLogger(__name__)
-
 # Scopes are a job's parameters and become part of its plan. This many share one pass over the log.
 SCOPES_PER_PASS = 200
 
 
 @dataclass(frozen=True)
-class AttemptsStudy:
+class AttemptsResult:
     """The attempts study's ``summary`` per cohort, and the counts of ``rejected`` input."""
 
     summary: DataFrame
-    rejected: Row
+    rejected: DataFrame
 
 
 @dataclass(frozen=True)
-class TimeStudy:
+class TimeResult:
     """The time study's ``histogram``, a ``preview`` of outcomes, and ``rejected`` input."""
 
     histogram: DataFrame
     preview: DataFrame
-    rejected: Row
+    rejected: DataFrame
 
 
-def _read_scope(files: DataFrame, scope: Scope, folder: str) -> tuple[DataFrame, Row]:
-    """The scope's log in a table of files. How much was rejected is logged and saved."""
+def _read_scope(files: DataFrame, scope: Scope, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The scope's log in a table of files, and the counts saved as ``rejected``."""
     decoded = materialize(log_files.decode_log_files(files))
     counts = named(
         files="count(*)",
@@ -50,31 +47,21 @@ def _read_scope(files: DataFrame, scope: Scope, folder: str) -> tuple[DataFrame,
         rejected_entries="coalesce(sum(faulty), 0)",
     )
     totals = materialize(log_files.audit_log_files(decoded).agg(*counts))
-    totals.write.mode("overwrite").json(f"{folder}/rejected")
-    rejected = totals.first()
-    logger.info(describe_rejected(rejected))
-    return select_scope(log_files.list_entries(log_files.newest_lists(decoded)), scope), rejected
-
-
-def describe_rejected(rejected: Row) -> str:
-    """One sentence on how much of a study's input was set aside."""
-    return (
-        f"rejected {rejected.rejected_files} of {rejected.files} files and "
-        f"{rejected.rejected_entries} of {rejected.entries} entries"
-    )
+    write_summary(totals, folder, "rejected")
+    return select_scope(log_files.list_entries(log_files.newest_lists(decoded)), scope), totals
 
 
 def run_attempts_study(
     files: DataFrame, folder: str, scope: Scope = ATTEMPTS_STUDY_SCOPE
-) -> AttemptsStudy:
+) -> AttemptsResult:
     """Run the attempts study on raw log files, replacing ``attempts_report`` in ``folder``."""
     log, rejected = _read_scope(files, scope, folder)
     summary = materialize(attempts.hint_effect_by_attempts(log, scope))
     write_report(reports.summary_lines(summary), ["line_no"], folder, "attempts_report")
-    return AttemptsStudy(summary, rejected)
+    return AttemptsResult(summary, rejected)
 
 
-def run_time_study(files: DataFrame, folder: str, scope: Scope = TIME_STUDY_SCOPE) -> TimeStudy:
+def run_time_study(files: DataFrame, folder: str, scope: Scope = TIME_STUDY_SCOPE) -> TimeResult:
     """Run the time study on raw log files, replacing its outputs in ``folder``.
 
     They are the all-text tables ``hinted_outcomes`` and ``unhinted_outcomes``, the text
@@ -82,14 +69,14 @@ def run_time_study(files: DataFrame, folder: str, scope: Scope = TIME_STUDY_SCOP
     """
     log, rejected = _read_scope(files, scope, folder)
     outcomes = materialize(durations.student_outcomes(log))
-    for records in (durations.hinted_outcomes, durations.unhinted_outcomes):
-        records(outcomes).write.mode("overwrite").parquet(f"{folder}/{records.__name__}")
+    durations.hinted_outcomes(outcomes).write.parquet(f"{folder}/hinted_outcomes", "overwrite")
+    durations.unhinted_outcomes(outcomes).write.parquet(f"{folder}/unhinted_outcomes", "overwrite")
     histogram = materialize(durations.duration_histogram(outcomes))
     order = [F.desc("hinted"), "hi_s", F.desc("lo_s")]
     write_report(reports.duration_lines(histogram), order, folder, "duration_report")
     preview = durations.preview_outcomes(outcomes)
-    preview.write.mode("overwrite").json(f"{folder}/preview")
-    return TimeStudy(histogram, preview, rejected)
+    write_summary(preview, folder, "preview")
+    return TimeResult(histogram, preview, rejected)
 
 
 def write_rollup_report(log: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
-from hintlens.operators.answers import with_signatures
+from hintlens.operators.answers import look_up_signatures
 from hintlens.operators.hints import followed_mistakes
 from hintlens.operators.profiles import graded_episodes
 from hintlens.operators.skew import lookup_join
@@ -47,13 +47,10 @@ def _histories(log: DataFrame) -> DataFrame:
 
 
 def situated_mistakes(log: DataFrame) -> DataFrame:
-    """Each followed wrong try with its situation, the hint shown if any, and whether it was fixed."""
-    mistakes = materialize(
-        with_signatures(followed_mistakes(log)).select(
-            *STUDENT, *QUESTION, "signature", "hint_content", "fixed"
-        )
-    )
-    return lookup_join(mistakes, _histories(log), [*STUDENT, "week_no"])
+    """Each followed wrong try with its situation, any hint shown, and whether it was fixed."""
+    mistakes = materialize(followed_mistakes(log))
+    signed = look_up_signatures(mistakes, mistakes).drop("expected", "attempt", "matches")
+    return lookup_join(signed, _histories(log), [*STUDENT, "week_no"])
 
 
 def _over(*keys: str) -> str:

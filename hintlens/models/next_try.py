@@ -16,7 +16,7 @@ from hintlens.models.features import (
     logit,
     with_success_chance,
 )
-from hintlens.operators.events import EPISODE_FORWARD, events
+from hintlens.operators.events import events, scan_episodes
 from hintlens.operators.hints import MANY_HINTS, MANY_WRONG_TRIES
 from hintlens.operators.skew import count_before, last_before
 from hintlens.schema import EPISODE, EVENT_KEY, STUDENT
@@ -49,7 +49,7 @@ def _described_tries(log: DataFrame) -> DataFrame:
     rows = events(
         log, "is_hint", "is_try", "is_correct", "is_wrong", where=f"is_hint OR {GRADED_TRY}"
     )
-    history = EPISODE_FORWARD.scan(
+    history = scan_episodes(
         rows,
         wrong=count_before(WRONG_TRY),
         hints=count_before("is_hint"),

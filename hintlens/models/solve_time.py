@@ -19,8 +19,7 @@ from hintlens.models.features import (
     with_features,
 )
 from hintlens.operators.durations import UNDER_AN_HOUR, filter_duration
-from hintlens.operators.events import events, with_episode_values
-from hintlens.operators.skew import first_in_group
+from hintlens.operators.events import events, with_firsts
 from hintlens.schema import EPISODE, STUDENT
 from hintlens.session import materialize
 
@@ -41,7 +40,7 @@ _FEATURES = [
 def _described_outcomes(log: DataFrame) -> DataFrame:
     """Under-an-hour outcomes, with the ``steps`` and ``pace`` of the episode up to its anchor."""
     firsts = {
-        f"{kind}_{field}": first_in_group(field, f"is_{kind}")
+        f"{kind}_{field}": (field, f"is_{kind}")
         for kind in ("hint", "wrong", "correct")
         for field in ("seq", "ts")
     }
@@ -52,7 +51,7 @@ def _described_outcomes(log: DataFrame) -> DataFrame:
         solved_already=f"correct_seq <= {anchor_seq}",
     )
     outcomes = (
-        with_episode_values(events(log, "ts"), log, **firsts)
+        with_firsts(events(log, "ts"), log, **firsts)
         .where(f"correct_ts IS NOT NULL AND seq <= {anchor_seq}")
         .groupBy(*EPISODE, "correct_ts", *episode)
         .agg(*named(steps="count(*) - 1", start_ts="min(ts)"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
 from hintlens.functions.marks import GRADED_TRY
-from hintlens.operators.events import events
+from hintlens.operators.events import events, with_stretch
 from hintlens.operators.skew import SplitWindow, count_before, count_in_group, lookup_join
 from hintlens.schema import PROBLEM, SHARED_ACCOUNTS, STUDENT, STUDENT_PROBLEM
 from hintlens.session import materialize
@@ -33,7 +33,7 @@ PIECE_TRIES = 512
 # A first fit on about this many tries per problem leaves few passes to make over all of them.
 WARM_START_TRIES = 200_000
 
-_SEQUENCE = SplitWindow(STUDENT_PROBLEM, blocks=["part_no", "seq_block"], order=["part_no", "seq"])
+_SEQUENCE = SplitWindow(STUDENT_PROBLEM, order=["part_no", "seq"], blocks=["part_no", "stretch"])
 _PIECE = ["outcomes", "tries_before", "correct_before", "tries", "correct"]
 
 
@@ -110,7 +110,7 @@ def _pieces(log: DataFrame) -> DataFrame:
     """Distinct pieces with their ``copies``. Only a cut sequence needs to know its ``owner``."""
     tries = events(log.where(~F.col("username").isin(*SHARED_ACCOUNTS)), "is_correct", where=GRADED_TRY)
     placed = _SEQUENCE.scan(
-        tries,
+        with_stretch(tries),
         tries_before=count_before(),
         correct_before=count_before("is_correct"),
         tries=count_in_group(),

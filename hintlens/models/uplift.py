@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from hintlens.functions.columns import named
 from hintlens.functions.marks import CORRECT_TRY, GRADED_TRY
 from hintlens.models.features import GroupMeans, fit_success_model, logit, with_success_chance
-from hintlens.operators.events import events, with_episode_values
-from hintlens.operators.skew import first_in_group
+from hintlens.operators.events import events, with_firsts
 from hintlens.schema import EPISODE, QUESTION, STUDENT
 from hintlens.session import materialize
 
@@ -31,12 +30,12 @@ _FEATURES = [logit(f"{group}_{name}") for group in ("student", "question") for n
 
 def _retries(log: DataFrame) -> DataFrame:
     """Per episode with a graded try: its retries and successes with and without a hint."""
-    tries = with_episode_values(
+    tries = with_firsts(
         events(log, where=GRADED_TRY),
         log,
-        opening_seq=first_in_group("seq", GRADED_TRY),
-        solved_seq=first_in_group("seq", CORRECT_TRY),
-        hint_seq=first_in_group("seq", "is_hint"),
+        opening_seq=("seq", GRADED_TRY),
+        solved_seq=("seq", CORRECT_TRY),
+        hint_seq=("seq", "is_hint"),
     ).where("solved_seq IS NULL OR seq <= solved_seq")
     counts = {"opened_well": "count_if(seq = opening_seq AND seq = solved_seq)"}
     for arm, in_arm in _ARMS.items():

@@ -12,8 +12,8 @@ A *signature* says what an answer got right or wrong. It is the first of these t
 ``No_Match``              none does
 ========================  =====================================================================
 
-A *cluster* is a question with a signature. Signatures depend on one row's texts alone and need no
-shuffle.
+A *cluster* is a question with a signature. A signature depends on the two texts alone, so batch
+jobs work it out once per distinct pair of texts.
 """
 
 from pyspark.sql import DataFrame
@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 
 from hintlens.functions.arithmetic import nodes_of, value_of
 from hintlens.functions.columns import let, named
-from hintlens.functions.times import epoch_seconds, whole_seconds
-from hintlens.operators.skew import SplitWindow, count_before, count_in_group, row_block, time_block
+from hintlens.functions.times import whole_seconds
+from hintlens.operators.skew import SplitWindow, count_before, count_in_group, lookup_join
 from hintlens.schema import QUESTION
-from hintlens.session import materialize
 
 TOLERANCE = 1e-9
 
@@ -36,12 +35,11 @@ FRACTION = "Fraction"
 NO_MATCH = "No_Match"
 INVALID = "Invalid"
 
+_TEXTS = ["expected", "attempt"]
+_DETAILS = [*QUESTION, "username", "ts", *_TEXTS]
+
 # Dated members come first, by time; the undated follow by id.
-_CLUSTER_ORDER = SplitWindow(
-    keys=[*QUESTION, "signature"],
-    blocks=["undated", "block"],
-    order=["undated", "second", "submission_id"],
-)
+_CLUSTER_ORDER = SplitWindow([*QUESTION, "signature"], order=["undated", "ts", "submission_id"])
 
 
 def agree(expected: str, attempt: str) -> str:
@@ -82,7 +80,7 @@ def with_grades(rows: DataFrame) -> DataFrame:
 
     ``correct`` is null if either text isn't valid. Where it is false the answer is *incorrect*.
     """
-    values = {f"{side}_value": value_of(side) for side in ("expected", "attempt")}
+    values = {f"{side}_value": value_of(side) for side in _TEXTS}
     return rows.withColumns(values).select("*", *named(correct=_CORRECT))
 
 
@@ -123,10 +121,9 @@ def _pairs() -> str:
 
 
 def _with_nodes(rows: DataFrame) -> DataFrame:
-    sides = ("expected", "attempt")
     return (
-        rows.withColumns({f"{side}_nodes": nodes_of(side) for side in sides})
-        .selectExpr("*", *(f"{side}_nodes[0].value AS {side}_value" for side in sides))
+        rows.withColumns({f"{side}_nodes": nodes_of(side) for side in _TEXTS})
+        .selectExpr("*", *(f"{side}_nodes[0].value AS {side}_value" for side in _TEXTS))
         .select("*", *named(correct=_CORRECT))
     )
 
@@ -142,21 +139,22 @@ def with_signatures(rows: DataFrame) -> DataFrame:
     """Add ``signature``, and ``matches`` for the signatures that list paths."""
     matches = """IF(size(pairs) > 0,
         transform(pairs, p -> struct(p.path, p.value, p.expected_text, p.attempt_text)), NULL)"""
-    return (
-        _with_nodes(rows)
-        .select("*", *named(label=_LABEL))
-        .select("*", *named(pairs=f"IF(label IS NULL, {_pairs()}, NULL)"))
-        .select(*rows.columns, *named(signature=_SIGNATURE, matches=matches))
+    verdict = let(
+        f"array(struct({_SIGNATURE} AS signature, {matches} AS matches))",
+        label=_LABEL,
+        pairs=f"IF(label IS NULL, {_pairs()}, NULL)",
     )
+    # As a generator's output the signature is computed once, even if a caller filters on it.
+    return _with_nodes(rows).selectExpr(*rows.columns, f"inline_outer({verdict})")
 
 
 def _texts(submissions: DataFrame) -> DataFrame:
-    return distinct_submissions(submissions, "expected", "attempt")
+    return distinct_submissions(submissions, *_TEXTS)
 
 
 def expression_nodes(submissions: DataFrame) -> DataFrame:
     """One row per submission, side and node, with the node's path, value and exact text."""
-    sides = _texts(submissions).unpivot("submission_id", ["expected", "attempt"], "side", "source")
+    sides = _texts(submissions).unpivot("submission_id", _TEXTS, "side", "source")
     nodes = sides.withColumn("nodes", nodes_of("source")).select("*", F.inline("nodes"))
     return nodes.selectExpr(
         "submission_id", "side", "path", "value", "substr(source, start, size) AS text"
@@ -175,15 +173,21 @@ def label_errors(submissions: DataFrame) -> DataFrame:
 
 def match_subexpressions(submissions: DataFrame) -> DataFrame:
     """One row per matched pair of each submission, whatever its error label."""
-    # A plain `inline` would have Spark match every row twice more, to skip the empty ones.
-    pairs = with_pairs(_texts(submissions)).select("submission_id", F.inline_outer("pairs"))
-    return pairs.where("path IS NOT NULL")
+    pairs = with_pairs(submissions.select(*_TEXTS).distinct()).select(*_TEXTS, "pairs")
+    matched = lookup_join(_texts(submissions), pairs, _TEXTS)
+    return matched.select("submission_id", F.inline("pairs"))
+
+
+def look_up_signatures(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Like :func:`with_signatures`, but matching each distinct pair of ``texts`` only once."""
+    signatures = with_signatures(texts.select(*_TEXTS).distinct())
+    signed = lookup_join(rows, signatures, _TEXTS, "left").fillna({"signature": INVALID})
+    return signed.select(*rows.columns, "signature", "matches")
 
 
 def sign_submissions(submissions: DataFrame) -> DataFrame:
     """Each submission once, with all its columns, its ``signature`` and its ``matches``."""
-    columns = [*QUESTION, "username", "ts", "expected", "attempt"]
-    return with_signatures(distinct_submissions(submissions, *columns))
+    return look_up_signatures(distinct_submissions(submissions, *_DETAILS), submissions)
 
 
 def cluster_answers(submissions: DataFrame) -> DataFrame:
@@ -191,23 +195,15 @@ def cluster_answers(submissions: DataFrame) -> DataFrame:
 
     Members stay rows, because the correct answers to one question can be most of the table.
     """
-    signed = materialize(sign_submissions(submissions))
-    ordered = signed.withColumns(
-        {
-            "undated": F.isnull("ts"),
-            "second": F.coalesce(epoch_seconds("ts"), F.lit(0)),
-            "block": F.coalesce(time_block("ts"), row_block("submission_id")),
-        }
-    )
-    placed = _CLUSTER_ORDER.scan(ordered, pos=count_before(), cluster_size=count_in_group())
-    return placed.select(*signed.columns, "pos", "cluster_size")
+    signed = sign_submissions(submissions).withColumn("undated", F.isnull("ts"))
+    placed = _CLUSTER_ORDER.scan(signed, pos=count_before(), cluster_size=count_in_group())
+    return placed.drop("undated")
 
 
 def cluster_sizes(submissions: DataFrame) -> DataFrame:
     """Each cluster's members, time span and smallest submission id. Works on a stream."""
-    signed = with_signatures(distinct_submissions(submissions, *QUESTION, "ts", "expected", "attempt"))
-    return signed.groupBy(*QUESTION, "signature").agg(
-        *named(
-            members="count(*)", first_ts="min(ts)", last_ts="max(ts)", example_id="min(submission_id)"
-        )
+    rows = distinct_submissions(submissions, *QUESTION, "ts", *_TEXTS)
+    sizes = named(
+        members="count(*)", first_ts="min(ts)", last_ts="max(ts)", example_id="min(submission_id)"
     )
+    return with_signatures(rows).groupBy(*QUESTION, "signature").agg(*sizes)

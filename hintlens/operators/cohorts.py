@@ -9,22 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hintlens.operators.events import EPISODE_FORWARD, events, flag_rows
+from hintlens.operators.events import STRETCH, clean_log, flag_rows, with_stretch
 from hintlens.schema import EPISODE, EVENT_FIELDS, LOG_COLUMNS, STUDENT_PROBLEM
 
 
 def with_cohorts(log: DataFrame, **units: Sequence[str]) -> DataFrame:
     """Each event with one flag per keyword: whether that unit of it has a hint.
 
-    A unit is any subset of the episode's key. Flags are worked out on one row per block of an
-    episode and joined back by block, so no unit's events meet in one task.
+    A unit is any subset of the episode's key. Flags are worked out on one row per stretch of an
+    episode and joined back by stretch, so no unit's events meet in one task.
     """
-    block = EPISODE_FORWARD.block_keys
-    blocks = flag_rows(log).groupBy(*block).agg(F.max("is_hint").alias("has_hint"))
-    flags = blocks.withColumns(
-        {name: F.max("has_hint").over(Window.partitionBy(*unit)) for name, unit in units.items()}
+    stretches = with_stretch(flag_rows(log)).groupBy(*STRETCH).agg(F.max("is_hint").alias("hint"))
+    flags = stretches.withColumns(
+        {name: F.max("hint").over(Window.partitionBy(*unit)) for name, unit in units.items()}
     )
-    return events(log, *EVENT_FIELDS).join(flags, block).select(*LOG_COLUMNS, *units)
+    return with_stretch(clean_log(log)).join(flags, STRETCH).select(*LOG_COLUMNS, *units)
 
 
 def split_cohorts(log: DataFrame) -> DataFrame:

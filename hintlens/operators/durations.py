@@ -19,7 +19,6 @@ from hintlens.operators.milestones import Pick
 from hintlens.operators.skew import SplitWindow, count_before, count_in_group
 from hintlens.schema import PROBLEM, STUDENT, STUDENT_PROBLEM
 from hintlens.scope import TIME_STUDY_SCOPE, Scope, select_scope, tag_scopes
-from hintlens.session import materialize
 
 Range = tuple[int, int]
 
@@ -178,13 +177,8 @@ def preview_outcomes(outcomes: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
 def size_matched_mean(outcomes: DataFrame) -> DataFrame:
     """Under-an-hour means with the unhinted cohort cut, by student, to the hinted one's size."""
     in_range = filter_duration(outcomes).select(*STUDENT, "hinted", "duration_s")
-    # Ranges of students make even blocks however the ids are spread. They come from a sample, so
-    # they are fixed before use.
-    ranges = materialize(
-        in_range.repartitionByRange(*STUDENT).withColumn("student_range", F.spark_partition_id())
-    )
-    ranked = SplitWindow(keys=[], blocks=["student_range"], order=STUDENT).scan(
-        ranges, unhinted_before=count_before("NOT hinted"), hinted_size=count_in_group("hinted")
+    ranked = SplitWindow(keys=[], order=STUDENT).scan(
+        in_range, unhinted_before=count_before("NOT hinted"), hinted_size=count_in_group("hinted")
     )
     kept = "hinted OR unhinted_before < hinted_size"
     summary = ranked.groupBy("hinted").agg(

@@ -1,6 +1,5 @@
 """From raw log rows to events: cleaning, flags, order and pooling."""
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,61 +8,73 @@ from pyspark.sql import functions as F
 from hintlens.functions import times
 from hintlens.functions.columns import named
 from hintlens.functions.marks import FLAGS, GRADE
-from hintlens.operators.skew import (
-    Fold,
-    SplitWindow,
-    count_before,
-    count_in_group,
-    first_in_group,
-    row_block,
-    time_block,
-)
+from hintlens.operators.skew import Fold, SplitWindow, count_before, count_in_group
 from hintlens.schema import EPISODE, EVENT_FIELDS, EVENT_KEY, LOG_COLUMNS, QUESTION, STUDENT
 
-# An episode's events in stored order. A shared account makes episodes of any length.
-EPISODE_FORWARD = SplitWindow(keys=EPISODE, blocks=["seq_block"], order=["seq"])
-EPISODE_BACKWARD = replace(EPISODE_FORWARD, descending=True)
+# A shared account makes episodes of any length. Joins and windows therefore take an episode in
+# stretches of 2**14 positions.
+STRETCH_BITS = 14
+STRETCH = [*EPISODE, "stretch"]
 
-_STUDENT_BY_TIME = SplitWindow(STUDENT, blocks=["time_block"], order=["ts", *QUESTION, "seq"])
+_STUDENT_BY_TIME = SplitWindow(keys=STUDENT, order=["ts", *QUESTION, "seq"])
 
 
 def flag_rows(log: DataFrame) -> DataFrame:
-    """Rows that have a time, with their ``grade``, flags and ``seq_block``.
+    """Rows that have a time, cut to whole seconds, with their ``grade`` and flags.
 
     Repeated rows stay. They don't change a minimum or a maximum, so aggregates of that kind start
     here and save a shuffle; anything that counts starts from :func:`events`.
     """
-    whole_second = F.window("ts", "1 second").start.alias("ts")
-    graded = log.where("ts IS NOT NULL").select(
-        *(whole_second if column == "ts" else column for column in log.columns),
-        row_block("seq").alias("seq_block"),
-        *named(grade=GRADE),
-    )
+    columns = ("window(ts, '1 second').start AS ts" if c == "ts" else c for c in log.columns)
+    graded = log.where("ts IS NOT NULL").selectExpr(*columns, f"{GRADE} AS grade")
     return graded.select("*", *named(**FLAGS))
 
 
 def events(log: DataFrame, *columns: str, where: str = "true") -> DataFrame:
-    """Each event that meets ``where`` once, with its key, ``seq_block`` and ``columns``.
+    """Each event that meets ``where`` once, with its key and ``columns``. Works on a stream.
 
     Rows with the same key are copies, so only the columns asked for need to be shuffled.
     """
-    return flag_rows(log).where(where).select(*EVENT_KEY, "seq_block", *columns).distinct()
+    return flag_rows(log).where(where).select(*EVENT_KEY, *columns).distinct()
+
+
+def with_stretch(rows: DataFrame) -> DataFrame:
+    """Add the number of the ``stretch`` of its episode that each row lies in."""
+    return rows.selectExpr("*", f"seq >> {STRETCH_BITS} AS stretch")
+
 
+def scan_episodes(rows: DataFrame, backward: bool = False, **folds: Fold) -> DataFrame:
+    """Add folds over each episode's event ``rows`` in stored order, or from its end backward."""
+    window = SplitWindow(keys=EPISODE, order=["seq"], blocks=["stretch"], descending=backward)
+    return window.scan(with_stretch(rows), **folds).drop("stretch")
 
-def with_episode_values(rows: DataFrame, log: DataFrame, **firsts: Fold) -> DataFrame:
-    """Give event ``rows`` values from their whole episode in ``log``, such as its first hint."""
-    values = EPISODE_FORWARD.per_block(flag_rows(log), **firsts).drop("blocks")
-    return rows.join(values, EPISODE_FORWARD.block_keys)
+
+def with_firsts(rows: DataFrame, log: DataFrame, **firsts: tuple[str, str]) -> DataFrame:
+    """Give event ``rows`` values from the first events of their episode in ``log``.
+
+    ``hint_ts=("ts", "is_hint")`` adds the time of the first hint. The values are found per
+    stretch, settled among an episode's stretches, and joined back by stretch.
+    """
+    in_stretch = {
+        name: f"min_by({value}, IF({condition}, seq, NULL))"
+        for name, (value, condition) in firsts.items()
+    }
+    episode = f"""PARTITION BY {", ".join(EPISODE)} ORDER BY stretch
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"""
+    in_episode = {name: f"first({name}, true) OVER ({episode})" for name in firsts}
+    stretches = with_stretch(flag_rows(log)).groupBy(*STRETCH).agg(*named(**in_stretch))
+    values = stretches.select(*STRETCH, *named(**in_episode))
+    return with_stretch(rows).join(values, STRETCH).drop("stretch")
 
 
 def classify_events(log: DataFrame) -> DataFrame:
     """Each event's key with its grade and whether it is a hint, a try, correct or wrong."""
-    return events(log, "is_hint", "is_try", "grade", "is_correct", "is_wrong").drop("seq_block")
+    return events(log, "is_hint", "is_try", "grade", "is_correct", "is_wrong")
 
 
 def clean_log(log: DataFrame, where: str = "true") -> DataFrame:
     """The events that meet ``where``, with the log's own columns."""
-    return events(log, *EVENT_FIELDS, where=where).drop("seq_block")
+    return events(log, *EVENT_FIELDS, where=where)
 
 
 def hint_events(log: DataFrame) -> DataFrame:
@@ -104,7 +115,7 @@ def rebase_events(log: DataFrame, *columns: str, origin: str = times.ORIGIN) ->
     The first stored event falls on ``origin``. It need not be the earliest, so offsets can be
     negative.
     """
-    based = with_episode_values(events(log, "ts", *columns), log, base_ts=first_in_group("ts"))
+    based = with_firsts(events(log, "ts", *columns), log, base_ts=("ts", "true"))
     offsets = based.select(
         *EVENT_KEY, *columns, times.elapsed_seconds("base_ts", "ts").alias("offset_s")
     )
@@ -123,8 +134,7 @@ def student_timeline(log: DataFrame) -> DataFrame:
 
     Events in the same second are ordered by question and ``seq``.
     """
-    rows = clean_log(log).withColumn("time_block", time_block("ts"))
-    counted = _STUDENT_BY_TIME.scan(rows, earlier=count_before(), total=count_in_group())
+    counted = _STUDENT_BY_TIME.scan(clean_log(log), earlier=count_before(), total=count_in_group())
     return counted.select(
         *LOG_COLUMNS, *named(position="total - earlier", position_asc="earlier + 1")
     )

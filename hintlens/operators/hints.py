@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
 from hintlens.functions.marks import CORRECT_TRY, GRADED_TRY, WRONG_TRY
-from hintlens.functions.times import epoch_seconds
+from hintlens.functions.times import elapsed_seconds
 from hintlens.operators.answers import with_signatures
 from hintlens.operators.attempts import episode_status
 from hintlens.operators.durations import UNDER_AN_HOUR
-from hintlens.operators.events import EPISODE_BACKWARD, EPISODE_FORWARD, events, flag_rows
-from hintlens.operators.skew import SplitWindow, count_before, last_before, time_block
+from hintlens.operators.events import events, flag_rows, scan_episodes
+from hintlens.operators.skew import SplitWindow, count_before, last_before
 from hintlens.schema import EPISODE, EVENT_KEY, QUESTION
 
 # The timing table's last row and column stand for this many or more.
@@ -23,9 +23,7 @@ STRUGGLE_TRIES = 3
 _HINT_OR_GRADED_TRY = f"is_hint OR {GRADED_TRY}"
 
 # Backwards in time. Within a second, tries are passed before hints and the lowest seq last.
-_EPISODE_NEWEST_FIRST = SplitWindow(
-    keys=EPISODE, blocks=["time_block"], order=["second", "is_try", "seq"], descending=True
-)
+_EPISODE_NEWEST_FIRST = SplitWindow(keys=EPISODE, order=["ts", "is_try", "seq"], descending=True)
 
 
 def hint_content_ranking(log: DataFrame) -> DataFrame:
@@ -55,7 +53,7 @@ def hint_content_ranking(log: DataFrame) -> DataFrame:
 def hint_timing_effect(log: DataFrame) -> DataFrame:
     """Success rate of a try by the wrong tries and hints before it, up to the first success."""
     rows = events(log, "is_hint", "is_try", "is_correct", "is_wrong", where=_HINT_OR_GRADED_TRY)
-    history = EPISODE_FORWARD.scan(
+    history = scan_episodes(
         rows,
         wrong=count_before(WRONG_TRY),
         hints=count_before("is_hint"),
@@ -80,8 +78,9 @@ def followed_mistakes(log: DataFrame) -> DataFrame:
     ``hint_content`` is the first such hint's text.
     """
     columns = ["is_hint", "is_try", "is_correct", "attempt", "score", "answer"]
-    ahead = EPISODE_BACKWARD.scan(
+    ahead = scan_episodes(
         events(log, *columns, where=_HINT_OR_GRADED_TRY),
+        backward=True,
         fixed=last_before("is_correct", "is_try"),
         hinted=last_before("is_hint"),
         following=last_before("struct(score)"),
@@ -146,17 +145,17 @@ def hint_followups(log: DataFrame) -> DataFrame:
     This as-of join is one backward pass over hints and correct tries together, so a long episode
     costs its length, not hints times tries.
     """
-    rows = events(log, "ts", "score", "is_try", where=f"is_hint OR {CORRECT_TRY}").withColumns(
-        {"second": epoch_seconds("ts"), "time_block": time_block("ts")}
-    )
     ahead = _EPISODE_NEWEST_FIRST.scan(
-        rows, next_seq=last_before("seq", "is_try"), next_second=last_before("second", "is_try")
+        events(log, "ts", "score", "is_try", where=f"is_hint OR {CORRECT_TRY}"),
+        next_seq=last_before("seq", "is_try"),
+        next_ts=last_before("ts", "is_try"),
     )
-    in_time = f"next_second - second <= {UNDER_AN_HOUR[1]}"
-    return ahead.where("NOT is_try").selectExpr(
+    hints = ahead.where("NOT is_try").withColumn("wait_s", elapsed_seconds("ts", "next_ts"))
+    in_time = f"wait_s <= {UNDER_AN_HOUR[1]}"
+    return hints.selectExpr(
         *EVENT_KEY,
         "ts AS hint_ts",
         "score AS hint_content",
         f"IF({in_time}, next_seq, NULL) AS correct_seq",
-        f"IF({in_time}, next_second - second, NULL) AS wait_s",
+        f"IF({in_time}, wait_s, NULL) AS wait_s",
     )

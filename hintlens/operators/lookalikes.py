@@ -4,7 +4,8 @@ Similarity is the Jaccard index of two texts' three-character pieces. Comparing
 question would be quadratic. Instead they are sorted many times, each time by a fresh string of
 MinHash digits, which puts texts with many pieces in common next to each other (the idea of LSH
 Forest: Bawa, Condie and Ganesan, 2005). Texts that are adjacent in any order are compared exactly.
-Work is linear in the number of texts, however many of them look alike.
+Each order costs one sort, however many texts look alike. Crowded questions need more orders, so
+their number is doubled until the second half of them hardly improves on the first.
 """
 
 import numpy as np
@@ -12,23 +13,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hintlens.functions.columns import named
+from hintlens.functions.columns import let, named
 from hintlens.operators.answers import incorrect_answers
 from hintlens.operators.mistakes import WITHOUT_SPACES
 from hintlens.operators.skew import SplitWindow, last_before
 from hintlens.schema import QUESTION
 from hintlens.session import materialize
 
-ORDERINGS = 24
+FIRST_ORDERINGS = 12
 
-# A sort key is eight MinHash digits of one byte each. Texts that differ in the first two digits
-# are not worth comparing; the next two split crowded neighbourhoods.
+# The search is settled when, among texts with a close neighbour, few gained much from the last
+# doubling.
+CLOSE_SIMILARITY = 0.6
+NOTABLE_GAIN = 0.1
+SETTLED_SHARE = 0.04
+
+# A sort key is eight MinHash digits of one byte each.
 _DIGITS = 8
-_SORTED = SplitWindow(
-    keys=[*QUESTION, "ordering", "first_digits"],
-    blocks=["more_digits"],
-    order=["sort_key", "attempt_text"],
-)
+_SORTED = SplitWindow(keys=[*QUESTION, "ordering"], order=["sort_key", "attempt_text"])
+_TEXT = [*QUESTION, "attempt_text"]
 
 
 def _pieces(text: str) -> str:
@@ -37,63 +40,72 @@ def _pieces(text: str) -> str:
     return f"array_distinct(transform({starts}, start -> substr({text}, start, 3)))"
 
 
-def _sort_keys(piece_hashes: Column, orderings: int, seed: int) -> Column:
+def _sort_keys(piece_hashes: Column, orderings: range) -> Column:
     """One 64-bit sort key per ordering, from the hashes of a text's pieces."""
 
     def minhash_keys(hashes: pa.Array) -> pa.Array:
         values = hashes.flatten().to_numpy().view(np.uint64)
         lengths = hashes.value_lengths().to_numpy()
         starts = np.cumsum(lengths) - lengths
-        factors = np.random.default_rng(seed).integers(
-            0, 2**64, (orderings, _DIGITS), dtype=np.uint64
-        )
-        keys = np.zeros((len(hashes), orderings, _DIGITS), np.uint8)
-        for (ordering, digit), factor in np.ndenumerate(factors | 1):
-            keys[:, ordering, digit] = np.minimum.reduceat(values * factor, starts) >> 24
-        offsets = np.arange(len(hashes) + 1, dtype=np.int32) * orderings
+        keys = np.zeros((len(hashes), len(orderings), _DIGITS), np.uint8)
+        for index, ordering in enumerate(orderings):
+            factors = np.random.default_rng(ordering).integers(2**64, size=_DIGITS, dtype=np.uint64)
+            for digit, factor in enumerate(factors | 1):
+                keys[:, index, digit] = np.minimum.reduceat(values * factor, starts) >> 24
+        offsets = np.arange(len(hashes) + 1, dtype=np.int32) * len(orderings)
         return pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())
 
     return F.arrow_udf(minhash_keys, "array<bigint>")(piece_hashes)
 
 
-def nearest_texts(texts: DataFrame, orderings: int = ORDERINGS, seed: int = 0) -> DataFrame:
-    """For distinct ``attempt_text`` values per question: the best ``neighbour`` found, if any.
-
-    ``similarity`` is exact for the pair given. More ``orderings`` find the very best more often.
-    """
-    texts = materialize(texts)
+def _compare_adjacent(texts: DataFrame, orderings: range) -> DataFrame:
+    """Each text with each ``candidate`` next to it, and the first ``ordering`` that showed it."""
     hashes = F.expr(f"transform({_pieces('attempt_text')}, piece -> xxhash64(piece))")
-    keyed = materialize(texts.withColumn("sort_keys", _sort_keys(hashes, orderings, seed)))
-    entries = keyed.selectExpr(
-        *QUESTION, "attempt_text", "posexplode(sort_keys) AS (ordering, sort_key)"
-    ).selectExpr("*", "sort_key >> 48 AS first_digits", "sort_key >> 32 AS more_digits")
-    adjacent = (
-        _SORTED.scan(entries, other=last_before("attempt_text"))
-        .where("other IS NOT NULL")
-        .selectExpr(
-            *QUESTION, "least(attempt_text, other) AS one", "greatest(attempt_text, other) AS other"
-        )
-        .distinct()
+    keyed = texts.select(*_TEXT, _sort_keys(hashes, orderings).alias("sort_keys"))
+    entries = keyed.selectExpr(*_TEXT, "posexplode_outer(sort_keys) AS (ordering, sort_key)")
+    pair = named(one="least(attempt_text, previous)", other="greatest(attempt_text, previous)")
+    pairs = (
+        _SORTED.scan(entries, previous=last_before("attempt_text"))
+        .groupBy(*QUESTION, *pair)
+        .agg(*named(ordering=f"min(ordering) + {orderings.start}"))
     )
-    compared = (
-        adjacent.select("*", *named(these=_pieces("one"), those=_pieces("other")))
-        .selectExpr("*", "size(array_intersect(these, those)) AS shared")
-        .selectExpr("*", "shared / (size(these) + size(those) - shared) AS similarity")
-        .selectExpr(
-            *QUESTION, "stack(2, one, other, other, one) AS (attempt_text, neighbour)", "similarity"
-        )
+    similarity = let(
+        "shared / (size(these) + size(those) - shared)",
+        these=_pieces("one"),
+        those=_pieces("other"),
+        shared="size(array_intersect(these, those))",
     )
-    best = "min(IF(similarity > 0, struct(-similarity AS rank, neighbour), NULL))"
+    # The first text of an order is paired with itself, which keeps a row for a text that is alone.
+    candidate = "IF(similarity > 0 AND one != other, struct(similarity, neighbour), NULL)"
     return (
-        compared.unionByName(texts, allowMissingColumns=True)
-        .groupBy(*QUESTION, "attempt_text")
-        .agg(*named(best=best))
-        .selectExpr(*QUESTION, "attempt_text", "best.neighbour", "-best.rank AS similarity")
+        pairs.select("*", *named(similarity=similarity))
+        .selectExpr("*", "stack(2, one, other, other, one) AS (attempt_text, neighbour)")
+        .select(*_TEXT, "ordering", *named(candidate=candidate))
     )
 
 
-def nearest_wrong_answer(submissions: DataFrame, orderings: int = ORDERINGS) -> DataFrame:
+def nearest_texts(texts: DataFrame) -> DataFrame:
+    """For distinct ``attempt_text`` values per question: the best ``neighbour`` found, if any.
+
+    ``similarity`` is exact for the pair given.
+    """
+    used = FIRST_ORDERINGS
+    candidates = _compare_adjacent(texts, range(used))
+    while True:
+        halfway = f"coalesce(max(candidate.similarity) FILTER (WHERE ordering < {used // 2}), 0)"
+        best = materialize(
+            candidates.groupBy(*_TEXT).agg(*named(candidate="max(candidate)", halfway=halfway))
+        )
+        close = best.where(f"candidate.similarity >= {CLOSE_SIMILARITY}D")
+        gained = close.selectExpr(f"avg(int(candidate.similarity - halfway > {NOTABLE_GAIN}D))")
+        if (gained.first()[0] or 0) <= SETTLED_SHARE:
+            return best.select(*_TEXT, "candidate.neighbour", "candidate.similarity")
+        so_far = best.select(*_TEXT, F.lit(0).alias("ordering"), "candidate")
+        candidates = so_far.unionByName(_compare_adjacent(best, range(used, 2 * used)))
+        used *= 2
+
+
+def nearest_wrong_answer(submissions: DataFrame) -> DataFrame:
     """A near-best lookalike, on the same question, for each distinct incorrect answer."""
     wrong = incorrect_answers(submissions.select(*QUESTION, "expected", "attempt").distinct())
-    texts = wrong.select(*QUESTION, *named(attempt_text=WITHOUT_SPACES)).distinct()
-    return nearest_texts(texts, orderings)
+    return nearest_texts(wrong.select(*QUESTION, *named(attempt_text=WITHOUT_SPACES)).distinct())

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from hintlens.functions.columns import named
 from hintlens.functions.marks import CORRECT_TRY, GRADED_TRY
 from hintlens.functions.times import elapsed_seconds
-from hintlens.operators.events import events, flag_rows, with_episode_values
-from hintlens.operators.skew import first_in_group
+from hintlens.operators.events import events, flag_rows, with_firsts
 from hintlens.schema import EPISODE, QUESTION, STUDENT
 
 # Shares of a group of episodes, as aggregates over the columns of `episode_results`.
@@ -38,11 +37,11 @@ def question_difficulty(log: DataFrame) -> DataFrame:
 
     The exact median keeps one counter per distinct number of tries, not the episodes themselves.
     """
-    tries = with_episode_values(
+    tries = with_firsts(
         events(log, where=GRADED_TRY),
         log,
-        solved_seq=first_in_group("seq", CORRECT_TRY),
-        hint_seq=first_in_group("seq", "is_hint"),
+        solved_seq=("seq", CORRECT_TRY),
+        hint_seq=("seq", "is_hint"),
     )
     episodes = (
         tries.groupBy(*EPISODE, *named(hinted="hint_seq IS NOT NULL"))

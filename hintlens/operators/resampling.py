@@ -25,9 +25,6 @@ PROFILES_PER_SHARD = 1000
 # NumPy draws without replacement only from fewer items than this.
 EXACT_DRAW_EPISODES = 10**9
 
-# A question's episodes are drawn from this many lots, so that no task sorts them all.
-_LOT_BITS = 10
-
 _PROFILE = ["hinted_episodes", "unhinted_episodes", "hinted_attempts", "unhinted_attempts"]
 _DIFFERENCE = "hinted_attempts / hinted_episodes - unhinted_attempts / unhinted_episodes"
 _BOTH_COHORTS = "hinted_episodes > 0 AND unhinted_episodes > 0"
@@ -203,10 +200,9 @@ def balanced_cohort_sample(episodes: DataFrame, seed: int = 0) -> DataFrame:
 
     Each episode gets a ticket by hashing its key with the seed, and the lowest tickets win.
     """
-    tickets = materialize(episodes).withColumn("ticket", F.xxhash64(F.lit(seed), *EPISODE))
-    lots = tickets.withColumn("lot", F.shiftright("ticket", 64 - _LOT_BITS))
-    ranked = SplitWindow(keys=QUESTION, blocks=["lot"], order=["ticket", *STUDENT]).scan(
-        lots,
+    tickets = episodes.withColumn("ticket", F.xxhash64(F.lit(seed), *EPISODE))
+    ranked = SplitWindow(keys=QUESTION, order=["ticket", *STUDENT]).scan(
+        tickets,
         hinted_before=count_before("hinted"),
         unhinted_before=count_before("NOT hinted"),
         hinted_size=count_in_group("hinted"),

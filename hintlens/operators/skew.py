@@ -6,53 +6,43 @@ or join would send such a group to a single task, so the library uses the two to
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
-from hintlens.functions.times import epoch_seconds
 from hintlens.session import materialize
 
-# A block spans 2**14 consecutive positions or ids, or 2**10 seconds.
-ROW_BLOCK_BITS = 14
-TIME_BLOCK_BITS = 10
+# A block of a group holds at most 2**14 rows.
+BLOCK_BITS = 14
 
 BROADCAST_BYTES = 32 << 20
+
+# A salted join spreads this many keys, the most frequent in a sample, over this many tasks each.
 HOT_KEYS = 1000
-SALTS = 512
 HOT_KEY_SAMPLE = 0.02
-
-
-def row_block(position: str) -> Column:
-    """Block number for a unique whole-number column, which bounds the rows in a block."""
-    return F.shiftright(position, ROW_BLOCK_BITS)
-
-
-def time_block(ts: str) -> Column:
-    """Block number for a time column: about a quarter of an hour each."""
-    return F.shiftright(epoch_seconds(ts), TIME_BLOCK_BITS)
+SALTS = 512
 
 
 @dataclass(frozen=True)
 class Fold:
     """An aggregate of the SQL ``value``, nulls skipped, that can be built up from blocks."""
 
-    kind: Literal["sum", "first", "last"]
+    kind: Literal["sum", "last"]
     value: str
-    whole_group: bool
+    whole_group: bool = False
 
     def over(self, window: str, value: str) -> str:
         """SQL for this aggregate of ``value`` over the earlier rows, or all rows, of a window."""
         end = "UNBOUNDED FOLLOWING" if self.whole_group else "1 PRECEDING"
-        call = f"sum({value})" if self.kind == "sum" else f"{self.kind}({value}, true)"
+        call = f"sum({value})" if self.kind == "sum" else f"last({value}, true)"
         return f"{call} OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
 
     def combine(self, carried: str, local: str) -> str:
         """SQL that joins what other blocks carry in, if any, to the result within the block."""
-        if self.whole_group or self.kind == "first":
+        if self.whole_group:
             return f"coalesce({carried}, {local})"
         if self.kind == "last":
             return f"coalesce({local}, {carried})"
@@ -61,7 +51,7 @@ class Fold:
 
 def count_before(condition: str = "true") -> Fold:
     """How many earlier rows of the group meet ``condition``."""
-    return Fold("sum", f"IF({condition}, 1, 0)", whole_group=False)
+    return Fold("sum", f"IF({condition}, 1, 0)")
 
 
 def count_in_group(condition: str = "true") -> Fold:
@@ -71,12 +61,7 @@ def count_in_group(condition: str = "true") -> Fold:
 
 def last_before(value: str, condition: str = "true") -> Fold:
     """``value`` on the nearest earlier row that meets ``condition``."""
-    return Fold("last", f"IF({condition}, {value}, NULL)", whole_group=False)
-
-
-def first_in_group(value: str, condition: str = "true") -> Fold:
-    """``value`` on the group's first row that meets ``condition``."""
-    return Fold("first", f"IF({condition}, {value}, NULL)", whole_group=True)
+    return Fold("last", f"IF({condition}, {value}, NULL)")
 
 
 @dataclass(frozen=True)
@@ -86,45 +71,50 @@ class SplitWindow:
     Each group is cut into blocks of consecutive rows. Rows are windowed inside their block, and
     only one summary row per block meets in a task to work out what each block inherits.
 
-    ``order`` must be unique within a group, and ``blocks`` must sort the same way as ``order``.
-    No key, block or order column may be null.
+    ``order`` must be unique within a group, and no key may be null. ``blocks`` can name non-null
+    columns that rise with ``order`` and bound a block's size. Without them, the rows are first
+    sorted across the cluster and counted off, which costs a shuffle but suits any ties and gaps.
     """
 
     keys: Sequence[str]
-    blocks: Sequence[str]
     order: Sequence[str]
+    blocks: Sequence[str] = ()
     descending: bool = False
 
-    @property
-    def block_keys(self) -> list[str]:
-        """The columns that name one block."""
-        return [*self.keys, *self.blocks]
-
-    def per_block(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """One row per block with each fold as its first row sees it, and the group's ``blocks``.
-
-        Joining this on :attr:`block_keys` hands group-wide values to rows without a hot key.
-        """
-        summaries = rows.groupBy(*self.block_keys).agg(
-            *named(**{name: self._summary(fold) for name, fold in folds.items()})
-        )
+    def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add one column per fold to ``rows``."""
+        if not self.blocks:
+            return replace(self, blocks=["_block"]).scan(self._cut(rows), **folds).drop("_block")
+        block = [*self.keys, *self.blocks]
+        # The join would infer this for one side only, and the sides could then not share a shuffle.
+        rows = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in block))
+
+        summaries = {name: self._summary(fold) for name, fold in folds.items()}
         across = self._window(self.keys, self.blocks)
-        inherited = {name: fold.over(across, name) for name, fold in folds.items()}
-        blocks = count_in_group().over(across, "1")
-        return summaries.select(*self.block_keys, *named(**inherited, blocks=blocks))
+        inherited = {f"_carried_{name}": fold.over(across, name) for name, fold in folds.items()}
+        carried = (
+            rows.groupBy(*block)
+            .agg(*named(**summaries))
+            .select(*block, *named(**inherited, _blocks=count_in_group().over(across, "1")))
+            .where("_blocks > 1")
+        )
 
-    def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add one column per fold. ``rows`` are read twice, so materialize costly ones first."""
-        carried = self.per_block(rows, **{f"_carried_{name}": f for name, f in folds.items()})
-        within = self._window(self.block_keys, self.order)
-        local = {f"_local_{name}": f.over(within, f.value) for name, f in folds.items()}
-        combined = {n: f.combine(f"_carried_{n}", f"_local_{n}") for n, f in folds.items()}
+        within = self._window(block, self.order)
+        local = {f"_local_{name}": fold.over(within, fold.value) for name, fold in folds.items()}
+        combined = {n: fold.combine(f"_carried_{n}", f"_local_{n}") for n, fold in folds.items()}
         return (
             rows.select("*", *named(**local))
-            .join(carried.where("blocks > 1").drop("blocks"), self.block_keys, "left")
+            .join(carried, block, "left")
             .select(*rows.columns, *named(**combined))
         )
 
+    def _cut(self, rows: DataFrame) -> DataFrame:
+        position = [*self.keys, *self.order]
+        in_order = rows.repartitionByRange(*position).sortWithinPartitions(*position)
+        block = F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)
+        # The ranges come from a sample, so the numbers must be fixed before they are read twice.
+        return materialize(in_order.withColumn("_block", block))
+
     def _window(self, partition: Sequence[str], order: Sequence[str]) -> str:
         direction = "DESC" if self.descending else "ASC"
         order_by = "ORDER BY " + ", ".join(f"{column} {direction}" for column in order)
@@ -133,7 +123,7 @@ class SplitWindow:
     def _summary(self, fold: Fold) -> str:
         if fold.kind == "sum":
             return f"sum({fold.value})"
-        pick = "max_by" if (fold.kind == "last") != self.descending else "min_by"
+        pick = "min_by" if self.descending else "max_by"
         rank = self.order[0] if len(self.order) == 1 else f"struct({', '.join(self.order)})"
         return f"{pick}({fold.value}, IF({fold.value} IS NULL, NULL, {rank}))"
 
@@ -165,8 +155,10 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     hottest = counts.orderBy(F.desc("count")).limit(HOT_KEYS)
     hot = F.broadcast(materialize(hottest.select(*keys, F.lit(SALTS).alias("_salts"))))
     salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = lookup.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
+    # Rows with a null key match nothing, so they can go anywhere.
+    has_null = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    salt = F.pmod(F.hash(*rows.columns), F.when(has_null, SALTS).otherwise(salts))
+    spread = rows.join(hot, keys, "left").withColumn("_salt", salt)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copied = lookup.join(hot, keys, "left").withColumn("_salt", every_salt)
     return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

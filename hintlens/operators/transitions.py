@@ -9,18 +9,10 @@ from pyspark.sql import functions as F
 from hintlens.functions.columns import named
 from hintlens.functions.times import epoch_seconds
 from hintlens.operators.answers import CORRECT, sign_submissions
-from hintlens.operators.skew import (
-    SplitWindow,
-    count_before,
-    last_before,
-    time_block,
-)
+from hintlens.operators.skew import SplitWindow, count_before, last_before
 from hintlens.schema import QUESTION, QUESTION_SCHEMA
-from hintlens.session import materialize
 
-_WORK_ORDER = SplitWindow(
-    keys=["username", *QUESTION], blocks=["time_block"], order=["second", "submission_id"]
-)
+_WORK_ORDER = SplitWindow(keys=[*QUESTION, "username"], order=["second", "submission_id"])
 
 # Chains with more signatures are solved by sparse iteration instead of a dense matrix.
 DENSE_SIGNATURES = 2000
@@ -34,15 +26,12 @@ _CHAIN_SCHEMA = (
 def _work(submissions: DataFrame) -> DataFrame:
     """Signatures of the submissions that can be put in order: those with a username and a time."""
     signed = sign_submissions(submissions.where("username IS NOT NULL AND ts IS NOT NULL"))
-    return materialize(
-        signed.select(
-            *_WORK_ORDER.keys,
-            "submission_id",
-            "signature",
-            (F.col("signature") == CORRECT).alias("correct"),
-            epoch_seconds("ts").alias("second"),
-            time_block("ts").alias("time_block"),
-        )
+    return signed.select(
+        *_WORK_ORDER.keys,
+        "submission_id",
+        "signature",
+        (F.col("signature") == CORRECT).alias("correct"),
+        epoch_seconds("ts").alias("second"),
     )
 
 

@@ -13,6 +13,7 @@ from hintlens.models import (
     uplift,
 )
 from hintlens.plans.inputs import output_folder, read_log
+from hintlens.sources.exports import write_summary
 
 
 def fit_ability_difficulty(spark: SparkSession, data: str) -> DataFrame:
@@ -44,7 +45,7 @@ def hint_propensity_weights(spark: SparkSession, data: str, output: str | None =
     """Weights that make the cohorts comparable. Saves ``weighted_means`` beside the plain ones."""
     weighted = propensity.hint_propensity_weights(read_log(spark, data))
     summary = propensity.weighted_attempt_summary(weighted)
-    summary.write.mode("overwrite").json(f"{output_folder(spark, output)}/weighted_means")
+    write_summary(summary, output_folder(spark, output), "weighted_means")
     return weighted
 
 

@@ -1,5 +1,6 @@
 """Writes results for people and other tools. Each export replaces its own named subfolder."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,8 @@ from hintlens.functions.times import parse_duration
 from hintlens.operators import durations
 from hintlens.session import cached
 
+logger = logging.getLogger(__name__)
+
 # Subfolders of the JSON export, named like the cohorts' SQL views.
 HINTED_FOLDER = "hint"
 UNHINTED_FOLDER = "without_hint"
@@ -19,6 +22,13 @@ def write_report(lines: DataFrame, order: Sequence[Column | str], folder: str, n
     lines.orderBy(*order).select("line").write.mode("overwrite").text(f"{folder}/{name}")
 
 
+def write_summary(rows: DataFrame, folder: str, name: str) -> None:
+    """Save a table of a few rows as JSON lines, and show it in the log."""
+    rows.write.mode("overwrite").json(f"{folder}/{name}")
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%s:\n%s", name, rows.toPandas().to_string(index=False))
+
+
 def write_outcomes_json(outcomes: DataFrame, folder: str) -> None:
     """Export each cohort's under-an-hour text records as JSON lines."""
     with cached(durations.filter_duration(outcomes)) as in_range:

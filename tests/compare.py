@@ -1,15 +1,29 @@
 """Reads tables without Spark, and compares results regardless of row order."""
 
 import math
+from contextlib import contextmanager
 from functools import cache
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hintlens.schema import TABLE_SCHEMAS
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]):
+    """Run a block under other session settings."""
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 @cache
 def table_rows(data: str, name: str) -> list[dict]:
     return pq.read_table(f"{data}/{name}.parquet").to_pylist()

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from hintlens.operators import skew
+from hintlens.operators import events, skew
 from hintlens.session import build_session
 from tests import samples
 
@@ -51,8 +51,8 @@ def awkward_data(tmp_path_factory) -> str:
 @pytest.fixture
 def crowded(monkeypatch):
     """Make small inputs take the paths of huge ones: many blocks per group, and no broadcast."""
-    monkeypatch.setattr(skew, "ROW_BLOCK_BITS", 1)
-    monkeypatch.setattr(skew, "TIME_BLOCK_BITS", 6)
+    monkeypatch.setattr(events, "STRETCH_BITS", 1)
+    monkeypatch.setattr(skew, "BLOCK_BITS", 2)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "HOT_KEY_SAMPLE", 0.5)
     monkeypatch.setattr(skew, "HOT_KEYS", 5)

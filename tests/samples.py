@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from hintlens.schema import TABLE_SCHEMAS
+
 # An hour before clocks jump forward in the tests' session zone.
 START = datetime(2024, 3, 10, 1, 0, 0)
 
@@ -54,7 +56,7 @@ def _arrow_table(name: str, rows: list) -> pa.Table:
 
 def table(spark: SparkSession, name: str, rows: list) -> DataFrame:
     """An input table from tuples or dicts."""
-    return spark.createDataFrame(_arrow_table(name, rows))
+    return spark.createDataFrame(_arrow_table(name, rows), TABLE_SCHEMAS[name])
 
 
 def write_table(path: Path, name: str, rows: list) -> None:
