@@ -19,6 +19,8 @@ from hintlens.sources.stored import StoredTable
 # Scopes are a job's parameters and become part of its plan. This many share one pass over the log.
 SCOPES_PER_PASS = 200
 
+_COHORT_OF_SCOPE = "scope_id bigint, hinted boolean"
+
 
 @dataclass(frozen=True)
 class AttemptsResult:
@@ -105,7 +107,7 @@ def _run_by_scope(
 
 def run_attempts_study_by_scope(log: DataFrame, scopes: DataFrame, folder: str) -> DataFrame:
     """Replace the given scopes' rows in ``attempts_by_scope``, and return the whole table."""
-    schema = "scope_id bigint, hinted boolean, episodes bigint, attempts bigint, mean_attempts double"
+    schema = f"{_COHORT_OF_SCOPE}, episodes bigint, attempts bigint, mean_attempts double"
     results = StoredTable(log.sparkSession, folder, "attempts_by_scope", schema, ["scope_id"])
     return _run_by_scope(attempts.attempts_by_scope, log, scopes, results)
 
@@ -113,8 +115,7 @@ def run_attempts_study_by_scope(log: DataFrame, scopes: DataFrame, folder: str)
 def run_time_study_by_scope(log: DataFrame, scopes: DataFrame, folder: str) -> DataFrame:
     """Replace the given scopes' rows in ``durations_by_scope``, and return the whole table."""
     schema = (
-        "scope_id bigint, hinted boolean, resolved bigint, in_range bigint, share double, "
-        "mean_seconds double"
+        f"{_COHORT_OF_SCOPE}, resolved bigint, in_range bigint, share double, mean_seconds double"
     )
     results = StoredTable(log.sparkSession, folder, "durations_by_scope", schema, ["scope_id"])
     return _run_by_scope(durations.durations_by_scope, log, scopes, results)

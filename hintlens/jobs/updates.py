@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hintlens.operators.attempts import attempts_per_episode
-from hintlens.operators.skew import lookup_join
+from hintlens.operators.skew import Lookup
 from hintlens.operators.updates import attempt_changes, newest_updates
 from hintlens.schema import EPISODE, EPISODE_SCHEMA, EVENT_KEY, LOG_COLUMNS, TABLE_SCHEMAS
 from hintlens.session import materialize
@@ -23,7 +23,7 @@ class StoredLog:
 
     def add(self, log: DataFrame) -> None:
         """Store rows as they were first logged. They never undo an update."""
-        rows = log.distinct().selectExpr("*", "CAST(NULL AS bigint) AS update_id", "false AS deleted")
+        rows = log.distinct().selectExpr("*", "bigint(NULL) AS update_id", "false AS deleted")
         self._table.upsert_newer(rows, EVENT_KEY, version="update_id")
 
     def merge(self, updates: DataFrame) -> None:
@@ -49,9 +49,9 @@ class StoredAttempts:
 
     def refresh(self, updated_log: DataFrame, updates: DataFrame) -> DataFrame:
         """Count again only the episodes that ``updates`` name, and return those that changed."""
-        touched = materialize(updates.select(*EPISODE).distinct())
-        old = lookup_join(self.read(), touched, EPISODE, "left_semi")
-        new = attempts_per_episode(lookup_join(updated_log, touched, EPISODE, "left_semi"))
+        touched = Lookup(updates.select(*EPISODE).distinct(), EPISODE)
+        old = touched.join_to(self.read(), "left_semi")
+        new = attempts_per_episode(touched.join_to(updated_log, "left_semi"))
         changes = materialize(attempt_changes(old, new))
         counts = changes.where("change != 'removed'").selectExpr(
             *EPISODE, "new_hinted AS hinted", "new_attempts AS attempts"

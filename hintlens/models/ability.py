@@ -19,6 +19,7 @@ from hintlens.session import materialize
 
 # The fit stops when no difficulty can be further than this from its optimum.
 TOLERANCE = 0.002
+MAX_PASSES = 1000
 
 # Newton steps on a logistic curve can overshoot unless they are kept short.
 _LONGEST_STEP = 1.0
@@ -51,15 +52,21 @@ def _fit_students(responses: DataFrame, questions: DataFrame) -> DataFrame:
     return students.withColumn("ability", solve("met.difficulty", "correct_responses"))
 
 
+def _chance(difficulty: str) -> str:
+    return f"(1 / (1 + exp({difficulty} - ability)))"
+
+
+def _variance(difficulty: str) -> str:
+    return f"{_chance(difficulty)} * (1 - {_chance(difficulty)})"
+
+
 def _assess_questions(students: DataFrame) -> DataFrame:
     """Per question: the ``slope`` and ``curvature`` of the log posterior, abilities being solved.
 
     ``drift`` is how fast the slope falls when all difficulties rise together. It is small, because
     abilities then rise too, so that direction needs a step of its own.
     """
-    chance = "(1 / (1 + exp({} - ability)))"
-    variance = f"{chance} * (1 - {chance})".replace("{}", "{0}")
-    precision = f"aggregate(met, 1D, (total, q) -> total + {variance.format('q.difficulty')})"
+    precision = f"aggregate(met, 1D, (total, q) -> total + {_variance('q.difficulty')})"
     responses = students.select("ability", "met", *named(precision=precision)).selectExpr(
         "ability", "precision", "inline(met)"
     )
@@ -67,37 +74,41 @@ def _assess_questions(students: DataFrame) -> DataFrame:
         *named(
             responses="count(*)",
             correct_responses="count_if(correct)",
-            slope=f"sum({chance.format('difficulty')}) - count_if(correct) - difficulty",
-            curvature=f"1 + sum({variance.format('difficulty')})",
-            drift=f"1 + sum({variance.format('difficulty')} / precision)",
+            slope=f"sum({_chance('difficulty')}) - count_if(correct) - difficulty",
+            curvature=f"1 + sum({_variance('difficulty')})",
+            drift=f"1 + sum({_variance('difficulty')} / precision)",
         )
     )
 
 
+def _strengths(students: DataFrame, questions: DataFrame) -> DataFrame:
+    counts = ["responses", "correct_responses"]
+    student_rows, question_rows = (
+        rows.select(*keys, *counts, *named(kind=f"'{kind}'", strength=f"exp({value})"))
+        for kind, rows, keys, value in (
+            ("student", students, STUDENT, "ability"),
+            ("question", questions, QUESTION, "difficulty"),
+        )
+    )
+    both = student_rows.unionByName(question_rows, allowMissingColumns=True)
+    return both.select("kind", *EPISODE, *counts, "strength")
+
+
 def fit_ability_difficulty(log: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """One row per student and per question; ``strength`` is ``exp`` of ability or difficulty."""
-    responses = materialize(graded_episodes(log).selectExpr(*EPISODE, "first_try_correct AS correct"))
+    first_tries = graded_episodes(log).selectExpr(*EPISODE, "first_try_correct AS correct")
+    responses = materialize(first_tries)
     odds_of_failing = "ln((count_if(NOT correct) + 2) / (count_if(correct) + 2))"
     questions = responses.groupBy(*QUESTION).agg(*named(difficulty=odds_of_failing))
-    while True:
+    for _ in range(MAX_PASSES):
         students = _fit_students(responses, questions)
         questions = materialize(_assess_questions(students))
         # The Hessian is an M-matrix whose rows sum to `drift`, which bounds the remaining error.
-        error, shift = questions.selectExpr("max(abs(slope) / drift)", "sum(slope) / sum(drift)").first()
+        overall = named(error="max(abs(slope) / drift)", shift="sum(slope) / sum(drift)")
+        error, shift = questions.agg(*overall).first()
         if error is None or error <= tolerance:
-            break
+            return _strengths(students, questions)
         step = f"{shift!r}D + (slope - {shift!r}D * drift) / curvature"
         bounded = f"least(greatest({step}, -{_LONGEST_STEP}D), {_LONGEST_STEP}D)"
         questions = questions.select(*QUESTION, *named(difficulty=f"difficulty + {bounded}"))
-
-    counts = ["responses", "correct_responses"]
-    return (
-        students.selectExpr("'student' AS kind", *STUDENT, *counts, "exp(ability) AS strength")
-        .unionByName(
-            questions.selectExpr(
-                "'question' AS kind", *QUESTION, *counts, "exp(difficulty) AS strength"
-            ),
-            allowMissingColumns=True,
-        )
-        .select("kind", *EPISODE, *counts, "strength")
-    )
+    raise RuntimeError(f"difficulties are still {error} off after {MAX_PASSES} passes")

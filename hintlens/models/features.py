@@ -2,26 +2,33 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
-from hintlens.operators.skew import lookup_join
+from hintlens.operators.skew import Lookup
 from hintlens.session import materialize
 
 # Models learn from the homework weeks up to this one and predict the later ones.
 LAST_TRAINING_WEEK = 6
 
+# A model with no later weeks to predict is tested on each half of the students in turn, having
+# learned from the other half.
+STUDENT_HALF = "(xxhash64(student_id, username) < 0)"
+
 # A group's mean is drawn towards the overall mean as if by this many more observations.
 PRIOR_WEIGHT = 4
 
 _REGULARIZATION = 1e-4
+_TOLERANCE = 1e-3
 
 # A measure is a pair of SQL expressions: a row's total, and its number of observations.
 Measures = Mapping[str, tuple[str, str]]
 
+Model = GeneralizedLinearRegressionModel
+
 
 def logit(probability: str) -> str:
     """SQL for the log odds of a probability, kept finite."""
@@ -33,36 +40,30 @@ class GroupMeans:
     """Smoothed means of some measures per student, or per question, of an episode table."""
 
     def __init__(self, episodes: DataFrame, keys: Sequence[str], prefix: str, measures: Measures):
-        self._keys, self._prefix, self._measures = keys, prefix, measures
-        sums = {
-            f"_{part}_{name}": f"double(sum({sql}))"
-            for name, pair in measures.items()
-            for part, sql in zip(("total", "count"), pair)
-        }
-        self._groups = materialize(episodes.groupBy(*keys).agg(*named(**sums)))
-        overall = {
-            name: f"coalesce(try_divide(sum(_total_{name}), sum(_count_{name})), 0.5D)"
-            for name in measures
-        }
-        self._overall = self._groups.agg(*named(**overall)).first()
-
-    def attach(self, rows: DataFrame, leave_out: str = "false") -> DataFrame:
+        self._prefix, self._measures = prefix, measures
+        sums, overall = {}, {}
+        for name, (total, count) in measures.items():
+            sums[f"_total_{name}"] = f"double(sum({total}))"
+            sums[f"_count_{name}"] = f"double(sum({count}))"
+            overall[name] = f"coalesce(try_divide(sum(_total_{name}), sum(_count_{name})), 0.5D)"
+        self._groups = Lookup(episodes.groupBy(*keys).agg(*named(**sums)), keys)
+        self._overall = self._groups.table.agg(*named(**overall)).first()
+
+    def attach(self, rows: DataFrame, leave_out: str | None = None) -> DataFrame:
         """Add ``PREFIX_MEASURE`` columns. An unseen group gets the overall mean.
 
-        Rows that meet ``leave_out`` are taken to be part of the means, and see them without their
-        own share. That keeps an episode's outcome out of its own features.
+        Rows that meet the SQL ``leave_out`` are part of the means, and see them without their own
+        share. That keeps an episode's outcome out of its own features.
         """
         means = {}
-        for name, pair in self._measures.items():
-            total, count = (
-                f"coalesce(_{part}_{name}, 0)"
-                + ("" if leave_out == "false" else f" - IF({leave_out}, coalesce({sql}, 0), 0)")
-                for part, sql in zip(("total", "count"), pair)
-            )
-            prior = f"{PRIOR_WEIGHT * self._overall[name]!r}D"
-            means[f"{self._prefix}_{name}"] = f"({total} + {prior}) / ({count} + {PRIOR_WEIGHT})"
-        joined = lookup_join(rows, self._groups, self._keys, "left")
-        return joined.select(*rows.columns, *named(**means))
+        for name, (own_total, own_count) in self._measures.items():
+            total = f"coalesce(_total_{name}, 0) + {PRIOR_WEIGHT * self._overall[name]!r}D"
+            count = f"coalesce(_count_{name}, 0) + {PRIOR_WEIGHT}"
+            if leave_out:
+                total += f" - IF({leave_out}, coalesce({own_total}, 0), 0)"
+                count += f" - IF({leave_out}, {own_count}, 0)"
+            means[f"{self._prefix}_{name}"] = f"({total}) / ({count})"
+        return self._groups.join_to(rows, "left").select(*rows.columns, *named(**means))
 
 
 def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -71,27 +72,37 @@ def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
 
-def with_faint_prior(examples: DataFrame, size: int, labels: tuple[float, float]) -> DataFrame:
-    """Add two almost weightless examples, so that a fit exists even with no data or one label."""
-    prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr(
-        f"IF(id = 0, {labels[0]}D, {labels[1]}D) AS label", "0.001D AS weight"
+def _fit(rows: DataFrame, features: Sequence[str], family: str, label: str, weight: str) -> Model:
+    """Fit by reweighted least squares, which needs only a handful of passes over the examples."""
+    examples = with_features(rows.where(f"{weight} > 0"), features).select(
+        "features", *named(label=f"double({label})", weight=f"double({weight})")
     )
-    return examples.unionByName(with_features(prior, ["0"] * size))
+    # With two almost weightless examples, a fit exists even for no data or a single label.
+    prior = rows.sparkSession.range(0, 2, 1, 1).select(*named(label="double(id)", weight="0.001D"))
+    examples = materialize(examples.unionByName(with_features(prior, ["0"] * len(features))))
+    regression = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=_REGULARIZATION, tol=_TOLERANCE
+    )
+    return regression.fit(examples)
+
 
+def fit_linear(rows: DataFrame, features: Sequence[str], label: str) -> Model:
+    """Ridge regression of the SQL ``label``."""
+    return _fit(rows, features, "gaussian", label, weight="1")
 
-def fit_success_model(
-    rows: DataFrame, features: Sequence[str], successes: str, trials: str
-) -> LogisticRegressionModel:
+
+def fit_chance(rows: DataFrame, features: Sequence[str], successes: str, trials: str) -> Model:
     """Logistic regression on rows that each stand for some ``trials`` with equal features."""
-    outcomes = f"stack(2, 1D, double({successes}), 0D, double(({trials}) - ({successes})))"
-    examples = with_features(rows, features).selectExpr("features", f"{outcomes} AS (label, weight)")
-    examples = with_faint_prior(examples.where("weight > 0"), len(features), (0, 1))
-    return LogisticRegression(weightCol="weight", regParam=_REGULARIZATION).fit(examples)
+    return _fit(rows, features, "binomial", f"{successes} / {trials}", weight=trials)
+
+
+def save_and_load(model: Model, folder: str, name: str) -> Model:
+    """Replace the saved model ``name``, and return it as any other job would load it."""
+    model.write().overwrite().save(f"{folder}/{name}")
+    return Model.load(f"{folder}/{name}")
 
 
-def with_success_chance(
-    rows: DataFrame, model: LogisticRegressionModel, features: Sequence[str], name: str
-) -> DataFrame:
-    """Add the model's probability of success as the column ``name``."""
+def with_prediction(rows: DataFrame, model: Model, features: Sequence[str], name: str) -> DataFrame:
+    """Add the value, or chance, that the model predicts as the column ``name``."""
     scored = model.transform(with_features(rows, features))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    return scored.select(*rows.columns, F.col("prediction").alias(name))

@@ -6,10 +6,13 @@ given in like situations. Lift is estimated for the question, then for the mista
 whole situation, each estimate drawn towards the one before, so thin evidence changes little.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
+from hintlens.models.features import STUDENT_HALF
 from hintlens.operators.answers import look_up_signatures
 from hintlens.operators.hints import followed_mistakes
 from hintlens.operators.profiles import graded_episodes
@@ -63,38 +66,42 @@ def _shrunk(total: str, prior: str, *keys: str) -> str:
     return f"(sum({total}) {over} + {weight} * {prior}) / (sum(shown) {over} + {weight})"
 
 
-def choose_hints(mistakes: DataFrame) -> DataFrame:
+def choose_hints(mistakes: DataFrame, separately: Sequence[str] = ()) -> DataFrame:
     """The best hint for every situation among ``mistakes`` whose question has a hint text.
 
     At each level the candidates are the hints shown there and the winner of the level above, so
     situations are never paired with all hints. The windows see one row per situation and text.
+    Groups that differ in the columns ``separately`` share no evidence.
     """
-    cells = mistakes.groupBy(*SITUATION, "hint_content").agg(
+    levels = {level: [*separately, *keys] for level, keys in _LEVELS.items()}
+    situation = levels["situation"]
+    cells = mistakes.groupBy(*situation, "hint_content").agg(
         *named(
             mistakes="count(*)",
             shown="count(hint_content)",
             fixed="count_if(fixed AND hint_content IS NOT NULL)",
         )
     )
-    cells = cells.selectExpr("*", "0.5D AS typical", "0D AS lift", "NULL AS best")
-    for keys in _LEVELS.values():
+    cells = cells.selectExpr("*", "0.5D AS typical", "0D AS lift")
+    for keys in levels.values():
         cells = cells.withColumn("typical", F.expr(_shrunk("fixed", "typical", *keys)))
-    for level, keys in _LEVELS.items():
+    for level, keys in levels.items():
         lift = _shrunk("fixed - shown * typical", "lift", *keys, "hint_content")
         candidate = f"""IF(shown > 0, struct(
             lift, sum(shown) {_over(*keys, "hint_content")} AS showings, hint_content,
             '{level}' AS basis), NULL)"""
-        tried_here = f"bool_or(hint_content <=> best.hint_content) {_over(*keys)}"
-        inherited = "NULL" if level == "question" else f"IF({tried_here}, NULL, best)"
-        best = f"greatest(max(candidate) {_over(*keys)}, {inherited})"
+        best = f"max(candidate) {_over(*keys)}"
+        if "best" in cells.columns:
+            tried_here = f"bool_or(hint_content <=> best.hint_content) {_over(*keys)}"
+            best = f"greatest({best}, IF({tried_here}, NULL, best))"
         for name, sql in {"lift": lift, "candidate": candidate, "best": best}.items():
             cells = cells.withColumn(name, F.expr(sql))
     return (
         cells.where("best IS NOT NULL")
-        .groupBy(*SITUATION, "typical", "best")
+        .groupBy(*situation, "typical", "best")
         .agg(*named(mistakes="sum(mistakes)"))
         .selectExpr(
-            *SITUATION,
+            *situation,
             "mistakes",
             "best.hint_content",
             "least(greatest(typical + best.lift, 0D), 1D) AS expected_fix_rate",
@@ -108,3 +115,29 @@ def choose_hints(mistakes: DataFrame) -> DataFrame:
 def recommend_hints(log: DataFrame) -> DataFrame:
     """The hint text to show in each situation that occurs in the log, with its evidence."""
     return choose_hints(situated_mistakes(log))
+
+
+def replay_hint_choices(log: DataFrame) -> DataFrame:
+    """Test the recommendations on students whom they weren't learned from.
+
+    Each half of the students gets the choices learned from the other. Their hinted mistakes are
+    split by whether the hint they happened to get is the ``recommended`` one. If the choices are
+    any good, that group has the higher ``fix_rate``.
+    """
+    mistakes = materialize(situated_mistakes(log).select("*", *named(half=STUDENT_HALF)))
+    choices = choose_hints(mistakes, separately=["half"]).select(
+        *SITUATION, "expected_fix_rate", *named(half="NOT half", choice="hint_content")
+    )
+    return (
+        lookup_join(mistakes.where("hint_content IS NOT NULL"), choices, ["half", *SITUATION])
+        .withColumn("recommended", F.expr("hint_content = choice"))
+        .groupBy("recommended")
+        .agg(
+            *named(
+                mistakes="count(*)",
+                fix_rate="avg(int(fixed))",
+                std_error="stddev(int(fixed)) / sqrt(count(*))",
+                expected_fix_rate="avg(expected_fix_rate) FILTER (WHERE recommended)",
+            )
+        )
+    )

@@ -4,7 +4,6 @@ A try is described only by what was known before it: the earlier events of its e
 student did in the training weeks.
 """
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from hintlens.functions.columns import named
@@ -12,9 +11,10 @@ from hintlens.functions.marks import CORRECT_TRY, GRADED_TRY, WRONG_TRY
 from hintlens.models.features import (
     LAST_TRAINING_WEEK,
     GroupMeans,
-    fit_success_model,
+    fit_chance,
     logit,
-    with_success_chance,
+    save_and_load,
+    with_prediction,
 )
 from hintlens.operators.events import events, scan_episodes
 from hintlens.operators.hints import MANY_HINTS, MANY_WRONG_TRIES
@@ -63,7 +63,7 @@ def _described_tries(log: DataFrame) -> DataFrame:
 def predict_try_correct(
     log: DataFrame, folder: str, last_training_week: int = LAST_TRAINING_WEEK
 ) -> DataFrame:
-    """Train, save ``next_try_model`` in ``folder``, and score later weeks with the saved model."""
+    """Train, save ``next_try_model`` in ``folder``, load it back and score later weeks."""
     tries = materialize(_described_tries(log))
     situations = (
         tries.where(f"week_no <= {int(last_training_week)}")
@@ -84,9 +84,9 @@ def predict_try_correct(
     students = GroupMeans(episodes, STUDENT, "student", measures)
 
     examples = students.attach(episodes, leave_out="true").selectExpr("*", "inline(situations)")
-    path = f"{folder}/next_try_model"
-    fit_success_model(examples, _FEATURES, "successes", "tries").write().overwrite().save(path)
+    fitted = fit_chance(examples, _FEATURES, "successes", "tries")
+    model = save_and_load(fitted, folder, "next_try_model")
 
     later = students.attach(tries.where(f"week_no > {int(last_training_week)}"))
-    scored = with_success_chance(later, LogisticRegressionModel.load(path), _FEATURES, "p_correct")
+    scored = with_prediction(later, model, _FEATURES, "p_correct")
     return scored.select(*EVENT_KEY, "correct", "p_correct")

@@ -6,7 +6,7 @@ An episode is described only by the *other* episodes of its student and of its q
 from pyspark.sql import DataFrame
 
 from hintlens.functions.columns import named
-from hintlens.models.features import GroupMeans, fit_success_model, logit, with_success_chance
+from hintlens.models.features import GroupMeans, fit_chance, logit, with_prediction
 from hintlens.operators.attempts import episode_status
 from hintlens.schema import EPISODE, QUESTION, STUDENT
 from hintlens.session import materialize
@@ -28,17 +28,18 @@ def hint_propensity_weights(log: DataFrame) -> DataFrame:
     counted = episodes.where("status = 'counted'")
     for prefix, keys in (("student", STUDENT), ("question", QUESTION)):
         counted = GroupMeans(episodes, keys, prefix, _MEASURES).attach(counted, leave_out="true")
-    model = fit_success_model(counted, _FEATURES, successes="int(hinted)", trials="1")
+    model = fit_chance(counted, _FEATURES, successes="int(hinted)", trials="1")
     low, high = PROPENSITY_BOUNDS
+    propensity = f"least(greatest(chance, {low}D), {high}D)"
     return (
-        with_success_chance(counted, model, _FEATURES, "chance")
-        .selectExpr(*EPISODE, "hinted", "attempts", f"least(greatest(chance, {low}D), {high}D) AS propensity")
+        with_prediction(counted, model, _FEATURES, "chance")
+        .select(*EPISODE, "hinted", "attempts", *named(propensity=propensity))
         .selectExpr("*", "1 / IF(hinted, propensity, 1 - propensity) AS weight")
     )
 
 
 def weighted_attempt_summary(weighted: DataFrame) -> DataFrame:
-    """Each cohort's plain and weighted mean attempts, and how many episodes the weights are worth."""
+    """Each cohort's plain and weighted mean attempts, and its effective number of episodes."""
     return weighted.groupBy("hinted").agg(
         *named(
             episodes="count(*)",

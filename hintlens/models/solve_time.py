@@ -4,19 +4,16 @@ The model is linear in ``ln(1 + seconds)``. It sees the episode up to its anchor
 speed in the training weeks.
 """
 
-import math
-
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
 from hintlens.functions.times import elapsed_seconds
 from hintlens.models.features import (
     LAST_TRAINING_WEEK,
     GroupMeans,
-    with_faint_prior,
-    with_features,
+    fit_linear,
+    save_and_load,
+    with_prediction,
 )
 from hintlens.operators.durations import UNDER_AN_HOUR, filter_duration
 from hintlens.operators.events import events, with_firsts
@@ -24,7 +21,6 @@ from hintlens.schema import EPISODE, STUDENT
 from hintlens.session import materialize
 
 _LONGEST = UNDER_AN_HOUR[1]
-_RIDGE = 1e-3
 
 _FEATURES = [
     "hinted",
@@ -59,25 +55,22 @@ def _described_outcomes(log: DataFrame) -> DataFrame:
         .withColumn("lead_s", elapsed_seconds("start_ts", "anchor_ts"))
     )
     pace = f"IF(steps > 0 AND lead_s <= {_LONGEST}, log1p(lead_s / steps), NULL)"
-    return filter_duration(outcomes).select("*", *named(label="log1p(duration_s)", pace=pace))
+    return filter_duration(outcomes).select("*", *named(log_time="log1p(duration_s)", pace=pace))
 
 
 def predict_time_to_correct(
     log: DataFrame, folder: str, last_training_week: int = LAST_TRAINING_WEEK
 ) -> DataFrame:
-    """Train, save ``solve_time_model`` in ``folder``, and score later weeks with the saved model."""
+    """Train, save ``solve_time_model`` in ``folder``, load it back and score later weeks."""
     in_training = f"week_no <= {int(last_training_week)}"
     outcomes = materialize(_described_outcomes(log))
-    measures = {"time": ("label", "1"), "pace": ("pace", "int(pace IS NOT NULL)")}
+    measures = {"time": ("log_time", "1"), "pace": ("pace", "int(pace IS NOT NULL)")}
     students = GroupMeans(outcomes.where(in_training), STUDENT, "student", measures)
-    described = with_features(students.attach(outcomes, leave_out=in_training), _FEATURES)
+    described = students.attach(outcomes, leave_out=in_training)
 
-    examples = described.where(in_training).selectExpr("features", "label", "1D AS weight")
-    examples = with_faint_prior(examples, len(_FEATURES), (0, math.log1p(_LONGEST)))
-    path = f"{folder}/solve_time_model"
-    regression = LinearRegression(weightCol="weight", regParam=_RIDGE, solver="normal")
-    regression.fit(examples).write().overwrite().save(path)
+    fitted = fit_linear(described.where(in_training), _FEATURES, "log_time")
+    model = save_and_load(fitted, folder, "solve_time_model")
 
-    scored = LinearRegressionModel.load(path).transform(described.where(f"NOT {in_training}"))
-    seconds = F.expr(f"least(greatest(expm1(prediction), 0D), {_LONGEST}D) AS predicted_s")
-    return scored.select(*EPISODE, "hinted", "duration_s", seconds)
+    scored = with_prediction(described.where(f"NOT {in_training}"), model, _FEATURES, "predicted")
+    seconds = f"least(greatest(expm1(predicted), 0D), {_LONGEST}D)"
+    return scored.select(*EPISODE, "hinted", "duration_s", *named(predicted_s=seconds))

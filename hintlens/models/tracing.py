@@ -10,7 +10,7 @@ cut into pieces whose turns are summed independently, and no task ever holds all
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
@@ -27,6 +27,7 @@ _FIRST_GUESS = (0.3, 0.1, 0.2, 0.2)
 
 # A fit is settled when no parameter's slope exceeds this much log-likelihood per try.
 SETTLED_SLOPE = 0.002
+MAX_PASSES = 1000
 
 PIECE_TRIES = 512
 
@@ -34,6 +35,7 @@ PIECE_TRIES = 512
 WARM_START_TRIES = 200_000
 
 _SEQUENCE = SplitWindow(STUDENT_PROBLEM, order=["part_no", "seq"], blocks=["part_no", "stretch"])
+_SEQUENCE_KEY = [*PROBLEM, "owner", "pattern"]
 _PIECE = ["outcomes", "tries_before", "correct_before", "tries", "correct"]
 
 
@@ -47,7 +49,8 @@ class _Turns:
         before, correct_before, tries, correct = (
             np.repeat(pieces[name].to_numpy(), self.sizes) for name in _PIECE[1:]
         )
-        running = np.cumsum(np.frombuffer("".join(f"0{o}" for o in outcomes).encode(), "S1") == b"1")
+        slots = "".join(f"0{piece}" for piece in outcomes).encode()
+        running = np.cumsum(np.frombuffer(slots, np.uint8) == ord("1"))
         offset = np.arange(len(running)) - np.repeat(self.starts, self.sizes)
         turn = before + offset
         guesses = correct_before + running - np.repeat(running[self.starts], self.sizes)
@@ -106,37 +109,55 @@ def _improve_problems(parameters: pa.Array, counts: pa.Array) -> pa.Array:
     return pa.array(list(improved), pa.list_(pa.float64()), mask=slope <= SETTLED_SLOPE)
 
 
+def _joined(outcomes: str) -> str:
+    """SQL that strings a group's ``outcomes`` together in the order of their tries."""
+    in_order = f"sort_array(collect_list(struct(tries_before, {outcomes} AS outcomes)))"
+    return f"array_join({in_order}.outcomes, '')"
+
+
 def _pieces(log: DataFrame) -> DataFrame:
-    """Distinct pieces with their ``copies``. Only a cut sequence needs to know its ``owner``."""
-    tries = events(log.where(~F.col("username").isin(*SHARED_ACCOUNTS)), "is_correct", where=GRADED_TRY)
+    """Distinct pieces with their ``copies``.
+
+    A cut sequence is known by its ``owner``. An uncut one is known by its ``pattern`` of outcomes,
+    which many students share.
+    """
+    learners = log.where(~F.col("username").isin(*SHARED_ACCOUNTS))
     placed = _SEQUENCE.scan(
-        with_stretch(tries),
+        with_stretch(events(learners, "is_correct", where=GRADED_TRY)),
         tries_before=count_before(),
         correct_before=count_before("is_correct"),
         tries=count_in_group(),
         correct=count_in_group("is_correct"),
     )
-    in_order = "sort_array(collect_list(struct(tries_before, IF(is_correct, '1', '0') AS outcome)))"
     pieces = placed.groupBy(
         *STUDENT_PROBLEM, "tries", "correct", F.expr(f"tries_before DIV {PIECE_TRIES}")
     ).agg(
         *named(
-            outcomes=f"array_join({in_order}.outcome, '')",
+            outcomes=_joined("IF(is_correct, '1', '0')"),
             tries_before="min(tries_before)",
             correct_before="min(correct_before)",
         )
     )
-    owner = f"IF(tries > {PIECE_TRIES}, struct({', '.join(STUDENT)}), NULL)"
-    return pieces.groupBy(*PROBLEM, *_PIECE, *named(owner=owner)).agg(*named(copies="count(*)"))
+    known_by = named(
+        owner=f"IF(tries > {PIECE_TRIES}, struct({', '.join(STUDENT)}), NULL)",
+        pattern=f"IF(tries > {PIECE_TRIES}, NULL, outcomes)",
+    )
+    return pieces.groupBy(*PROBLEM, *_PIECE, *known_by).agg(*named(copies="count(*)"))
 
 
 def _warm_start(pieces: DataFrame, problems: DataFrame) -> DataFrame:
-    """Starting parameters per problem, from a weighted sample of its uncut sequences."""
+    """Starting parameters per problem, from a weighted sample of its sequences, put back together.
+
+    The sample only saves passes. The passes themselves always cover every try.
+    """
     rates = problems.select(*PROBLEM, *named(rate=f"{WARM_START_TRIES} / all_tries"))
+    ticket = "pmod(xxhash64(owner, pattern), 1L << 52) / (1L << 52)"
+    weight = named(weight="greatest(copies, 1 / rate)")
     sample = (
-        lookup_join(pieces.where("owner IS NULL"), rates, PROBLEM)
-        .where("pmod(xxhash64(outcomes), 1L << 52) / (1L << 52) < rate * copies")
-        .select(*PROBLEM, *_PIECE, *named(weight="greatest(copies, 1 / rate)"))
+        lookup_join(pieces.where(f"tries <= {WARM_START_TRIES}"), rates, PROBLEM)
+        .where(f"{ticket} < rate * copies")
+        .groupBy(*_SEQUENCE_KEY, "tries", "correct", *weight)
+        .agg(*named(outcomes=_joined("outcomes"), tries_before="0L", correct_before="0L"))
     )
     schema = "week_no int, problem_no int, parameters array<double>"
     fitted = sample.groupBy(*PROBLEM).applyInArrow(_fit_sample, schema)
@@ -145,19 +166,17 @@ def _warm_start(pieces: DataFrame, problems: DataFrame) -> DataFrame:
 
 
 def _em_pass(pieces: DataFrame, current: DataFrame) -> DataFrame:
-    """Per problem of ``current``: its log-likelihood over all tries, and ``improved`` parameters."""
+    """Per problem of ``current``: its whole log-likelihood, and ``improved`` parameters."""
     expect = F.arrow_udf(_expect_pieces, "array<double>").asNondeterministic()
     improve = F.arrow_udf(_improve_problems, "array<double>")
     counts = range(1, 2 * len(PARAMETERS) + 1)
-    sequence = [*PROBLEM, "owner", "pattern"]
     weighed = (
         lookup_join(pieces, current, PROBLEM)
         .withColumn("expected", expect(F.struct(*_PIECE), "parameters"))
-        .selectExpr("*", "IF(owner IS NULL, outcomes, NULL) AS pattern")
-        .selectExpr("*", f"max(expected[0]) OVER (PARTITION BY {', '.join(sequence)}) AS peak")
+        .withColumn("peak", F.max(F.col("expected")[0]).over(Window.partitionBy(*_SEQUENCE_KEY)))
         .selectExpr("*", "exp(expected[0] - peak) AS chance")
     )
-    sequences = weighed.groupBy(*sequence, "copies", "parameters").agg(
+    sequences = weighed.groupBy(*_SEQUENCE_KEY, "copies", "parameters").agg(
         *named(log_chance="max(peak) + ln(sum(chance))"),
         *named(**{f"count_{i}": f"sum(chance * expected[{i}]) / sum(chance)" for i in counts}),
     )
@@ -170,6 +189,19 @@ def _em_pass(pieces: DataFrame, current: DataFrame) -> DataFrame:
     return problems.withColumn("improved", improve("parameters", "counts"))
 
 
+def _settle(pieces: DataFrame, start: DataFrame) -> DataFrame:
+    """Make EM passes until every problem is settled. Settled problems drop out of later passes."""
+    fits = materialize(_em_pass(pieces, start))
+    for _ in range(MAX_PASSES):
+        unsettled = fits.where("improved IS NOT NULL")
+        if unsettled.isEmpty():
+            return fits
+        refitted = _em_pass(pieces, unsettled.select(*PROBLEM, *named(parameters="improved")))
+        settled = fits.where("improved IS NULL")
+        fits = materialize(settled.unionByName(refitted).repartition(*PROBLEM))
+    raise RuntimeError(f"some problems are not settled after {MAX_PASSES} passes")
+
+
 def knowledge_tracing(log: DataFrame) -> DataFrame:
     """Each problem's four parameters at a local maximum of the likelihood of all its tries.
 
@@ -181,13 +213,8 @@ def knowledge_tracing(log: DataFrame) -> DataFrame:
         .groupBy(*PROBLEM)
         .agg(*named(students="sum(copies)", all_tries="sum(copies * tries)"))
     )
-    fits = materialize(_em_pass(pieces, _warm_start(pieces, problems)))
-    while not (unsettled := fits.where("improved IS NOT NULL")).isEmpty():
-        refitted = _em_pass(pieces, unsettled.select(*PROBLEM, *named(parameters="improved")))
-        fits = materialize(fits.where("improved IS NULL").unionByName(refitted).repartition(*PROBLEM))
+    fits = _settle(pieces, _warm_start(pieces, problems))
+    parameters = {name: f"parameters[{index}]" for index, name in enumerate(PARAMETERS)}
     return problems.join(fits, PROBLEM).select(
-        *PROBLEM,
-        "students",
-        *named(tries="all_tries", **{name: f"parameters[{i}]" for i, name in enumerate(PARAMETERS)}),
-        "log_likelihood",
+        *PROBLEM, "students", *named(tries="all_tries", **parameters), "log_likelihood"
     )

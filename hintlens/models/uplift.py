@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from hintlens.functions.columns import named
 from hintlens.functions.marks import CORRECT_TRY, GRADED_TRY
-from hintlens.models.features import GroupMeans, fit_success_model, logit, with_success_chance
+from hintlens.models.features import STUDENT_HALF, GroupMeans, fit_chance, logit, with_prediction
 from hintlens.operators.events import events, with_firsts
 from hintlens.schema import EPISODE, QUESTION, STUDENT
 from hintlens.session import materialize
@@ -20,6 +20,8 @@ from hintlens.session import materialize
 # Keeps the expected retries of a hopeless case at 50.
 _LEAST_CHANCE = 0.02
 
+BANDS = 5
+
 _ARMS = {"with_hint": "seq > hint_seq", "without_hint": "(hint_seq IS NULL OR seq < hint_seq)"}
 _MEASURES = {
     "opening": ("opened_well", "1"),
@@ -44,19 +46,53 @@ def _retries(log: DataFrame) -> DataFrame:
     return tries.groupBy(*EPISODE, *named(hinted="hint_seq IS NOT NULL")).agg(*named(**counts))
 
 
-def hint_uplift(log: DataFrame) -> DataFrame:
-    """Per episode, the retries to expect after a wrong try with and without a hint.
-
-    ``attempts_saved`` is their difference. An episode's own events are not among its features.
-    """
+def _described_episodes(log: DataFrame) -> DataFrame:
     episodes = described = materialize(_retries(log))
     for prefix, keys in (("student", STUDENT), ("question", QUESTION)):
-        described = GroupMeans(episodes, keys, prefix, _MEASURES).attach(described, "true")
-    scored = described = materialize(described)
+        means = GroupMeans(episodes, keys, prefix, _MEASURES)
+        described = means.attach(described, leave_out="true")
+    return materialize(described)
+
+
+def _fit_and_score(examples: DataFrame, scored: DataFrame) -> DataFrame:
+    """Fit both models to ``examples``, and add the attempts that they expect to ``scored``."""
     for arm in _ARMS:
-        model = fit_success_model(described, _FEATURES, f"solved_{arm}", f"retries_{arm}")
-        scored = with_success_chance(scored, model, _FEATURES, f"chance_{arm}")
+        model = fit_chance(examples, _FEATURES, f"solved_{arm}", f"retries_{arm}")
+        scored = with_prediction(scored, model, _FEATURES, f"chance_{arm}")
     expected = {f"attempts_{arm}": f"1 / greatest(chance_{arm}, {_LEAST_CHANCE}D)" for arm in _ARMS}
-    return scored.select(*EPISODE, "hinted", *named(**expected)).selectExpr(
+    return scored.select("*", *named(**expected)).selectExpr(
         "*", "attempts_without_hint - attempts_with_hint AS attempts_saved"
     )
+
+
+def hint_uplift(log: DataFrame) -> DataFrame:
+    """Per episode, the retries to expect after a wrong try with and without a hint.
+
+    ``attempts_saved`` is their difference. An episode's own events are not among its features.
+    """
+    episodes = _described_episodes(log)
+    return _fit_and_score(episodes, episodes).select(
+        *EPISODE, "hinted", "attempts_with_hint", "attempts_without_hint", "attempts_saved"
+    )
+
+
+def hint_uplift_calibration(log: DataFrame, bands: int = BANDS) -> DataFrame:
+    """Predicted against observed savings, for students whom the models weren't fitted to.
+
+    Each half of the students is scored by models fitted to the other, and all episodes are cut into
+    ``bands`` of equal size by predicted saving. If targeting works, ``observed_saved``, the gap in
+    retries per success, rises from band to band.
+    """
+    episodes = _described_episodes(log)
+    one, other = episodes.where(STUDENT_HALF), episodes.where(f"NOT {STUDENT_HALF}")
+    held_out = _fit_and_score(one, other).unionByName(_fit_and_score(other, one))
+    edges = held_out.approxQuantile("attempts_saved", [n / bands for n in range(1, bands)], 0.001)
+    band = " + ".join(["1", *(f"int(attempts_saved > {edge!r}D)" for edge in edges)])
+    with_hint, without = (f"try_divide(sum(retries_{arm}), sum(solved_{arm}))" for arm in _ARMS)
+    return held_out.groupBy(*named(band=band)).agg(
+        *named(
+            episodes="count(*)",
+            predicted_saved="avg(attempts_saved)",
+            observed_saved=f"{without} - {with_hint}",
+        )
+    )

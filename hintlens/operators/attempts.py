@@ -90,8 +90,7 @@ def combine_summaries(summaries: DataFrame, keys: Sequence[str] = ()) -> DataFra
 
 def hint_effect_by_attempts(log: DataFrame, scope: Scope = ATTEMPTS_STUDY_SCOPE) -> DataFrame:
     """The study's result for one scope, the unhinted cohort first."""
-    summary = attempt_summary(attempts_per_episode(select_scope(log, scope)))
-    return summary.coalesce(1).sortWithinPartitions("hinted")
+    return attempt_summary(attempts_per_episode(select_scope(log, scope))).orderBy("hinted")
 
 
 def attempt_summary_rollup(episodes: DataFrame) -> DataFrame:
@@ -134,6 +133,6 @@ def limit_units(log: DataFrame, unit: Sequence[str], n: int = TRIAL_UNITS) -> Da
 def trial_run(log: DataFrame, n: int = TRIAL_UNITS) -> DataFrame:
     """The study's verdict on the first ``n`` episodes, to check by eye before a full run."""
     order = [*QUESTION, *STUDENT]
-    position = F.row_number().over(Window.orderBy(*order)).alias("position")
     episodes = episode_status(limit_units(log, order, n))
+    position = F.row_number().over(Window.orderBy(*order)).alias("position")  # over n rows
     return episodes.select(position, *EPISODE, "events", "hinted", "attempts")

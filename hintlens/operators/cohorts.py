@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hintlens.operators.events import STRETCH, clean_log, flag_rows, with_stretch
-from hintlens.schema import EPISODE, EVENT_FIELDS, LOG_COLUMNS, STUDENT_PROBLEM
+from hintlens.schema import EPISODE, LOG_COLUMNS, STUDENT_PROBLEM
 
 
 def with_cohorts(log: DataFrame, **units: Sequence[str]) -> DataFrame:

@@ -9,9 +9,9 @@ from hintlens.functions.times import elapsed_seconds
 from hintlens.operators.answers import with_signatures
 from hintlens.operators.attempts import episode_status
 from hintlens.operators.durations import UNDER_AN_HOUR
-from hintlens.operators.events import events, flag_rows, scan_episodes
+from hintlens.operators.events import events, scan_episodes
 from hintlens.operators.skew import SplitWindow, count_before, last_before
-from hintlens.schema import EPISODE, EVENT_KEY, QUESTION
+from hintlens.schema import EPISODE, EVENT_FIELDS, EVENT_KEY, LOG_COLUMNS, QUESTION
 
 # The timing table's last row and column stand for this many or more.
 MANY_WRONG_TRIES = 10
@@ -110,31 +110,38 @@ def hint_effect_by_signature(log: DataFrame) -> DataFrame:
     )
 
 
+def struggle_evidence(log: DataFrame, tries: int = STRUGGLE_TRIES) -> DataFrame:
+    """The log reduced to each episode's first few wrong tries, correct tries and hints.
+
+    :func:`struggle_alerts` is the same on this as on the whole log, whatever is added later.
+    """
+    kind = F.expr("CASE WHEN is_hint THEN 'hint' WHEN is_correct THEN 'correct' ELSE 'wrong' END")
+    rows = events(log, *EVENT_FIELDS, "is_hint", "is_correct", where=_HINT_OR_GRADED_TRY)
+    place = F.row_number().over(Window.partitionBy(*EPISODE, "kind").orderBy("seq"))
+    # Spark turns the bound on the rank into a top-n within each task, ahead of the shuffle.
+    placed = rows.withColumn("kind", kind).select(*LOG_COLUMNS, "kind", place.alias("place"))
+    return placed.where(F.col("place") <= tries)
+
+
 def struggle_alerts(log: DataFrame, tries: int = STRUGGLE_TRIES) -> DataFrame:
     """Episodes whose third wrong try came before any hint or correct try, and what followed."""
-    # Spark turns the bound on the rank into a top-n within each task, ahead of the shuffle.
-    place = F.row_number().over(Window.partitionBy(*EPISODE).orderBy("seq"))
-    third = (
-        events(log, "ts", "attempt", where=WRONG_TRY)
-        .withColumn("place", place)
-        .where(F.col("place") == tries)
-    )
-    relief = (
-        flag_rows(log)
-        .where(f"is_hint OR {CORRECT_TRY}")
-        .groupBy(*EPISODE)
-        .agg(*named(relief_seq="min(seq)", hinted="bool_or(is_hint)", solved="bool_or(is_try)"))
+    is_alert = f"kind = 'wrong' AND place = {int(tries)}"
+    verdict = named(
+        alert=f"first(struct(seq, ts, attempt)) FILTER (WHERE {is_alert})",
+        relief_seq="min(seq) FILTER (WHERE kind != 'wrong')",
+        hinted_later="bool_or(kind = 'hint')",
+        solved_later="bool_or(kind = 'correct')",
     )
     return (
-        third.join(relief, EPISODE, "left")
-        .where("relief_seq IS NULL OR relief_seq > seq")
-        .selectExpr(
+        struggle_evidence(log, tries)
+        .groupBy(*EPISODE)
+        .agg(*verdict)
+        .where("alert IS NOT NULL AND (relief_seq IS NULL OR relief_seq > alert.seq)")
+        .select(
             *EPISODE,
-            "seq AS alert_seq",
-            "ts AS alert_ts",
-            "attempt",
-            "hinted <=> true AS hinted_later",
-            "solved <=> true AS solved_later",
+            *named(alert_seq="alert.seq", alert_ts="alert.ts", attempt="alert.attempt"),
+            "hinted_later",
+            "solved_later",
         )
     )
 

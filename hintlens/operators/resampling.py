@@ -36,7 +36,8 @@ def _generator(*numbers: int) -> np.random.Generator:
 
 def _shard_profiles(profiles: DataFrame) -> DataFrame:
     """Give each profile a ``shard``, and the ``sizes`` in students of all its week's shards."""
-    shards = profiles.groupBy("week_no").agg(*named(shards=f"ceil(count(*) / {PROFILES_PER_SHARD})"))
+    needed = F.ceil(F.count("*") / PROFILES_PER_SHARD).alias("shards")
+    shards = profiles.groupBy("week_no").agg(needed)
     sharded = lookup_join(profiles, shards, ["week_no"]).withColumn(
         "shard", F.pmod(F.xxhash64(*_PROFILE), "shards")
     )
@@ -101,9 +102,10 @@ def bootstrap_hint_effect(
     )
     # Adding the resamples up in sorted order makes the last digits the same in every run.
     std_error = let(
-        "sqrt(try_divide(aggregate(draws, 0D, (sum, x) -> sum + pow(x - mean, 2)), size(draws) - 1))",
+        "sqrt(try_divide(squares, size(draws) - 1))",
         draws="sort_array(collect_list(difference))",
         mean="aggregate(draws, 0D, (sum, x) -> sum + x) / size(draws)",
+        squares="aggregate(draws, 0D, (sum, x) -> sum + pow(x - mean, 2))",
     )
     spread = (
         _resampled_differences(profiles, resamples, seed)

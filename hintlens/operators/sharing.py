@@ -47,7 +47,7 @@ def sharing_links(
     return pairs.groupBy("low", "high").count().where(F.col("count") >= LINK_ANSWERS).drop("count")
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges of each batch with stars that connect the same nodes."""
     for batch in batches:
         parent = {}
@@ -55,7 +55,8 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             low, high = sorted(_root(parent, node) for node in edge)
             if low != high:
                 parent[high] = low
-        yield pa.record_batch([[_root(parent, node) for node in parent], list(parent)], batch.schema)
+        roots = [_root(parent, node) for node in parent]
+        yield pa.record_batch([roots, list(parent)], batch.schema)
 
 
 def _root(parent: dict, node):
@@ -80,12 +81,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the ``low``-``high`` edges with ``component``, its group's smallest node.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which need a
-    logarithmic number of passes even for long chains. Each pass first contracts what every batch
+    logarithmic number of passes even for long chains. Each pass first collapses what every batch
     of edges can see by itself.
     """
     edges = edges.select("low", "high")
     while True:
-        edges = materialize(edges.mapInArrow(_contract_batches, edges.schema))
+        edges = materialize(edges.mapInArrow(_collapse_batches, edges.schema))
         if _is_stars(edges):
             break
         below = _smallest_neighbours(edges).withColumnRenamed("high", "low")

@@ -20,10 +20,12 @@ BLOCK_BITS = 14
 
 BROADCAST_BYTES = 32 << 20
 
-# A salted join spreads this many keys, the most frequent in a sample, over this many tasks each.
+# A salted join spreads this many keys, the most frequent in a sample, each as far as it needs.
 HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.02
-SALTS = 512
+MAX_SALTS = 8192
+
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 
 @dataclass(frozen=True)
@@ -128,37 +130,47 @@ class SplitWindow:
         return f"{pick}({fold.value}, IF({fold.value} IS NULL, NULL, {rank}))"
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
-) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``lookup`` with a few rows per key.
+class Lookup:
+    """A table with a few rows per key, ready to be joined to rows whose keys may be hot.
 
-    The lookup is computed once and measured. Up to ``BROADCAST_BYTES`` it is broadcast and
-    ``rows`` don't move; beyond that the join shuffles, with the hottest keys salted.
+    It is computed once and measured. Up to ``BROADCAST_BYTES`` it is broadcast and the other side
+    doesn't move; beyond that the join shuffles, with the hottest keys salted.
     """
-    lookup = materialize(lookup)
-    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how)
 
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.table = materialize(table)
+        self.keys = list(keys)
+        as_text = self.table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+        self._bytes = as_text.first()[0]
+
+    def join_to(self, rows: DataFrame, how: JoinType = "inner") -> DataFrame:
+        """``rows`` joined, as the left side, to this table."""
+        if self._bytes <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        return self._salted_join(rows, how)
+
+    def _salted_join(self, rows: DataFrame, how: JoinType) -> DataFrame:
+        """Spread each of the most frequent keys over many tasks, copying its lookup rows to each.
+
+        The sample only decides which keys are spread. Every row is joined either way.
+        """
+        keys = self.keys
+        counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+        hottest = counts.orderBy(F.desc("count")).limit(HOT_KEYS)
+        needed = f"int(least(ceil(count / {HOT_KEY_SAMPLE}D / {1 << BLOCK_BITS}), {MAX_SALTS}))"
+        hot = F.broadcast(materialize(hottest.select(*keys, *named(_salts=needed))))
+        salts = F.coalesce("_salts", F.lit(1))
+        # Rows with a null key match nothing, so they can go anywhere.
+        has_null = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+        salt = F.pmod(F.hash(*rows.columns), F.when(has_null, MAX_SALTS).otherwise(salts))
+        spread = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        copied = self.table.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
+        return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each of the most frequent keys over many tasks, copying its lookup rows to each.
 
-    The sample only decides which keys are spread. Every row is joined either way.
-    """
-    counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
-    hottest = counts.orderBy(F.desc("count")).limit(HOT_KEYS)
-    hot = F.broadcast(materialize(hottest.select(*keys, F.lit(SALTS).alias("_salts"))))
-    salts = F.coalesce("_salts", F.lit(1))
-    # Rows with a null key match nothing, so they can go anywhere.
-    has_null = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    salt = F.pmod(F.hash(*rows.columns), F.when(has_null, SALTS).otherwise(salts))
-    spread = rows.join(hot, keys, "left").withColumn("_salt", salt)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    copied = lookup.join(hot, keys, "left").withColumn("_salt", every_salt)
-    return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a :class:`Lookup` that is needed only once."""
+    return Lookup(table, keys).join_to(rows, how)

@@ -73,7 +73,7 @@ def expected_tries_to_correct(submissions: DataFrame) -> DataFrame:
 
 
 def _solve_chain(question: tuple, counts: pa.Table) -> pa.Table:
-    """Solve one question's chain from its counts of arrivals, ``previous`` being null at a start."""
+    """Solve one question's chain from its counts of arrivals; ``previous`` is null at a start."""
     states = pa.array(sorted(set(counts["signature"].to_pylist()) - {CORRECT}), pa.string())
     size = len(states)
     source, target = (

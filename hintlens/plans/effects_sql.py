@@ -57,7 +57,8 @@ HINT_CONTENT_RANKING = f"""{WITH_ATTEMPTS}, credited AS (
 )
 SELECT *, (row_number() OVER (
     PARTITION BY {QUESTION}
-    ORDER BY solved_share DESC, mean_attempts NULLS LAST, hint_content NULLS LAST))::INT AS hint_rank
+    ORDER BY solved_share DESC, mean_attempts NULLS LAST, hint_content NULLS LAST
+))::INT AS hint_rank
 FROM credited
 """
 

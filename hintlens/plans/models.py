@@ -57,3 +57,13 @@ def recommend_hints(spark: SparkSession, data: str) -> DataFrame:
 def hint_uplift(spark: SparkSession, data: str) -> DataFrame:
     """The attempts that a hint is expected to save in each episode."""
     return uplift.hint_uplift(read_log(spark, data))
+
+
+def replay_hint_choices(spark: SparkSession, data: str) -> DataFrame:
+    """Whether held-out students did better when they happened to get the recommended hint."""
+    return hint_choice.replay_hint_choices(read_log(spark, data))
+
+
+def hint_uplift_calibration(spark: SparkSession, data: str) -> DataFrame:
+    """Whether hints saved held-out students the attempts that the uplift model predicts."""
+    return uplift.hint_uplift_calibration(read_log(spark, data))

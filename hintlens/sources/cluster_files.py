@@ -5,10 +5,12 @@ A file is named ``Week<week>_<problem>_cluster.pkl``. Under an error label a rec
 ``(expected, attempt, [(path, value, expected_text, attempt_text)], username, [], timestamp)``.
 """
 
+import io
 import pickle
 import re
 import uuid
 from collections import defaultdict
+from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -42,7 +44,7 @@ _RECORD_TYPE = (
 )
 
 # One written file holds a problem's submissions from one range of this many ids.
-IDS_PER_FILE = 100_000
+IDS_PER_FILE = 25_000
 
 
 def cluster_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +138,11 @@ def _encode(members: pa.Table) -> bytes:
             matches = [tuple(match.values()) for match in row["matches"]]
             record += (matches, row["username"], [], row["ts"])
         parts.setdefault(str(row["part_no"]), defaultdict(list))[row["signature"]].append(record)
-    return pickle.dumps(parts, protocol=0)
+    content = io.BytesIO()
+    pickler = pickle.Pickler(content, protocol=0)
+    pickler.fast = True  # Without a memo the file is smaller and quicker to read.
+    pickler.dump(parts)
+    return content.getvalue()
 
 
 def _replace_file(root: str, name: str, content: bytes) -> None:
@@ -148,9 +154,14 @@ def _replace_file(root: str, name: str, content: bytes) -> None:
     folder = f"{base}/{name}".rpartition("/")[0]
     hidden = f"{folder}/.{uuid.uuid4().hex}"
     files.create_dir(folder)
-    with files.open_output_stream(hidden) as stream:
-        stream.write(content)
-    files.move(hidden, f"{base}/{name}")
+    try:
+        with files.open_output_stream(hidden) as stream:
+            stream.write(content)
+        files.move(hidden, f"{base}/{name}")
+    except OSError:
+        with suppress(OSError):
+            files.delete_file(hidden)
+        raise
 
 
 def write_cluster_files(signed: DataFrame, folder: str, ids_per_file: int = IDS_PER_FILE) -> None:

@@ -11,7 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
-        relative = self._path_type(path)
+        relative = self._path_type(str(path))
         self._files = relative.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(relative)
         self.uri: str = self._path.toString()

@@ -110,7 +110,10 @@ def all_text_or_none(values) -> bool:
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder``, with its ``path``, ``modificationTime`` and ``content``."""
+    """Every file below ``folder``, with its ``path``, ``modificationTime`` and ``content``.
+
+    Spark passes over files without any bytes, and names that start with ``.`` or ``_``.
+    """
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
 
@@ -145,6 +148,6 @@ def decode_files(files: DataFrame, unpack: Callable[[object], list], item_type:
     files = files.select("file_id", "path", "content")
     # Decoding costs far more per byte than Spark assumes when it sizes input splits.
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) < cores:
+    if files.rdd.getNumPartitions() < cores:
         files = files.repartition(cores, "file_id")
     return files.mapInArrow(decode, schema)

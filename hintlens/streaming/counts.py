@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hintlens.functions.marks import FLAGS
 from hintlens.operators.activity import hourly_activity
 from hintlens.operators.answers import cluster_sizes
 from hintlens.operators.archive import CLUSTER
-from hintlens.operators.events import events
 from hintlens.schema import PROBLEM, QUESTION_SCHEMA
 from hintlens.sources.stored import StoredTable
 from hintlens.streaming.base import StreamJob
-from hintlens.streaming.runner import start_job
+from hintlens.streaming.runner import distinct_events, start_job, thin_copies
 
 
 class ProblemActivity(StreamJob):
@@ -26,7 +24,7 @@ class ProblemActivity(StreamJob):
         self._counts = StoredTable(spark, folder, "activity", schema, ["week_no"])
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        counts = hourly_activity(events(stream, "ts", *FLAGS))
+        counts = hourly_activity(distinct_events(stream))
         return start_job(counts, self.folder, self._store, interval)
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
@@ -50,7 +48,8 @@ class ClusterSizes(StreamJob):
         self._sizes = StoredTable(spark, folder, "cluster_sizes", schema, ["week_no"])
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_job(cluster_sizes(stream), self.folder, self._store, interval)
+        sizes = cluster_sizes(thin_copies(stream, ["submission_id"]))
+        return start_job(sizes, self.folder, self._store, interval)
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
         self._sizes.upsert(changed, CLUSTER)

@@ -7,7 +7,7 @@ from hintlens.jobs.ingest import BLOCK_ENTRIES_SCHEMA, BLOCK_QUARANTINE_SCHEMA
 from hintlens.session import cached
 from hintlens.sources import nested
 from hintlens.streaming.base import StreamJob
-from hintlens.streaming.runner import BatchTable, start_job
+from hintlens.streaming.runner import BatchTable, start_job, thin_copies
 
 
 class LogIngest(StreamJob):
@@ -21,8 +21,8 @@ class LogIngest(StreamJob):
         self._quarantine = BatchTable(spark, folder, "quarantine", BLOCK_QUARANTINE_SCHEMA, "fault")
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        checked = nested.check_entries(nested.flatten_attempt_log(stream))
-        return start_job(checked, self.folder, self._store, interval)
+        entries = nested.flatten_attempt_log(thin_copies(stream, ["block_id"]))
+        return start_job(nested.check_entries(entries), self.folder, self._store, interval)
 
     def _store(self, checked: DataFrame, batch_id: int) -> None:
         with cached(checked):

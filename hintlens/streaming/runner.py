@@ -6,13 +6,18 @@ either a batch's own partition or whole keys, so a batch that is replayed after
 nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hintlens.functions.marks import FLAGS
+from hintlens.operators.events import events
 from hintlens.operators.skew import lookup_join
+from hintlens.schema import EVENT_KEY
 from hintlens.sources.stored import StoredTable
 
 # State without a watermark only grows, so it is kept on the executors' disks, not in their heaps.
@@ -24,6 +29,27 @@ _STATE_SETTINGS = {
 }
 
 
+def thin_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the copies of a ``key`` that arrive close together, ahead of the real deduplication.
+
+    Spark's streaming deduplication doesn't combine rows before its shuffle, so a row that is sent
+    again and again would otherwise bring all its copies to one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
+def distinct_events(stream: DataFrame) -> DataFrame:
+    """Each event of a stream of log rows once, however late a copy comes, with time and flags."""
+    return events(thin_copies(stream.drop("attempt"), EVENT_KEY), "ts", *FLAGS)
+
+
 def start_job(
     stream: DataFrame,
     folder: str,
@@ -64,17 +90,15 @@ class BatchTable:
         """All rows, each with its ``batch_id``."""
         return self._table.read()
 
-    def touched(self, batch_id: int, unit: Sequence[str]) -> DataFrame:
-        """The units that have rows in a batch."""
-        return self.read().where(F.col("batch_id") == batch_id).select(*unit).distinct()
-
     def affected(self, batch_id: int, unit: Sequence[str]) -> DataFrame:
-        """All rows so far of the units touched by a batch. Other partitions aren't read."""
+        """All rows so far of the units that have rows in a batch. Other partitions aren't read."""
+        rows = self.read()
         if batch_id == 0:
-            return self.read()
-        partitions = [row[0] for row in self.touched(batch_id, [self._partition]).collect()]
-        nearby = self.read().where(F.col(self._partition).isin(partitions))
-        return lookup_join(nearby, self.touched(batch_id, unit), unit, "left_semi")
+            return rows
+        batch = rows.where(F.col("batch_id") == batch_id)
+        partitions = [row[0] for row in batch.select(self._partition).distinct().collect()]
+        nearby = rows.where(F.col(self._partition).isin(partitions))
+        return lookup_join(nearby, batch.select(*unit).distinct(), unit, "left_semi")
 
 
 def keep_current(
@@ -101,6 +125,6 @@ def keep_current(
         )
         history.append(rows, batch_id)
         current = compute(history.affected(batch_id, unit).drop("batch_id"))
-        results.upsert(current, unit, touched=history.touched(batch_id, unit))
+        results.upsert(current, unit, touched=history.read().where(F.col("batch_id") == batch_id))
 
     return start_job(stream, folder, on_batch, interval)

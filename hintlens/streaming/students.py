@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hintlens.functions.marks import CORRECT_TRY, FLAGS, GRADED_TRY
+from hintlens.functions.marks import CORRECT_TRY
 from hintlens.operators import activity, hints
-from hintlens.operators.events import events, flag_rows
+from hintlens.operators.events import flag_rows
 from hintlens.schema import EPISODE, EPISODE_SCHEMA, LOG_COLUMNS, STUDENT, STUDENT_SCHEMA
 from hintlens.sources.stored import StoredTable
 from hintlens.streaming.base import StreamJob
-from hintlens.streaming.runner import keep_current
+from hintlens.streaming.runner import distinct_events, keep_current
 
 # Sessions span homework weeks, so their tables are partitioned by a hash of the student instead.
 STUDENT_BUCKETS = 16
 
 
-def _rows_where(log: DataFrame, condition: str) -> DataFrame:
-    return flag_rows(log).where(condition).select(*LOG_COLUMNS)
+def _hints_and_successes(log: DataFrame) -> DataFrame:
+    return flag_rows(log).where(f"is_hint OR {CORRECT_TRY}").select(*LOG_COLUMNS)
 
 
 def _with_bucket(rows: DataFrame) -> DataFrame:
@@ -31,13 +31,14 @@ class WorkSessions(StreamJob):
         super().__init__(spark, folder)
         schema = (
             f"{STUDENT_SCHEMA}, session_start timestamp_ntz, session_end timestamp_ntz, "
-            "events bigint, hints bigint, correct_tries bigint, questions bigint, student_bucket int"
+            "events bigint, hints bigint, correct_tries bigint, questions bigint, "
+            "student_bucket int"
         )
         self._sessions = StoredTable(spark, folder, "sessions", schema, ["student_bucket"])
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         return keep_current(
-            events(stream, "ts", *FLAGS),
+            distinct_events(stream),
             self.folder,
             self._sessions,
             unit=["student_bucket", *STUDENT],
@@ -67,7 +68,7 @@ class StruggleAlerts(StreamJob):
             self.folder,
             self._alerts,
             unit=EPISODE,
-            remember=lambda log: _rows_where(log, f"is_hint OR {GRADED_TRY}"),
+            remember=lambda log: hints.struggle_evidence(log).select(*LOG_COLUMNS),
             compute=hints.struggle_alerts,
             interval=interval,
         )
@@ -93,7 +94,7 @@ class HintFollowups(StreamJob):
             self.folder,
             self._followups,
             unit=EPISODE,
-            remember=lambda log: _rows_where(log, f"is_hint OR {CORRECT_TRY}"),
+            remember=_hints_and_successes,
             compute=hints.hint_followups,
             interval=interval,
         )

@@ -240,7 +240,9 @@ def answer_sharing_groups(data):
         while frontier:
             group |= frontier
             frontier = set().union(*(linked[each] for each in frontier)) - group
-        yield dict(username=name, links=len(neighbours), group_name=min(group), group_size=len(group))
+        yield dict(
+            username=name, links=len(neighbours), group_name=min(group), group_size=len(group)
+        )
 
 
 def _events(data: str) -> list[dict]:

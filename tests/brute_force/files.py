@@ -98,7 +98,7 @@ def union_logs(data):
     for row in distinct_rows(data, "attempt_log"):
         if row["ts"]:
             yield {"source": "flat", **row}
-    for (block, *_) in grouped(table_rows(data, "nested_log"), "block_id").values():
+    for block, *_ in grouped(table_rows(data, "nested_log"), "block_id").values():
         for student in filter(None, block["students"] or []):
             question = tuple(block[column] for column in QUESTION)
             episode = _episode(question, (student["id"], student["username"]))

@@ -1,13 +1,17 @@
 """One Spark session for all tests, and the folders of sample tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from hintlens.operators import events, skew
+from hintlens.plans.catalog import named_queries
+from hintlens.schema import TABLE_SCHEMAS
 from hintlens.session import build_session
 from tests import samples
+from tests.compare import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +52,14 @@ def awkward_data(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLE_SCHEMAS:
+        samples.write_table(folder / f"{name}.parquet", name, [])
+    return str(folder)
+
+
 @pytest.fixture
 def crowded(monkeypatch):
     """Make small inputs take the paths of huge ones: many blocks per group, and no broadcast."""
@@ -56,13 +68,34 @@ def crowded(monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "HOT_KEY_SAMPLE", 0.5)
     monkeypatch.setattr(skew, "HOT_KEYS", 5)
-    monkeypatch.setattr(skew, "SALTS", 3)
+    monkeypatch.setattr(skew, "MAX_SALTS", 3)
 
 
-@pytest.fixture(params=["course", "awkward"])
+@pytest.fixture(params=["medium_data", "awkward_data"], ids=["course", "awkward"])
 def data(request) -> str:
     """Each comparison runs twice: on the sample course, and crowded on the awkward tables."""
-    if request.param == "course":
-        return request.getfixturevalue("medium_data")
-    request.getfixturevalue("crowded")
-    return request.getfixturevalue("awkward_data")
+    if request.param == "awkward_data":
+        request.getfixturevalue("crowded")
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def query_rows(request, spark):
+    """``query_rows(name, data)``, for a module whose tests are parametrized by query ``name``.
+
+    Small queries mostly wait, so the first call for some data runs all the selected ones at once.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    chosen = (item.callspec.params.get("name") for item in selected if hasattr(item, "callspec"))
+    names, queries, started = list(filter(None, dict.fromkeys(chosen))), named_queries(), {}
+
+    def run(name: str, data: str) -> list[dict]:
+        return rows_of(queries[name](spark, data))
+
+    def query_rows(name: str, data: str) -> list[dict]:
+        if data not in started:
+            with ThreadPoolExecutor(5) as pool:
+                started[data] = {each: pool.submit(run, each, data) for each in names}
+        return started[data][name].result()
+
+    return query_rows

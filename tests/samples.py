@@ -69,8 +69,11 @@ def at(seconds: float) -> datetime:
 
 
 def episode(student: int, story: str, question: tuple = (5, 1, 1)) -> list[tuple]:
-    """Log rows from a story such as ``"W0 H10 C310"``: wrong, hint or correct, and the second."""
-    fields = {"W": ("0", "42"), "H": ("Check the sign", "Hint"), "C": ("1", "42"), "P": ("0.5", "42")}
+    """Log rows from a story such as ``"W0 H10 C310"``.
+
+    Each step is wrong, a hint, correct or partly correct, followed by its second.
+    """
+    fields = {"W": ("0", "42"), "H": ("Look again", "Hint"), "C": ("1", "42"), "P": ("0.5", "42")}
     return [
         (student, f"u{student}", *question, seq, at(int(step[1:])), f"try {seq}", *fields[step[0]])
         for seq, step in enumerate(story.split())
@@ -84,11 +87,15 @@ _WRONG = ["0", "0", "0", "0.0", "-0", " 0 ", "0e5"]
 _RIGHT = ["1", "1", ".75", "-1", "1e0", "+2."]
 _UNGRADED = [None, "", "NaN", "Infinity", "1,0", "１", "1\n", "\t1", "1d", "0x1", "pending"]
 _HINTS = ["Check the sign", 'Say "½"\nthen add', "check the sign ", None, "0.5", "0"]
-_EXPECTED = ["(0.3+0.47-0.58)/0.9", "(0.34+0.47-0.58)/0.9", "2+3", "3+2", "2*2+2*2", "1-1", "x", None]
+_EXPECTED = [
+    *("(0.3+0.47-0.58)/0.9", "(0.34+0.47-0.58)/0.9", "2+3", "3+2", "2*2+2*2", "1-1"),
+    *("x", None),
+]
 _ATTEMPTS = [
     *("(0.47+0.3-0.58)/0.9", "[0.34 + .47 - .58]/.9", "(0.3+0.47-0.58)/0.05", ".05/.9", "0.05"),
     *("(0.3 + 0.47 - 0.58)(0.9)", "[0.3+0.47]/0.58", "-0.3*0.47-0.58", "(2+3)*4", "(2 + 3) * 4"),
-    *("5", "7", " 7", "007", "5.000000001", "5.00000001", "0", "-0", "2*--3", "6/2(1+2)", "2*2+4+1"),
+    *("5", "7", " 7", "007", "5.000000001", "5.00000001", "0", "-0"),
+    *("2*--3", "6/2(1+2)", "2*2+4+1"),
     *("1/0", "1/(1/0)", "2+*", "1 2", "1.2.3", "(1]", "+1", "7\n", "٤٢", "1e3", "", " ", None),
     *("9" * 400, "(" * 499 + "5" + ")" * 499, "+".join("2" * 500), "+".join("2" * 501)),
 ]
@@ -208,14 +215,16 @@ def _cluster_files(rng: random.Random) -> list[tuple]:
             record = (rng.choice(_EXPECTED[:-1]), rng.choice(_ATTEMPTS[:32]))
             if signature != "Digits":
                 matches = [("R.1", 0.9, "0.9", ".9)"), ("R.0", -1.5, "é", "")][: rng.randint(0, 2)]
-                record += (matches, rng.choice([None, "u2", "é"]), [], rng.choice([None, str(at(5400))]))
+                username, ts = rng.choice([None, "u2", "é"]), rng.choice([None, str(at(5400))])
+                record += (matches, username, [], ts)
             rng.choice(list(parts.values()))[signature].append(record)
         return pickle.dumps(parts, 0)
 
     names = ["Week7_7_cluster.pkl"] * 3 + ["Week07_7_cluster.pkl", "Week7_17_cluster.pkl"]
     names += ["week7_7_cluster.pkl", "old_Week7_7_cluster.pkl", "Week7_7_cluster.pkl\n"]
     files = [(f"class{n}/{name}", content()) for n, name in enumerate(names)]
-    misshapen = [{"09": {}}, {9: {}}, {"9": {"Digits": [("1", "2", "3")]}}, {"9": {"Digits": [("1", None)]}}]
+    misshapen = [{"09": {}}, {9: {}}]
+    misshapen += [{"9": {"Digits": [record]}} for record in (("1", "2", "3"), ("1", None))]
     files += [(names[0], each) for each in (content(), *_damaged(content(), misshapen))]
     return [(n, *file) for n, file in enumerate(files)]
 
@@ -223,7 +232,8 @@ def _cluster_files(rng: random.Random) -> list[tuple]:
 def awkward_tables(seed: int = 1) -> dict[str, list]:
     rng = random.Random(seed)
     log = _log(rng)
-    lines = [None, "", "Problem 1", "problem 2", "Subproblems", "XProblemProblem", "Probl.m", "Próblem"]
+    lines = [None, "", "Problem 1", "problem 2", "Subproblems", "XProblemProblem"]
+    lines += ["Probl.m", "Próblem"]
     return {
         "attempt_log": log,
         "log_updates": _updates(rng, log),

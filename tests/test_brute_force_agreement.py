@@ -3,12 +3,10 @@
 import pytest
 
 from hintlens.plans import attempts_sql, durations_sql
-from hintlens.plans.catalog import named_queries
 from tests import samples
 from tests.brute_force import answers, files
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, run_sql
 
-QUERIES = named_queries()
 VERSIONS = [
     answers.expression_nodes,
     answers.grade_submissions,
@@ -35,15 +33,18 @@ VERSIONS = [
 ]
 
 
-@pytest.mark.parametrize("version", VERSIONS, ids=lambda version: version.__name__)
-def test_query_agrees_with_brute_force(spark, data, version):
+@pytest.mark.parametrize(
+    ("name", "version"), [pytest.param(each.__name__, each, id=each.__name__) for each in VERSIONS]
+)
+def test_query_agrees_with_brute_force(query_rows, data, name, version):
     expected = list(version(data))
     assert expected
-    assert_same_rows(QUERIES[version.__name__](spark, data), expected)
+    assert_same_rows(query_rows(name, data), expected)
 
 
-def test_audit_agrees_with_brute_force_and_gives_reasons(spark, data):
-    audit = rows_of(QUERIES["audit_source_files"](spark, data))
+@pytest.mark.parametrize("name", ["audit_source_files"])
+def test_audit_agrees_with_brute_force_and_gives_reasons(query_rows, data, name):
+    audit = query_rows(name, data)
     for file in audit:
         reason = file.pop("reason")
         assert reason is None if file["readable"] else reason
@@ -58,9 +59,9 @@ def test_audit_agrees_with_brute_force_and_gives_reasons(spark, data):
     ],
     ids=["attempts", "time"],
 )
-def test_study_from_files_is_the_study_of_the_loaded_log(spark, data, tmp_path, name, sql):
+def test_study_from_files_is_the_study_of_the_loaded_log(query_rows, data, tmp_path, name, sql):
     log = list(files.read_attempt_log(data))
     samples.write_table(tmp_path / "attempt_log.parquet", "attempt_log", log)
     expected = run_sql(str(tmp_path), sql)
     assert expected
-    assert_same_rows(QUERIES[name](spark, data), expected)
+    assert_same_rows(query_rows(name, data), expected)

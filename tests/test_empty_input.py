@@ -3,18 +3,8 @@
 import pytest
 
 from hintlens.plans.catalog import named_queries
-from hintlens.schema import TABLE_SCHEMAS
-from tests import samples
-
-
-@pytest.fixture(scope="module")
-def empty_data(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for name in TABLE_SCHEMAS:
-        samples.write_table(folder / f"{name}.parquet", name, [])
-    return str(folder)
 
 
 @pytest.mark.parametrize("name", named_queries())
-def test_no_rows_in_gives_no_rows_out(spark, empty_data, name):
-    assert named_queries()[name](spark, empty_data).collect() == []
+def test_no_rows_in_gives_no_rows_out(query_rows, empty_data, name):
+    assert query_rows(name, empty_data) == []

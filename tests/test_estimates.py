@@ -75,7 +75,8 @@ def _student_totals(episodes: list[dict]) -> np.ndarray:
     totals = np.zeros((len(students), 4))
     for index, rows in enumerate(students.values()):
         for row in rows:
-            totals[index] += (1, row["attempts"], 0, 0) if row["hinted"] else (0, 0, 1, row["attempts"])
+            episode = (1, row["attempts"])
+            totals[index] += (*episode, 0, 0) if row["hinted"] else (0, 0, *episode)
     return totals
 
 
@@ -173,8 +174,8 @@ def test_lookalikes_are_nearly_as_good_as_comparing_all_pairs(spark, data):
         pieces = {text: {text[i : i + 3] for i in range(max(len(text) - 2, 1))} for text in texts}
         assert sorted(row["attempt_text"] for row in rows) == sorted(texts)
         for row in rows:
-            own = pieces[row["attempt_text"]]
-            scores = {text: _similarity(own, pieces[text]) for text in texts - {row["attempt_text"]}}
+            own = row["attempt_text"]
+            scores = {text: _similarity(pieces[own], pieces[text]) for text in texts - {own}}
             assert row["similarity"] == scores.get(row["neighbour"]) != 0
             assert (row["neighbour"] is None) == (row["similarity"] is None)
             if max(scores.values(), default=0) >= 0.6:

@@ -33,13 +33,14 @@ def stop(*_):
 
 
 def text_of(folder: Path) -> list[str]:
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
 
 
 @pytest.fixture
 def table(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), "t", "week int, key int, value string", ["week"])
-    stored.overwrite(spark.sql("FROM VALUES (1, 1, 'a'), (1, 2, 'b'), (2, 3, 'c') t(week, key, value)"))
+    rows = spark.sql("FROM VALUES (1, 1, 'a'), (1, 2, 'b'), (2, 3, 'c') t(week, key, value)")
+    stored.overwrite(rows)
     return stored
 
 
@@ -65,7 +66,7 @@ def test_partition_lost_in_the_middle_of_an_upsert_comes_back(spark, table, tmp_
     assert tuples(table.read(), "value") == [("a",), ("c",), ("later",)]
 
 
-def test_log_files_load_newest_first_with_a_stop_and_twice(spark, awkward_data, tmp_path, monkeypatch):
+def test_log_files_load_in_any_order_and_after_a_stop(spark, awkward_data, tmp_path, monkeypatch):
     uploads = read_table(spark, awkward_data, "log_files")
     store = ingest.LogFileStore(spark, str(tmp_path))
     store.load(uploads.where("file_id > 50"))
@@ -103,7 +104,8 @@ def _unpack(data: str, name: str, folder: Path) -> str:
 
 
 @pytest.mark.parametrize(
-    ("name", "query"), [("log_files", "read_attempt_log"), ("cluster_files", "read_answer_clusters")]
+    ("name", "query"),
+    [("log_files", "read_attempt_log"), ("cluster_files", "read_answer_clusters")],
 )
 def test_folder_of_files_loads_like_the_table(spark, awkward_data, tmp_path, name, query):
     loaded = getattr(files, query)(spark, _unpack(awkward_data, name, tmp_path))
@@ -133,7 +135,8 @@ def test_conforming_stores_entries_and_quarantine(spark, awkward_data, tmp_path)
         SELECT raw.*, fault FROM ({logs_sql.FLATTEN_ATTEMPT_LOG}) raw
         JOIN ({logs_sql.CONFORM_ATTEMPT_LOG}) USING (block_id, student_pos, seq)
         WHERE fault IS NOT NULL"""
-    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), run_sql(awkward_data, faulty))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert_same_rows(quarantine, run_sql(awkward_data, faulty))
 
 
 def _upload(spark, **stories: str):
@@ -181,7 +184,8 @@ def test_rollup_report_has_each_heading_before_its_lines(spark, tmp_path):
         *("week 9", "week 9 problem 2", "week 9 problem 2 part 3"),
         *("week 10", "week 10 problem 1", "week 10 problem 1 part 1"),
     ]
-    assert report[1:4] == ["number of problem with hint is 1", "total attempt is 1", "average is 1.0"]
+    assert report[1] == "number of problem with hint is 1"
+    assert report[2:4] == ["total attempt is 1", "average is 1.0"]
 
 
 def test_json_export_is_replaced_by_a_rerun(spark, awkward_data, tmp_path):

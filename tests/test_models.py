@@ -21,6 +21,9 @@ GRADED_TRIES = f"""{WITH_EVENTS}
     SELECT {EPISODE_SQL}, seq, is_correct AS correct FROM event
     WHERE is_try AND grade IS NOT NULL ORDER BY part_no, seq"""
 
+# Made-up mistakes on the question 2+3, and the hint that helps with each.
+CURES = {"-(2+3)": "Check the sign", "2.5": "Count whole tiles"}
+
 
 def area_under_curve(rows: list[dict], outcome: str, score: str) -> float:
     frame = pd.DataFrame(rows)
@@ -99,10 +102,15 @@ def test_knowledge_tracing_reaches_a_local_maximum(spark, data):
 
 def test_knowledge_tracing_is_exact_on_sequences_cut_into_pieces(spark, awkward_data, monkeypatch):
     monkeypatch.setattr(tracing, "PIECE_TRIES", 4)
-    monkeypatch.setattr(tracing, "WARM_START_TRIES", 60)
     _assert_local_maxima(rows_of(models.knowledge_tracing(spark, awkward_data)), awkward_data)
 
 
+def test_knowledge_tracing_goes_on_from_a_start_fitted_to_a_sample(spark, medium_data, monkeypatch):
+    monkeypatch.setattr(tracing, "PIECE_TRIES", 16)
+    monkeypatch.setattr(tracing, "WARM_START_TRIES", 3000)
+    _assert_local_maxima(rows_of(models.knowledge_tracing(spark, medium_data)), medium_data)
+
+
 def test_segments_are_stable_and_explain_most_of_the_spread(spark, medium_data):
     rates = f"""{WITH_EVENTS}
         SELECT student_id, username, avg(at_once::INT) AS first_try_rate,
@@ -207,7 +215,8 @@ def test_propensity_learns_nothing_from_hints_given_by_coin_toss(spark):
     assert area_under_curve(rows_of(weighted), "hinted", "propensity") < 0.56
 
 
-def test_uplift_recovers_who_gains_from_a_hint(spark):
+@pytest.fixture(scope="module")
+def half_helped(spark):
     """Without a hint everybody needs 5 retries. With one, even-numbered students need 1.25."""
     rng = random.Random(4)
     rows = []
@@ -221,29 +230,50 @@ def test_uplift_recovers_who_gains_from_a_hint(spark):
                 steps.append("C" if rng.random() < (0.8 if helped else 0.2) else "W")
             story = " ".join(f"{step}{second}" for second, step in enumerate(steps))
             rows += samples.episode(student, story, (1, 1, part))
-    estimates = uplift.hint_uplift(samples.table(spark, "attempt_log", rows))
+    return samples.table(spark, "attempt_log", rows).checkpoint()
+
+
+def test_uplift_recovers_who_gains_from_a_hint(half_helped):
+    estimates = uplift.hint_uplift(half_helped)
     saved = dict(tuples(estimates.groupBy(F.expr("student_id % 2")).avg("attempts_saved")))
     assert estimates.count() == 80 * 60
     assert saved == {0: pytest.approx(3.75, abs=0.5), 1: pytest.approx(0, abs=0.5)}
 
 
-def test_recommended_hint_is_the_one_that_fixes_that_mistake(spark):
+def test_calibration_observes_the_true_savings_in_the_outer_bands(half_helped):
+    bands = uplift.hint_uplift_calibration(half_helped).orderBy("band").collect()
+    assert [band.episodes for band in bands] == pytest.approx([80 * 60 / 5] * 5, abs=15)
+    assert bands[0].observed_saved == pytest.approx(0, abs=1)
+    assert bands[-1].observed_saved == pytest.approx(3.75, abs=1)
+
+
+@pytest.fixture(scope="module")
+def one_cure_each(spark):
+    """Each mistake has one hint that fixes it 80% of the time. The other two fix it 30%."""
     rng = random.Random(5)
-    cures = {"-(2+3)": "Check the sign", "2.5": "Count whole tiles"}
     rows = []
     for student in range(900):
-        attempt = "7" if student == 0 else rng.choice(list(cures))
-        hint = rng.choice([*cures.values(), "Think harder"])
-        fixed = rng.random() < (0.8 if cures.get(attempt) == hint else 0.3)
+        attempt = "7" if student == 0 else rng.choice(list(CURES))
+        hint = rng.choice([*CURES.values(), "Think harder"])
+        fixed = rng.random() < (0.8 if CURES.get(attempt) == hint else 0.3)
         steps = [(attempt, "0", "2+3"), (attempt, hint, "Hint"), ("x", str(int(fixed)), "2+3")]
         rows += [
             (student, "u", 1, 1, 1, seq, samples.at(seq), *step)
             for seq, step in enumerate(steps)
             if student > 0 or step[2] != "Hint"
         ]
-    policy = hint_choice.recommend_hints(samples.table(spark, "attempt_log", rows))
-    chosen = {row.signature: row for row in policy.collect()}
+    return samples.table(spark, "attempt_log", rows)
+
+
+def test_recommended_hint_is_the_one_that_fixes_that_mistake(one_cure_each):
+    chosen = {row.signature: row for row in hint_choice.recommend_hints(one_cure_each).collect()}
     assert chosen["Wrong_Sign"].hint_content == "Check the sign"
     assert chosen["Fraction"].hint_content == "Count whole tiles"
     assert chosen["Fraction"].expected_fix_rate == pytest.approx(0.8, abs=0.08)
-    assert chosen["Digits"].basis == "question" and chosen["Digits"].hint_content in cures.values()
+    assert chosen["Digits"].basis == "question" and chosen["Digits"].hint_content in CURES.values()
+
+
+def test_replay_finds_the_true_fix_rates_on_held_out_students(one_cure_each):
+    others, recommended = tuples(hint_choice.replay_hint_choices(one_cure_each))
+    assert others[1] + recommended[1] == 899
+    assert (others[2], recommended[2]) == pytest.approx((0.3, 0.8), abs=0.07)

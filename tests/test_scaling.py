@@ -66,6 +66,7 @@ def test_one_huge_episode_in_one_second_is_spread_over_tasks(spark, crowded, ope
 
 def test_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(skew, "BLOCK_BITS", 5)
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
     rows, lookup = spark.range(30_000).selectExpr("id", key), spark.range(500).toDF("key")
     lookup = lookup.withColumn("double", F.col("key") * 2)

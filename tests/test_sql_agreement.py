@@ -16,11 +16,11 @@ def _statement(query) -> str | None:
     return getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
-STATED = {name: query for name, query in named_queries().items() if _statement(query)}
+STATEMENTS = {name: sql for name, query in named_queries().items() if (sql := _statement(query))}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_sql(spark, data, name):
-    expected = run_sql(data, _statement(STATED[name]))
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_agrees_with_sql(query_rows, data, name):
+    expected = run_sql(data, STATEMENTS[name])
     assert expected
-    assert_same_rows(STATED[name](spark, data), expected)
+    assert_same_rows(query_rows(name, data), expected)

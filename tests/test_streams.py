@@ -66,19 +66,22 @@ def test_job_survives_shuffled_batches_and_a_crash(
 
 
 def test_late_hint_moves_an_episode_to_the_other_cohort(spark, tmp_path, deliver):
-    job, (wrong, hint, correct) = AttemptsStudy(spark, str(tmp_path)), samples.episode(1, "W0 H5 C9")
+    job = AttemptsStudy(spark, str(tmp_path))
+    wrong, hint, correct = samples.episode(1, "W0 H5 C9")
     assert tuples(deliver(job, [wrong, correct])) == [(5, False, 1, 2, 2.0)]
     assert tuples(deliver(job, [hint])) == [(5, True, 1, 1, 1.0)]
 
 
 def test_late_hint_withdraws_the_only_alert(spark, tmp_path, deliver):
-    job, (hint, *tries) = StruggleAlerts(spark, str(tmp_path)), samples.episode(1, "H0 W1 W2 W3")
+    job = StruggleAlerts(spark, str(tmp_path))
+    hint, *tries = samples.episode(1, "H0 W1 W2 W3")
     assert tuples(deliver(job, tries), "alert_seq") == [(3,)]
     assert deliver(job, [hint]).isEmpty()
 
 
 def test_late_event_joins_two_sessions(spark, tmp_path, deliver):
-    job, (first, late, last) = WorkSessions(spark, str(tmp_path)), samples.episode(1, "W0 W1 C3600")
+    job = WorkSessions(spark, str(tmp_path))
+    first, late, last = samples.episode(1, "W0 W1 C3600")
     assert tuples(deliver(job, [first, last]), "events") == [(1,), (1,)]
     assert tuples(deliver(job, [late]), "events") == [(3,)]
 

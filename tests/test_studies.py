@@ -60,7 +60,8 @@ def test_scope_without_events_gives_no_rows(log):
 
 
 def test_size_matching_keeps_nobody_without_a_hinted_cohort(log):
-    assert durations.size_matched_mean(durations.student_outcomes(log).where("NOT hinted")).isEmpty()
+    outcomes = durations.student_outcomes(log).where("NOT hinted")
+    assert durations.size_matched_mean(outcomes).isEmpty()
 
 
 def test_size_matching_takes_students_in_numeric_order(log):
