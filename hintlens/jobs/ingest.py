@@ -32,7 +32,8 @@ class FileLedger:
         """Those of ``files`` that no finished load has dealt with."""
         if self._table.is_new():
             return files
-        return lookup_join(files, self._table.read().select(*_FILE), _FILE, "left_anti")
+        new = files.select(*_FILE).join(self._table.read(), _FILE, "left_anti")
+        return lookup_join(files, new, _FILE, "left_semi")
 
     def record(self, audit: DataFrame) -> None:
         """Enter audited files."""

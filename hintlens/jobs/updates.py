@@ -44,11 +44,13 @@ class StoredAttempts:
 
     def build(self, log: DataFrame) -> None:
         """Count every episode of ``log``, replacing all that the table held."""
+        self._table.recover()
         held = () if self._table.is_new() else self._table.partitions_of(self.read())
         self._table.overwrite(attempts_per_episode(log), held)
 
     def refresh(self, updated_log: DataFrame, updates: DataFrame) -> DataFrame:
         """Count again only the episodes that ``updates`` name, and return those that changed."""
+        self._table.recover()
         touched = Lookup(updates.select(*EPISODE).distinct(), EPISODE)
         old = touched.join_to(self.read(), "left_semi")
         new = attempts_per_episode(touched.join_to(updated_log, "left_semi"))

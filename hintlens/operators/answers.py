@@ -75,6 +75,18 @@ def distinct_submissions(submissions: DataFrame, *columns: str) -> DataFrame:
     return submissions.select("submission_id", *kept).distinct()
 
 
+def count_answers(rows: DataFrame, *keys: str, **aggregates: str) -> DataFrame:
+    """Reduce rows to one per ``keys`` and pair of texts, with a ``count``, ready for matching.
+
+    Matching costs far more per byte than Spark assumes when it merges small partitions, so the
+    result is spread over all cores.
+    """
+    spark = rows.sparkSession
+    answers = rows.groupBy(*keys, *_TEXTS).agg(*named(count="count(*)", **aggregates))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return answers.repartition(max(partitions, spark.sparkContext.defaultParallelism), *_TEXTS)
+
+
 def with_grades(rows: DataFrame) -> DataFrame:
     """Add the values of the texts ``expected`` and ``attempt``, and ``correct``.
 
@@ -173,14 +185,14 @@ def label_errors(submissions: DataFrame) -> DataFrame:
 
 def match_subexpressions(submissions: DataFrame) -> DataFrame:
     """One row per matched pair of each submission, whatever its error label."""
-    pairs = with_pairs(submissions.select(*_TEXTS).distinct()).select(*_TEXTS, "pairs")
+    pairs = with_pairs(count_answers(submissions)).select(*_TEXTS, "pairs")
     matched = lookup_join(_texts(submissions), pairs, _TEXTS)
     return matched.select("submission_id", F.inline("pairs"))
 
 
 def look_up_signatures(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """Like :func:`with_signatures`, but matching each distinct pair of ``texts`` only once."""
-    signatures = with_signatures(texts.select(*_TEXTS).distinct())
+    signatures = with_signatures(count_answers(texts).drop("count"))
     signed = lookup_join(rows, signatures, _TEXTS, "left").fillna({"signature": INVALID})
     return signed.select(*rows.columns, "signature", "matches")
 

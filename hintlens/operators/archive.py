@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
-from hintlens.operators.answers import with_signatures
+from hintlens.operators.answers import count_answers, with_signatures
 from hintlens.schema import PROBLEM, QUESTION
 
 CLUSTER = [*QUESTION, "signature"]
@@ -63,19 +63,16 @@ def cluster_inventory(members: DataFrame) -> DataFrame:
 
 def cluster_archive_audit(members: DataFrame) -> DataFrame:
     """Where saved records would be filed today, per problem and stored signature."""
-    answers = (
-        members.withColumnRenamed("signature", "stored_signature")
-        .groupBy(*PROBLEM, "stored_signature", "expected", "attempt")
-        .count()
-    )
+    stored = members.withColumnRenamed("signature", "stored_signature")
+    answers = count_answers(stored, *PROBLEM, "stored_signature")
     refiled = (
         with_signatures(answers)
         .groupBy(*PROBLEM, "stored_signature", F.col("signature").alias("new_signature"))
         .agg(*named(records="sum(count)"))
     )
-    stored = "PARTITION BY week_no, problem_no, stored_signature"
+    filed_alike = "PARTITION BY week_no, problem_no, stored_signature"
     return refiled.selectExpr(
         "*",
         "stored_signature = new_signature AS agrees",
-        f"records / sum(records) OVER ({stored}) AS share",
+        f"records / sum(records) OVER ({filed_alike}) AS share",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hintlens.functions.columns import named
 from hintlens.functions.marks import CORRECT_TRY, GRADED_TRY, WRONG_TRY
 from hintlens.functions.times import elapsed_seconds
-from hintlens.operators.answers import with_signatures
+from hintlens.operators.answers import count_answers, with_signatures
 from hintlens.operators.attempts import episode_status
 from hintlens.operators.durations import UNDER_AN_HOUR
 from hintlens.operators.events import events, scan_episodes
@@ -97,15 +97,11 @@ def followed_mistakes(log: DataFrame) -> DataFrame:
 
 def hint_effect_by_signature(log: DataFrame) -> DataFrame:
     """How often each kind of mistake is fixed on the next try, with and without a hint."""
-    answers = (
-        followed_mistakes(log)
-        .groupBy(*QUESTION, "expected", "attempt", "hinted")
-        .agg(*named(mistakes="count(*)", fixed_next="count_if(fixed)"))
-    )
+    answers = count_answers(followed_mistakes(log), *QUESTION, "hinted", fixes="count_if(fixed)")
     return (
         with_signatures(answers)
         .groupBy(*QUESTION, "signature", "hinted")
-        .agg(*named(mistakes="sum(mistakes)", fixed_next="sum(fixed_next)"))
+        .agg(*named(mistakes="sum(count)", fixed_next="sum(fixes)"))
         .selectExpr("*", "fixed_next / mistakes AS fix_rate")
     )
 

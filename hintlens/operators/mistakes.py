@@ -9,6 +9,7 @@ from hintlens.functions.marks import GRADED_TRY
 from hintlens.operators.answers import (
     TOLERANCE,
     agree,
+    count_answers,
     distinct_submissions,
     incorrect_answers,
     with_grades,
@@ -79,10 +80,9 @@ def subexpression_miss_rates(submissions: DataFrame) -> DataFrame:
 
     A piece is found if it, or a piece that contains it, is matched.
     """
-    texts = [*QUESTION, "expected", "attempt"]
-    answers = distinct_submissions(submissions, *texts).groupBy(*texts).count()
+    rows = distinct_submissions(submissions, *QUESTION, "expected", "attempt")
     pieces = (
-        with_pairs(answers)
+        with_pairs(count_answers(rows, *QUESTION))
         .where("NOT correct")
         .selectExpr(*QUESTION, "count", "pairs.path AS matched", "expected_nodes.path AS paths")
         .withColumn("path", F.explode("paths"))

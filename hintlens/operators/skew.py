@@ -162,7 +162,9 @@ class Lookup:
         salts = F.coalesce("_salts", F.lit(1))
         # Rows with a null key match nothing, so they can go anywhere.
         has_null = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-        salt = F.pmod(F.hash(*rows.columns), F.when(has_null, MAX_SALTS).otherwise(salts))
+        # The input partition tells even identical rows apart, and is the same in a repeated task.
+        scattered = F.hash(F.spark_partition_id(), *rows.columns)
+        salt = F.pmod(scattered, F.when(has_null, MAX_SALTS).otherwise(salts))
         spread = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         copied = self.table.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")

@@ -36,7 +36,6 @@ class StoredTable:
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        self._finish_interrupted()
         return not self.folder.glob(f"{self.partition_by[0]}=*")
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
@@ -59,15 +58,12 @@ class StoredTable:
 
         ``rows`` must not be read from this table, so that a stopped write can be repeated.
         """
-        existing = {each for each in partitions if self.folder.glob(self._partition_name(each))}
-        if not existing:
-            return self._write(rows)
-        with cached(rows):
+        self.recover()
+        if not partitions or self.is_new():
             self._write(rows)
-            for values in existing - self.partitions_of(rows):
-                nothing = rows.select(*self.schema.names).drop(*self.partition_by).limit(0)
-                target = f"{self.folder.uri}/{self._partition_name(values)}"
-                nothing.write.mode("overwrite").parquet(target)
+            return
+        with cached(rows):
+            self._replace(rows, partitions)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], touched: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys, rewriting just the partitions concerned.
@@ -75,8 +71,10 @@ class StoredTable:
         ``touched`` lists all keys to replace, with their partition columns; those without new rows
         are deleted. A key must always fall into the same partition.
         """
+        self.recover()
         if self.is_new():
-            return self._write(rows)
+            self._write(rows)
+            return
         with cached(rows):
             touched = rows if touched is None else touched
             partitions = self.partitions_of(touched)
@@ -88,8 +86,10 @@ class StoredTable:
 
     def upsert_newer(self, rows: DataFrame, key: Sequence[str], version: str) -> None:
         """Upsert, except where the table holds a greater ``version``. Null is the oldest."""
+        self.recover()
         if self.is_new():
-            return self._write(rows)
+            self._write(rows)
+            return
         with cached(rows):
             held = (
                 self.read(self.partitions_of(rows))
@@ -100,24 +100,33 @@ class StoredTable:
             newer = rows.join(held, list(key), "left").where(f"held IS NULL OR {version} >= held")
             self.upsert(newer.drop("held"), key)
 
+    def recover(self) -> None:
+        """Finish an upsert that stopped while publishing. Every write starts with this."""
+        for marker in self.folder.glob(f"_staged/*/{StagingFolder.COMPLETE}"):
+            staged = self.folder / marker.rpartition("/")[0]
+            if not staged.glob("published"):
+                self._write(self._read(f"{staged.uri}/rows"))
+                staged.mark("published")
+
     def _rewrite(self, rows: DataFrame, partitions: Partitions) -> None:
         """Overwrite partitions with rows read from them, by way of a complete staged copy.
 
         An overwrite that stops halfway can lose a partition. The copy outlives the stop, and the
-        next use of the table publishes it again.
+        table's next writer publishes it again.
         """
         staged = StagingFolder(self.folder / "_staged")
         rows.write.parquet(f"{staged.uri}/rows")
         staged.mark(staged.COMPLETE)
-        self.overwrite(self._read(f"{staged.uri}/rows"), partitions)
+        self._replace(self._read(f"{staged.uri}/rows"), partitions)
         staged.discard()
 
-    def _finish_interrupted(self) -> None:
-        for marker in self.folder.glob(f"_staged/*/{StagingFolder.COMPLETE}"):
-            staged = self.folder / marker.rpartition("/")[0]
-            if not staged.glob("published"):
-                self._write(self._read(f"{staged.uri}/rows"))
-                staged.mark("published")
+    def _replace(self, rows: DataFrame, partitions: Partitions) -> None:
+        """Write ``rows``, and empty those ``partitions`` that get none of them."""
+        self._write(rows)
+        nothing = rows.select(*self.schema.names).drop(*self.partition_by).limit(0)
+        for name in map(self._partition_name, set(partitions) - self.partitions_of(rows)):
+            if self.folder.glob(name):
+                nothing.write.mode("overwrite").parquet(f"{self.folder.uri}/{name}")
 
     def _partition_name(self, values: Sequence) -> str:
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values))

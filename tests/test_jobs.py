@@ -59,11 +59,14 @@ def test_partition_lost_in_the_middle_of_an_upsert_comes_back(spark, table, tmp_
 
     change = spark.sql("SELECT 1 AS week, 2 AS key, 'B' AS value")
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(table, "overwrite", lose_partition_and_stop)
+        patch.setattr(table, "_write", lose_partition_and_stop)
         table.upsert(change, ["key"])
-    assert tuples(table.read(), "value") == [("B",), ("a",), ("c",)]
+    assert tuples(table.read(), "value") == [("c",)], "a reader must never write"
+    table.upsert(spark.sql("SELECT 2 AS week, 3 AS key, 'C' AS value"), ["key"])
+    assert tuples(table.read(), "value") == [("B",), ("C",), ("a",)]
     table.upsert(change.withColumn("value", F.lit("later")), ["key"])
-    assert tuples(table.read(), "value") == [("a",), ("c",), ("later",)]
+    table.recover()
+    assert tuples(table.read(), "value") == [("C",), ("a",), ("later",)]
 
 
 def test_log_files_load_in_any_order_and_after_a_stop(spark, awkward_data, tmp_path, monkeypatch):

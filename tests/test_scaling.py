@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hintlens.operators import events, lookalikes, sharing, skew, transitions
+from hintlens.operators import events, lookalikes, sharing, sketches, skew, transitions
 from hintlens.plans import attempts, durations, effects
 from hintlens.session import shared_folder
 from hintlens.sources.tables import read_table
+from hintlens.streaming.runner import thin_copies
 from tests.brute_force import answers as brute_force
 from tests.compare import assert_same_rows, settings, tuples
 
@@ -35,6 +36,15 @@ def largest_task_share(result: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def one_episode(spark, wrong_tries: int) -> DataFrame:
+    log = spark.range(wrong_tries).selectExpr(
+        *("1L AS student_id", "'guest' AS username", "5 AS week_no", "1 AS problem_no"),
+        *("1 AS part_no", "id AS seq", "TIMESTAMP_NTZ '2024-03-04 10:00:00' AS ts"),
+        *("'7' AS attempt", "'0' AS score", "'42' AS answer"),
+    )
+    return log.checkpoint()
+
+
 @pytest.mark.parametrize(
     ("study", "week", "scans"),
     [(attempts.hint_effect_by_attempts, 5, 2), (durations.hint_effect_by_time, 6, 1)],
@@ -55,13 +65,8 @@ def test_split_window_shares_one_shuffle_between_its_two_readers(spark, small_da
 
 @pytest.mark.parametrize("operator", [events.rebase_timestamps, events.student_timeline])
 def test_one_huge_episode_in_one_second_is_spread_over_tasks(spark, crowded, operator):
-    log = spark.range(20_000).selectExpr(
-        *("1L AS student_id", "'guest' AS username", "5 AS week_no", "1 AS problem_no"),
-        *("1 AS part_no", "id AS seq", "TIMESTAMP_NTZ '2024-03-04 10:00:00' AS ts"),
-        *("'7' AS attempt", "'0' AS score", "'42' AS answer"),
-    )
     with settings(spark, AS_IF_LARGE):
-        assert largest_task_share(operator(log.checkpoint())) < 0.2
+        assert largest_task_share(operator(one_episode(spark, 20_000))) < 0.2
 
 
 def test_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch):
@@ -77,6 +82,28 @@ def test_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch):
             assert tuples(joined) == tuples(rows.join(lookup, "key", how))
 
 
+def test_copies_of_one_row_are_salted_too(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "BLOCK_BITS", 5)
+    copies = spark.range(0, 30_000, 1, 100).selectExpr("7L AS id").checkpoint()
+    with settings(spark, AS_IF_LARGE):
+        assert largest_task_share(skew.lookup_join(copies, spark.range(10), ["id"])) < 0.3
+
+
+def test_stream_thins_copies_before_they_are_shuffled(spark):
+    rows = spark.range(0, 9000, 1, 3).selectExpr("IF(id % 3 = 0, -1, id) AS key", "'x' AS text")
+    thinned = thin_copies(rows, ["key"])
+    assert thinned.count() == 6003 and tuples(thinned.distinct()) == tuples(rows.distinct())
+
+
+def test_heavy_hitters_hold_when_the_sketch_overflows(spark):
+    attempt = F.expr("IF(seq % 100 = 0, 'heavy', IF(seq % 250 = 1, 'light', string(seq)))")
+    log = one_episode(spark, 200_000).withColumn("attempt", attempt)
+    (row,) = sketches.approx_frequent_wrong_answers(log).collect()
+    assert (row.attempt, row.wrong_tries) == ("heavy", 200_000)
+    assert row.estimated_tries == pytest.approx(2000, abs=200)
+
+
 def test_components_of_long_chains_and_hubs_spread_over_many_batches(spark):
     names = [f"n{n:04}" for n in range(400)]
     random.Random(2).shuffle(names)
