@@ -23,7 +23,10 @@ from hintlens.session import materialize
 SITUATION = [*QUESTION, "signature", "history"]
 
 # An estimate is drawn towards the coarser one as if by this many more showings.
-PRIOR_SHOWINGS = 20
+PRIOR_SHOWINGS = 50
+
+# In a replay, one rarely shown hint stands for at most this many mistakes.
+MAX_REPLAY_WEIGHT = 20
 
 # Students who got less than this share of earlier questions right at once are struggling.
 STRUGGLING_BELOW = 0.4
@@ -51,7 +54,9 @@ def _histories(log: DataFrame) -> DataFrame:
 
 def situated_mistakes(log: DataFrame) -> DataFrame:
     """Each followed wrong try with its situation, any hint shown, and whether it was fixed."""
-    mistakes = materialize(followed_mistakes(log))
+    # A hint whose text is only a number is a logging slip, and nothing to recommend.
+    worded = F.expr("IF(try_cast(hint_content AS double) IS NULL, hint_content, NULL)")
+    mistakes = materialize(followed_mistakes(log).withColumn("hint_content", worded))
     signed = look_up_signatures(mistakes, mistakes).drop("expected", "attempt", "matches")
     return lookup_join(signed, _histories(log), [*STUDENT, "week_no"])
 
@@ -118,26 +123,35 @@ def recommend_hints(log: DataFrame) -> DataFrame:
 
 
 def replay_hint_choices(log: DataFrame) -> DataFrame:
-    """Test the recommendations on students whom they weren't learned from.
+    """Estimate the fix rate that the recommendations would get, beside that of the hints given.
 
-    Each half of the students gets the choices learned from the other. Their hinted mistakes are
-    split by whether the hint they happened to get is the ``recommended`` one. If the choices are
-    any good, that group has the higher ``fix_rate``.
+    Each half of the students gets the choices learned from the other. The estimate rests on the
+    mistakes that happened to get the recommended hint, each weighted by how rarely its question
+    shows that hint, so that they stand for all hinted mistakes.
     """
     mistakes = materialize(situated_mistakes(log).select("*", *named(half=STUDENT_HALF)))
     choices = choose_hints(mistakes, separately=["half"]).select(
-        *SITUATION, "expected_fix_rate", *named(half="NOT half", choice="hint_content")
+        *SITUATION, *named(half="NOT half", choice="hint_content")
+    )
+    rarity = f"sum(shown) {_over(*QUESTION)} / sum(shown) {_over(*QUESTION, 'hint_content')}"
+    cells = (
+        mistakes.where("hint_content IS NOT NULL")
+        .groupBy("half", *SITUATION, "hint_content")
+        .agg(*named(shown="count(*)", fixed="count_if(fixed)"))
+        .select("*", *named(rarity=f"least({rarity}, {MAX_REPLAY_WEIGHT})"))
     )
+    policies = "stack(2, 'as_given', 1D, 'recommended', IF(hint_content = choice, rarity, 0D))"
     return (
-        lookup_join(mistakes.where("hint_content IS NOT NULL"), choices, ["half", *SITUATION])
-        .withColumn("recommended", F.expr("hint_content = choice"))
-        .groupBy("recommended")
+        cells.join(choices, ["half", *SITUATION])
+        .selectExpr("shown", "fixed", f"{policies} AS (policy, weight)")
+        .where("weight > 0")
+        .groupBy("policy")
         .agg(
             *named(
-                mistakes="count(*)",
-                fix_rate="avg(int(fixed))",
-                std_error="stddev(int(fixed)) / sqrt(count(*))",
-                expected_fix_rate="avg(expected_fix_rate) FILTER (WHERE recommended)",
+                mistakes="sum(shown)",
+                effective_mistakes="pow(sum(weight * shown), 2) / sum(weight * weight * shown)",
+                fix_rate="sum(weight * fixed) / sum(weight * shown)",
             )
         )
+        .selectExpr("*", "sqrt(fix_rate * (1 - fix_rate) / effective_mistakes) AS std_error")
     )

@@ -29,7 +29,9 @@ _FIRST_GUESS = (0.3, 0.1, 0.2, 0.2)
 SETTLED_SLOPE = 0.002
 MAX_PASSES = 1000
 
-PIECE_TRIES = 512
+# A long sequence is cut into pieces, which are merged section by section and then as a whole.
+PIECE_TRIES = 128
+SECTION_PIECES = 16_384
 
 # A first fit on about this many tries per problem leaves few passes to make over all of them.
 WARM_START_TRIES = 200_000
@@ -38,6 +40,9 @@ _SEQUENCE = SplitWindow(STUDENT_PROBLEM, order=["part_no", "seq"], blocks=["part
 _SEQUENCE_KEY = [*PROBLEM, "owner", "pattern"]
 _PIECE = ["outcomes", "tries_before", "correct_before", "tries", "correct"]
 
+# Where the expected counts stand in a part's `expected` array, after its log probability.
+_COUNTS = range(1, 2 * len(PARAMETERS) + 1)
+
 
 class _Turns:
     """Every possible turn within some pieces, with how often each chance came up or failed to."""
@@ -165,26 +170,32 @@ def _warm_start(pieces: DataFrame, problems: DataFrame) -> DataFrame:
     return problems.join(fitted, PROBLEM, "left").select(*PROBLEM, parameters)
 
 
+def _merge(parts: DataFrame, *keys: str) -> DataFrame:
+    """Add up the chances of a sequence's parts, and average their counts by those chances."""
+    peak = F.max(F.col("expected")[0]).over(Window.partitionBy(*keys))
+    chance = "exp(expected[0] - peak)"
+    counts = ", ".join(f"sum({chance} * expected[{i}]) / sum({chance})" for i in _COUNTS)
+    return (
+        parts.withColumn("peak", peak)
+        .groupBy(*keys, "copies", "parameters")
+        .agg(*named(expected=f"array(max(peak) + ln(sum({chance})), {counts})"))
+    )
+
+
 def _em_pass(pieces: DataFrame, current: DataFrame) -> DataFrame:
     """Per problem of ``current``: its whole log-likelihood, and ``improved`` parameters."""
     expect = F.arrow_udf(_expect_pieces, "array<double>").asNondeterministic()
     improve = F.arrow_udf(_improve_problems, "array<double>")
-    counts = range(1, 2 * len(PARAMETERS) + 1)
-    weighed = (
-        lookup_join(pieces, current, PROBLEM)
-        .withColumn("expected", expect(F.struct(*_PIECE), "parameters"))
-        .withColumn("peak", F.max(F.col("expected")[0]).over(Window.partitionBy(*_SEQUENCE_KEY)))
-        .selectExpr("*", "exp(expected[0] - peak) AS chance")
-    )
-    sequences = weighed.groupBy(*_SEQUENCE_KEY, "copies", "parameters").agg(
-        *named(log_chance="max(peak) + ln(sum(chance))"),
-        *named(**{f"count_{i}": f"sum(chance * expected[{i}]) / sum(chance)" for i in counts}),
+    weighed = lookup_join(pieces, current, PROBLEM).withColumns(
+        {
+            "expected": expect(F.struct(*_PIECE), "parameters"),
+            "section": F.expr(f"tries_before DIV {PIECE_TRIES * SECTION_PIECES}"),
+        }
     )
+    sequences = _merge(_merge(weighed, *_SEQUENCE_KEY, "section"), *_SEQUENCE_KEY)
+    counts = ", ".join(f"sum(copies * expected[{i}])" for i in _COUNTS)
     problems = sequences.groupBy(*PROBLEM, "parameters").agg(
-        *named(
-            log_likelihood="sum(copies * log_chance)",
-            counts=f"array({', '.join(f'sum(copies * count_{i})' for i in counts)})",
-        )
+        *named(log_likelihood="sum(copies * expected[0])", counts=f"array({counts})")
     )
     return problems.withColumn("improved", improve("parameters", "counts"))
 

@@ -58,6 +58,13 @@ def latest_milestones(log: DataFrame) -> DataFrame:
     return pick_milestones(log, "latest")
 
 
+def list_milestones(milestones: DataFrame) -> DataFrame:
+    """The result of :func:`pick_milestones` as one event per episode and ``kind``."""
+    kinds = ", ".join(f"'{kind}', {kind}_seq, {kind}_ts, {kind}_text" for kind in KINDS)
+    rows = milestones.selectExpr(*EPISODE, f"stack({len(KINDS)}, {kinds}) AS (kind, seq, ts, text)")
+    return rows.where("seq IS NOT NULL").select(*EPISODE, "kind", "seq", "ts", "text.*")
+
+
 def deciding_events(log: DataFrame) -> DataFrame:
     """The log reduced to each episode's first stored event and its latest event of each kind.
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hintlens.operators import cohorts, events, milestones, quality, reports
 from hintlens.plans.inputs import read_log
-from hintlens.schema import EPISODE
 from hintlens.scope import ATTEMPTS_STUDY_SCOPE, Scope
 from hintlens.sources.tables import read_table
 
@@ -77,20 +76,14 @@ def episode_milestones(spark: SparkSession, data: str) -> DataFrame:
     return milestones.episode_milestones(read_log(spark, data))
 
 
-def _milestone_events(picked: DataFrame) -> DataFrame:
-    kinds = ", ".join(f"'{kind}', {kind}_seq, {kind}_ts, {kind}_text" for kind in milestones.KINDS)
-    rows = picked.selectExpr(*EPISODE, f"stack(3, {kinds}) AS (kind, seq, ts, text)")
-    return rows.where("seq IS NOT NULL").select(*EPISODE, "kind", "seq", "ts", "text.*")
-
-
 def first_milestones(spark: SparkSession, data: str) -> DataFrame:
     """The events that the attempts study picks: each episode's first of every ``kind``."""
-    return _milestone_events(milestones.first_milestones(read_log(spark, data)))
+    return milestones.list_milestones(milestones.first_milestones(read_log(spark, data)))
 
 
 def latest_milestones(spark: SparkSession, data: str) -> DataFrame:
     """The events that the time study picks from: each episode's latest of every ``kind``."""
-    return _milestone_events(milestones.latest_milestones(read_log(spark, data)))
+    return milestones.list_milestones(milestones.latest_milestones(read_log(spark, data)))
 
 
 def log_quality_report(spark: SparkSession, data: str) -> DataFrame:

@@ -60,7 +60,7 @@ def hint_uplift(spark: SparkSession, data: str) -> DataFrame:
 
 
 def replay_hint_choices(spark: SparkSession, data: str) -> DataFrame:
-    """Whether held-out students did better when they happened to get the recommended hint."""
+    """The fix rate of the recommended hints on held-out students, beside that of those given."""
     return hint_choice.replay_hint_choices(read_log(spark, data))
 
 

@@ -10,13 +10,17 @@ from hintlens.sources.tables import stream_table
 
 
 class StreamJob(ABC):
-    """A job that reads the table ``source`` as a stream and keeps its results in ``folder``."""
+    """A job that reads the table ``source`` as a stream.
 
+    Its checkpoint and tables are in the subfolder ``name``, so jobs can share an output folder.
+    """
+
+    name: ClassVar[str]
     source: ClassVar[str] = "attempt_log"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = f"{output}/{self.name}"
 
     @abstractmethod
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:

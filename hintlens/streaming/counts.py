@@ -15,13 +15,15 @@ from hintlens.streaming.runner import distinct_events, start_job, thin_copies
 class ProblemActivity(StreamJob):
     """Events, tries, successes and hints per problem and clock hour."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    name = "problem_activity"
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
         schema = (
             "week_no int, problem_no int, hour_start timestamp_ntz, "
             "events bigint, tries bigint, correct_tries bigint, hints bigint"
         )
-        self._counts = StoredTable(spark, folder, "activity", schema, ["week_no"])
+        self._counts = StoredTable(spark, self.folder, "activity", schema, ["week_no"])
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         counts = hourly_activity(distinct_events(stream))
@@ -37,15 +39,16 @@ class ProblemActivity(StreamJob):
 class ClusterSizes(StreamJob):
     """The size and time span of every answer cluster."""
 
+    name = "cluster_sizes"
     source = "submissions"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
         schema = (
             f"{QUESTION_SCHEMA}, signature string, members bigint, "
             "first_ts timestamp_ntz, last_ts timestamp_ntz, example_id bigint"
         )
-        self._sizes = StoredTable(spark, folder, "cluster_sizes", schema, ["week_no"])
+        self._sizes = StoredTable(spark, self.folder, "cluster_sizes", schema, ["week_no"])
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         sizes = cluster_sizes(thin_copies(stream, ["submission_id"]))

@@ -13,12 +13,15 @@ from hintlens.streaming.runner import BatchTable, start_job, thin_copies
 class LogIngest(StreamJob):
     """Appends each block's entries exactly once: typed, or to the quarantine with their fault."""
 
+    name = "log_ingest"
     source = "nested_log"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._entries = BatchTable(spark, folder, "entries", BLOCK_ENTRIES_SCHEMA, "week_no")
-        self._quarantine = BatchTable(spark, folder, "quarantine", BLOCK_QUARANTINE_SCHEMA, "fault")
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self._entries = BatchTable(spark, self.folder, "entries", BLOCK_ENTRIES_SCHEMA, "week_no")
+        self._quarantine = BatchTable(
+            spark, self.folder, "quarantine", BLOCK_QUARANTINE_SCHEMA, "fault"
+        )
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         entries = nested.flatten_attempt_log(thin_copies(stream, ["block_id"]))

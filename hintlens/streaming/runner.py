@@ -1,9 +1,8 @@
 """What the streaming jobs share: how they start, and how they remember earlier batches.
 
 Log rows can be weeks late and can come again at any time, so no job sets a watermark, which would
-drop them. Each job keeps its checkpoint and tables in a folder of its own. Every write replaces
-either a batch's own partition or whole keys, so a batch that is replayed after a stop changes
-nothing.
+drop them. Every write replaces either a batch's own partition or whole keys, so a batch that is
+replayed after a stop changes nothing.
 """
 
 from collections.abc import Callable, Iterator, Sequence

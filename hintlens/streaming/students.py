@@ -27,14 +27,16 @@ def _with_bucket(rows: DataFrame) -> DataFrame:
 class WorkSessions(StreamJob):
     """Each student's work sessions, open ones too. A late event can join two into one."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    name = "work_sessions"
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
         schema = (
             f"{STUDENT_SCHEMA}, session_start timestamp_ntz, session_end timestamp_ntz, "
             "events bigint, hints bigint, correct_tries bigint, questions bigint, "
             "student_bucket int"
         )
-        self._sessions = StoredTable(spark, folder, "sessions", schema, ["student_bucket"])
+        self._sessions = StoredTable(spark, self.folder, "sessions", schema, ["student_bucket"])
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         return keep_current(
@@ -54,13 +56,15 @@ class WorkSessions(StreamJob):
 class StruggleAlerts(StreamJob):
     """Episodes in need of a hint. A late event can move or withdraw an alert."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    name = "struggle_alerts"
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
         schema = (
             f"{EPISODE_SCHEMA}, alert_seq bigint, alert_ts timestamp_ntz, attempt string, "
             "hinted_later boolean, solved_later boolean"
         )
-        self._alerts = StoredTable(spark, folder, "alerts", schema, ["week_no"])
+        self._alerts = StoredTable(spark, self.folder, "alerts", schema, ["week_no"])
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         return keep_current(
@@ -80,13 +84,15 @@ class StruggleAlerts(StreamJob):
 class HintFollowups(StreamJob):
     """Every hint, written as soon as it is shown and completed when a correct try follows."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    name = "hint_followups"
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
         schema = (
             f"{EPISODE_SCHEMA}, seq bigint, hint_ts timestamp_ntz, hint_content string, "
             "correct_seq bigint, wait_s bigint"
         )
-        self._followups = StoredTable(spark, folder, "followups", schema, ["week_no"])
+        self._followups = StoredTable(spark, self.folder, "followups", schema, ["week_no"])
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         return keep_current(

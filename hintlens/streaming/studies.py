@@ -28,12 +28,14 @@ class AttemptsStudy(StreamJob):
     with and without it. Only the difference is stored, and the summary is the sum of differences.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._history = BatchTable(spark, folder, "history", LOG_SCHEMA, "week_no")
-        self._differences = BatchTable(spark, folder, "differences", _TOTALS_SCHEMA, "week_no")
+    name = "attempts_study"
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self._history = BatchTable(spark, self.folder, "history", LOG_SCHEMA, "week_no")
+        self._differences = BatchTable(spark, self.folder, "differences", _TOTALS_SCHEMA, "week_no")
         self._summary = StoredTable(
-            spark, folder, "summary", f"{_TOTALS_SCHEMA}, mean_attempts double", ["week_no"]
+            spark, self.folder, "summary", f"{_TOTALS_SCHEMA}, mean_attempts double", ["week_no"]
         )
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -63,13 +65,15 @@ class TimeStudy(StreamJob):
     A batch leaves at most four events per episode in the history: those that could decide it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    name = "time_study"
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
         schema = (
             f"{STUDENT_SCHEMA}, week_no int, problem_no int, hinted boolean, "
             "anchor_ts timestamp_ntz, correct_ts timestamp_ntz, duration_s bigint"
         )
-        self._outcomes = StoredTable(spark, folder, "outcomes", schema, ["week_no"])
+        self._outcomes = StoredTable(spark, self.folder, "outcomes", schema, ["week_no"])
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         return keep_current(

@@ -102,6 +102,7 @@ def test_knowledge_tracing_reaches_a_local_maximum(spark, data):
 
 def test_knowledge_tracing_is_exact_on_sequences_cut_into_pieces(spark, awkward_data, monkeypatch):
     monkeypatch.setattr(tracing, "PIECE_TRIES", 4)
+    monkeypatch.setattr(tracing, "SECTION_PIECES", 2)
     _assert_local_maxima(rows_of(models.knowledge_tracing(spark, awkward_data)), awkward_data)
 
 
@@ -274,6 +275,7 @@ def test_recommended_hint_is_the_one_that_fixes_that_mistake(one_cure_each):
 
 
 def test_replay_finds_the_true_fix_rates_on_held_out_students(one_cure_each):
-    others, recommended = tuples(hint_choice.replay_hint_choices(one_cure_each))
-    assert others[1] + recommended[1] == 899
-    assert (others[2], recommended[2]) == pytest.approx((0.3, 0.8), abs=0.07)
+    given, recommended = hint_choice.replay_hint_choices(one_cure_each).orderBy("policy").collect()
+    assert given.mistakes == 899
+    assert given.fix_rate == pytest.approx((0.8 + 0.3 + 0.3) / 3, abs=0.07)
+    assert recommended.fix_rate == pytest.approx(0.8, abs=0.07)

@@ -58,7 +58,7 @@ def test_job_survives_shuffled_batches_and_a_crash(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
         patch.setattr(StoredTable, "_write", write_then_crash)
         deliver(job, rows[1::3])
-    stored = deliver(kind(spark, job.folder), rows[2::3] + rows[:50])
+    stored = deliver(kind(spark, str(tmp_path / "job")), rows[2::3] + rows[:50])
     if kind is ClusterSizes:
         assert_same_rows(stored, stream_cluster_sizes(awkward_data))
     else:
