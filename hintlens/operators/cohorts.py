@@ -9,21 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hintlens.operators.events import STRETCH, clean_log, flag_rows, with_stretch
+from hintlens.operators.events import SLICE, clean_log, flag_rows, with_slice
 from hintlens.schema import EPISODE, LOG_COLUMNS, STUDENT_PROBLEM
 
 
 def with_cohorts(log: DataFrame, **units: Sequence[str]) -> DataFrame:
     """Each event with one flag per keyword: whether that unit of it has a hint.
 
-    A unit is any subset of the episode's key. Flags are worked out on one row per stretch of an
-    episode and joined back by stretch, so no unit's events meet in one task.
+    A unit is any subset of the episode's key. Flags are worked out on one row per slice of an
+    episode and joined back by slice, so no unit's events meet in one task.
     """
-    stretches = with_stretch(flag_rows(log)).groupBy(*STRETCH).agg(F.max("is_hint").alias("hint"))
-    flags = stretches.withColumns(
+    slices = with_slice(flag_rows(log)).groupBy(*SLICE).agg(F.max("is_hint").alias("hint"))
+    flags = slices.withColumns(
         {name: F.max("hint").over(Window.partitionBy(*unit)) for name, unit in units.items()}
     )
-    return with_stretch(clean_log(log)).join(flags, STRETCH).select(*LOG_COLUMNS, *units)
+    return with_slice(clean_log(log)).join(flags, SLICE).select(*LOG_COLUMNS, *units)
 
 
 def split_cohorts(log: DataFrame) -> DataFrame:

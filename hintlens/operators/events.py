@@ -11,10 +11,11 @@ from hintlens.functions.marks import FLAGS, GRADE
 from hintlens.operators.skew import Fold, SplitWindow, count_before, count_in_group
 from hintlens.schema import EPISODE, EVENT_FIELDS, EVENT_KEY, LOG_COLUMNS, QUESTION, STUDENT
 
-# A shared account makes episodes of any length. Joins and windows therefore take an episode in
-# stretches of 2**14 positions.
+# A shared account makes episodes of any length, so they are taken in stretches of 2**14 positions.
+# For joins, the stretches are dealt into a bounded number of slices. Most episodes have just one.
 STRETCH_BITS = 14
-STRETCH = [*EPISODE, "stretch"]
+MAX_SLICES = 16_384
+SLICE = [*EPISODE, "slice"]
 
 _STUDENT_BY_TIME = SplitWindow(keys=STUDENT, order=["ts", *QUESTION, "seq"])
 
@@ -43,6 +44,11 @@ def with_stretch(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"seq >> {STRETCH_BITS} AS stretch")
 
 
+def with_slice(rows: DataFrame) -> DataFrame:
+    """Add the ``slice`` of its episode that each row is dealt to."""
+    return rows.selectExpr("*", f"pmod(hash(seq >> {STRETCH_BITS}), {MAX_SLICES}) AS slice")
+
+
 def scan_episodes(rows: DataFrame, backward: bool = False, **folds: Fold) -> DataFrame:
     """Add folds over each episode's event ``rows`` in stored order, or from its end backward."""
     window = SplitWindow(keys=EPISODE, order=["seq"], blocks=["stretch"], descending=backward)
@@ -52,19 +58,16 @@ def scan_episodes(rows: DataFrame, backward: bool = False, **folds: Fold) -> Dat
 def with_firsts(rows: DataFrame, log: DataFrame, **firsts: tuple[str, str]) -> DataFrame:
     """Give event ``rows`` values from the first events of their episode in ``log``.
 
-    ``hint_ts=("ts", "is_hint")`` adds the time of the first hint. The values are found per
-    stretch, settled among an episode's stretches, and joined back by stretch.
+    ``hint_ts=("ts", "is_hint")`` adds the time of the first hint. The values are found per slice,
+    settled among an episode's slices, and joined back by slice.
     """
-    in_stretch = {
-        name: f"min_by({value}, IF({condition}, seq, NULL))"
-        for name, (value, condition) in firsts.items()
-    }
-    episode = f"""PARTITION BY {", ".join(EPISODE)} ORDER BY stretch
-                  ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"""
-    in_episode = {name: f"first({name}, true) OVER ({episode})" for name in firsts}
-    stretches = with_stretch(flag_rows(log)).groupBy(*STRETCH).agg(*named(**in_stretch))
-    values = stretches.select(*STRETCH, *named(**in_episode))
-    return with_stretch(rows).join(values, STRETCH).drop("stretch")
+    in_slice, in_episode = {}, {}
+    for name, (value, condition) in firsts.items():
+        in_slice[name] = f"min_by({value}, IF({condition}, seq, NULL))"
+        in_slice[f"{name}_at"] = f"min(IF({condition}, seq, NULL))"
+        in_episode[name] = f"min_by({name}, {name}_at) OVER (PARTITION BY {', '.join(EPISODE)})"
+    slices = with_slice(flag_rows(log)).groupBy(*SLICE).agg(*named(**in_slice))
+    return with_slice(rows).join(slices.select(*SLICE, *named(**in_episode)), SLICE).drop("slice")
 
 
 def classify_events(log: DataFrame) -> DataFrame:

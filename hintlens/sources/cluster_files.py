@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from hintlens.functions.columns import named
 from hintlens.functions.times import format_timestamp, parse_timestamp
 from hintlens.operators.answers import INVALID, NO_MATCH
-from hintlens.schema import MATCHES_TYPE, QUESTION_SCHEMA
+from hintlens.operators.skew import lookup_join
+from hintlens.schema import MATCHES_TYPE, PROBLEM, QUESTION_SCHEMA
 from hintlens.sources.folders import Folder
 from hintlens.sources.uploads import (
     all_text_or_none,
@@ -43,8 +44,10 @@ _RECORD_TYPE = (
     f"matches {MATCHES_TYPE}, username string, submitted_at string>"
 )
 
-# One written file holds a problem's submissions from one range of this many ids.
-IDS_PER_FILE = 25_000
+# A problem is written in as many shards as keep a file to about this size.
+RECORDS_PER_FILE = 25_000
+_SHARD_NAME = f"shard_%d_of_%d/{FILE_NAME}"
+_SHARD_PATTERN = r"/(shard_[0-9]+_of_[0-9]+/Week[0-9]+_[0-9]+_cluster\.pkl)\z"
 
 
 def cluster_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,12 +130,10 @@ def audit_cluster_files(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _encode(members: pa.Table) -> bytes:
+def _encode(members: list[dict]) -> bytes:
     """One file's content, as a text pickle that Python 2 can read too."""
     parts = {}
-    for row in members.sort_by([("ts", "ascending"), ("submission_id", "ascending")]).to_pylist():
-        if row["submission_id"] is None:
-            continue
+    for row in sorted(members, key=lambda row: (not row["ts"], row["ts"], row["submission_id"])):
         record = (row["expected"], row["attempt"])
         if row["matches"] is not None:
             matches = [tuple(match.values()) for match in row["matches"]]
@@ -164,31 +165,39 @@ def _replace_file(root: str, name: str, content: bytes) -> None:
         raise
 
 
-def write_cluster_files(signed: DataFrame, folder: str, ids_per_file: int = IDS_PER_FILE) -> None:
-    """Save signed submissions, but for the invalid and unmatched, as cluster files in ``folder``.
-
-    Executors write the files. A submission's id fixes which file it goes to, which bounds a file's
-    size and means that no stopped or repeated run can hold a submission twice. A file of an
-    earlier run that has no records now is emptied.
-    """
-    target = Folder(signed.sparkSession, folder)
-    target.create()
-    root = target.uri
-    id_range = F.expr(f"submission_id - pmod(submission_id, {int(ids_per_file)})")
-    members = signed.where(~F.col("signature").isin(INVALID, NO_MATCH)).select(
-        F.format_string(f"ids_%d/{FILE_NAME}", id_range, "week_no", "problem_no").alias("name"),
-        *("submission_id", "part_no", "signature", "expected", "attempt", "matches", "username"),
-        format_timestamp("ts").alias("ts"),
-    )
-    if target.glob("ids_*"):
-        own_name = r"/(ids_-?[0-9]+/Week[0-9]+_[0-9]+_cluster\.pkl)\z"
-        earlier = list_folder(signed.sparkSession, f"{root}/ids_*")
-        names = earlier.select(F.regexp_extract("path", own_name, 1).alias("name"))
-        members = members.unionByName(names.where("name != ''"), allowMissingColumns=True)
+def _write_files(members: DataFrame, root: str) -> None:
+    """Have the executors write one file per ``name``. A name without members gets an empty one."""
 
     def write_file(key: tuple, rows: pa.Table) -> pa.Table:
-        _replace_file(root, key[0].as_py(), _encode(rows))
+        records = rows.to_pylist() if "submission_id" in rows.column_names else []
+        _replace_file(root, key[0].as_py(), _encode(records))
         return pa.table({"name": pa.repeat(key[0], 1)})
 
     written = members.groupBy("name").applyInArrow(write_file, "name string")
     written.write.format("noop").mode("overwrite").save()
+
+
+def write_cluster_files(
+    signed: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE
+) -> None:
+    """Save signed submissions, but for the invalid and unmatched, as cluster files in ``folder``.
+
+    A file's name says which submissions belong in it, so a rerun replaces like with like. Files of
+    an earlier run that this one won't replace are emptied first. Wherever a run stops, every file
+    is therefore whole and no submission is in two of them.
+    """
+    saved = signed.where(~F.col("signature").isin(INVALID, NO_MATCH))
+    shards = saved.groupBy(*PROBLEM).agg(F.ceil(F.count("*") / records_per_file).alias("shards"))
+    shard = F.pmod(F.xxhash64("submission_id"), "shards") + 1
+    members = lookup_join(saved, shards, PROBLEM).select(
+        F.format_string(_SHARD_NAME, shard, "shards", *PROBLEM).alias("name"),
+        *("submission_id", "part_no", "signature", "expected", "attempt", "matches", "username"),
+        format_timestamp("ts").alias("ts"),
+    )
+    target = Folder(signed.sparkSession, folder)
+    target.create()
+    if target.glob("shard_*"):
+        name = F.regexp_extract("path", _SHARD_PATTERN, 1).alias("name")
+        earlier = list_folder(signed.sparkSession, target.uri).select(name).where("name != ''")
+        _write_files(earlier.join(members.select("name").distinct(), "name", "anti"), target.uri)
+    _write_files(members, target.uri)

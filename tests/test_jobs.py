@@ -235,7 +235,7 @@ def test_refreshed_counts_equal_a_full_recount(spark, awkward_data, tmp_path):
 
 
 def _submissions(spark, *answers: tuple[int, int, str]):
-    rows = [(n, 1, problem, 1, "u1", samples.at(n), "2+3", text) for n, problem, text in answers]
+    rows = [(n, 1, problem, 1, "u1", samples.at(2), "2+3", text) for n, problem, text in answers]
     return samples.table(spark, "submissions", rows)
 
 
@@ -247,16 +247,21 @@ def test_reclustering_a_problem_leaves_the_others(spark, tmp_path):
 
 
 def test_cluster_files_hold_each_submission_once_after_a_rerun(spark, tmp_path):
-    for answers in ([(1, 1, "5"), (25, 1, "5")], [(2, 1, "3*4"), (1, 1, "7"), (11, 1, "?")]):
-        signed = sign_submissions(_submissions(spark, *answers))
-        cluster_files.write_cluster_files(signed, str(tmp_path), ids_per_file=10)
+    first = sign_submissions(_submissions(spark, *((n << 50, 1, "5") for n in range(20))))
+    cluster_files.write_cluster_files(first, str(tmp_path), records_per_file=10)
+    assert files.lookup_cluster(spark, str(tmp_path), 1, 1, 1, "['R']").count() == 20
+
+    second = sign_submissions(_submissions(spark, (2, 1, "3*4"), (0, 1, "7"), (11, 1, "?")))
+    for _ in range(2):
+        cluster_files.write_cluster_files(second, str(tmp_path), records_per_file=10)
     written = {str(f.relative_to(tmp_path)): f.read_bytes() for f in tmp_path.glob("*/*")}
     record = ("2+3", "3*4", [("R.1", 3.0, "3", "3")], "u1", [], "2024-03-10 01:00:02")
     assert {name: pickle.loads(content) for name, content in written.items()} == {
-        "ids_0/Week1_1_cluster.pkl": {"1": {"Digits": [("2+3", "7")], "['R.1']": [record]}},
-        "ids_20/Week1_1_cluster.pkl": {},
+        "shard_1_of_1/Week1_1_cluster.pkl": {"1": {"Digits": [("2+3", "7")], "['R.1']": [record]}},
+        "shard_1_of_2/Week1_1_cluster.pkl": {},
+        "shard_2_of_2/Week1_1_cluster.pkl": {},
     }
-    operations = pickletools.genops(written["ids_0/Week1_1_cluster.pkl"])
+    operations = pickletools.genops(written["shard_1_of_1/Week1_1_cluster.pkl"])
     named = {argument for code, argument, _ in operations if code.name == "GLOBAL"}
     assert named == {"collections defaultdict", "__builtin__ list"}
     found = files.lookup_cluster(spark, str(tmp_path), 1, 1, 1, "['R.1']")

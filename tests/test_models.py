@@ -68,12 +68,13 @@ def test_ability_and_difficulty_match_a_dense_newton_fit(spark, data):
 def _forward_log_likelihood(sequences: list[list[bool]], known, learn, guess, slip) -> float:
     total = 0.0
     for sequence in sequences:
-        knows = known
+        knowing, not_knowing = math.log(known), math.log(1 - known)
         for correct in sequence:
-            if_known = knows * (1 - slip if correct else slip)
-            chance = if_known + (1 - knows) * (guess if correct else 1 - guess)
-            total += math.log(chance)
-            knows = if_known / chance + (1 - if_known / chance) * learn
+            knowing += math.log(1 - slip if correct else slip)
+            not_knowing += math.log(guess if correct else 1 - guess)
+            knowing = np.logaddexp(knowing, not_knowing + math.log(learn))
+            not_knowing += math.log(1 - learn)
+        total += np.logaddexp(knowing, not_knowing)
     return total
 
 
