@@ -76,23 +76,32 @@ def hint_uplift(log: DataFrame) -> DataFrame:
     )
 
 
+def _gap_in_retries(successes: str) -> str:
+    """SQL for a group's retries per success without a hint, less those with one."""
+    with_hint, without_hint = (
+        f"try_divide(sum(retries_{arm}), sum({successes.format(arm=arm)}))" for arm in _ARMS
+    )
+    return f"{without_hint} - {with_hint}"
+
+
 def hint_uplift_calibration(log: DataFrame, bands: int = BANDS) -> DataFrame:
     """Predicted against observed savings, for students whom the models weren't fitted to.
 
     Each half of the students is scored by models fitted to the other, and all episodes are cut into
     ``bands`` of equal size by predicted saving. If targeting works, ``observed_saved``, the gap in
-    retries per success, rises from band to band.
+    retries per success, rises from band to band. It also reflects who got the hints, so compare its
+    level with ``modelled_saved``, the gap that the models expect among those very retries.
     """
     episodes = _described_episodes(log)
     one, other = episodes.where(STUDENT_HALF), episodes.where(f"NOT {STUDENT_HALF}")
     held_out = _fit_and_score(one, other).unionByName(_fit_and_score(other, one))
     edges = held_out.approxQuantile("attempts_saved", [n / bands for n in range(1, bands)], 0.001)
     band = " + ".join(["1", *(f"int(attempts_saved > {edge!r}D)" for edge in edges)])
-    with_hint, without = (f"try_divide(sum(retries_{arm}), sum(solved_{arm}))" for arm in _ARMS)
     return held_out.groupBy(*named(band=band)).agg(
         *named(
             episodes="count(*)",
             predicted_saved="avg(attempts_saved)",
-            observed_saved=f"{without} - {with_hint}",
+            modelled_saved=_gap_in_retries("retries_{arm} * chance_{arm}"),
+            observed_saved=_gap_in_retries("solved_{arm}"),
         )
     )

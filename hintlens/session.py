@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +40,14 @@ def shared_folder(spark: SparkSession) -> str:
     tasks, which is not true on a cluster.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.split("[")[0] != "local":
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if f"{urlsplit(configured).path.strip('./')}/" not in (in_use or ""):
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="hintlens-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hintlens-"))
     return context.getCheckpointDir()
 
 

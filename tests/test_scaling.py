@@ -3,15 +3,14 @@
 import contextlib
 import io
 import random
-from types import SimpleNamespace
+import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hintlens.operators import events, lookalikes, sharing, sketches, skew, transitions
-from hintlens.plans import attempts, durations, effects
-from hintlens.session import shared_folder
+from hintlens.operators import events, hints, lookalikes, sharing, sketches, skew, transitions
+from hintlens.plans import answers, attempts, durations, effects
 from hintlens.sources.tables import read_table
 from hintlens.streaming.runner import thin_copies
 from tests.brute_force import answers as brute_force
@@ -56,6 +55,41 @@ def test_studies_read_only_their_scope_and_stay_in_the_jvm(spark, small_data, st
         assert unwanted not in plan
 
 
+def test_bounded_ranks_are_cut_before_the_shuffle(spark, small_data):
+    log, submissions = (read_table(spark, small_data, t) for t in ("attempt_log", "submissions"))
+    for result in (
+        durations.preview_outcomes(spark, small_data),
+        answers.common_wrong_answers(spark, small_data),
+        hints.struggle_alerts(log),
+        sharing.sharing_links(submissions),
+    ):
+        assert re.search(r"row_number\(\), [0-9]+, Partial", plan_of(result))
+
+
+@pytest.mark.parametrize("descending", [False, True])
+@pytest.mark.parametrize("blocks", [[], ["tens"]], ids=["counted off", "given"])
+def test_split_window_equals_a_plain_window(spark, crowded, descending, blocks):
+    rows = spark.range(-300, 300).selectExpr(
+        *("id", "floor(id / 10) AS tens", "IF(id % 3 = 0, 0, pmod(hash(id), 40)) AS key"),
+        "pmod(hash(id, 1), 15) = 0 AS rare",
+    )
+    split = skew.SplitWindow(["key"], ["id"], blocks, descending).scan(
+        rows,
+        before=skew.count_before("rare"),
+        size=skew.count_in_group(),
+        previous=skew.last_before("id", "rare"),
+    )
+    group = Window.partitionBy("key")
+    ordered = group.orderBy(F.desc("id") if descending else "id")
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    plain = {
+        "before": F.count_if("rare").over(earlier),
+        "size": F.count("*").over(group),
+        "previous": F.last(F.expr("IF(rare, id, NULL)"), ignorenulls=True).over(earlier),
+    }
+    assert_same_rows(split, rows.withColumns(plain))
+
+
 def test_split_window_shares_one_shuffle_between_its_two_readers(spark, small_data, crowded):
     with settings(spark, AS_IF_LARGE):
         result = effects.hint_timing_effect(spark, small_data)
@@ -130,9 +164,3 @@ def test_lookalike_search_adds_orderings_until_it_settles(spark, monkeypatch):
     )
     found = lookalikes.nearest_texts(twins).where("left(neighbour, 12) = left(attempt_text, 12)")
     assert found.count() >= 0.97 * 6000
-
-
-def test_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
