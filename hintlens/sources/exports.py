@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hintlens.functions.times import parse_duration
 from hintlens.operators import durations
-from hintlens.session import cached
+from hintlens.session import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -31,13 +31,13 @@ def write_summary(rows: DataFrame, folder: str, name: str) -> None:
 
 def write_outcomes_json(outcomes: DataFrame, folder: str) -> None:
     """Export each cohort's under-an-hour text records as JSON lines."""
-    with cached(durations.filter_duration(outcomes)) as in_range:
-        cohorts = {
-            HINTED_FOLDER: durations.hinted_outcomes(in_range),
-            UNHINTED_FOLDER: durations.unhinted_outcomes(in_range),
-        }
-        for name, records in cohorts.items():
-            records.write.mode("overwrite").json(f"{folder}/{name}", ignoreNullFields=False)
+    in_range = materialize(durations.filter_duration(outcomes))
+    cohorts = {
+        HINTED_FOLDER: durations.hinted_outcomes(in_range),
+        UNHINTED_FOLDER: durations.unhinted_outcomes(in_range),
+    }
+    for name, records in cohorts.items():
+        records.write.mode("overwrite").json(f"{folder}/{name}", ignoreNullFields=False)
 
 
 def read_outcomes_json(spark: SparkSession, folder: str) -> DataFrame:

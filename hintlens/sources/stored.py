@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hintlens.operators.skew import lookup_join
-from hintlens.session import cached
+from hintlens.session import materialize
 from hintlens.sources.folders import Folder, StagingFolder
 
 Partitions = Collection[tuple]
@@ -61,9 +61,8 @@ class StoredTable:
         self.recover()
         if not partitions or self.is_new():
             self._write(rows)
-            return
-        with cached(rows):
-            self._replace(rows, partitions)
+        else:
+            self._replace(materialize(rows), partitions)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], touched: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys, rewriting just the partitions concerned.
@@ -75,14 +74,9 @@ class StoredTable:
         if self.is_new():
             self._write(rows)
             return
-        with cached(rows):
-            touched = rows if touched is None else touched
-            partitions = self.partitions_of(touched)
-            if not partitions:
-                return
-            replaced = touched.select(*key).distinct()
-            kept = lookup_join(self.read(partitions), replaced, key, "left_anti")
-            self._rewrite(kept.unionByName(rows.select(*self.schema.names)), partitions)
+        rows = materialize(rows.select(*self.schema.names))
+        touched = rows if touched is None else touched
+        self._swap(rows, key, touched, self.partitions_of(touched))
 
     def upsert_newer(self, rows: DataFrame, key: Sequence[str], version: str) -> None:
         """Upsert, except where the table holds a greater ``version``. Null is the oldest."""
@@ -90,15 +84,13 @@ class StoredTable:
         if self.is_new():
             self._write(rows)
             return
-        with cached(rows):
-            held = (
-                self.read(self.partitions_of(rows))
-                .where(f"{version} IS NOT NULL")
-                .groupBy(*key)
-                .agg(F.max(version).alias("held"))
-            )
-            newer = rows.join(held, list(key), "left").where(f"held IS NULL OR {version} >= held")
-            self.upsert(newer.drop("held"), key)
+        rows = materialize(rows.select(*self.schema.names))
+        partitions = self.partitions_of(rows)
+        versioned = self.read(partitions).where(f"{version} IS NOT NULL")
+        held = versioned.groupBy(*key).agg(F.max(version).alias("held"))
+        newer = rows.join(held, list(key), "left").where(f"held IS NULL OR {version} >= held")
+        winners = materialize(newer.drop("held"))
+        self._swap(winners, key, winners, partitions)
 
     def recover(self) -> None:
         """Finish an upsert that stopped while publishing. Every write starts with this."""
@@ -108,14 +100,20 @@ class StoredTable:
                 self._write(self._read(f"{staged.uri}/rows"))
                 staged.mark("published")
 
-    def _rewrite(self, rows: DataFrame, partitions: Partitions) -> None:
-        """Overwrite partitions with rows read from them, by way of a complete staged copy.
+    def _swap(
+        self, rows: DataFrame, key: Sequence[str], touched: DataFrame, partitions: Partitions
+    ) -> None:
+        """Rewrite ``partitions`` with ``rows`` in place of the touched keys, through a staged copy.
 
         An overwrite that stops halfway can lose a partition. The copy outlives the stop, and the
         table's next writer publishes it again.
         """
+        if not partitions:
+            return
+        replaced = touched.select(*key).distinct()
+        kept = lookup_join(self.read(partitions), replaced, key, "left_anti")
         staged = StagingFolder(self.folder / "_staged")
-        rows.write.parquet(f"{staged.uri}/rows")
+        kept.unionByName(rows).write.parquet(f"{staged.uri}/rows")
         staged.mark(staged.COMPLETE)
         self._replace(self._read(f"{staged.uri}/rows"), partitions)
         staged.discard()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hintlens.jobs.ingest import BLOCK_ENTRIES_SCHEMA, BLOCK_QUARANTINE_SCHEMA
-from hintlens.session import cached
+from hintlens.session import materialize
 from hintlens.sources import nested
 from hintlens.streaming.base import StreamJob
 from hintlens.streaming.runner import BatchTable, start_job, thin_copies
@@ -28,9 +28,9 @@ class LogIngest(StreamJob):
         return start_job(nested.check_entries(entries), self.folder, self._store, interval)
 
     def _store(self, checked: DataFrame, batch_id: int) -> None:
-        with cached(checked):
-            self._entries.append(nested.well_formed(checked, *nested.POSITION), batch_id)
-            self._quarantine.append(nested.faulty(checked, *nested.POSITION), batch_id)
+        checked = materialize(checked)
+        self._entries.append(nested.well_formed(checked, *nested.POSITION), batch_id)
+        self._quarantine.append(nested.faulty(checked, *nested.POSITION), batch_id)
 
     def read(self) -> DataFrame:
         return self._entries.read().drop("batch_id")

@@ -17,6 +17,7 @@ from hintlens.functions.marks import FLAGS
 from hintlens.operators.events import events
 from hintlens.operators.skew import lookup_join
 from hintlens.schema import EVENT_KEY
+from hintlens.session import is_local
 from hintlens.sources.stored import StoredTable
 
 # State without a watermark only grows, so it is kept on the executors' disks, not in their heaps.
@@ -49,6 +50,14 @@ def distinct_events(stream: DataFrame) -> DataFrame:
     return events(thin_copies(stream.drop("attempt"), EVENT_KEY), "ts", *FLAGS)
 
 
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for a job's state, where the session has made no choice of its own."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):  # State partitions are never merged, and 200 swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def start_job(
     stream: DataFrame,
     folder: str,
@@ -62,13 +71,14 @@ def start_job(
     conf = stream.sparkSession.conf
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(on_batch)
-    defaulted = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
+    # A query takes its own copy of the settings when it starts.
+    defaults = _state_defaults(stream.sparkSession)
     try:
-        for key in defaulted:
-            conf.set(key, _STATE_SETTINGS[key])
+        for key, value in defaults.items():
+            conf.set(key, value)
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     finally:
-        for key in defaulted:
+        for key in defaults:
             conf.unset(key)
 
 
