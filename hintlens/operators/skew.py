@@ -11,9 +11,10 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from hintlens.functions.columns import named
-from hintlens.session import materialize
+from hintlens.session import materialize, materialize_measured
 
 # A block of a group holds at most 2**14 rows.
 BLOCK_BITS = 14
@@ -133,15 +134,15 @@ class SplitWindow:
 class Lookup:
     """A table with a few rows per key, ready to be joined to rows whose keys may be hot.
 
-    It is computed once and measured. Up to ``BROADCAST_BYTES`` it is broadcast and the other side
+    It is measured as it is written. Up to ``BROADCAST_BYTES`` it is broadcast and the other side
     doesn't move; beyond that the join shuffles, with the hottest keys salted.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table = materialize(table)
+        row = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+        self.table, found = materialize_measured(table, size=f"coalesce(sum({row}), 0)")
         self.keys = list(keys)
-        as_text = self.table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
-        self._bytes = as_text.first()[0]
+        self._bytes = found["size"]
 
     def join_to(self, rows: DataFrame, how: JoinType = "inner") -> DataFrame:
         """``rows`` joined, as the left side, to this table."""
@@ -171,6 +172,18 @@ class Lookup:
         return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for about how many bytes a ``value`` of this ``kind`` takes in a row."""
+    if isinstance(kind, StructType):
+        parts = [_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind]
+        return f"({' + '.join(['8L', *parts])})"
+    if isinstance(kind, (ArrayType, MapType)):
+        return f"(8L + coalesce(8L * size({value}) + octet_length(string({value})), 0))"
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"(8L + coalesce(octet_length({value}), 0))"
+    return "8L"
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType = "inner"
 ) -> DataFrame:

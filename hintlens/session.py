@@ -6,7 +6,9 @@ from collections.abc import Mapping
 from urllib.parse import urlsplit
 
 from pyspark import SparkConf
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from hintlens.functions.columns import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -64,3 +66,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, and the values of the SQL ``aggregates``, taken during that write."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *named(**aggregates))), observation.get
