@@ -140,9 +140,10 @@ def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
     if level == 0:
         keys = np.fromiter(map(xxh3_64_intdigest, map(str.encode, spelled)), np.uint64)
         return keys.view(np.int64), np.arange(len(words))
-    # A space on either side lets n-grams tell how words begin and end.
-    letters = np.frombuffer(f" {'  '.join(spelled)} ".encode("utf-32-le"), "<u4")
-    lengths = pc.utf8_length(words).to_numpy() + 2
+    # A space on either side lets longer n-grams tell how words begin and end.
+    edge = " " if level > 1 else ""
+    letters = np.frombuffer((edge + (2 * edge).join(spelled) + edge).encode("utf-32-le"), "<u4")
+    lengths = pc.utf8_length(words).to_numpy() + 2 * len(edge)
     grams = np.maximum(lengths - level + 1, 0)
     keys = window_hashes(letters, level)[ranges(offsets_of(lengths)[:-1], grams)]
     return keys.view(np.int64), np.repeat(np.arange(len(words)), grams)
