@@ -8,7 +8,7 @@ import hashlib
 import json
 import os
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, product
 from pathlib import Path
 
 import numpy as np
@@ -50,7 +50,7 @@ class Vocabulary:
             raise ValueError(f"{path} is too large for a tokenizer file")
         content = path.read_bytes()
         version = f"{path.stem}@{hashlib.sha256(content).hexdigest()[:8]}"
-        by_word = _encodes_words_alone(json.loads(content))
+        by_word = _encodes_words_alone(content)
         return cls(version, spark.sparkContext.broadcast(content), by_word)
 
     def token_count(self, text: Column | str) -> Column:
@@ -58,15 +58,22 @@ class Vocabulary:
         return map_texts(text, lambda: Encoder(self).count, "bigint", TOKENIZER_SLICE_BYTES)
 
 
-def _encodes_words_alone(definition: dict) -> bool:
+def _encodes_words_alone(content: bytes) -> bool:
     def steps(kind: str, plural: str) -> list[dict]:
         step = definition[kind]
         return step.get(plural, [step]) if step else []
 
+    def pieces(*texts: str) -> list[str]:
+        split = Tokenizer.from_buffer(content).pre_tokenizer.pre_tokenize_str
+        return [piece for text in texts for piece, _ in split(text)]
+
+    definition = json.loads(content)
     splitters = steps("pre_tokenizer", "pretokenizers")
+    # Each kind of character, before and after each blank that words are cut at.
+    words = [blank + end for blank in " \n" for pair in product("aZé1.'", repeat=2) for end in pair]
     return (
         [step["type"] for step in splitters] in (["ByteLevel"], ["Split", "ByteLevel"])
-        and splitters[-1].get("use_regex", True)
+        and pieces(*words) == pieces("".join(words))
         and not splitters[-1]["add_prefix_space"]
         and all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
         and all(
