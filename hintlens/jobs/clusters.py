@@ -7,6 +7,7 @@ from hintlens.operators.archive import cluster_inventory
 from hintlens.schema import PROBLEM
 from hintlens.sources import cluster_files
 from hintlens.sources.stored import StoredTable
+from hintlens.sources.uploads import list_folder
 
 
 def store_clusters(submissions: DataFrame, folder: str) -> DataFrame:
@@ -25,5 +26,5 @@ def export_clusters(submissions: DataFrame, folder: str) -> DataFrame:
     """Save the clusters under ``cluster_files``, and return what is found on reading them back."""
     target = f"{folder}/cluster_files"
     cluster_files.write_cluster_files(answers.sign_submissions(submissions), target)
-    written = cluster_files.cluster_folder(submissions.sparkSession, target)
+    written = cluster_files.number_cluster_files(list_folder(submissions.sparkSession, target))
     return cluster_inventory(cluster_files.read_answer_clusters(written))

@@ -1,13 +1,14 @@
 """Loads uploaded files and nested logs into typed tables, setting aside what can't be used.
 
-A load ends by entering its files in a ledger. Files in the ledger are skipped from then on, and a
-load that stopped earlier is simply done again, because every write replaces rows by key.
+A load ends by entering its files in a ledger. They are skipped from then on, unless they change. A
+load that stopped earlier is simply done again, because every write replaces rows by key or by load.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hintlens.operators.skew import lookup_join
+from hintlens.functions.columns import named
+from hintlens.operators.skew import Lookup
 from hintlens.schema import EPISODE, EPISODE_SCHEMA, EVENT_FIELDS_SCHEMA, LOG_SCHEMA
 from hintlens.session import materialize
 from hintlens.sources import cluster_files, log_files, nested
@@ -21,46 +22,66 @@ BLOCK_QUARANTINE_SCHEMA = f"{_POSITION_SCHEMA}, fault string, {nested.RAW_SCHEMA
 
 
 class FileLedger:
-    """Every file seen so far, filed as ``loaded`` or, with its reason, as ``quarantined``."""
+    """Every file seen so far, with the reason if it was unreadable. Each load adds a partition."""
 
-    _SCHEMA = "file_id bigint, path string, records bigint, faulty bigint, reason string"
+    _SCHEMA = (
+        "file_id bigint, path string, version bigint, records bigint, faulty bigint, "
+        "reason string, load int"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
-        self._table = StoredTable(spark, folder, name, f"{self._SCHEMA}, status string", ["status"])
+        self._table = StoredTable(spark, folder, name, self._SCHEMA, ["load"])
 
-    def unseen(self, files: DataFrame) -> DataFrame:
-        """Those of ``files`` that no finished load has dealt with."""
-        if self._table.is_new():
-            return files
-        new = files.select(*_FILE).join(self._table.read(), _FILE, "left_anti")
-        return lookup_join(files, new, _FILE, "left_semi")
+    def next_load(self) -> int:
+        """The number of the load that has yet to be recorded."""
+        return len(self._table.folder.glob("load=*"))
+
+    def unseen(self, files: DataFrame) -> Lookup:
+        """The id, path and ``version`` of those ``files`` that are new or have changed.
+
+        Files that come without a version are taken never to change.
+        """
+        version = "version" if "version" in files.columns else "0L"
+        listed = files.select(*_FILE, *named(version=version))
+        if not self._table.is_new():
+            listed = listed.join(self._latest(), listed.columns, "left_anti")
+        return Lookup(listed, _FILE)
 
     def record(self, audit: DataFrame) -> None:
-        """Enter audited files."""
-        status = F.expr("IF(readable, 'loaded', 'quarantined')")
-        self._table.upsert(audit.withColumn("status", status), _FILE)
+        """Enter audited files, with their versions, as the next load."""
+        self._table.overwrite(audit.withColumn("load", F.lit(self.next_load())))
 
     def quarantined(self) -> DataFrame:
-        """The unreadable files, with reasons."""
-        return self._table.read([("quarantined",)]).select(*_FILE, "reason")
+        """The files that were unreadable when last seen, with reasons."""
+        return self._latest().where("reason IS NOT NULL").drop("version")
+
+    def _latest(self) -> DataFrame:
+        latest = named(version="max_by(version, load)", reason="max_by(reason, load)")
+        return self._table.read().groupBy(*_FILE).agg(*latest)
 
 
 class LogFileStore:
     """The typed log made from all log files loaded into ``folder``, partitioned by week."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        quarantine = f"file_id bigint, path string, seq bigint, fault string, {nested.RAW_SCHEMA}"
+        quarantine = (
+            f"file_id bigint, path string, seq bigint, fault string, {nested.RAW_SCHEMA}, load int"
+        )
         self._log = StoredTable(spark, folder, "log", f"{LOG_SCHEMA}, file_id bigint", ["week_no"])
-        self.faulty_entries = StoredTable(spark, folder, "log_quarantine", quarantine, ["fault"])
+        self.faulty_entries = StoredTable(spark, folder, "log_quarantine", quarantine, ["load"])
         self.files = FileLedger(spark, folder, "log_ledger")
 
     def load(self, files: DataFrame) -> None:
         """Load a table of files. The order and grouping of loads make no difference."""
-        decoded = materialize(log_files.decode_log_files(self.files.unseen(files)))
-        episodes = log_files.list_entries(log_files.newest_lists(decoded), placeholders=True)
-        self._log.upsert_newer(episodes, EPISODE, version="file_id")
-        self.faulty_entries.upsert(log_files.faulty_entries(decoded), _FILE)
-        self.files.record(log_files.audit_log_files(decoded))
+        unseen, load = self.files.unseen(files), self.files.next_load()
+        if unseen.is_empty():
+            return
+        decoded = materialize(log_files.decode_log_files(unseen.join_to(files, "left_semi")))
+        episodes = log_files.newest_entries(decoded, placeholders=True)
+        self._log.upsert_newer(episodes, EPISODE, version="file_id", ties_win=True)
+        faulty = log_files.faulty_entries(decoded).withColumn("load", F.lit(load))
+        self.faulty_entries.overwrite(faulty, [(load,)])
+        self.files.record(unseen.join_to(log_files.audit_log_files(decoded)))
 
     def read(self) -> DataFrame:
         """The log, without the placeholders that keep older files out of emptied episodes."""
@@ -76,10 +97,15 @@ class ClusterFileStore:
         self.files = FileLedger(spark, folder, "cluster_ledger")
 
     def load(self, files: DataFrame) -> None:
-        """Load a table of files. The order and grouping of loads make no difference."""
-        decoded = materialize(cluster_files.decode_cluster_files(self.files.unseen(files)))
-        self._members.upsert(cluster_files.cluster_members(decoded), ["file_id"])
-        self.files.record(cluster_files.audit_cluster_files(decoded))
+        """Load a table of files, in any order and grouping. A changed file replaces its rows."""
+        unseen = self.files.unseen(files)
+        if unseen.is_empty():
+            return
+        files = unseen.join_to(files, "left_semi")
+        decoded = materialize(cluster_files.decode_cluster_files(files))
+        touched = cluster_files.with_problem(unseen.table).where("week_no IS NOT NULL")
+        self._members.upsert(cluster_files.cluster_members(decoded), ["file_id"], touched)
+        self.files.record(unseen.join_to(cluster_files.audit_cluster_files(decoded)))
 
     def read(self) -> DataFrame:
         """One row per record."""

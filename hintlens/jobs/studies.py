@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
 from hintlens.operators import attempts, durations, reports
-from hintlens.schema import QUESTION
-from hintlens.scope import ATTEMPTS_STUDY_SCOPE, TIME_STUDY_SCOPE, Scope, select_scope
+from hintlens.schema import LOG_COLUMNS, QUESTION
+from hintlens.scope import ATTEMPTS_STUDY_SCOPE, TIME_STUDY_SCOPE, Scope
 from hintlens.session import materialize
 from hintlens.sources import log_files
 from hintlens.sources.exports import write_report, write_summary
@@ -40,17 +40,22 @@ class TimeResult:
 
 
 def _read_scope(files: DataFrame, scope: Scope, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The scope's log in a table of files, and the counts saved as ``rejected``."""
-    decoded = materialize(log_files.decode_log_files(files))
+    """The scope's log in a table of files, and the counts over all files, saved as ``rejected``.
+
+    Entries outside the scope are only counted, before anything is shuffled or written.
+    """
+    entry = F.when(F.expr(scope.condition()), F.struct(*LOG_COLUMNS)).alias("entry")
+    decoded = log_files.decode_log_files(files).groupBy(*log_files.FILE, entry)
+    kept = materialize(decoded.agg(*named(**log_files.ENTRY_COUNTS)))
     counts = named(
-        files="count(*)",
-        rejected_files="count_if(NOT readable)",
+        files="count(DISTINCT file_id)",
+        rejected_files="count(reason)",
         entries="coalesce(sum(records), 0)",
         rejected_entries="coalesce(sum(faulty), 0)",
     )
-    totals = materialize(log_files.audit_log_files(decoded).agg(*counts))
+    totals = materialize(kept.agg(*counts))
     write_summary(totals, folder, "rejected")
-    return select_scope(log_files.list_entries(log_files.newest_lists(decoded)), scope), totals
+    return log_files.newest_entries(kept.select("file_id", "entry.*")), totals
 
 
 def run_attempts_study(

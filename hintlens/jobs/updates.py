@@ -1,8 +1,13 @@
 """Keeps the stored log, and the attempt counts made from it, current as updates come in."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hintlens.operators.attempts import attempts_per_episode
+from hintlens.operators.events import union_parts
 from hintlens.operators.skew import Lookup
 from hintlens.operators.updates import attempt_changes, newest_updates
 from hintlens.schema import EPISODE, EPISODE_SCHEMA, EVENT_KEY, LOG_COLUMNS, TABLE_SCHEMAS
@@ -10,6 +15,35 @@ from hintlens.session import materialize
 from hintlens.sources.stored import StoredTable
 
 
+class SourceLedger:
+    """Remembers which files of its input tables a job has taken in."""
+
+    _FILE = ["file_path", "file_size", "file_modification_time"]
+    _SCHEMA = "file_path string, file_size bigint, file_modification_time timestamp, load int"
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self._table = StoredTable(spark, folder, name, self._SCHEMA, ["load"])
+
+    def is_new(self) -> bool:
+        """Whether no run has finished yet."""
+        return self._table.is_new()
+
+    @contextmanager
+    def unseen(self, *tables: DataFrame) -> Iterator[list[DataFrame]]:
+        """Each table's rows in new or changed files. The files count as seen once the block ends."""
+        of_table = (table.select("_metadata.*").select(*self._FILE) for table in tables)
+        files = union_parts(*of_table).distinct()
+        if self.is_new():
+            yield list(tables)
+        else:
+            files = materialize(files.join(self._table.read(), self._FILE, "left_anti"))
+            # A filter on paths prunes whole files. Spark's listing holds these paths here already.
+            paths = [file.file_path for file in files.collect()]
+            yield [table.where(F.col("_metadata.file_path").isin(paths)) for table in tables]
+        load = len(self._table.folder.glob("load=*"))
+        self._table.overwrite(files.withColumn("load", F.lit(load)))
+
+
 class StoredLog:
     """The log as a table partitioned by week.
 
@@ -21,14 +55,14 @@ class StoredLog:
         schema = TABLE_SCHEMAS["log_updates"]
         self._table = StoredTable(spark, folder, "merged_log", schema, ["week_no"])
 
-    def add(self, log: DataFrame) -> None:
-        """Store rows as they were first logged. They never undo an update."""
-        rows = log.distinct().selectExpr("*", "bigint(NULL) AS update_id", "false AS deleted")
-        self._table.upsert_newer(rows, EVENT_KEY, version="update_id")
+    def merge(self, *changes: DataFrame) -> None:
+        """Apply updates, and store rows as they were first logged, which never undo an update.
 
-    def merge(self, updates: DataFrame) -> None:
-        """Apply inserts, replacements and removals, rewriting only the weeks that they touch."""
-        self._table.upsert_newer(newest_updates(updates), EVENT_KEY, version="update_id")
+        Only the weeks in which something changes are rewritten.
+        """
+        logged = "bigint(NULL) AS update_id", "false AS deleted"
+        updates = (c if "update_id" in c.columns else c.selectExpr("*", *logged) for c in changes)
+        self._table.upsert_newer(newest_updates(union_parts(*updates)), EVENT_KEY, "update_id")
 
     def read(self) -> DataFrame:
         """The log as it stands."""
@@ -52,8 +86,10 @@ class StoredAttempts:
         """Count again only the episodes that ``updates`` name, and return those that changed."""
         self._table.recover()
         touched = Lookup(updates.select(*EPISODE).distinct(), EPISODE)
-        old = touched.join_to(self.read(), "left_semi")
-        new = attempts_per_episode(touched.join_to(updated_log, "left_semi"))
+        weeks = self._table.partitions_of(touched.table)
+        old = touched.join_to(self._table.read(weeks), "left_semi")
+        in_weeks = updated_log.where(F.col("week_no").isin([week for (week,) in weeks]))
+        new = attempts_per_episode(touched.join_to(in_weeks, "left_semi"))
         changes = materialize(attempt_changes(old, new))
         counts = changes.where("change != 'removed'").selectExpr(
             *EPISODE, "new_hinted AS hinted", "new_attempts AS attempts"

@@ -19,6 +19,10 @@ from hintlens.session import materialize, materialize_measured
 # A block of a group holds at most 2**14 rows.
 BLOCK_BITS = 14
 
+# An outline is cut at this many of its rows per shuffle partition, up to a limit.
+CUTS_PER_PARTITION = 16
+MAX_CUTS = 1 << 16
+
 BROADCAST_BYTES = 32 << 20
 
 # A salted join spreads this many keys, the most frequent in a sample, each as far as it needs.
@@ -84,10 +88,15 @@ class SplitWindow:
     blocks: Sequence[str] = ()
     descending: bool = False
 
-    def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add one column per fold to ``rows``."""
+    def scan(self, rows: DataFrame, outline: DataFrame | None = None, **folds: Fold) -> DataFrame:
+        """Add one column per fold to ``rows``.
+
+        Wide rows are spared the sort if the keys and order can be had cheaply as an ``outline``.
+        It only decides where the blocks end, so it may hold repeats or differ in other ways.
+        """
         if not self.blocks:
-            return replace(self, blocks=["_block"]).scan(self._cut(rows), **folds).drop("_block")
+            cut = self._cut(rows) if outline is None else self._cut_like(rows, outline)
+            return replace(self, blocks=["_block"]).scan(cut, **folds).drop("_block")
         block = [*self.keys, *self.blocks]
         # The join would infer this for one side only, and the sides could then not share a shuffle.
         rows = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in block))
@@ -118,6 +127,20 @@ class SplitWindow:
         # The ranges come from a sample, so the numbers must be fixed before they are read twice.
         return materialize(in_order.withColumn("_block", block))
 
+    def _cut_like(self, rows: DataFrame, outline: DataFrame) -> DataFrame:
+        """Cut at random rows of ``outline``. A heavy group gets many cuts, an ordinary one none."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        count = min(CUTS_PER_PARTITION * partitions, MAX_CUTS)
+        position = f"struct({', '.join(self.order)})"
+        drawn = outline.select(*self.keys, *self.order).orderBy(F.rand(0)).limit(count)
+        cuts = drawn.groupBy(*self.keys).agg(*named(_cuts=f"sort_array(collect_set({position}))"))
+        placed = lookup_join(rows, cuts, self.keys, "left").withColumn("_block", F.lit(0))
+        # A binary search for the number of cuts up to each row.
+        for step in (1 << bit for bit in reversed(range(count.bit_length()))):
+            passed = f"get(_cuts, _block + {step - 1}) <= {position}"
+            placed = placed.withColumn("_block", F.expr(f"_block + IF({passed}, {step}, 0)"))
+        return placed.select(*rows.columns, "_block")
+
     def _window(self, partition: Sequence[str], order: Sequence[str]) -> str:
         direction = "DESC" if self.descending else "ASC"
         order_by = "ORDER BY " + ", ".join(f"{column} {direction}" for column in order)
@@ -144,6 +167,10 @@ class Lookup:
         self.keys = list(keys)
         self._bytes = found["size"]
 
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self._bytes == 0
+
     def join_to(self, rows: DataFrame, how: JoinType = "inner") -> DataFrame:
         """``rows`` joined, as the left side, to this table."""
         if self._bytes <= BROADCAST_BYTES:

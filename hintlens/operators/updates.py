@@ -8,8 +8,8 @@ from hintlens.schema import EPISODE, EVENT_FIELDS, EVENT_KEY, LOG_COLUMNS
 
 
 def newest_updates(updates: DataFrame) -> DataFrame:
-    """For each log row, only the update with the greatest ``update_id``."""
-    newest = F.max_by(F.struct(*EVENT_FIELDS, "update_id", "deleted"), "update_id")
+    """For each log row, only the update with the greatest ``update_id``. Null is the least."""
+    newest = F.max_by(F.struct(*EVENT_FIELDS, "update_id", "deleted"), F.struct("update_id"))
     return updates.groupBy(*EVENT_KEY).agg(newest.alias("newest")).select(*EVENT_KEY, "newest.*")
 
 

@@ -10,7 +10,7 @@ from hintlens.operators import durations, views
 from hintlens.operators.milestones import Pick
 from hintlens.plans.inputs import output_folder, read_log
 from hintlens.schema import PROBLEM, STUDENT_PROBLEM
-from hintlens.scope import TIME_STUDY_SCOPE, Scope
+from hintlens.scope import TIME_STUDY_SCOPE, WHOLE_COURSE, Scope
 from hintlens.sources import exports
 from hintlens.sources.tables import read_table
 
@@ -22,8 +22,8 @@ def _scope_outcomes(spark: SparkSession, data: str, scope: Scope) -> DataFrame:
     return durations.student_outcomes(read_log(spark, data, scope))
 
 
-def _problem_outcomes(spark: SparkSession, data: str) -> DataFrame:
-    return durations.student_outcomes(read_log(spark, data), STUDENT_PROBLEM)
+def _problem_outcomes(spark: SparkSession, data: str, scope: Scope) -> DataFrame:
+    return durations.student_outcomes(read_log(spark, data, scope), STUDENT_PROBLEM)
 
 
 def hint_effect_by_time(
@@ -73,29 +73,29 @@ def query_views(
     return views.query_views(read_log(spark, data, scope), sql, {**FIRST_HALF_HOUR, **(args or {})})
 
 
-def filter_duration(spark: SparkSession, data: str) -> DataFrame:
+def filter_duration(spark: SparkSession, data: str, scope: Scope = WHOLE_COURSE) -> DataFrame:
     """Every student's under-an-hour outcome on every problem."""
-    return durations.filter_duration(_problem_outcomes(spark, data))
+    return durations.filter_duration(_problem_outcomes(spark, data, scope))
 
 
-def cohort_sizes(spark: SparkSession, data: str) -> DataFrame:
+def cohort_sizes(spark: SparkSession, data: str, scope: Scope = WHOLE_COURSE) -> DataFrame:
     """The resolved students in each cohort of every problem."""
-    return durations.cohort_sizes(_problem_outcomes(spark, data), PROBLEM)
+    return durations.cohort_sizes(_problem_outcomes(spark, data, scope), PROBLEM)
 
 
-def mean_duration(spark: SparkSession, data: str) -> DataFrame:
-    """Each cohort's under-an-hour count, share and mean, over all problems of the course."""
-    return durations.mean_duration(_problem_outcomes(spark, data))
+def mean_duration(spark: SparkSession, data: str, scope: Scope = WHOLE_COURSE) -> DataFrame:
+    """Each cohort's under-an-hour count, share and mean, over all problems in scope."""
+    return durations.mean_duration(_problem_outcomes(spark, data, scope))
 
 
-def duration_shares(spark: SparkSession, data: str) -> DataFrame:
-    """Each bucket's share of the two cohorts side by side, over all problems of the course."""
-    return durations.duration_shares(_problem_outcomes(spark, data))
+def duration_shares(spark: SparkSession, data: str, scope: Scope = WHOLE_COURSE) -> DataFrame:
+    """Each bucket's share of the two cohorts side by side, over all problems in scope."""
+    return durations.duration_shares(_problem_outcomes(spark, data, scope))
 
 
-def duration_histogram(spark: SparkSession, data: str) -> DataFrame:
-    """The time study for every problem of the course."""
-    return durations.duration_histogram(_problem_outcomes(spark, data), PROBLEM)
+def duration_histogram(spark: SparkSession, data: str, scope: Scope = WHOLE_COURSE) -> DataFrame:
+    """The time study for every problem in scope."""
+    return durations.duration_histogram(_problem_outcomes(spark, data, scope), PROBLEM)
 
 
 def milestone_pick_sensitivity(spark: SparkSession, data: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Queries on uploaded files.
 
 They read the table ``log_files`` or ``cluster_files`` at ``data``. If ``data`` holds no such table
-it is taken to be a folder of the files themselves.
+it is taken to be a folder of the files themselves. Which log file is the newer export is then
+decided by ``order``: SQL for a number, from a file's ``path`` or by default its ``modificationTime``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,41 +10,51 @@ from pyspark.sql import functions as F
 
 from hintlens.jobs import ingest, studies
 from hintlens.operators import archive
-from hintlens.plans.inputs import output_folder, read_cluster_files, read_log_files
-from hintlens.scope import ATTEMPTS_STUDY_SCOPE, TIME_STUDY_SCOPE, Scope
+from hintlens.plans.inputs import output_folder, read_cluster_files, read_log_files, read_uploads
+from hintlens.scope import ATTEMPTS_STUDY_SCOPE, TIME_STUDY_SCOPE, WHOLE_COURSE, Scope
 from hintlens.sources import cluster_files, log_files
-from hintlens.sources.tables import read_table
+from hintlens.sources.log_files import BY_CHANGE_TIME
 
 
 def audit_source_files(spark: SparkSession, data: str) -> DataFrame:
     """Whether each uploaded file is readable, and what it holds or why it isn't."""
-    logs = log_files.decode_log_files(read_table(spark, data, "log_files"))
-    clusters = cluster_files.decode_cluster_files(read_table(spark, data, "cluster_files"))
-    log_audit = log_files.audit_log_files(logs).select(F.lit("log").alias("source"), "*")
-    cluster_audit = cluster_files.audit_cluster_files(clusters)
-    return log_audit.unionByName(cluster_audit.withColumn("source", F.lit("cluster")))
+    logs, clusters = read_uploads(spark, data)
+    logs = log_files.audit_log_files(log_files.decode_log_files(logs))
+    clusters = cluster_files.audit_cluster_files(cluster_files.decode_cluster_files(clusters))
+    audit = logs.select(F.lit("log").alias("source"), "*")
+    return audit.unionByName(clusters.withColumn("source", F.lit("cluster")))
 
 
-def read_attempt_log(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def read_attempt_log(
+    spark: SparkSession, data: str, output: str | None = None, order: str = BY_CHANGE_TIME
+) -> DataFrame:
     """Load log files into a stored, typed log, and return that log."""
     store = ingest.LogFileStore(spark, output_folder(spark, output))
-    store.load(read_log_files(spark, data))
+    store.load(read_log_files(spark, data, order))
     return store.read()
 
 
 def attempts_study_from_files(
-    spark: SparkSession, data: str, scope: Scope = ATTEMPTS_STUDY_SCOPE, output: str | None = None
+    spark: SparkSession,
+    data: str,
+    scope: Scope = ATTEMPTS_STUDY_SCOPE,
+    output: str | None = None,
+    order: str = BY_CHANGE_TIME,
 ) -> DataFrame:
     """The attempts study from raw log files to a saved text report."""
-    files = read_log_files(spark, data)
+    files = read_log_files(spark, data, order)
     return studies.run_attempts_study(files, output_folder(spark, output), scope).summary
 
 
 def time_study_from_files(
-    spark: SparkSession, data: str, scope: Scope = TIME_STUDY_SCOPE, output: str | None = None
+    spark: SparkSession,
+    data: str,
+    scope: Scope = TIME_STUDY_SCOPE,
+    output: str | None = None,
+    order: str = BY_CHANGE_TIME,
 ) -> DataFrame:
     """The time study from raw log files to saved outcome tables and a report."""
-    files = read_log_files(spark, data)
+    files = read_log_files(spark, data, order)
     return studies.run_time_study(files, output_folder(spark, output), scope).histogram
 
 
@@ -63,18 +74,17 @@ def lookup_cluster(
     signature: str = "['R.1']",
 ) -> DataFrame:
     """The members of one answer cluster, from all saved files of its problem."""
-    files = cluster_files.files_of_problem(read_cluster_files(spark, data), week, problem)
-    members = cluster_files.read_answer_clusters(files)
+    members = _saved_members(spark, data, Scope((week, week), (problem, problem)))
     return archive.lookup_cluster(members, week, problem, part, signature)
 
 
-def _saved_members(spark: SparkSession, data: str) -> DataFrame:
-    return cluster_files.read_answer_clusters(read_cluster_files(spark, data))
+def _saved_members(spark: SparkSession, data: str, scope: Scope = WHOLE_COURSE) -> DataFrame:
+    return cluster_files.read_answer_clusters(read_cluster_files(spark, data), scope)
 
 
-def list_clusters(spark: SparkSession, data: str) -> DataFrame:
-    """Every saved cluster of each question, with its size and most common answer."""
-    return archive.list_clusters(_saved_members(spark, data))
+def list_clusters(spark: SparkSession, data: str, scope: Scope = WHOLE_COURSE) -> DataFrame:
+    """Every saved cluster of each question in scope, with its size and most common answer."""
+    return archive.list_clusters(_saved_members(spark, data, scope))
 
 
 def cluster_archive_audit(spark: SparkSession, data: str) -> DataFrame:

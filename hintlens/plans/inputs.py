@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hintlens.scope import WHOLE_COURSE, Scope, select_scope
 from hintlens.session import new_scratch_folder
-from hintlens.sources.cluster_files import cluster_folder
-from hintlens.sources.log_files import log_folder
+from hintlens.sources.cluster_files import is_well_named, number_cluster_files
+from hintlens.sources.log_files import BY_CHANGE_TIME, number_log_files
 from hintlens.sources.tables import has_table, read_table
+from hintlens.sources.uploads import list_folder
 
 
 def read_log(spark: SparkSession, data: str, scope: Scope = WHOLE_COURSE) -> DataFrame:
@@ -19,18 +20,27 @@ def read_submissions(spark: SparkSession, data: str) -> DataFrame:
     return read_table(spark, data, "submissions")
 
 
-def read_log_files(spark: SparkSession, data: str) -> DataFrame:
-    """The table ``log_files`` if ``data`` has one, otherwise the files in that folder."""
+def read_log_files(spark: SparkSession, data: str, order: str = BY_CHANGE_TIME) -> DataFrame:
+    """The table ``log_files`` if ``data`` has one, otherwise that folder's files by ``order``."""
     if has_table(spark, data, "log_files"):
         return read_table(spark, data, "log_files")
-    return log_folder(spark, data)
+    return number_log_files(list_folder(spark, data), order)
 
 
 def read_cluster_files(spark: SparkSession, data: str) -> DataFrame:
     """The table ``cluster_files`` if ``data`` has one, otherwise the files in that folder."""
     if has_table(spark, data, "cluster_files"):
         return read_table(spark, data, "cluster_files")
-    return cluster_folder(spark, data)
+    return number_cluster_files(list_folder(spark, data))
+
+
+def read_uploads(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
+    """Log files and cluster files. In a folder, any file not named like the latter is a log."""
+    if has_table(spark, data, "log_files"):
+        return read_table(spark, data, "log_files"), read_table(spark, data, "cluster_files")
+    listed = list_folder(spark, data)
+    logs, clusters = listed.where(~is_well_named()), listed.where(is_well_named())
+    return number_log_files(logs), number_cluster_files(clusters)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hintlens.jobs import ingest
-from hintlens.jobs.updates import StoredAttempts, StoredLog
+from hintlens.jobs.updates import SourceLedger, StoredAttempts, StoredLog
 from hintlens.operators import events
 from hintlens.operators.updates import apply_updates
 from hintlens.plans.inputs import output_folder, read_log
+from hintlens.schema import EPISODE
 from hintlens.sources import log_files, nested
 from hintlens.sources.tables import read_table
 
@@ -33,18 +34,31 @@ def union_logs(spark: SparkSession, data: str) -> DataFrame:
 
 
 def merge_log_updates(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Store the log, merge missed events, new marks and removals into it, and return it."""
-    stored = StoredLog(spark, output_folder(spark, output))
-    stored.add(read_log(spark, data))
-    stored.merge(read_table(spark, data, "log_updates"))
+    """Store the log, merge missed events, new marks and removals into it, and return it.
+
+    Given the same ``output`` again, it reads only the files of either table that are new.
+    """
+    folder = output_folder(spark, output)
+    stored, sources = StoredLog(spark, folder), SourceLedger(spark, folder, "merged_sources")
+    with sources.unseen(read_log(spark, data), read_table(spark, data, "log_updates")) as new:
+        stored.merge(*new)
     return stored.read()
 
 
 def refresh_episode_attempts(
     spark: SparkSession, data: str, output: str | None = None
 ) -> DataFrame:
-    """Store the attempt counts, bring them up to date with the updates, and return what changed."""
+    """Store the attempt counts, bring them up to date with the updates, and return what changed.
+
+    Given the same ``output`` again, it counts only the episodes in new files of either table.
+    """
     log, updates = read_log(spark, data), read_table(spark, data, "log_updates")
-    counts = StoredAttempts(spark, output_folder(spark, output))
-    counts.build(log)
-    return counts.refresh(apply_updates(log, updates), updates)
+    folder = output_folder(spark, output)
+    counts, sources = StoredAttempts(spark, folder), SourceLedger(spark, folder, "counted_sources")
+    with sources.unseen(log, updates) as (new_log, new_updates):
+        touched = new_updates.select(*EPISODE)
+        if sources.is_new():
+            counts.build(log)
+        else:
+            touched = touched.union(new_log.select(*EPISODE))
+        return counts.refresh(apply_updates(log, updates), touched)

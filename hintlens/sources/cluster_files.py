@@ -8,13 +8,13 @@ A file is named ``Week<week>_<problem>_cluster.pkl``. Under an error label a rec
 import io
 import pickle
 import re
-import uuid
 from collections import defaultdict
-from contextlib import suppress
+from collections.abc import Iterator
+from itertools import chain
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
@@ -22,13 +22,17 @@ from hintlens.functions.times import format_timestamp, parse_timestamp
 from hintlens.operators.answers import INVALID, NO_MATCH
 from hintlens.operators.skew import lookup_join
 from hintlens.schema import MATCHES_TYPE, PROBLEM, QUESTION_SCHEMA
-from hintlens.sources.folders import Folder
+from hintlens.scope import Scope, select_scope
+from hintlens.session import materialize
+from hintlens.sources.folders import Folder, StagingFolder
 from hintlens.sources.uploads import (
     all_text_or_none,
     decode_files,
+    each_once,
     is_text,
     list_folder,
     require,
+    size_of,
 )
 
 FILE_NAME = "Week%d_%d_cluster.pkl"
@@ -44,61 +48,80 @@ _RECORD_TYPE = (
     f"matches {MATCHES_TYPE}, username string, submitted_at string>"
 )
 
+# A record must become one row, and a longer one might not fit the 2 GiB that a row can have.
+_ROW_CHARS = 1 << 28
+
 # A problem is written in as many shards as keep a file to about this size.
 RECORDS_PER_FILE = 25_000
 _SHARD_NAME = f"shard_%d_of_%d/{FILE_NAME}"
 _SHARD_PATTERN = r"/(shard_[0-9]+_of_[0-9]+/Week[0-9]+_[0-9]+_cluster\.pkl)\z"
 
 
-def cluster_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of cluster files as a table of files. Ids are hashes of the paths."""
-    return list_folder(spark, folder).selectExpr("xxhash64(path) AS file_id", "path", "content")
+def number_cluster_files(listed: DataFrame) -> DataFrame:
+    """A listed folder as a table of cluster files. Ids are hashes of the paths."""
+    return listed.selectExpr("xxhash64(path) AS file_id", "path", "version", "content")
 
 
-def _from_name(group: int) -> Column:
-    return F.regexp_extract("path", _NAME_PATTERN, group).try_cast("int")
+def is_well_named() -> Column:
+    """Whether ``path`` ends in the name of a cluster file."""
+    return F.col("path").rlike(_NAME_PATTERN)
 
 
-def files_of_problem(files: DataFrame, week: int, problem: int) -> DataFrame:
-    """The files named for one problem, so that no other needs decoding."""
-    return files.where((_from_name(1) == week) & (_from_name(2) == problem))
+def with_problem(files: DataFrame) -> DataFrame:
+    """Add the ``week_no`` and ``problem_no`` in each file's name; null if it is wrongly named."""
+    numbers = (F.regexp_extract("path", _NAME_PATTERN, group).try_cast("int") for group in (1, 2))
+    return files.withColumns(dict(zip(PROBLEM, numbers)))
 
 
-def _is_match(match) -> bool:
-    return (
-        isinstance(match, tuple)
-        and len(match) == 4
-        and isinstance(match[1], float)
-        and all(map(is_text, (match[0], *match[2:])))
-    )
+def _are_tuples(values: list, *sizes: int) -> bool:
+    return all(isinstance(value, tuple) and len(value) in sizes for value in values)
 
 
-def _fields(record) -> tuple:
-    require(isinstance(record, tuple) and len(record) in (2, 6), "records of two or six fields")
-    require(all(map(is_text, record[:2])), "two texts at the start of a record")
-    if len(record) == 2:
-        return (*record, None, None, None)
-    expected, attempt, matches, username, filler, timestamp = record
-    require(isinstance(matches, list) and all(map(_is_match, matches)), "a list of matches")
-    require(filler == [] and all_text_or_none((username, timestamp)), "a username and a time")
-    return expected, attempt, matches, username, timestamp
+def _are_lists(values: list) -> bool:
+    return all(isinstance(value, list) for value in values)
 
 
-def _records(parts) -> list[tuple]:
+def _records(parts) -> Iterator[tuple[tuple, int]]:
     require(isinstance(parts, dict), "a dict of parts")
-    rows = []
-    for part, clusters in parts.items():
-        require(is_text(part) and bool(_PART_NUMBER.fullmatch(part)), "a part number")
-        require(isinstance(clusters, dict), "clusters under a part")
-        for signature, records in clusters.items():
-            require(is_text(signature) and isinstance(records, list), "a list under a signature")
-            rows += [(int(part), signature, i, *_fields(each)) for i, each in enumerate(records)]
-    return rows
+    require(all(is_text(part) and _PART_NUMBER.fullmatch(part) for part in parts), "part numbers")
+    clusters = each_once(parts.values())
+    require(all(isinstance(each, dict) for each in clusters), "clusters under a part")
+    lists = each_once(chain.from_iterable(each.values() for each in clusters))
+    require(_are_lists(lists), "a list under a signature")
+    records = each_once(chain.from_iterable(lists))
+    require(_are_tuples(records, 2, 6), "records of two or six fields")
+
+    matched = [record for record in records if len(record) == 6]
+    authors = chain.from_iterable(record[3::2] for record in matched)
+    require(all(record[4] == [] for record in matched), "an empty list before the time")
+    require(all_text_or_none(authors), "a username and a time")
+    match_lists = each_once(record[2] for record in matched)
+    require(_are_lists(match_lists), "a list of matches")
+    matches = each_once(chain.from_iterable(match_lists))
+    require(_are_tuples(matches, 4), "matches of four fields")
+    require(all(isinstance(match[1], float) for match in matches), "a value in each match")
+    texts = chain(*clusters, *(each[:2] for each in records), *((m[0], *m[2:]) for m in matches))
+    require(all(map(is_text, each_once(texts))), "signatures, answers and matches of text")
+
+    sizes = {id(each): sum(map(size_of, each)) for each in match_lists}
+    require(max(sizes.values(), default=0) < _ROW_CHARS, "records that fit in a row")
+    rows = (
+        (int(part), signature, pos, *_fields(record))
+        for part, signed in parts.items()
+        for signature, members in signed.items()
+        for pos, record in enumerate(members)
+    )
+    return ((row, size_of(row) + sizes.get(id(row[-3]), 0)) for row in rows)
+
+
+def _fields(record: tuple) -> tuple:
+    """Expected, attempt, matches, username and timestamp."""
+    return (*record, None, None, None) if len(record) == 2 else (*record[:4], record[5])
 
 
 def decode_cluster_files(files: DataFrame) -> DataFrame:
     """A header row per file and a row per record. A wrongly named file isn't even opened."""
-    well_named = F.col("path").rlike(_NAME_PATTERN)
+    well_named = is_well_named()
     opened = files.withColumn("content", F.when(well_named, F.col("content")))
     reason = F.when(well_named, F.col("reason")).otherwise("not named like a cluster file")
     return decode_files(opened, _records, _RECORD_TYPE).withColumn("reason", reason)
@@ -106,15 +129,17 @@ def decode_cluster_files(files: DataFrame) -> DataFrame:
 
 def cluster_members(decoded: DataFrame) -> DataFrame:
     """The flat table of records (``MEMBERS_SCHEMA``), exactly as they were filed."""
-    records = decoded.where("item IS NOT NULL").select(
-        "file_id", _from_name(1).alias("week_no"), _from_name(2).alias("problem_no"), "item.*"
-    )
+    records = with_problem(decoded.where("item IS NOT NULL")).select("file_id", *PROBLEM, "item.*")
     return records.withColumn("submitted_at", parse_timestamp("submitted_at"))
 
 
-def read_answer_clusters(files: DataFrame) -> DataFrame:
-    """The records in a table of files, without storing them. Unreadable files give no rows."""
-    return cluster_members(decode_cluster_files(files))
+def read_answer_clusters(files: DataFrame, scope: Scope = Scope()) -> DataFrame:
+    """The records of ``scope`` in a table of files, without storing them.
+
+    Files named for other problems are not decoded. Unreadable files give no rows.
+    """
+    wanted = select_scope(with_problem(files), Scope(scope.weeks, scope.problems))
+    return select_scope(cluster_members(decode_cluster_files(wanted)), scope)
 
 
 def audit_cluster_files(decoded: DataFrame) -> DataFrame:
@@ -146,35 +171,25 @@ def _encode(members: list[dict]) -> bytes:
     return content.getvalue()
 
 
-def _replace_file(root: str, name: str, content: bytes) -> None:
-    """Write under a hidden name and then move into place, so that no reader sees half a file."""
-    if root.startswith("file:"):
-        files, base = fs.LocalFileSystem(), root.removeprefix("file:")
-    else:
-        files, base = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", root))
-    folder = f"{base}/{name}".rpartition("/")[0]
-    hidden = f"{folder}/.{uuid.uuid4().hex}"
-    files.create_dir(folder)
-    try:
-        with files.open_output_stream(hidden) as stream:
-            stream.write(content)
-        files.move(hidden, f"{base}/{name}")
-    except OSError:
-        with suppress(OSError):
-            files.delete_file(hidden)
-        raise
-
+def _write_files(members: DataFrame, target: Folder) -> None:
+    """Write one file per ``name``. A name without members gets an empty one.
 
-def _write_files(members: DataFrame, root: str) -> None:
-    """Have the executors write one file per ``name``. A name without members gets an empty one."""
+    The pickles are text, so Spark's own writer can stage them, under the session's file settings.
+    """
 
-    def write_file(key: tuple, rows: pa.Table) -> pa.Table:
+    def encode(key: tuple, rows: pa.Table) -> pa.Table:
         records = rows.to_pylist() if "submission_id" in rows.column_names else []
-        _replace_file(root, key[0].as_py(), _encode(records))
-        return pa.table({"name": pa.repeat(key[0], 1)})
+        return pa.table({"name": pa.repeat(key[0], 1), "content": [_encode(records)]})
 
-    written = members.groupBy("name").applyInArrow(write_file, "name string")
-    written.write.format("noop").mode("overwrite").save()
+    encoded = members.groupBy("name").applyInArrow(encode, "name string, content binary")
+    staged = StagingFolder(target / "_staged")
+    try:
+        writer = encoded.selectExpr("name", "string(content)").write.partitionBy("name")
+        writer.text(f"{staged.uri}/files", compression="none")
+        for part in staged.glob("files/name=*/part-*"):
+            staged.publish(part, target / unquote(part.split("/")[1].removeprefix("name=")))
+    finally:
+        staged.discard()
 
 
 def write_cluster_files(
@@ -186,7 +201,7 @@ def write_cluster_files(
     an earlier run that this one won't replace are emptied first. Wherever a run stops, every file
     is therefore whole and no submission is in two of them.
     """
-    saved = signed.where(~F.col("signature").isin(INVALID, NO_MATCH))
+    saved = materialize(signed.where(~F.col("signature").isin(INVALID, NO_MATCH)))
     shards = saved.groupBy(*PROBLEM).agg(F.ceil(F.count("*") / records_per_file).alias("shards"))
     shard = F.pmod(F.xxhash64("submission_id"), "shards") + 1
     members = lookup_join(saved, shards, PROBLEM).select(
@@ -199,5 +214,5 @@ def write_cluster_files(
     if target.glob("shard_*"):
         name = F.regexp_extract("path", _SHARD_PATTERN, 1).alias("name")
         earlier = list_folder(signed.sparkSession, target.uri).select(name).where("name != ''")
-        _write_files(earlier.join(members.select("name").distinct(), "name", "anti"), target.uri)
-    _write_files(members, target.uri)
+        _write_files(earlier.join(members.select("name").distinct(), "name", "anti"), target)
+    _write_files(members, target)

@@ -1,10 +1,20 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Listed(NamedTuple):
+    """A file, named from the folder that was walked."""
+
+    name: str
+    length: int
+    changed_ms: int
+
+
 class Folder:
     """A folder that may not exist yet, addressed through the session's Hadoop settings."""
 
@@ -32,6 +42,24 @@ class Folder:
         found = self._files.globStatus(self._path_type(self._path, pattern)) or []
         return sorted(each.getPath().toString().removeprefix(f"{self.uri}/") for each in found)
 
+    def walk(self) -> Iterator[Listed]:
+        """Every file below the folder, hidden and empty ones too."""
+        pending = [self._path]
+        while pending:
+            for status in self._files.listStatus(pending.pop()):
+                if status.isDirectory():
+                    pending.append(status.getPath())
+                else:
+                    name = status.getPath().toString().removeprefix(self.uri).lstrip("/")
+                    yield Listed(name, status.getLen(), status.getModificationTime())
+
+    def copy(self, name: str, target: "Folder") -> None:
+        """Copy the file ``name`` to the new path ``target``."""
+        source = (self / name)._path
+        self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            self._files, source, target._files, target._path, False, self._files.getConf()
+        )
+
     def mark(self, name: str) -> None:
         """Create an empty marker file."""
         self._files.create(self._path_type(self._path, name), True).close()
@@ -46,6 +74,15 @@ class StagingFolder(Folder):
         super().__init__(parent.spark, f"{parent.uri}/{uuid.uuid4().hex}")
         self.create()
 
+    def publish(self, name: str, target: Folder) -> None:
+        """Make the staged file ``name`` the new content of ``target``, which is never seen in part."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        self._files.mkdirs(target._path.getParent())
+        context = hadoop.FileContext.getFileContext(self._path.toUri(), self._files.getConf())
+        context.rename((self / name)._path, target._path, options)
+
     def discard(self) -> None:
         """Remove the folder. The marker goes first, so that a remnant never looks complete."""
         self._files.delete(self._path_type(self._path, self.COMPLETE), False)

@@ -4,114 +4,131 @@ A class can be exported more than once. An episode is taken whole from the newes
 the one with the greatest ``file_id``, even if its list there is shorter or empty.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from itertools import chain
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
-from hintlens.schema import EPISODE, LOG_COLUMNS
+from hintlens.operators.skew import lookup_join
+from hintlens.schema import EPISODE, EVENT_FIELDS, LOG_COLUMNS
+from hintlens.session import materialize
 from hintlens.sources import nested
-from hintlens.sources.uploads import all_text_or_none, decode_files, list_folder, require
+from hintlens.sources.uploads import (
+    all_text_or_none,
+    chunks,
+    decode_files,
+    each_once,
+    require,
+    size_of,
+)
 
-_LIST_TYPE = f"struct<{nested.RAW_KEY_SCHEMA}, entries array<array<string>>>"
+# A student's list travels in chunks of about this many characters, each with its offset.
+CHUNK_CHARS = 1 << 20
+_CHUNK_TYPE = f"struct<{nested.RAW_KEY_SCHEMA}, offset bigint, entries array<array<string>>>"
 
-# Low bits of a derived file id, which tell apart files changed in the same millisecond.
-_PATH_BITS = 21
+# The low bits tell apart files that were changed in the same millisecond.
+BY_CHANGE_TIME = "(unix_millis(modificationTime) << 21) + pmod(xxhash64(path), 1 << 21)"
 
+FILE = ["file_id", "path", "reason"]
+ENTRY_COUNTS = {"records": "count(seq)", "faulty": "count(fault)"}
 
-def log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of log files as a table of files. Ids are stable and grow with the change time."""
-    file_id = f"""(unix_millis(modificationTime) << {_PATH_BITS})
-                  + pmod(xxhash64(path), {1 << _PATH_BITS})"""
-    return list_folder(spark, folder).select(*named(file_id=file_id), "path", "content")
 
+def number_log_files(listed: DataFrame, order: str = BY_CHANGE_TIME) -> DataFrame:
+    """A listed folder as a table of log files.
 
-def _is_key(key, size: int) -> bool:
-    return isinstance(key, tuple) and len(key) == size and all_text_or_none(key)
+    ``order`` is SQL over ``path`` and ``modificationTime`` for a ``file_id`` that is unique and
+    greater for newer exports. Take it from the path if the folder may ever be copied.
+    """
+    file_id = f"coalesce(try_cast({order} AS bigint), raise_error('no file id for ' || path))"
+    return listed.select(*named(file_id=file_id), "path", "version", "content")
+
+
+def _are_keys(keys: list, size: int) -> bool:
+    shaped = all(isinstance(key, tuple) and len(key) == size for key in keys)
+    return shaped and all_text_or_none(chain.from_iterable(keys))
+
+
+def _entry_chunks(log) -> Iterator[tuple[tuple, int]]:
+    require(isinstance(log, dict) and _are_keys(list(log), 3), "a dict of questions")
+    classes = each_once(log.values())
+    require(all(isinstance(each, dict) for each in classes), "students under a question")
+    require(_are_keys(list(chain.from_iterable(classes)), 2), "students under a question")
+    lists = each_once(chain.from_iterable(each.values() for each in classes))
+    require(all(isinstance(each, list) for each in lists), "a list under a student")
+    entries = each_once(entry for each in lists for entry in each if entry is not None)
+    require(all(isinstance(entry, list) for entry in entries), "entries that are lists")
+    require(all_text_or_none(chain.from_iterable(entries)), "entries of text")
+    return chain.from_iterable(
+        _chunks_of((*question, *student), entries)
+        for question, students in log.items()
+        for student, entries in students.items()
+    )
 
 
-def _is_entry(entry) -> bool:
-    return entry is None or (isinstance(entry, list) and all_text_or_none(entry))
+def _chunks_of(key: tuple, entries: list) -> Iterator[tuple[tuple, int]]:
+    offset = 0
+    for chunk, size in chunks(map(_sized, entries), CHUNK_CHARS) if entries else [([], 0)]:
+        yield (*key, offset, chunk), size_of(key) + size
+        offset += len(chunk)
 
 
-def _entry_lists(log) -> list[tuple]:
-    require(isinstance(log, dict), "a dict of questions")
-    lists = []
-    for question, students in log.items():
-        require(_is_key(question, 3) and isinstance(students, dict), "students under a question")
-        for student, entries in students.items():
-            require(_is_key(student, 2) and isinstance(entries, list), "a list under a student")
-            require(all(map(_is_entry, entries)), "entries that are lists of text")
-            lists.append((*question, *student, entries))
-    return lists
+def _sized(entry: list | None) -> tuple[list | None, int]:
+    """An entry with surplus fields is faulty. The quarantine shows one chunk of that surplus."""
+    if entry and len(entry) > len(EVENT_FIELDS):
+        surplus = ((field, size_of([field])) for field in entry[len(EVENT_FIELDS) :])
+        entry = entry[: len(EVENT_FIELDS)] + next(chunks(surplus, CHUNK_CHARS))[0]
+    return entry, size_of(entry or [])
 
 
 def decode_log_files(files: DataFrame) -> DataFrame:
-    """A header row per file and a row per student's list of entries. See ``decode_files``."""
-    return decode_files(files, _entry_lists, _LIST_TYPE)
-
-
-def _lists(decoded: DataFrame) -> DataFrame:
-    return nested.with_episode(decoded.select("file_id", "path", "reason", "item.*"))
+    """A row per entry, with its file, and either the log's columns or a ``fault`` and ``raw`` text.
 
-
-def _checked(lists: DataFrame) -> DataFrame:
-    """One checked row per entry. A row without entries stays, with a null ``seq``."""
-    entries = lists.selectExpr("*", "posexplode_outer(entries) AS (seq, entry)")
-    return nested.with_fault(entries.withColumn("seq", F.col("seq").cast("bigint")))
-
-
-def newest_lists(decoded: DataFrame) -> DataFrame:
-    """Each episode's ``entries`` and ``file_id`` from the newest file that has it.
-
-    A list stays one value through this shuffle. It came out of a single file, which bounds it.
+    Each file and each empty list also gives a row, whose ``seq`` is null. The episode's columns are
+    set wherever its key is sound, whatever is wrong with the entry.
     """
-    newest = F.max_by(F.struct("file_id", "entries"), F.struct("file_id", "path")).alias("newest")
-    lists = _lists(decoded).where("episode IS NOT NULL")
-    return (
-        lists.select("episode.*", "file_id", "path", "entries")
-        .groupBy(*EPISODE)
-        .agg(newest)
-        .select(F.struct(*EPISODE).alias("episode"), "newest.*")
+    decoded = decode_files(files, _entry_chunks, _CHUNK_TYPE).select(*FILE, "item.*")
+    entries = nested.with_episode(decoded).selectExpr("*", "posexplode_outer(entries) AS (at, entry)")
+    fields = {
+        name: sql if name in EPISODE else f"IF(fault IS NULL, {sql}, NULL)"
+        for name, sql in nested.typed_columns().items()
+    }
+    verdict = named(
+        seq="offset + at",
+        fault="IF(at IS NULL, NULL, fault)",
+        raw=f"IF(fault IS NULL, NULL, struct({', '.join(nested.RAW_COLUMNS)}))",
     )
+    return nested.with_fault(entries).select(*FILE, *named(**fields), *verdict)
 
 
-def list_entries(lists: DataFrame, placeholders: bool = False) -> DataFrame:
-    """The well-formed entries of :func:`newest_lists` as a typed log, with ``file_id``.
+def newest_entries(decoded: DataFrame, placeholders: bool = False) -> DataFrame:
+    """The well-formed entries of each episode's newest file as a typed log, with ``file_id``.
 
-    With ``placeholders``, a list that is empty or starts with a faulty entry also gives a row
-    without a time, so that every episode leaves a record of which file it was taken from.
+    ``decoded`` is read twice. With ``placeholders``, a list that is empty or starts with a faulty
+    entry also gives a row without a time, so that every episode records which file it came from.
     """
-    kept = "fault IS NULL" + (" OR coalesce(seq, 0) = 0" if placeholders else "")
-    fields = {
-        name: sql if name in EPISODE else f"IF(fault IS NULL, {sql}, NULL)"
-        for name, sql in nested.typed_columns().items()
-    }
-    entries = _checked(lists).where(kept).select("seq", "file_id", *named(**fields))
-    return entries.select(*LOG_COLUMNS, "file_id")
+    version = [*EPISODE, "file_id"]
+    opens_list = "student_id IS NOT NULL AND coalesce(seq, 0) = 0"
+    lists = decoded.where(opens_list).select(*version)
+    newest = F.max("file_id").over(Window.partitionBy(*EPISODE))
+    superseded = lists.withColumn("newest", newest).where("file_id < newest").drop("newest")
+    kept = decoded.where(f"ts IS NOT NULL OR {opens_list if placeholders else 'false'}")
+    return lookup_join(kept, superseded, version, "left_anti").select(*LOG_COLUMNS, "file_id")
 
 
 def read_attempt_log(files: DataFrame) -> DataFrame:
     """The typed log in a table of files, without storing it. Unreadable files give no rows."""
-    return list_entries(newest_lists(decode_log_files(files)))
+    return newest_entries(materialize(decode_log_files(files).select(*LOG_COLUMNS, "file_id")))
 
 
 def faulty_entries(decoded: DataFrame) -> DataFrame:
     """Every faulty entry of every readable file, superseded or not, with its raw text."""
-    return nested.faulty(_checked(_lists(decoded)).where("seq >= 0"), "file_id", "path", "seq")
+    return decoded.where("fault IS NOT NULL").select("file_id", "path", "seq", "fault", "raw.*")
 
 
 def audit_log_files(decoded: DataFrame) -> DataFrame:
     """Per file: whether it is readable, and its entries and faulty entries or else the reason."""
-    counts = (
-        _checked(_lists(decoded))
-        .groupBy("file_id", "path", "reason")
-        .agg(*named(entries="count(seq)", faults="count_if(seq >= 0 AND fault IS NOT NULL)"))
-    )
-    return counts.selectExpr(
-        "file_id",
-        "path",
-        "reason IS NULL AS readable",
-        "IF(reason IS NULL, entries, NULL) AS records",
-        "IF(reason IS NULL, faults, NULL) AS faulty",
-        "reason",
-    )
+    counts = {name: f"IF(reason IS NULL, {sql}, NULL)" for name, sql in ENTRY_COUNTS.items()}
+    audit = decoded.groupBy(*FILE).agg(*named(readable="reason IS NULL", **counts))
+    return audit.select("file_id", "path", "readable", *counts, "reason")

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hintlens.operators.skew import lookup_join
-from hintlens.session import materialize
+from hintlens.session import materialize, materialize_measured
 from hintlens.sources.folders import Folder, StagingFolder
 
 Partitions = Collection[tuple]
 
 
+class UnfinishedWrite(Exception):
+    """A table is being changed, or a change stopped halfway, so some partitions may be missing."""
+
+
 class StoredTable:
     """The table ``name`` in ``folder``, partitioned by columns with few, plain, non-null values."""
 
@@ -40,6 +44,8 @@ class StoredTable:
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The table's rows as of now; only those of ``partitions`` if given."""
+        if self._unpublished():
+            raise UnfinishedWrite(f"{self.folder.uri}: wait for its job, or run that job again")
         if self.is_new():
             self.folder.create()
         rows = self._read(self.folder.uri)
@@ -78,27 +84,42 @@ class StoredTable:
         touched = rows if touched is None else touched
         self._swap(rows, key, touched, self.partitions_of(touched))
 
-    def upsert_newer(self, rows: DataFrame, key: Sequence[str], version: str) -> None:
-        """Upsert, except where the table holds a greater ``version``. Null is the oldest."""
+    def upsert_newer(
+        self, rows: DataFrame, key: Sequence[str], version: str, ties_win: bool = False
+    ) -> None:
+        """Upsert the rows of new keys, and those with a greater ``version`` than the table holds.
+
+        All rows of a key share a version, and null is the oldest. A partition in which no row wins
+        is left as it is.
+        """
         self.recover()
         if self.is_new():
             self._write(rows)
             return
-        rows = materialize(rows.select(*self.schema.names))
-        partitions = self.partitions_of(rows)
-        versioned = self.read(partitions).where(f"{version} IS NOT NULL")
-        held = versioned.groupBy(*key).agg(F.max(version).alias("held"))
-        newer = rows.join(held, list(key), "left").where(f"held IS NULL OR {version} >= held")
-        winners = materialize(newer.drop("held"))
+        rows, partitions = self._with_partitions(rows)
+        stored = self.read(partitions).select(*key, F.struct(version).alias("held"))
+        rivals = lookup_join(stored, rows.select(*key).distinct(), key, "left_semi").distinct()
+        wins = f"held IS NULL OR struct({version}) {'>=' if ties_win else '>'} held"
+        newer = lookup_join(rows, rivals, key, "left").where(wins)
+        winners, partitions = self._with_partitions(newer)
         self._swap(winners, key, winners, partitions)
 
     def recover(self) -> None:
         """Finish an upsert that stopped while publishing. Every write starts with this."""
-        for marker in self.folder.glob(f"_staged/*/{StagingFolder.COMPLETE}"):
-            staged = self.folder / marker.rpartition("/")[0]
-            if not staged.glob("published"):
-                self._write(self._read(f"{staged.uri}/rows"))
-                staged.mark("published")
+        for staged in self._unpublished():
+            self._write(self._read(f"{staged.uri}/rows"))
+            staged.mark("published")
+
+    def _unpublished(self) -> list[Folder]:
+        markers = self.folder.glob(f"_staged/*/{StagingFolder.COMPLETE}")
+        complete = (self.folder / marker.rpartition("/")[0] for marker in markers)
+        return [staged for staged in complete if not staged.glob("published")]
+
+    def _with_partitions(self, rows: DataFrame) -> tuple[DataFrame, set[tuple]]:
+        """``rows``, materialized, and the partitions that they fall into."""
+        distinct = f"collect_set(struct({', '.join(self.partition_by)}))"
+        rows, found = materialize_measured(rows.select(*self.schema.names), partitions=distinct)
+        return rows, set(map(tuple, found["partitions"]))
 
     def _swap(
         self, rows: DataFrame, key: Sequence[str], touched: DataFrame, partitions: Partitions

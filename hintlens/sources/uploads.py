@@ -3,19 +3,26 @@
 A pickle is a program, so it is read by an unpickler that can only build lists, tuples, dicts, text
 and numbers. A file that is damaged, misshapen or hostile gets a reason and never stops the job.
 One file is decoded by one task; work spreads over files.
+
+A small pickle can refer to its own parts again and again. Each part is therefore checked only once,
+and rows are made as they are sent on, so a task's memory follows the file and not what it unfolds to.
 """
 
 import io
 import pickle
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hintlens.session import new_scratch_folder
+from hintlens.sources.folders import Folder
+
 # The only globals that a file may name. `__builtin__` is Python 2's spelling.
 ALLOWED_GLOBALS = {
     ("collections", "defaultdict"): defaultdict,
@@ -23,10 +30,11 @@ ALLOWED_GLOBALS = {
     ("__builtin__", "list"): list,
 }
 
-# A pickle can refer to its own parts again and again. Real files unfold to a few times their size.
-MAX_UNFOLDING = 1000
+_BATCH_CHARS = 4 << 20
+_LONGEST_TUPLE = 6
 
-_BATCH_ROWS = 5000
+# Turns a file's data into items, each with its size. It checks all data before it returns.
+Unpack = Callable[[object], Iterator[tuple[tuple, int]]]
 
 
 class UnreadableFile(Exception):
@@ -34,12 +42,12 @@ class UnreadableFile(Exception):
 
 
 def _flat_tuples_only(load: Callable) -> Callable:
-    """Hashing deeply nested tuples can crash or hang the interpreter, and no real file has any."""
+    """Hashing nested or huge tuples can crash or hang the interpreter, and no real file has any."""
 
     def load_flat(unpickler):
         load(unpickler)
-        if tuple in map(type, unpickler.stack[-1]):
-            raise UnreadableFile("wrong shape: a tuple inside a tuple")
+        require(len(unpickler.stack[-1]) <= _LONGEST_TUPLE, "short tuples")
+        require(tuple not in map(type, unpickler.stack[-1]), "no tuple inside a tuple")
 
     return load_flat
 
@@ -48,13 +56,26 @@ def _refuse(unpickler):
     raise UnreadableFile("builds an object that is not plain data")
 
 
+def _make_empty_container(unpickler):
+    """Any other call could copy a large part of the file for the price of a few bytes."""
+    arguments, maker = unpickler.stack.pop(), unpickler.stack.pop()
+    if (maker, arguments) not in ((list, ()), (defaultdict, ()), (defaultdict, (list,))):
+        _refuse(unpickler)
+    unpickler.stack.append(maker(*arguments))
+
+
 class _PlainUnpickler(pickle._Unpickler):
     """The pure-Python unpickler, because the C one allocates whatever a file's header claims."""
 
     dispatch = dict(pickle._Unpickler.dispatch)
+    dispatch[pickle.REDUCE[0]] = _make_empty_container
     for code in pickle.TUPLE + pickle.TUPLE1 + pickle.TUPLE2 + pickle.TUPLE3:
         dispatch[code] = _flat_tuples_only(dispatch[code])
-    for code in pickle.BUILD + pickle.BYTEARRAY8 + pickle.EXT1 + pickle.EXT2 + pickle.EXT4:
+    for code in pickle.INST + pickle.OBJ + pickle.NEWOBJ + pickle.NEWOBJ_EX + pickle.BUILD:
+        dispatch[code] = _refuse
+    for code in pickle.EXT1 + pickle.EXT2 + pickle.EXT4:
+        dispatch[code] = _refuse
+    for code in pickle.BYTEARRAY8 + pickle.LONG4 + pickle.FROZENSET:
         dispatch[code] = _refuse
 
     def find_class(self, module, name):
@@ -63,32 +84,21 @@ class _PlainUnpickler(pickle._Unpickler):
         return ALLOWED_GLOBALS[module, name]
 
 
-def _unfolded_size(value, known: dict[int, int]) -> int:
-    if id(value) not in known:
-        size = 1
-        for part in chain(value, value.values()) if isinstance(value, dict) else value:
-            if isinstance(part, str):
-                size += 1 + len(part)
-            else:
-                size += _unfolded_size(part, known) if isinstance(part, (list, tuple, dict)) else 1
-        known[id(value)] = size
-    return known[id(value)]
-
-
 def load_plain(content: bytes | None):
     """The data in a pickle, or :class:`UnreadableFile`. None of the file's code is ever run."""
     if not content:
         raise UnreadableFile("no content")
     try:
-        data = _PlainUnpickler(io.BytesIO(content), encoding="utf-8", errors="replace").load()
-        size = _unfolded_size([data], {})
+        return _PlainUnpickler(io.BytesIO(content), encoding="utf-8", errors="replace").load()
     except UnreadableFile:
         raise
     except Exception as error:  # Damaged pickles raise almost any kind of error.
         raise UnreadableFile(f"not a complete pickle ({type(error).__name__})") from error
-    if size > MAX_UNFOLDING * len(content):
-        raise UnreadableFile("refers to its own parts too often")
-    return data
+
+
+def each_once[T](parts: Iterable[T]) -> list[T]:
+    """The different objects among ``parts``, however often a file refers to each."""
+    return list({id(part): part for part in parts}.values())
 
 
 def require(condition: bool, expectation: str) -> None:
@@ -104,20 +114,62 @@ def is_text(value) -> bool:
     )
 
 
-def all_text_or_none(values) -> bool:
+def all_text_or_none(values: Iterable) -> bool:
     """Whether every one of ``values`` is text or ``None``."""
-    return all(value is None or is_text(value) for value in values)
+    return all(value is None or is_text(value) for value in each_once(values))
+
+
+def size_of(values: Iterable) -> int:
+    """About how many characters the plain ``values`` take as part of a row."""
+    return 8 + sum(8 + len(value) if isinstance(value, str) else 8 for value in values)
+
+
+def chunks[T](sized: Iterable[tuple[T, int]], limit: int) -> Iterator[tuple[list[T], int]]:
+    """Gather values that come with their sizes into lists that end once they reach ``limit``."""
+    chunk, total = [], 0
+    for value, size in sized:
+        chunk.append(value)
+        total += size
+        if total >= limit:
+            yield chunk, total
+            chunk, total = [], 0
+    if chunk:
+        yield chunk, total
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder``, with its ``path``, ``modificationTime`` and ``content``.
+    """Every file below ``folder``: its ``path``, ``modificationTime``, ``version`` and ``content``.
 
-    Spark passes over files without any bytes, and names that start with ``.`` or ``_``.
+    The version changes with the file's length or change time.
     """
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files, root = reader.load(folder), Folder(spark, folder)
+    # Spark passes over empty and hidden files. It reads the latter from plainly named copies.
+    if overlooked := [file for file in root.walk() if not file.length or _is_hidden(file.name)]:
+        copies = Folder(spark, new_scratch_folder(spark))
+        copies.create()
+        rows = []
+        for number, (name, length, changed_ms) in enumerate(overlooked):
+            if length:
+                root.copy(name, copies / str(number))
+            rows.append((f"{copies.uri}/{number}", f"{root.uri}/{name}", length, changed_ms))
+        listed = spark.createDataFrame(rows, "copy string, path string, length long, changed long")
+        contents = reader.load(copies.uri).selectExpr("path AS copy", "content")
+        listed = listed.withColumn("modificationTime", F.timestamp_millis("changed"))
+        files = files.union(listed.join(contents, "copy", "left").select(files.columns))
+    return files.withColumn("version", F.xxhash64("length", "modificationTime"))
+
+
+def _is_hidden(name: str) -> bool:
+    return any(
+        part.startswith(".")
+        or part.endswith("._COPYING_")
+        or (part.startswith("_") and "=" not in part)
+        for part in name.split("/")
+    )
 
 
-def decode_files(files: DataFrame, unpack: Callable[[object], list], item_type: str) -> DataFrame:
+def decode_files(files: DataFrame, unpack: Unpack, item_type: str) -> DataFrame:
     """Rows of ``file_id``, ``path``, ``reason`` and ``item`` for a table of files.
 
     Each file gives one header row, whose ``item`` is null and whose ``reason`` is null if the file
@@ -126,24 +178,20 @@ def decode_files(files: DataFrame, unpack: Callable[[object], list], item_type:
     schema = StructType.fromDDL(f"file_id bigint, path string, reason string, item {item_type}")
     row_type = pa.struct(to_arrow_schema(schema))
 
-    def to_batch(rows: list) -> pa.RecordBatch:
-        return pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
+    def sized_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, int]]:
         for file in chain.from_iterable(zip(*batch.columns) for batch in batches):
             file_id, path, content = (field.as_py() for field in file)
             try:
                 reason, items = None, unpack(load_plain(content))
             except UnreadableFile as error:
                 reason, items = str(error), []
-            for item in chain([None], items):
-                rows.append((file_id, path, reason, item))
-                if len(rows) == _BATCH_ROWS:
-                    yield to_batch(rows)
-                    rows = []
-        if rows:
-            yield to_batch(rows)
+            header_size = size_of([path, reason])
+            for item, size in chain([(None, 0)], items):
+                yield (file_id, path, reason, item), header_size + size
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _ in chunks(sized_rows(batches), _BATCH_CHARS):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     files = files.select("file_id", "path", "content")
     # Decoding costs far more per byte than Spark assumes when it sizes input splits.

@@ -14,10 +14,10 @@ from hintlens.jobs.updates import StoredAttempts, StoredLog
 from hintlens.operators.answers import sign_submissions
 from hintlens.operators.attempts import attempts_per_episode
 from hintlens.operators.updates import apply_updates
-from hintlens.plans import durations, files, logs_sql
+from hintlens.plans import durations, files, logs, logs_sql
 from hintlens.scope import Scope
 from hintlens.sources import cluster_files
-from hintlens.sources.stored import StoredTable
+from hintlens.sources.stored import StoredTable, UnfinishedWrite
 from hintlens.sources.tables import read_table
 from tests import samples
 from tests.brute_force import files as brute_force
@@ -61,7 +61,8 @@ def test_partition_lost_in_the_middle_of_an_upsert_comes_back(spark, table, tmp_
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(table, "_write", lose_partition_and_stop)
         table.upsert(change, ["key"])
-    assert tuples(table.read(), "value") == [("c",)], "a reader must never write"
+    with pytest.raises(UnfinishedWrite):
+        table.read()
     table.upsert(spark.sql("SELECT 2 AS week, 3 AS key, 'C' AS value"), ["key"])
     assert tuples(table.read(), "value") == [("B",), ("C",), ("a",)]
     table.upsert(change.withColumn("value", F.lit("later")), ["key"])
@@ -116,6 +117,80 @@ def test_folder_of_files_loads_like_the_table(spark, awkward_data, tmp_path, nam
     assert_same_rows(loaded.withColumn("file_id", F.lit(0)), expected)
 
 
+def _log_of(student: int, attempt: str = "1") -> bytes:
+    entry = ["2024-03-04 10:00:00", attempt, "1", "1"]
+    return pickle.dumps({("5", "1", "1"): {(str(student), "u"): [entry]}})
+
+
+def _clusters_of(records: int) -> bytes:
+    return pickle.dumps({"1": {"Digits": [("1", str(n)) for n in range(records)]}})
+
+
+def _fill(folder: Path, contents: dict[str, bytes]) -> str:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def test_empty_and_hidden_files_of_a_folder_are_read_and_audited(spark, tmp_path):
+    names = ["a.pkl", "_b.pkl", ".c d/e%20.pkl", "_f=1.pkl", "g._COPYING_"]
+    contents = {name: _log_of(n) for n, name in enumerate(names)} | {"empty.pkl": b"", "_": b""}
+    inbox = _fill(tmp_path / "_in", contents | {"Week1_1_cluster.pkl": _clusters_of(2)})
+    assert tuples(files.read_attempt_log(spark, inbox), "student_id") == [(n,) for n in range(5)]
+    audit = tuples(files.audit_source_files(spark, inbox), "path", "source", "records")
+    assert sorted((path.split("/_in/")[1], *rest) for path, *rest in audit) == sorted(
+        [("Week1_1_cluster.pkl", "cluster", 2)]
+        + [(name, "log", 1 if content else None) for name, content in contents.items()]
+    )
+    files.attempts_study_from_files(spark, inbox, Scope(weeks=(9, 9)), str(tmp_path))
+    (rejected,) = map(json.loads, text_of(tmp_path / "rejected"))
+    assert rejected == {"files": 8, "rejected_files": 3, "entries": 5, "rejected_entries": 0}
+
+
+def test_caller_decides_which_export_in_a_folder_is_newer(spark, tmp_path):
+    inbox = _fill(tmp_path, {"v10.pkl": _log_of(1, "new"), "v9.pkl": _log_of(1, "old")})
+    os.utime(tmp_path / "v10.pkl", (0, 0))
+    log = files.read_attempt_log(spark, inbox, order="regexp_extract(path, 'v([0-9]+).pkl$')")
+    assert tuples(log, "attempt", "file_id") == [("new", 10)]
+
+
+def test_changed_repaired_and_emptied_cluster_files_are_loaded_again(spark, tmp_path):
+    def load(*contents: bytes) -> list[tuple]:
+        named = {f"Week{week}_1_cluster.pkl": each for week, each in enumerate(contents)}
+        members = files.read_answer_clusters(spark, _fill(tmp_path / "in", named), str(tmp_path))
+        return tuples(members.groupBy("week_no").count())
+
+    assert load(_clusters_of(1), _clusters_of(3)[:-9], _clusters_of(2)) == [(0, 1), (2, 2)]
+    assert load(_clusters_of(4), _clusters_of(3), b"") == [(0, 4), (1, 3)]
+    ledger = ingest.ClusterFileStore(spark, str(tmp_path)).files
+    assert tuples(ledger.quarantined(), "reason") == [("no content",)]
+    assert load() == [(0, 4), (1, 3)] and ledger.next_load() == 2
+
+
+def test_cluster_files_that_are_written_again_are_read_again(spark, tmp_path):
+    for answers in ([(1, 1, "7"), (2, 2, "8")], [(3, 1, "9")]):
+        signed = sign_submissions(_submissions(spark, *answers))
+        cluster_files.write_cluster_files(signed, str(tmp_path / "files"))
+        members = files.read_answer_clusters(spark, str(tmp_path / "files"), str(tmp_path))
+        assert tuples(members, "problem_no", "attempt") == [answer[1:] for answer in answers]
+
+
+def test_file_studies_keep_no_entry_outside_their_scope(spark, small_data, tmp_path, monkeypatch):
+    written, materialize = [], studies.materialize
+    monkeypatch.setattr(studies, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    files.attempts_study_from_files(spark, small_data, output=str(tmp_path))
+    assert tuples(written[0].select("entry.week_no").distinct()) == [(5,), (None,)]
+
+
+@pytest.mark.parametrize("query", [files.list_clusters, durations.cohort_sizes])
+def test_scope_gives_that_part_of_the_whole_result(spark, small_data, query):
+    scope = Scope(weeks=(5, 6), problems=(1, 2))
+    expected = query(spark, small_data).where(scope.condition())
+    assert not expected.isEmpty()
+    assert_same_rows(query(spark, small_data, scope), expected)
+
+
 def test_cluster_files_resume_after_a_stop(spark, awkward_data, tmp_path, monkeypatch):
     uploads = read_table(spark, awkward_data, "cluster_files")
     store = ingest.ClusterFileStore(spark, str(tmp_path))
@@ -219,11 +294,36 @@ def test_updates_merge_in_any_order_and_twice(spark, awkward_data, tmp_path):
     updates = read_table(spark, awkward_data, "log_updates")
     stored = StoredLog(spark, str(tmp_path))
     stored.merge(updates.where("update_id >= 150"))
-    stored.add(read_table(spark, awkward_data, "attempt_log"))
+    stored.merge(read_table(spark, awkward_data, "attempt_log"))
     stored.merge(updates.where("update_id < 200"))
     assert_same_rows(stored.read(), run_sql(awkward_data, logs_sql.MERGE_LOG_UPDATES))
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "rows"),
+    [
+        (logs.merge_log_updates, "merged_log", [6, 6, 5, 7]),
+        (logs.refresh_episode_attempts, "episode_attempts", [0, 0, 1, 1]),
+    ],
+)
+def test_rerun_rewrites_only_the_weeks_that_change(spark, tmp_path, query, table, rows):
+    def rewritten_weeks(name: str, added: list[tuple]) -> set[str]:
+        samples.write_table(tmp_path / f"{name}.parquet" / f"{len(counts)}.parquet", name, added)
+        before = set(tmp_path.glob(f"out/{table}/*/*.parquet"))
+        counts.append(query(spark, str(tmp_path), str(tmp_path / "out")).count())
+        return {file.parent.name for file in before ^ set(tmp_path.glob(f"out/{table}/*/*.parquet"))}
+
+    counts = []
+    log = [row for week in (1, 2) for row in samples.episode(1, "W0 W1 C2", (week, 1, 1))]
+    samples.write_table(tmp_path / "log_updates.parquet" / "none.parquet", "log_updates", [])
+    assert rewritten_weeks("attempt_log", log) == {"week_no=1", "week_no=2"}
+    assert rewritten_weeks("log_updates", []) == set()
+    assert rewritten_weeks("log_updates", [(1, True, *log[4])]) == {"week_no=2"}
+    again = log + samples.episode(2, "W0 C2", (1, 1, 1))
+    assert rewritten_weeks("attempt_log", again) == {"week_no=1"}
+    assert counts == rows
+
+
 def test_refreshed_counts_equal_a_full_recount(spark, awkward_data, tmp_path):
     log, updates = (read_table(spark, awkward_data, t) for t in ("attempt_log", "log_updates"))
     updated = apply_updates(log, updates)
@@ -254,7 +354,7 @@ def test_cluster_files_hold_each_submission_once_after_a_rerun(spark, tmp_path):
     second = sign_submissions(_submissions(spark, (2, 1, "3*4"), (0, 1, "7"), (11, 1, "?")))
     for _ in range(2):
         cluster_files.write_cluster_files(second, str(tmp_path), records_per_file=10)
-    written = {str(f.relative_to(tmp_path)): f.read_bytes() for f in tmp_path.glob("*/*")}
+    written = {str(f.relative_to(tmp_path)): f.read_bytes() for f in tmp_path.glob("*/[!.]*")}
     record = ("2+3", "3*4", [("R.1", 3.0, "3", "3")], "u1", [], "2024-03-10 01:00:02")
     assert {name: pickle.loads(content) for name, content in written.items()} == {
         "shard_1_of_1/Week1_1_cluster.pkl": {"1": {"Digits": [("2+3", "7")], "['R.1']": [record]}},

@@ -2,6 +2,7 @@
 
 import os
 import pickle
+import tracemalloc
 from collections import defaultdict
 
 import pytest
@@ -46,13 +47,15 @@ def test_plain_data_loads_in_every_protocol(protocol):
         (None, "no content"),
         (pickle.dumps(LOG)[:-1], "not a complete pickle"),
         (b"cbuiltins\neval\n.", "forbidden global"),
-        (b"(ibuiltins\ndict\n.", "forbidden global"),
+        (b"(ibuiltins\ndict\n.", "not plain data"),
         (b"\x80\x04\x8c\x08builtins\x8c\x0blist.append\x93.", "forbidden global"),
         (b"cbuiltins\nlist\n}b.", "not plain data"),
         (b"\x80\x05\x96" + (1 << 40).to_bytes(8, "little"), "not plain data"),
         (b"})" + b"\x85" * 500_000 + b"Ns.", "tuple inside a tuple"),
-        (pickle.dumps(_doubled(80)), "own parts too often"),
-        (b"]2a.", "not a complete pickle"),
+        (b"(" + b"N" * 7 + b"t.", "short tuples"),
+        (b"cbuiltins\nlist\n]\x85R.", "not plain data"),
+        (b"(cbuiltins\nlist\n]o.", "not plain data"),
+        (b"cbuiltins\nlist\n)\x81.", "not plain data"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -61,6 +64,48 @@ def test_hostile_or_damaged_content_is_refused(content, reason):
         load_plain(content)
 
 
+@pytest.mark.parametrize("unpack", [log_files._entry_chunks, cluster_files._records])
+@pytest.mark.parametrize("content", [b"]2a.", pickle.dumps(_doubled(80))], ids=["cycle", "doubled"])
+def test_endless_nesting_is_refused_for_its_shape(unpack, content):
+    with pytest.raises(UnreadableFile, match="wrong shape"):
+        unpack(load_plain(content))
+
+
+def _peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_file_that_copies_a_list_again_and_again_is_refused_cheaply():
+    content = b"cbuiltins\nlist\nq\x00](" + b"N" * 10_000 + b"e\x85q\x01" + b"h\x00h\x01R" * 2000
+    assert _peak_bytes(lambda: pytest.raises(UnreadableFile, load_plain, content + b".")) < 1 << 20
+
+
+def test_file_that_unfolds_to_terabytes_is_checked_at_once_and_streamed():
+    wide = ["x" * 100_000] * 100_000
+    students = dict.fromkeys(((str(n), "u") for n in range(1000)), [ENTRY, wide] * 1000)
+    content = pickle.dumps(dict.fromkeys(((str(n), "1", "1") for n in range(1000)), students))
+    sizes = (size for _, size in log_files._entry_chunks(load_plain(content)))
+    assert max(next(sizes) for _ in range(50)) < 3 * log_files.CHUNK_CHARS
+
+
+def test_often_repeated_entries_and_records_all_stay(spark):
+    long_entry = [ENTRY[0], "1+" * 1500 + "1", "0", "3"]
+    log = {("5", "1", "1"): {("1", "u1"): [long_entry] * 5000, ("2", "u2"): [ENTRY]}}
+    older = {("5", "1", "1"): {("1", "u1"): [long_entry] * 6000}}
+    rows = [(2, "a.pkl", pickle.dumps(log)), (1, "b.pkl", pickle.dumps(older))]
+    read = log_files.read_attempt_log(samples.table(spark, "log_files", rows))
+    assert sorted(tuples(read, "student_id", "seq")) == [*((1, n) for n in range(5000)), (2, 0)]
+
+    clusters = pickle.dumps({"1": {"Digits": [("1", long_entry[1])] * 5000}})
+    files = samples.table(spark, "cluster_files", [(1, "Week1_1_cluster.pkl", clusters)])
+    assert cluster_files.read_answer_clusters(files).count() == 5000
+
+
 def test_huge_memo_index_costs_no_memory():
     assert load_plain(b"}r\xff\xff\xff\x7f.") == {}
 
@@ -78,6 +123,7 @@ def test_any_damage_is_either_read_or_refused(position, noise, protocol):
 def test_jobs_run_no_code_from_a_file_and_go_on(spark, tmp_path):
     proof = tmp_path / "ran"
     contents = [{("5", "1", "1"): MakesFolder(proof)}, {("5", "1", "\ud800"): {}}, {}]
+    contents.append({("5", "1", "1"): {("1", "u1"): _doubled(80)}})
     rows = [(n, "Week1_1_cluster.pkl", pickle.dumps(each)) for n, each in enumerate(contents)]
     files = samples.table(spark, "log_files", rows)
     for audit in (
@@ -85,5 +131,5 @@ def test_jobs_run_no_code_from_a_file_and_go_on(spark, tmp_path):
         cluster_files.audit_cluster_files(cluster_files.decode_cluster_files(files)),
     ):
         verdicts = tuples(audit, "file_id", "readable", "records")
-        assert verdicts == [(0, False, None), (1, False, None), (2, True, 0)]
+        assert verdicts == [(0, False, None), (1, False, None), (2, True, 0), (3, False, None)]
     assert not proof.exists()
