@@ -30,13 +30,15 @@ def _best_abilities(difficulties: pa.Array, correct: pa.Array) -> pa.Array:
     size = len(correct)
     owner = np.repeat(np.arange(size), difficulties.value_lengths().to_numpy())
     difficulty, solved = difficulties.flatten().to_numpy(), correct.to_numpy()
-    ability, step = np.zeros(size), np.ones(size)
-    while np.abs(step).max(initial=0) > 1e-9:
+    ability = np.zeros(size)
+    for _ in range(MAX_PASSES):
         chance = 1 / (1 + np.exp(difficulty - ability[owner]))
         slope = solved - np.bincount(owner, chance, size) - ability
         step = slope / (1 + np.bincount(owner, chance * (1 - chance), size))
         ability += step.clip(-_LONGEST_STEP, _LONGEST_STEP)
-    return pa.array(ability)
+        if np.abs(step).max(initial=0) <= 1e-9:
+            return pa.array(ability)
+    raise RuntimeError(f"some abilities did not settle in {MAX_PASSES} steps")
 
 
 def _fit_students(responses: DataFrame, questions: DataFrame) -> DataFrame:

@@ -25,9 +25,6 @@ SITUATION = [*QUESTION, "signature", "history"]
 # An estimate is drawn towards the coarser one as if by this many more showings.
 PRIOR_SHOWINGS = 50
 
-# In a replay, one rarely shown hint stands for at most this many mistakes.
-MAX_REPLAY_WEIGHT = 20
-
 # Students who got less than this share of earlier questions right at once are struggling.
 STRUGGLING_BELOW = 0.4
 
@@ -127,28 +124,35 @@ def replay_hint_choices(log: DataFrame) -> DataFrame:
 
     Each half of the students gets the choices learned from the other. The estimate rests on the
     mistakes that happened to get the recommended hint, each weighted by how rarely its question
-    shows that hint, so that they stand for all hinted mistakes.
+    shows that hint, so that they stand for all hinted mistakes. No weight is clipped.
+
+    A situation that the other half never met gets its choice for the mistake, or else for the
+    question. Where that half saw no hint on the question, the hint given stands; ``uncovered``
+    counts those mistakes.
     """
     mistakes = materialize(situated_mistakes(log).select("*", *named(half=STUDENT_HALF)))
-    choices = choose_hints(mistakes, separately=["half"]).select(
-        *SITUATION, *named(half="NOT half", choice="hint_content")
-    )
+    # Without a hint these rows are no evidence. They only make the other half choose for them.
+    asked = mistakes.select(*SITUATION, *named(half="NOT half"))
+    choices = choose_hints(mistakes.unionByName(asked, allowMissingColumns=True), ["half"])
+    choices = choices.select(*SITUATION, *named(half="NOT half", choice="hint_content"))
     rarity = f"sum(shown) {_over(*QUESTION)} / sum(shown) {_over(*QUESTION, 'hint_content')}"
     cells = (
         mistakes.where("hint_content IS NOT NULL")
         .groupBy("half", *SITUATION, "hint_content")
         .agg(*named(shown="count(*)", fixed="count_if(fixed)"))
-        .select("*", *named(rarity=f"least({rarity}, {MAX_REPLAY_WEIGHT})"))
+        .select("*", *named(rarity=rarity))
     )
-    policies = "stack(2, 'as_given', 1D, 'recommended', IF(hint_content = choice, rarity, 0D))"
+    replayed = "CASE WHEN choice IS NULL THEN 1D WHEN hint_content = choice THEN rarity ELSE 0D END"
+    policies = f"stack(2, 'as_given', 1D, true, 'recommended', {replayed}, choice IS NOT NULL)"
     return (
-        cells.join(choices, ["half", *SITUATION])
-        .selectExpr("shown", "fixed", f"{policies} AS (policy, weight)")
+        cells.join(choices, ["half", *SITUATION], "left")
+        .selectExpr("shown", "fixed", f"{policies} AS (policy, weight, covered)")
         .where("weight > 0")
         .groupBy("policy")
         .agg(
             *named(
                 mistakes="sum(shown)",
+                uncovered="sum(IF(covered, 0, shown))",
                 effective_mistakes="pow(sum(weight * shown), 2) / sum(weight * weight * shown)",
                 fix_rate="sum(weight * fixed) / sum(weight * shown)",
             )

@@ -2,6 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hintlens.functions.columns import let, named
 from hintlens.models.features import with_features
@@ -13,19 +14,49 @@ SEGMENTS = 4
 
 # k-means only finds a local optimum, so the best of a few starts is kept.
 STARTS = 2
+MAX_STEPS = 100
 
+Centres = list[tuple[float, ...]]
 
-def _centres(points: DataFrame, segments: int, seed: int) -> list[tuple[float, ...]]:
+
+def _centres(points: DataFrame, segments: int, seed: int) -> Centres:
     few = points.select(*RATES).take(segments + 1)
     if len(few) <= segments:
         return [tuple(point) for point in few]
     weighted = with_features(points, list(RATES))
     fits = [
-        KMeans(k=segments, weightCol="count", seed=seed + start, maxIter=100).fit(weighted)
+        KMeans(k=segments, weightCol="count", seed=seed + start, maxIter=MAX_STEPS).fit(weighted)
         for start in range(STARTS)
     ]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return [tuple(centre.tolist()) for centre in best.clusterCenters()]
+    centres = [tuple(centre.tolist()) for centre in best.clusterCenters()]
+    # MLlib may start from fewer centres than it was asked for, or leave one without members.
+    for _ in range(MAX_STEPS):
+        if len(means := _means(points, centres)) == segments:
+            return centres
+        farthest = points.orderBy(F.expr(f"array_min({_distances(means)})").desc(), *RATES)
+        centres = [*means, tuple(farthest.select(*RATES).first())]
+    raise RuntimeError(f"no {segments} segments were found in {MAX_STEPS} steps")
+
+
+def _distances(centres: Centres) -> str:
+    squares = ", ".join(
+        " + ".join(f"pow({rate} - {value!r}D, 2)" for rate, value in zip(RATES, centre))
+        for centre in sorted(centres)
+    )
+    return f"CAST(array({squares}) AS array<double>)"
+
+
+def _nearest(centres: Centres) -> str:
+    position = "int(array_position(distances, array_min(distances)) - 1)"
+    return let(position, distances=_distances(centres))
+
+
+def _means(points: DataFrame, centres: Centres) -> Centres:
+    """The mean of the points nearest to each centre, for those centres that have any."""
+    means = {rate: f"sum({rate} * count) / sum(count)" for rate in RATES}
+    members = points.groupBy(*named(segment=_nearest(centres))).agg(*named(**means))
+    return [tuple(mean) for mean in members.drop("segment").collect()]
 
 
 def student_segments(log: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
@@ -35,12 +66,4 @@ def student_segments(log: DataFrame, segments: int = SEGMENTS, seed: int = 0) ->
     """
     students = materialize(graded_episodes(log).groupBy(*STUDENT).agg(*named(**RATES)))
     centres = _centres(materialize(students.groupBy(*RATES).count()), segments, seed)
-    distances = ", ".join(
-        " + ".join(f"pow({rate} - {value!r}D, 2)" for rate, value in zip(RATES, centre))
-        for centre in sorted(centres)
-    )
-    nearest = let(
-        "int(array_position(distances, array_min(distances)) - 1)",
-        distances=f"CAST(array({distances}) AS array<double>)",
-    )
-    return students.select("*", *named(segment=nearest))
+    return students.select("*", *named(segment=_nearest(centres)))

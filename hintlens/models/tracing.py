@@ -1,4 +1,4 @@
-"""Bayesian knowledge tracing (Corbett and Anderson, 1995), fitted per problem by EM.
+"""Bayesian knowledge tracing (Corbett and Anderson, 1995), fitted per problem.
 
 A student starts knowing with ``p_known``, otherwise learns after each try with ``p_learn``, and
 never forgets. A try is correct with ``1 - p_slip`` when knowing and with ``p_guess`` when not.
@@ -6,8 +6,13 @@ never forgets. A try is correct with ``1 - p_slip`` when knowing and with ``p_gu
 Nobody forgets, so a sequence's only hidden fact is its *turn*: how many tries were made before
 knowing. The chance of each turn depends on running counts alone. A long sequence can therefore be
 cut into pieces whose turns are summed independently, and no task ever holds all of it.
+
+Every pass covers all tries. Plain EM would need hundreds, so a pass also sums the exact curvature
+(Louis, 1982), and the next one tries a few Newton steps beside the EM step and keeps the best.
 """
 
+from itertools import chain, product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -18,7 +23,7 @@ from hintlens.functions.marks import GRADED_TRY
 from hintlens.operators.events import events, with_stretch
 from hintlens.operators.skew import SplitWindow, count_before, count_in_group, lookup_join
 from hintlens.schema import PROBLEM, SHARED_ACCOUNTS, STUDENT, STUDENT_PROBLEM
-from hintlens.session import materialize
+from hintlens.session import materialize, materialize_measured
 
 PARAMETERS = ("p_known", "p_learn", "p_guess", "p_slip")
 _LOWEST = (0.001, 0.001, 0.001, 0.001)
@@ -33,15 +38,18 @@ MAX_PASSES = 1000
 PIECE_TRIES = 128
 SECTION_PIECES = 16_384
 
-# A first fit on about this many tries per problem leaves few passes to make over all of them.
-WARM_START_TRIES = 200_000
+# Newton steps are tried with the curvature taken as at least these shares of what EM assumes.
+_LEAST_CURVATURES = (0.25, 0.06, 0.01)
+# No step moves a parameter's log odds by more than this.
+_LONGEST_STEP = 2.0
 
 _SEQUENCE = SplitWindow(STUDENT_PROBLEM, order=["part_no", "seq"], blocks=["part_no", "stretch"])
 _SEQUENCE_KEY = [*PROBLEM, "owner", "pattern"]
 _PIECE = ["outcomes", "tries_before", "correct_before", "tries", "correct"]
 
-# Where the expected counts stand in a part's `expected` array, after its log probability.
-_COUNTS = range(1, 2 * len(PARAMETERS) + 1)
+# After its log probability, a part's `expected` array holds these means over its turns: how often
+# each chance was put to the test, the slopes by the log odds, and the products of any two slopes.
+_TESTS, _SLOPES, _PRODUCTS = range(1, 5), range(5, 9), range(9, 25)
 
 
 class _Turns:
@@ -66,36 +74,39 @@ class _Turns:
         # The turn at the start of a later piece belongs to the piece before it.
         self.excluded = np.where((offset == 0) & (before > 0), -np.inf, 0)
 
-    def expect(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per piece: the log probability of its turns, and the counts' means over those turns."""
-        logs = np.log(np.concatenate([parameters, 1 - parameters]))
-        if parameters.ndim == 1:
-            log_chance = logs @ self.counts + self.excluded
-        else:
-            log_chance = (np.repeat(logs, self.sizes, 1) * self.counts).sum(0) + self.excluded
+    def expect(self, parameters: np.ndarray) -> np.ndarray:
+        """Each piece's ``expected`` array as a row, for a column of ``parameters`` per piece."""
+        logs = np.repeat(np.log(np.concatenate([parameters, 1 - parameters])), self.sizes, 1)
+        log_chance = (logs * self.counts).sum(0) + self.excluded
         peak = np.maximum.reduceat(log_chance, self.starts)
         chance = np.exp(log_chance - np.repeat(peak, self.sizes))
         total = np.add.reduceat(chance, self.starts)
-        return peak + np.log(total), np.add.reduceat(self.counts * chance, self.starts, 1) / total
-
-
-def _improve(parameters: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The next EM parameters, and the steepest slope per try that the bounds leave open."""
-    came_up, failed = np.split(counts, 2, axis=-1)
-    slope = came_up / parameters - failed / (1 - parameters)
-    blocked = np.where(slope < 0, parameters <= _LOWEST, parameters >= _HIGHEST)
-    tries = (came_up + failed)[..., 2:].sum(-1)
-    best = np.divide(came_up, came_up + failed, out=parameters.copy(), where=came_up + failed > 0)
-    return best.clip(_LOWEST, _HIGHEST), np.abs(slope * ~blocked).max(-1) / tries
-
 
-def _fit_sample(problem: tuple, sample: pa.Table) -> pa.Table:
-    turns, weights = _Turns(sample), sample["weight"].to_numpy()
-    parameters, slope = np.array(_FIRST_GUESS), np.inf
-    while slope > SETTLED_SLOPE / 4:
-        parameters, slope = _improve(parameters, turns.expect(parameters)[1] @ weights)
-    keys = {name: pa.repeat(value, 1) for name, value in zip(PROBLEM, problem)}
-    return pa.table({**keys, "parameters": [parameters]})
+        came_up, failed = np.split(self.counts, 2)
+        slopes = came_up - (came_up + failed) * np.repeat(parameters, self.sizes, 1)
+        products = (one * other for one, other in product(slopes, slopes))
+        values = chain(came_up + failed, slopes, products)
+        means = [np.add.reduceat(value * chance, self.starts) / total for value in values]
+        return np.column_stack([peak + np.log(total), *means])
+
+
+def _trials(parameters: np.ndarray, sums: np.ndarray) -> list[list[float]] | None:
+    """The parameters to try next, or nothing if no slope that the bounds leave open is steep."""
+    tests, slopes, covariance = np.split(sums, [len(_TESTS), len(_TESTS) + len(_SLOPES)])
+    spread = parameters * (1 - parameters)
+    free = np.where(slopes < 0, parameters > _LOWEST, parameters < _HIGHEST) & (tests > 0)
+    if np.abs(slopes * free / spread).max() <= SETTLED_SLOPE * tests[2:].sum():
+        return None
+
+    em_step = np.divide(slopes, tests, out=np.zeros_like(slopes), where=free)
+    trials = [parameters + em_step]
+    scale = np.divide(1, np.sqrt(tests * spread), out=np.zeros_like(slopes), where=free)
+    hidden, axes = np.linalg.eigh(covariance.reshape(len(tests), -1) * np.outer(scale, scale))
+    for least in _LEAST_CURVATURES:
+        step = scale * (axes @ (axes.T @ (scale * slopes) / np.maximum(1 - hidden, least)))
+        odds = parameters / (1 - parameters) * np.exp(step.clip(-_LONGEST_STEP, _LONGEST_STEP))
+        trials.append(odds / (1 + odds))
+    return np.unique(np.clip(trials, _LOWEST, _HIGHEST), axis=0).tolist()
 
 
 def _as_matrix(lists: pa.Array) -> np.ndarray:
@@ -103,15 +114,13 @@ def _as_matrix(lists: pa.Array) -> np.ndarray:
 
 
 def _expect_pieces(pieces: pa.Array, parameters: pa.Array) -> pa.Array:
-    """Per piece: its log probability followed by its eight expected counts."""
     turns = _Turns(pa.Table.from_struct_array(pieces))
-    return pa.array(list(np.vstack(turns.expect(_as_matrix(parameters).T)).T))
+    return pa.array(list(turns.expect(_as_matrix(parameters).T)))
 
 
-def _improve_problems(parameters: pa.Array, counts: pa.Array) -> pa.Array:
-    """Per problem: its next parameters, or null if it is settled."""
-    improved, slope = _improve(_as_matrix(parameters), _as_matrix(counts))
-    return pa.array(list(improved), pa.list_(pa.float64()), mask=slope <= SETTLED_SLOPE)
+def _next_trials(parameters: pa.Array, sums: pa.Array) -> pa.Array:
+    trials = map(_trials, _as_matrix(parameters), _as_matrix(sums))
+    return pa.array(trials, pa.list_(pa.list_(pa.float64())))
 
 
 def _joined(outcomes: str) -> str:
@@ -150,66 +159,51 @@ def _pieces(log: DataFrame) -> DataFrame:
     return pieces.groupBy(*PROBLEM, *_PIECE, *known_by).agg(*named(copies="count(*)"))
 
 
-def _warm_start(pieces: DataFrame, problems: DataFrame) -> DataFrame:
-    """Starting parameters per problem, from a weighted sample of its sequences, put back together.
-
-    The sample only saves passes. The passes themselves always cover every try.
-    """
-    rates = problems.select(*PROBLEM, *named(rate=f"{WARM_START_TRIES} / all_tries"))
-    ticket = "pmod(xxhash64(owner, pattern), 1L << 52) / (1L << 52)"
-    weight = named(weight="greatest(copies, 1 / rate)")
-    sample = (
-        lookup_join(pieces.where(f"tries <= {WARM_START_TRIES}"), rates, PROBLEM)
-        .where(f"{ticket} < rate * copies")
-        .groupBy(*_SEQUENCE_KEY, "tries", "correct", *weight)
-        .agg(*named(outcomes=_joined("outcomes"), tries_before="0L", correct_before="0L"))
-    )
-    schema = "week_no int, problem_no int, parameters array<double>"
-    fitted = sample.groupBy(*PROBLEM).applyInArrow(_fit_sample, schema)
-    parameters = F.coalesce("parameters", F.lit(list(_FIRST_GUESS))).alias("parameters")
-    return problems.join(fitted, PROBLEM, "left").select(*PROBLEM, parameters)
-
-
 def _merge(parts: DataFrame, *keys: str) -> DataFrame:
-    """Add up the chances of a sequence's parts, and average their counts by those chances."""
-    peak = F.max(F.col("expected")[0]).over(Window.partitionBy(*keys))
+    """Add up the chances of a sequence's parts, and average their means by those chances."""
+    peak = F.max(F.col("expected")[0]).over(Window.partitionBy(*keys, "trial"))
     chance = "exp(expected[0] - peak)"
-    counts = ", ".join(f"sum({chance} * expected[{i}]) / sum({chance})" for i in _COUNTS)
+    means = (f"sum({chance} * expected[{i}]) / sum({chance})" for i in (*_TESTS, *_SLOPES, *_PRODUCTS))
     return (
         parts.withColumn("peak", peak)
-        .groupBy(*keys, "copies", "parameters")
-        .agg(*named(expected=f"array(max(peak) + ln(sum({chance})), {counts})"))
+        .groupBy(*keys, "trial", "copies", "parameters")
+        .agg(*named(expected=f"array(max(peak) + ln(sum({chance})), {', '.join(means)})"))
     )
 
 
-def _em_pass(pieces: DataFrame, current: DataFrame) -> DataFrame:
-    """Per problem of ``current``: its whole log-likelihood, and ``improved`` parameters."""
+def _best_trials(pieces: DataFrame, problems: DataFrame) -> DataFrame:
+    """Per problem: the best ``parameters`` of its ``trials``, their log-likelihood, and new trials."""
     expect = F.arrow_udf(_expect_pieces, "array<double>").asNondeterministic()
-    improve = F.arrow_udf(_improve_problems, "array<double>")
-    weighed = lookup_join(pieces, current, PROBLEM).withColumns(
+    tried = problems.selectExpr(*PROBLEM, "posexplode(trials) AS (trial, parameters)")
+    weighed = lookup_join(pieces, tried, PROBLEM).withColumns(
         {
             "expected": expect(F.struct(*_PIECE), "parameters"),
             "section": F.expr(f"tries_before DIV {PIECE_TRIES * SECTION_PIECES}"),
         }
     )
     sequences = _merge(_merge(weighed, *_SEQUENCE_KEY, "section"), *_SEQUENCE_KEY)
-    counts = ", ".join(f"sum(copies * expected[{i}])" for i in _COUNTS)
-    problems = sequences.groupBy(*PROBLEM, "parameters").agg(
-        *named(log_likelihood="sum(copies * expected[0])", counts=f"array({counts})")
+    terms = [f"expected[{i}]" for i in (*_TESTS, *_SLOPES)] + [
+        f"(expected[{both}] - expected[{one}] * expected[{other}])"
+        for both, (one, other) in zip(_PRODUCTS, product(_SLOPES, _SLOPES))
+    ]
+    sums = ", ".join(f"sum(copies * {term})" for term in terms)
+    fits = sequences.groupBy(*PROBLEM, "trial", "parameters").agg(
+        *named(log_likelihood="sum(copies * expected[0])", sums=f"array({sums})")
     )
-    return problems.withColumn("improved", improve("parameters", "counts"))
+    best = fits.groupBy(*PROBLEM).agg(*named(best="max(struct(log_likelihood, parameters, sums))"))
+    trials = F.arrow_udf(_next_trials, "array<array<double>>")("best.parameters", "best.sums")
+    return best.select(*PROBLEM, "best.parameters", "best.log_likelihood", trials.alias("trials"))
 
 
-def _settle(pieces: DataFrame, start: DataFrame) -> DataFrame:
-    """Make EM passes until every problem is settled. Settled problems drop out of later passes."""
-    fits = materialize(_em_pass(pieces, start))
+def _settle(pieces: DataFrame, problems: DataFrame) -> DataFrame:
+    """Make passes until every problem is settled. Settled problems drop out of later passes."""
+    fits = _best_trials(pieces, problems.withColumn("trials", F.array(F.lit(list(_FIRST_GUESS)))))
     for _ in range(MAX_PASSES):
-        unsettled = fits.where("improved IS NOT NULL")
-        if unsettled.isEmpty():
+        fits, found = materialize_measured(fits, unsettled="count(trials)")
+        if not found["unsettled"]:
             return fits
-        refitted = _em_pass(pieces, unsettled.select(*PROBLEM, *named(parameters="improved")))
-        settled = fits.where("improved IS NULL")
-        fits = materialize(settled.unionByName(refitted).repartition(*PROBLEM))
+        settled = fits.where("trials IS NULL")
+        fits = settled.unionByName(_best_trials(pieces, fits)).repartition(*PROBLEM)
     raise RuntimeError(f"some problems are not settled after {MAX_PASSES} passes")
 
 
@@ -224,7 +218,7 @@ def knowledge_tracing(log: DataFrame) -> DataFrame:
         .groupBy(*PROBLEM)
         .agg(*named(students="sum(copies)", all_tries="sum(copies * tries)"))
     )
-    fits = _settle(pieces, _warm_start(pieces, problems))
+    fits = _settle(pieces, problems)
     parameters = {name: f"parameters[{index}]" for index, name in enumerate(PARAMETERS)}
     return problems.join(fits, PROBLEM).select(
         *PROBLEM, "students", *named(tries="all_tries", **parameters), "log_likelihood"

@@ -17,9 +17,6 @@ from hintlens.operators.events import events, with_firsts
 from hintlens.schema import EPISODE, QUESTION, STUDENT
 from hintlens.session import materialize
 
-# Keeps the expected retries of a hopeless case at 50.
-_LEAST_CHANCE = 0.02
-
 BANDS = 5
 
 _ARMS = {"with_hint": "seq > hint_seq", "without_hint": "(hint_seq IS NULL OR seq < hint_seq)"}
@@ -59,7 +56,7 @@ def _fit_and_score(examples: DataFrame, scored: DataFrame) -> DataFrame:
     for arm in _ARMS:
         model = fit_chance(examples, _FEATURES, f"solved_{arm}", f"retries_{arm}")
         scored = with_prediction(scored, model, _FEATURES, f"chance_{arm}")
-    expected = {f"attempts_{arm}": f"1 / greatest(chance_{arm}, {_LEAST_CHANCE}D)" for arm in _ARMS}
+    expected = {f"attempts_{arm}": f"try_divide(1, chance_{arm})" for arm in _ARMS}
     return scored.select("*", *named(**expected)).selectExpr(
         "*", "attempts_without_hint - attempts_with_hint AS attempts_saved"
     )
@@ -69,6 +66,7 @@ def hint_uplift(log: DataFrame) -> DataFrame:
     """Per episode, the retries to expect after a wrong try with and without a hint.
 
     ``attempts_saved`` is their difference. An episode's own events are not among its features.
+    Nothing is clipped; where a model sees no chance at all, the retries are null.
     """
     episodes = _described_episodes(log)
     return _fit_and_score(episodes, episodes).select(

@@ -21,6 +21,7 @@ from hintlens.schema import QUESTION
 from hintlens.session import materialize
 
 FIRST_ORDERINGS = 12
+MAX_DOUBLINGS = 12
 
 # The search is settled when, among texts with a close neighbour, few gained much from the last
 # doubling.
@@ -91,7 +92,7 @@ def nearest_texts(texts: DataFrame) -> DataFrame:
     """
     used = FIRST_ORDERINGS
     candidates = _compare_adjacent(texts, range(used))
-    while True:
+    for _ in range(MAX_DOUBLINGS):
         halfway = f"coalesce(max(candidate.similarity) FILTER (WHERE ordering < {used // 2}), 0)"
         best = materialize(
             candidates.groupBy(*_TEXT).agg(*named(candidate="max(candidate)", halfway=halfway))
@@ -103,6 +104,7 @@ def nearest_texts(texts: DataFrame) -> DataFrame:
         so_far = best.select(*_TEXT, F.lit(0).alias("ordering"), "candidate")
         candidates = so_far.unionByName(_compare_adjacent(best, range(used, 2 * used)))
         used *= 2
+    raise RuntimeError(f"the search did not settle in {MAX_DOUBLINGS} doublings")
 
 
 def nearest_wrong_answer(submissions: DataFrame) -> DataFrame:

@@ -22,9 +22,6 @@ SHUFFLES = 4000
 # Distinct student profiles that one task resamples, on average.
 PROFILES_PER_SHARD = 1000
 
-# NumPy draws without replacement only from fewer items than this.
-EXACT_DRAW_EPISODES = 10**9
-
 _PROFILE = ["hinted_episodes", "unhinted_episodes", "hinted_attempts", "unhinted_attempts"]
 _DIFFERENCE = "hinted_attempts / hinted_episodes - unhinted_attempts / unhinted_episodes"
 _BOTH_COHORTS = "hinted_episodes > 0 AND unhinted_episodes > 0"
@@ -124,17 +121,22 @@ def bootstrap_hint_effect(
 def shuffled_totals(
     generator: np.random.Generator, values: np.ndarray, counts: np.ndarray, drawn: int, times: int
 ) -> np.ndarray:
-    """Totals of ``drawn`` values taken without replacement from a histogram, ``times`` over."""
-    size = int(counts.sum())
-    if size < EXACT_DRAW_EPISODES:
-        return generator.multivariate_hypergeometric(counts, drawn, times) @ values
-    # From a billion episodes up, draw the smaller side with replacement and shrink to the
-    # variance that drawing without replacement has.
-    smaller = min(drawn, size - drawn)
-    mean = values @ counts / size
-    deviation = generator.multinomial(smaller, counts / size, times) @ values - smaller * mean
-    deviation *= np.sqrt((size - smaller) / max(size - 1, 1)) * (1 if smaller == drawn else -1)
-    return np.rint(drawn * mean + deviation).astype(np.int64)
+    """Totals of ``drawn`` values taken without replacement from a histogram, ``times`` over.
+
+    Each item is picked by a coin of its own, so the picks are a uniform subset of whatever size
+    they come to. Too few are all taken and the draw goes on among the others; too many become the
+    pool that it goes on in. That is exact for a histogram of any size.
+    """
+    pool, wanted = np.tile(counts, (times, 1)), np.full(times, drawn)
+    totals = np.zeros(times, np.int64)
+    while len(short := np.flatnonzero(wanted)):
+        left = pool[short]
+        picked = generator.binomial(left, (wanted[short] / left.sum(axis=1))[:, None])
+        fits = (picked.sum(axis=1) <= wanted[short])[:, None]
+        totals[short] += picked * fits @ values
+        wanted[short] -= (picked * fits).sum(axis=1)
+        pool[short] = np.where(fits, left - picked, picked)
+    return totals
 
 
 def permutation_test_hint_effect(

@@ -16,6 +16,7 @@ _WORK_ORDER = SplitWindow(keys=[*QUESTION, "username"], order=["second", "submis
 
 # Chains with more signatures are solved by sparse iteration instead of a dense matrix.
 DENSE_SIGNATURES = 2000
+MAX_SWEEPS = 1_000_000
 
 _CHAIN_SCHEMA = (
     f"{QUESTION_SCHEMA}, signature string, visits bigint, "
@@ -114,8 +115,9 @@ def _absorb(
     leaves = 1 - np.bincount(source[stays], share[stays], size)[:, None]
     source, target, share = source[~stays], target[~stays], share[~stays]
     totals = first_step
-    while True:
+    for _ in range(MAX_SWEEPS):
         onward = [np.bincount(source, share * column[target], size) for column in totals.T]
         totals, before = (first_step + np.column_stack(onward)) / leaves, totals
         if np.allclose(totals, before, rtol=1e-13, atol=0):
             return totals
+    raise RuntimeError(f"a chain of {size} signatures did not settle in {MAX_SWEEPS} sweeps")

@@ -127,6 +127,14 @@ def test_shuffles_of_billions_of_episodes_have_the_right_mean_and_spread(drawn):
     assert totals.std() == pytest.approx(spread, rel=0.05)
 
 
+@pytest.mark.parametrize("others", [8, 4 * 10**9 - 2])
+def test_shuffles_draw_rare_episodes_without_replacement_at_any_size(others):
+    values, counts, half = np.array([0, 1]), np.array([others, 2]), others // 2 + 1
+    totals = resampling.shuffled_totals(np.random.default_rng(0), values, counts, half, 40_000)
+    both = (half - 1) / (others + 1) / 2
+    assert np.bincount(totals) / 40_000 == pytest.approx([both, 1 - 2 * both, both], abs=0.01)
+
+
 def test_balanced_sample_is_a_fair_draw_of_equal_cohorts(spark, data):
     sample = grouped(rows_of(estimates.balanced_cohort_sample(spark, data)), *QUESTION, "hinted")
     cohorts = grouped(run_sql(data, attempts_sql.ATTEMPTS_PER_EPISODE), *QUESTION, "hinted")

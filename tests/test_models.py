@@ -5,10 +5,20 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hintlens.models import hint_choice, next_try, propensity, segments, solve_time, tracing, uplift
+from hintlens.models import (
+    ability,
+    hint_choice,
+    next_try,
+    propensity,
+    segments,
+    solve_time,
+    tracing,
+    uplift,
+)
 from hintlens.plans import attempts_sql, models
 from hintlens.plans.common_sql import EPISODE as EPISODE_SQL
 from hintlens.plans.common_sql import WITH_EVENTS
@@ -107,10 +117,24 @@ def test_knowledge_tracing_is_exact_on_sequences_cut_into_pieces(spark, awkward_
     _assert_local_maxima(rows_of(models.knowledge_tracing(spark, awkward_data)), awkward_data)
 
 
-def test_knowledge_tracing_goes_on_from_a_start_fitted_to_a_sample(spark, medium_data, monkeypatch):
-    monkeypatch.setattr(tracing, "PIECE_TRIES", 16)
-    monkeypatch.setattr(tracing, "WARM_START_TRIES", 3000)
-    _assert_local_maxima(rows_of(models.knowledge_tracing(spark, medium_data)), medium_data)
+def test_knowledge_tracing_fits_a_course_and_its_thousandfold_alike(spark, small_data, monkeypatch):
+    def parameters() -> np.ndarray:
+        fitted = models.knowledge_tracing(spark, small_data)
+        return np.array(tuples(fitted, "week_no", "problem_no", *tracing.PARAMETERS))
+
+    once, pieces = parameters(), tracing._pieces
+    copies = F.col("copies") * 1024
+    monkeypatch.setattr(tracing, "_pieces", lambda log: pieces(log).withColumn("copies", copies))
+    assert parameters() == pytest.approx(once, abs=1e-6)
+
+
+def test_fits_that_do_not_settle_fail(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(tracing, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        models.knowledge_tracing(spark, awkward_data)
+    monkeypatch.setattr(ability, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        ability._best_abilities(pa.array([[0.0] * 9]), pa.array([9]))
 
 
 def test_segments_are_stable_and_explain_most_of_the_spread(spark, medium_data):
@@ -141,6 +165,16 @@ def test_each_distinct_point_gets_a_segment_when_there_are_few(spark, stories):
     assert tuples(students.select("segment").distinct()) == [(n,) for n in range(len(stories))]
 
 
+@pytest.mark.parametrize("seed", [0, 2, 4])
+def test_unevenly_spaced_points_use_all_four_segments(spark, seed):
+    rows = samples.episode(9, "W0")
+    for student, misses in enumerate([0, 1, 2, 20]):
+        for part in range(200):
+            rows += samples.episode(student, "W0 C1" if part < misses else "C0", (1, 1, part))
+    students = segments.student_segments(samples.table(spark, "attempt_log", rows), seed=seed)
+    assert tuples(students.select("segment").distinct()) == [(0,), (1,), (2,), (3,)]
+
+
 def test_next_try_model_is_accurate_on_later_weeks(spark, medium_data, tmp_path):
     scored = rows_of(models.predict_try_correct(spark, medium_data, output=str(tmp_path)))
     later = [row for row in run_sql(medium_data, GRADED_TRIES) if row["week_no"] > 6]
@@ -242,6 +276,13 @@ def test_uplift_recovers_who_gains_from_a_hint(half_helped):
     assert saved == {0: pytest.approx(3.75, abs=0.5), 1: pytest.approx(0, abs=0.5)}
 
 
+def test_uplift_puts_no_ceiling_on_the_retries(spark):
+    story = " ".join(f"{step}{second}" for second, step in enumerate("W" * 100 + "H" + "W" * 99 + "C"))
+    rows = [row for student in range(20) for row in samples.episode(student, story)]
+    estimates = uplift.hint_uplift(samples.table(spark, "attempt_log", rows))
+    assert estimates.first().attempts_with_hint == pytest.approx(100, rel=0.1)
+
+
 def test_calibration_observes_the_true_savings_in_the_outer_bands(half_helped):
     bands = uplift.hint_uplift_calibration(half_helped).orderBy("band").collect()
     assert [band.episodes for band in bands] == pytest.approx([80 * 60 / 5] * 5, abs=15)
@@ -280,3 +321,11 @@ def test_replay_finds_the_true_fix_rates_on_held_out_students(one_cure_each):
     assert given.mistakes == 899
     assert given.fix_rate == pytest.approx((0.8 + 0.3 + 0.3) / 3, abs=0.07)
     assert recommended.fix_rate == pytest.approx(0.8, abs=0.07)
+
+
+def test_replay_counts_every_hinted_mistake(spark, medium_data):
+    log = read_log(spark, medium_data)
+    given, recommended = hint_choice.replay_hint_choices(log).orderBy("policy").collect()
+    hinted = hint_choice.situated_mistakes(log).where("hint_content IS NOT NULL").count()
+    assert (given.mistakes, given.uncovered) == (hinted, 0)
+    assert 0 < recommended.uncovered < 0.2 * hinted
