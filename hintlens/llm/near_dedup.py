@@ -81,12 +81,10 @@ def near_duplicate_classes(
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     sketches = materialize(_sketch_documents(docs, width, seed))
 
-    firsts = sketches.where("n_shingles > 0").groupBy("digest").agg(*named(first="min(doc_id)"))
-    members = sketches.drop("tokens", "sketch").join(materialize(firsts), "digest", "left")
-    members = materialize(members.drop("digest"))
+    members = _with_firsts(sketches)
     load = F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_LOAD), F.lit(MAX_DOCUMENT_LOAD))
-    distinct = sketches.join(members.where("doc_id = first"), "doc_id", "left_semi")
-    distinct = materialize(distinct.drop("digest").withColumn("load", load))
+    distinct = sketches.join(members.where("doc_id = first"), "row", "left_semi")
+    distinct = materialize(distinct.drop("row", "digest").withColumn("load", load))
 
     leaves = _leaves(distinct, percent / 100, trees_for(percent / 100, recall), seed)
     batches = _batches(_likely_groups(leaves, distinct, percent / 100))
@@ -145,9 +143,17 @@ def _sketch_documents(docs: DataFrame, width: int, seed: int) -> DataFrame:
         )
 
     measured = map_texts("text", lambda: sketch, _SKETCH, _SLICE_BYTES)
-    sketched = docs.select("doc_id", "text_hash", measured.alias("sketch"))
-    one_each = named(text_hash="min(text_hash)", chosen="min_by(sketch, text_hash)")
-    return sketched.groupBy("doc_id").agg(*one_each).select("doc_id", "text_hash", "chosen.*")
+    sketched = docs.select("doc_id", "text_hash", measured.alias("measured"))
+    row = F.monotonically_increasing_id().alias("row")
+    return sketched.select(row, "doc_id", "text_hash", "measured.*")
+
+
+def _with_firsts(sketches: DataFrame) -> DataFrame:
+    """Per document: the ``row`` that stands for it, and the ``first`` id that has the same set."""
+    chosen = F.min(F.struct("text_hash", "row", "n_shingles", "digest")).alias("chosen")
+    documents = materialize(sketches.groupBy("doc_id").agg(chosen).select("doc_id", "chosen.*"))
+    firsts = documents.where("n_shingles > 0").groupBy("digest").agg(*named(first="min(doc_id)"))
+    return materialize(documents.join(materialize(firsts), "digest", "left").drop("digest"))
 
 
 def _branch(rows: DataFrame, branches: Column) -> DataFrame:
@@ -179,6 +185,7 @@ def _leaves(sets: DataFrame, similarity: float, trees: int, seed: int) -> DataFr
         placed = materialize(placed)
         leaves.append(placed.where(F.col("total") <= LEAF_LOAD))
         crowded = placed.where(F.col("total") > LEAF_LOAD).select("doc_id", "node")
+        sets = materialize(sets.select("doc_id", "load", "tokens").join(crowded, "doc_id", "semi"))
         placed = materialize(_branch(crowded.join(sets, "doc_id"), fan_out))
     return reduce(DataFrame.unionByName, [*leaves, placed]).select(leaf.alias("leaf"), "doc_id")
 
