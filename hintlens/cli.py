@@ -6,8 +6,9 @@ A query's options are its keyword parameters, so the command line never falls be
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,8 @@ from hintlens.session import build_session
 
 SHOWN_ROWS = 200
 
+Queries = Mapping[str, Callable[..., DataFrame]]
+
 
 def parse_bounds(text: str) -> Bounds:
     """Read ``5``, ``1:10``, ``8:``, ``:3`` or ``all`` as inclusive bounds."""
@@ -54,14 +57,15 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     elif option.name == "pick":
         command.add_argument(flag, choices=PICKS, default=default)
     else:
-        command.add_argument(flag, type=str if default is None else type(default), default=default)
+        kind = get_args(option.annotation)[0] if default is None else type(default)
+        command.add_argument(flag, type=kind, default=default)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per named query."""
-    parser = argparse.ArgumentParser(prog="hintlens", description="Analyse online homework logs.")
+def build_parser(queries: Queries | None = None) -> argparse.ArgumentParser:
+    """One subcommand for each of ``queries``, by default the named ones."""
+    parser = argparse.ArgumentParser(prog="hintlens", description="Run a query on Spark.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in named_queries().items():
+    for name, query in (queries or named_queries()).items():
         summary = inspect.getdoc(query).splitlines()[0]
         command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         command.set_defaults(query=query)
@@ -79,9 +83,9 @@ def _value(arguments: argparse.Namespace, name: str):
     return dict(arguments.args) if name == "args" else getattr(arguments, name)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, queries: Queries | None = None) -> None:
     """Run one query and print or save its rows. What jobs report goes to standard error."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(queries).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("hintlens").setLevel(logging.INFO)
     options = {option.name: _value(arguments, option.name) for option in _options(arguments.query)}

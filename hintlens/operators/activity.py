@@ -46,13 +46,17 @@ def work_spans(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 def work_sessions(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Merge each student's :func:`work_spans`, which may overlap, into sessions.
 
-    However busy an account is, it has at most one span per slot and question in each set of spans.
+    Breaks are found among the student's busy slots, of which there is at most one per ``gap`` of
+    the calendar. However many spans a shared account has, they never meet in one task.
     """
-    by_time = Window.partitionBy(*STUDENT).orderBy("first_ts")
-    busy_until = F.max("last_ts").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("after_break", elapsed_seconds(busy_until, "first_ts") >= gap)
+    spans = spans.select("*", F.window("first_ts", f"{gap} seconds").start.alias("slot"))
+    slots = spans.groupBy(*STUDENT, "slot").agg(*named(begun="min(first_ts)", ended="max(last_ts)"))
+    by_time = Window.partitionBy(*STUDENT).orderBy("slot")
+    after_break = elapsed_seconds(F.lag("ended").over(by_time), "begun") >= gap
+    session = F.count_if("after_break").over(by_time).alias("session")
+    sessions = slots.withColumn("after_break", after_break).select(*STUDENT, "slot", session)
     return (
-        marked.withColumn("session", F.count_if("after_break").over(by_time))
+        spans.join(sessions, [*STUDENT, "slot"])
         .groupBy(*STUDENT, "session")
         .agg(
             *named(

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from hintlens.functions.arithmetic import nodes_of, value_of
 from hintlens.functions.columns import let, named
 from hintlens.functions.times import whole_seconds
-from hintlens.operators.skew import SplitWindow, count_before, count_in_group, lookup_join
+from hintlens.operators.events import drop_copies
+from hintlens.operators.skew import Lookup, SplitWindow, count_before, count_in_group, lookup_join
 from hintlens.schema import QUESTION
 
 TOLERANCE = 1e-9
@@ -72,7 +73,7 @@ _SIGNATURE = f"""
 def distinct_submissions(submissions: DataFrame, *columns: str) -> DataFrame:
     """Each submission once, with ``submission_id`` and ``columns``."""
     kept = (whole_seconds("ts").alias("ts") if column == "ts" else column for column in columns)
-    return submissions.select("submission_id", *kept).distinct()
+    return drop_copies(submissions.select("submission_id", *kept), ["submission_id"])
 
 
 def count_answers(rows: DataFrame, *keys: str, **aggregates: str) -> DataFrame:
@@ -190,10 +191,17 @@ def match_subexpressions(submissions: DataFrame) -> DataFrame:
     return matched.select("submission_id", F.inline("pairs"))
 
 
+def _signatures_of(texts: DataFrame) -> Lookup:
+    return Lookup(with_signatures(count_answers(texts).drop("count")), _TEXTS)
+
+
 def look_up_signatures(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """Like :func:`with_signatures`, but matching each distinct pair of ``texts`` only once."""
-    signatures = with_signatures(count_answers(texts).drop("count"))
-    signed = lookup_join(rows, signatures, _TEXTS, "left").fillna({"signature": INVALID})
+    return _signed(rows, _signatures_of(texts))
+
+
+def _signed(rows: DataFrame, signatures: Lookup) -> DataFrame:
+    signed = signatures.join_to(rows, "left").fillna({"signature": INVALID})
     return signed.select(*rows.columns, "signature", "matches")
 
 
@@ -207,8 +215,12 @@ def cluster_answers(submissions: DataFrame) -> DataFrame:
 
     Members stay rows, because the correct answers to one question can be most of the table.
     """
-    signed = sign_submissions(submissions).withColumn("undated", F.isnull("ts"))
-    placed = _CLUSTER_ORDER.scan(signed, pos=count_before(), cluster_size=count_in_group())
+    signatures = _signatures_of(submissions)
+    signed, outline = (
+        _signed(rows, signatures).withColumn("undated", F.isnull("ts"))
+        for rows in (distinct_submissions(submissions, *_DETAILS), submissions)
+    )
+    placed = _CLUSTER_ORDER.scan(signed, outline, pos=count_before(), cluster_size=count_in_group())
     return placed.drop("undated")
 
 

@@ -36,7 +36,12 @@ def events(log: DataFrame, *columns: str, where: str = "true") -> DataFrame:
 
     Rows with the same key are copies, so only the columns asked for need to be shuffled.
     """
-    return flag_rows(log).where(where).select(*EVENT_KEY, *columns).distinct()
+    return drop_copies(flag_rows(log).where(where).select(*EVENT_KEY, *columns), EVENT_KEY)
+
+
+def drop_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One of the rows of each ``key``, which are all equal. A stream remembers only the keys."""
+    return rows.dropDuplicates(key) if rows.isStreaming else rows.distinct()
 
 
 def with_stretch(rows: DataFrame) -> DataFrame:
@@ -137,7 +142,9 @@ def student_timeline(log: DataFrame) -> DataFrame:
 
     Events in the same second are ordered by question and ``seq``.
     """
-    counted = _STUDENT_BY_TIME.scan(clean_log(log), earlier=count_before(), total=count_in_group())
+    counted = _STUDENT_BY_TIME.scan(
+        clean_log(log), outline=log, earlier=count_before(), total=count_in_group()
+    )
     return counted.select(
         *LOG_COLUMNS, *named(position="total - earlier", position_asc="earlier + 1")
     )

@@ -1,6 +1,7 @@
 """Queries that run a streaming job until it has caught up, and return its stored results.
 
 Given the same ``output`` again, a query resumes and takes in only the files that are new.
+``buckets`` sets, on the first run, how finely the stored tables are partitioned by student.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,18 @@ def stream_log_ingest(spark: SparkSession, data: str, output: str | None = None)
     return LogIngest(spark, output_folder(spark, output)).catch_up(data)
 
 
-def stream_attempts_study(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def stream_attempts_study(
+    spark: SparkSession, data: str, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """The attempts study for every week, kept current."""
-    return AttemptsStudy(spark, output_folder(spark, output)).catch_up(data)
+    return AttemptsStudy(spark, output_folder(spark, output), buckets).catch_up(data)
 
 
-def stream_time_study(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def stream_time_study(
+    spark: SparkSession, data: str, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Each student's time to a correct answer per problem, kept current."""
-    return TimeStudy(spark, output_folder(spark, output)).catch_up(data)
+    return TimeStudy(spark, output_folder(spark, output), buckets).catch_up(data)
 
 
 def stream_problem_activity(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -32,19 +37,25 @@ def stream_problem_activity(spark: SparkSession, data: str, output: str | None =
     return ProblemActivity(spark, output_folder(spark, output)).catch_up(data)
 
 
-def stream_work_sessions(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def stream_work_sessions(
+    spark: SparkSession, data: str, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Each student's work sessions, to tell time on task from breaks."""
-    return WorkSessions(spark, output_folder(spark, output)).catch_up(data)
+    return WorkSessions(spark, output_folder(spark, output), buckets).catch_up(data)
 
 
-def stream_struggle_alerts(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def stream_struggle_alerts(
+    spark: SparkSession, data: str, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Students with three wrong tries on a question and neither help nor success."""
-    return StruggleAlerts(spark, output_folder(spark, output)).catch_up(data)
+    return StruggleAlerts(spark, output_folder(spark, output), buckets).catch_up(data)
 
 
-def stream_hint_followups(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def stream_hint_followups(
+    spark: SparkSession, data: str, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Every hint, and whether a correct answer came within the hour."""
-    return HintFollowups(spark, output_folder(spark, output)).catch_up(data)
+    return HintFollowups(spark, output_folder(spark, output), buckets).catch_up(data)
 
 
 def stream_cluster_sizes(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:

@@ -1,12 +1,20 @@
 """The shape of every streaming job."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hintlens.schema import STUDENT
+from hintlens.sources.folders import Folder
+from hintlens.sources.stored import StoredTable
 from hintlens.sources.tables import stream_table
+from hintlens.streaming.runner import keep_current
+
+BUCKET = "student_bucket"
 
 
 class StreamJob(ABC):
@@ -34,3 +42,61 @@ class StreamJob(ABC):
         """Take in the source's files at ``location`` that are new, then stop and return results."""
         self.start(stream_table(self.spark, location, self.source)).awaitTermination()
         return self.read()
+
+
+class BucketedJob(StreamJob):
+    """A job whose tables are also partitioned by a hash of the student, into ``buckets``.
+
+    A batch reads and rewrites only the partitions that it touches, so choose enough buckets to keep
+    each near the size of a file. The number is stored with the tables, and can't change afterwards.
+    """
+
+    default_buckets: ClassVar[int] = 1
+
+    def __init__(self, spark: SparkSession, output: str, buckets: int | None = None):
+        super().__init__(spark, output)
+        settings = Folder(spark, f"{self.folder}/settings")
+        if not settings.glob("buckets=*"):
+            settings.mark(f"buckets={buckets or self.default_buckets}")
+        self.buckets = int(settings.glob("buckets=*")[0].removeprefix("buckets="))
+        if buckets not in (None, self.buckets):
+            raise ValueError(f"{self.folder} was made with {self.buckets} buckets, not {buckets}")
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add the bucket of each row's student."""
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*STUDENT), self.buckets).cast("int"))
+
+
+class UnitJob(BucketedJob):
+    """A job whose results, in the table ``results``, each follow from the rows of one ``unit``."""
+
+    results: ClassVar[str]
+    schema: ClassVar[str]
+    unit: ClassVar[Sequence[str]]
+
+    @abstractmethod
+    def remember(self, batch: DataFrame) -> DataFrame:
+        """What the history needs of a batch."""
+
+    @abstractmethod
+    def compute(self, history: DataFrame) -> DataFrame:
+        """The results of whole units."""
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        return keep_current(
+            stream,
+            self.folder,
+            self._table(),
+            unit=[BUCKET, *self.unit],
+            remember=lambda batch: self.with_bucket(self.remember(batch)),
+            compute=lambda history: self.with_bucket(self.compute(history.drop(BUCKET))),
+            interval=interval,
+        )
+
+    def read(self) -> DataFrame:
+        return self._table().read().drop(BUCKET)
+
+    def _table(self) -> StoredTable:
+        partition_by = ["week_no", BUCKET] if "week_no" in self.unit else [BUCKET]
+        schema = f"{self.schema}, {BUCKET} int"
+        return StoredTable(self.spark, self.folder, self.results, schema, partition_by)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hintlens.functions.marks import FLAGS
 from hintlens.operators.events import events
-from hintlens.operators.skew import lookup_join
+from hintlens.operators.skew import Lookup
 from hintlens.schema import EVENT_KEY
 from hintlens.session import is_local
 from hintlens.sources.stored import StoredTable
@@ -99,15 +99,55 @@ class BatchTable:
         """All rows, each with its ``batch_id``."""
         return self._table.read()
 
+
+class History:
+    """The rows of all batches so far, in as few runs as the number of batches has binary ones.
+
+    The run of level ``n`` holds ``2**n`` batches. A new batch takes the lowest free level and all
+    runs below it along, as a carry does in counting. Those runs stay until later batches write over
+    them, so a batch can be replayed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, by: Sequence[str]):
+        self._partition_by = list(by)
+        schema = f"{schema}, batch_id bigint, level int"
+        self._table = StoredTable(spark, folder, name, schema, [*by, "level"])
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch, or replace it if it is the latest."""
+        level = _levels(batch_id)[0]
+        rows = rows.withColumn("batch_id", F.lit(batch_id))
+        if level:
+            carried = self.read(batch_id - 1).where(F.col("level") < level)
+            rows = rows.unionByName(carried.drop("level"))
+        self._table.overwrite(rows.withColumn("level", F.lit(level)))
+
+    def read(self, batch_id: int) -> DataFrame:
+        """The rows up to the latest batch, ``batch_id``, each with its own ``batch_id``."""
+        runs = (
+            f"level = {level} AND batch_id >= {(batch_id + 1) >> (level + 1) << (level + 1)}"
+            for level in _levels(batch_id)
+        )
+        return self._table.read().where(" OR ".join(runs))
+
+    def latest(self, batch_id: int) -> DataFrame:
+        """The rows of the latest batch."""
+        return self._table.read().where(f"level = {_levels(batch_id)[0]} AND batch_id = {batch_id}")
+
     def affected(self, batch_id: int, unit: Sequence[str]) -> DataFrame:
-        """All rows so far of the units that have rows in a batch. Other partitions aren't read."""
-        rows = self.read()
+        """All rows of the units that the latest batch touches. Other partitions aren't read."""
+        rows = self.read(batch_id).drop("level")
         if batch_id == 0:
             return rows
-        batch = rows.where(F.col("batch_id") == batch_id)
-        partitions = [row[0] for row in batch.select(self._partition).distinct().collect()]
-        nearby = rows.where(F.col(self._partition).isin(partitions))
-        return lookup_join(nearby, batch.select(*unit).distinct(), unit, "left_semi")
+        touched = Lookup(self.latest(batch_id).select(*unit).distinct(), unit)
+        partition = F.concat_ws("/", *self._partition_by)
+        partitions = [row[0] for row in touched.table.select(partition).distinct().collect()]
+        return touched.join_to(rows.where(partition.isin(partitions)), "left_semi")
+
+
+def _levels(batch_id: int) -> list[int]:
+    """The levels in use once a batch has been added, lowest first."""
+    return [level for level in range((batch_id + 1).bit_length()) if (batch_id + 1) >> level & 1]
 
 
 def keep_current(
@@ -124,16 +164,15 @@ def keep_current(
     Each batch is reduced by ``remember`` and added to a history. Only the units that it touches are
     computed again, and their rows in ``results`` are replaced or withdrawn. The history is a table
     rather than per-key state, so a huge unit is spread over tasks just as in a batch job.
-    ``unit`` must include the column that ``results`` is partitioned by.
+    ``unit`` must include the columns that ``results`` is partitioned by.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = remember(batch)
-        history = BatchTable(
-            results.spark, folder, "history", rows.schema.toDDL(), results.partition_by[0]
-        )
-        history.append(rows, batch_id)
+        schema = rows.schema.toDDL()
+        history = History(results.spark, folder, "history", schema, results.partition_by)
+        history.add(rows, batch_id)
         current = compute(history.affected(batch_id, unit).drop("batch_id"))
-        results.upsert(current, unit, touched=history.read().where(F.col("batch_id") == batch_id))
+        results.upsert(current, unit, touched=history.latest(batch_id))
 
     return start_job(stream, folder, on_batch, interval)

@@ -1,109 +1,70 @@
 """Follows individual students while events arrive: sessions, struggles and what hints led to."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hintlens.functions.marks import CORRECT_TRY
 from hintlens.operators import activity, hints
 from hintlens.operators.events import flag_rows
 from hintlens.schema import EPISODE, EPISODE_SCHEMA, LOG_COLUMNS, STUDENT, STUDENT_SCHEMA
-from hintlens.sources.stored import StoredTable
-from hintlens.streaming.base import StreamJob
-from hintlens.streaming.runner import distinct_events, keep_current
+from hintlens.streaming.base import UnitJob
+from hintlens.streaming.runner import distinct_events
 
-# Sessions span homework weeks, so their tables are partitioned by a hash of the student instead.
-STUDENT_BUCKETS = 16
 
-
-def _hints_and_successes(log: DataFrame) -> DataFrame:
-    return flag_rows(log).where(f"is_hint OR {CORRECT_TRY}").select(*LOG_COLUMNS)
-
-
-def _with_bucket(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("student_bucket", F.pmod(F.hash(*STUDENT), STUDENT_BUCKETS))
-
-
-class WorkSessions(StreamJob):
+class WorkSessions(UnitJob):
     """Each student's work sessions, open ones too. A late event can join two into one."""
 
     name = "work_sessions"
-
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        schema = (
-            f"{STUDENT_SCHEMA}, session_start timestamp_ntz, session_end timestamp_ntz, "
-            "events bigint, hints bigint, correct_tries bigint, questions bigint, "
-            "student_bucket int"
-        )
-        self._sessions = StoredTable(spark, self.folder, "sessions", schema, ["student_bucket"])
+    results = "sessions"
+    schema = (
+        f"{STUDENT_SCHEMA}, session_start timestamp_ntz, session_end timestamp_ntz, "
+        "events bigint, hints bigint, correct_tries bigint, questions bigint"
+    )
+    unit = STUDENT
+    # Sessions span homework weeks, so buckets are the only partitions.
+    default_buckets = 16
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return keep_current(
-            distinct_events(stream),
-            self.folder,
-            self._sessions,
-            unit=["student_bucket", *STUDENT],
-            remember=lambda new: _with_bucket(activity.work_spans(new)),
-            compute=lambda spans: _with_bucket(activity.work_sessions(spans)),
-            interval=interval,
-        )
+        return super().start(distinct_events(stream), interval)
 
-    def read(self) -> DataFrame:
-        return self._sessions.read().drop("student_bucket")
+    def remember(self, batch: DataFrame) -> DataFrame:
+        return activity.work_spans(batch)
 
+    def compute(self, history: DataFrame) -> DataFrame:
+        return activity.work_sessions(history)
 
-class StruggleAlerts(StreamJob):
+
+class StruggleAlerts(UnitJob):
     """Episodes in need of a hint. A late event can move or withdraw an alert."""
 
     name = "struggle_alerts"
+    results = "alerts"
+    schema = (
+        f"{EPISODE_SCHEMA}, alert_seq bigint, alert_ts timestamp_ntz, attempt string, "
+        "hinted_later boolean, solved_later boolean"
+    )
+    unit = EPISODE
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        schema = (
-            f"{EPISODE_SCHEMA}, alert_seq bigint, alert_ts timestamp_ntz, attempt string, "
-            "hinted_later boolean, solved_later boolean"
-        )
-        self._alerts = StoredTable(spark, self.folder, "alerts", schema, ["week_no"])
-
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return keep_current(
-            stream,
-            self.folder,
-            self._alerts,
-            unit=EPISODE,
-            remember=lambda log: hints.struggle_evidence(log).select(*LOG_COLUMNS),
-            compute=hints.struggle_alerts,
-            interval=interval,
-        )
+    def remember(self, batch: DataFrame) -> DataFrame:
+        return hints.struggle_evidence(batch).select(*LOG_COLUMNS)
 
-    def read(self) -> DataFrame:
-        return self._alerts.read()
+    def compute(self, history: DataFrame) -> DataFrame:
+        return hints.struggle_alerts(history)
 
 
-class HintFollowups(StreamJob):
+class HintFollowups(UnitJob):
     """Every hint, written as soon as it is shown and completed when a correct try follows."""
 
     name = "hint_followups"
-
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        schema = (
-            f"{EPISODE_SCHEMA}, seq bigint, hint_ts timestamp_ntz, hint_content string, "
-            "correct_seq bigint, wait_s bigint"
-        )
-        self._followups = StoredTable(spark, self.folder, "followups", schema, ["week_no"])
-
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return keep_current(
-            stream,
-            self.folder,
-            self._followups,
-            unit=EPISODE,
-            remember=_hints_and_successes,
-            compute=hints.hint_followups,
-            interval=interval,
-        )
-
-    def read(self) -> DataFrame:
-        return self._followups.read()
+    results = "followups"
+    schema = (
+        f"{EPISODE_SCHEMA}, seq bigint, hint_ts timestamp_ntz, hint_content string, "
+        "correct_seq bigint, wait_s bigint"
+    )
+    unit = EPISODE
+
+    def remember(self, batch: DataFrame) -> DataFrame:
+        return flag_rows(batch).where(f"is_hint OR {CORRECT_TRY}").select(*LOG_COLUMNS)
+
+    def compute(self, history: DataFrame) -> DataFrame:
+        return hints.hint_followups(history)

@@ -8,8 +8,8 @@ from hintlens.operators import attempts, durations
 from hintlens.operators.milestones import deciding_events
 from hintlens.schema import EPISODE, LOG_SCHEMA, STUDENT_PROBLEM, STUDENT_SCHEMA
 from hintlens.sources.stored import StoredTable
-from hintlens.streaming.base import StreamJob
-from hintlens.streaming.runner import BatchTable, keep_current, start_job
+from hintlens.streaming.base import BUCKET, BucketedJob, UnitJob
+from hintlens.streaming.runner import History, start_job
 
 _TOTALS_SCHEMA = "week_no int, hinted boolean, episodes bigint, attempts bigint"
 
@@ -21,7 +21,7 @@ def _weekly_totals(log: DataFrame, sign: int) -> DataFrame:
     )
 
 
-class AttemptsStudy(StreamJob):
+class AttemptsStudy(BucketedJob):
     """The attempts study per week and cohort.
 
     A late event can move an episode's anchor, so the episodes that a batch touches are counted
@@ -30,10 +30,11 @@ class AttemptsStudy(StreamJob):
 
     name = "attempts_study"
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self._history = BatchTable(spark, self.folder, "history", LOG_SCHEMA, "week_no")
-        self._differences = BatchTable(spark, self.folder, "differences", _TOTALS_SCHEMA, "week_no")
+    def __init__(self, spark: SparkSession, output: str, buckets: int | None = None):
+        super().__init__(spark, output, buckets)
+        schema = f"{LOG_SCHEMA}, {BUCKET} int"
+        self._history = History(spark, self.folder, "history", schema, ["week_no", BUCKET])
+        self._differences = History(spark, self.folder, "differences", _TOTALS_SCHEMA, [])
         self._summary = StoredTable(
             spark, self.folder, "summary", f"{_TOTALS_SCHEMA}, mean_attempts double", ["week_no"]
         )
@@ -44,14 +45,14 @@ class AttemptsStudy(StreamJob):
         return start_job(timed, self.folder, self._count, interval)
 
     def _count(self, batch: DataFrame, batch_id: int) -> None:
-        self._history.append(batch, batch_id)
-        affected = self._history.affected(batch_id, EPISODE)
+        self._history.add(self.with_bucket(batch), batch_id)
+        affected = self._history.affected(batch_id, [BUCKET, *EPISODE])
         difference = _weekly_totals(affected, +1)
         if batch_id > 0:
             withdrawn = _weekly_totals(affected.where(F.col("batch_id") < batch_id), -1)
             difference = difference.unionByName(withdrawn)
-        self._differences.append(difference, batch_id)
-        so_far = self._differences.read()
+        self._differences.add(difference, batch_id)
+        so_far = self._differences.read(batch_id)
         weeks = self._summary.partitions_of(so_far)
         self._summary.overwrite(attempts.combine_summaries(so_far, ["week_no"]), weeks)
 
@@ -59,32 +60,22 @@ class AttemptsStudy(StreamJob):
         return self._summary.read()
 
 
-class TimeStudy(StreamJob):
+class TimeStudy(UnitJob):
     """Each student's time-to-correct outcome per problem.
 
     A batch leaves at most four events per episode in the history: those that could decide it.
     """
 
     name = "time_study"
+    results = "outcomes"
+    schema = (
+        f"{STUDENT_SCHEMA}, week_no int, problem_no int, hinted boolean, "
+        "anchor_ts timestamp_ntz, correct_ts timestamp_ntz, duration_s bigint"
+    )
+    unit = STUDENT_PROBLEM
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        schema = (
-            f"{STUDENT_SCHEMA}, week_no int, problem_no int, hinted boolean, "
-            "anchor_ts timestamp_ntz, correct_ts timestamp_ntz, duration_s bigint"
-        )
-        self._outcomes = StoredTable(spark, self.folder, "outcomes", schema, ["week_no"])
-
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return keep_current(
-            stream,
-            self.folder,
-            self._outcomes,
-            unit=STUDENT_PROBLEM,
-            remember=deciding_events,
-            compute=lambda log: durations.student_outcomes(log, STUDENT_PROBLEM),
-            interval=interval,
-        )
+    def remember(self, batch: DataFrame) -> DataFrame:
+        return deciding_events(batch)
 
-    def read(self) -> DataFrame:
-        return self._outcomes.read()
+    def compute(self, history: DataFrame) -> DataFrame:
+        return durations.student_outcomes(history, STUDENT_PROBLEM)

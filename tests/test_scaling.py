@@ -5,11 +5,13 @@ import io
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hintlens.operators import events, hints, lookalikes, sharing, sketches, skew, transitions
+from hintlens.operators.answers import cluster_answers
 from hintlens.plans import answers, attempts, durations, effects
 from hintlens.sources.tables import read_table
 from hintlens.streaming.runner import thin_copies
@@ -67,14 +69,16 @@ def test_bounded_ranks_are_cut_before_the_shuffle(spark, small_data):
 
 
 @pytest.mark.parametrize("descending", [False, True])
-@pytest.mark.parametrize("blocks", [[], ["tens"]], ids=["counted off", "given"])
-def test_split_window_equals_a_plain_window(spark, crowded, descending, blocks):
+@pytest.mark.parametrize("cut", ["counted off", "given", "outlined"])
+def test_split_window_equals_a_plain_window(spark, crowded, descending, cut):
+    blocks = ["tens"] if cut == "given" else []
     rows = spark.range(-300, 300).selectExpr(
         *("id", "floor(id / 10) AS tens", "IF(id % 3 = 0, 0, pmod(hash(id), 40)) AS key"),
         "pmod(hash(id, 1), 15) = 0 AS rare",
     )
     split = skew.SplitWindow(["key"], ["id"], blocks, descending).scan(
         rows,
+        outline=rows.where("id % 2 = 0") if cut == "outlined" else None,
         before=skew.count_before("rare"),
         size=skew.count_in_group(),
         previous=skew.last_before("id", "rare"),
@@ -90,6 +94,32 @@ def test_split_window_equals_a_plain_window(spark, crowded, descending, blocks):
     assert_same_rows(split, rows.withColumns(plain))
 
 
+@pytest.mark.parametrize(
+    ("operator", "table"),
+    [(events.student_timeline, "attempt_log"), (cluster_answers, "submissions")],
+)
+def test_wide_rows_are_shuffled_twice_and_never_checkpointed(spark, small_data, operator, table):
+    with settings(spark, AS_IF_LARGE):
+        result = operator(read_table(spark, small_data, table))
+        plan = plan_of(result)
+        result.collect()
+    planned = re.findall(r"\) Exchange\nInput .*attempt#", plan)
+    reused = re.findall(r"\) ReusedExchange .*\nOutput .*attempt#", plan_of(result))
+    assert len(planned) - len(reused) == 2
+    assert not re.search(r"Scan ExistingRDD.*\nOutput .*\bts#", plan)
+
+
+def test_searches_that_do_not_settle_fail(spark, monkeypatch):
+    monkeypatch.setattr(transitions, "DENSE_SIGNATURES", 0)
+    monkeypatch.setattr(transitions, "MAX_SWEEPS", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        transitions._absorb(np.array([0, 1]), np.array([1, 0]), np.full(2, 0.9), np.ones((2, 2)))
+    monkeypatch.setattr(lookalikes, "MAX_DOUBLINGS", 1)
+    monkeypatch.setattr(lookalikes, "SETTLED_SHARE", -1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        lookalikes.nearest_texts(one_episode(spark, 1).withColumnRenamed("attempt", "attempt_text"))
+
+
 def test_split_window_shares_one_shuffle_between_its_two_readers(spark, small_data, crowded):
     with settings(spark, AS_IF_LARGE):
         result = effects.hint_timing_effect(spark, small_data)

@@ -1,13 +1,19 @@
 """Batch cuts, arrival order, repeats and restarts don't change what a streaming job stores."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from hintlens.operators.answers import cluster_sizes
 from hintlens.plans import streams_sql
+from hintlens.schema import EVENT_KEY
 from hintlens.sources.stored import StoredTable
 from hintlens.sources.tables import stream_table
 from hintlens.streaming.counts import ClusterSizes, ProblemActivity
 from hintlens.streaming.ingest import LogIngest
+from hintlens.streaming.runner import History, distinct_events
 from hintlens.streaming.students import HintFollowups, StruggleAlerts, WorkSessions
 from hintlens.streaming.studies import AttemptsStudy, TimeStudy
 from tests import samples
@@ -65,6 +71,46 @@ def test_job_survives_shuffled_batches_and_a_crash(
         assert_same_rows(stored, run_sql(awkward_data, STATEMENTS[kind]))
 
 
+def test_small_batch_after_many_reads_and_rewrites_few_files(spark, tmp_path, monkeypatch):
+    def files_of(history, batch_id, unit):
+        rows = affected(history, batch_id, unit)
+        read.append(set(tuples(rows.select(F.input_file_name()))))
+        return rows
+
+    def arrive(batch: int, students: range):
+        rows = [row for n in students for row in samples.episode(n, "W0 C9", (1, 1, batch))]
+        samples.write_table(tmp_path / "inbox" / f"{batch}.parquet", job.source, rows)
+
+    def catch_up() -> set:
+        job.start(stream_table(spark, str(tmp_path / "inbox"), job.source, 1)).awaitTermination()
+        return set(tmp_path.glob("job/**/*.parquet"))
+
+    job, read, affected = TimeStudy(spark, str(tmp_path / "job"), buckets=6), [], History.affected
+    for batch in range(10):
+        arrive(batch, range(30))
+    before = catch_up()
+    arrive(10, range(1))
+    monkeypatch.setattr(History, "affected", files_of)
+    after = catch_up()
+    assert len(before) <= 6 * 5 and list(map(len, read)) == [3]
+    assert len(after - before) == 2 and len(before - after) <= 2
+    assert job.read().count() == 30
+
+
+def test_number_of_buckets_is_stored_with_the_tables(spark, tmp_path):
+    WorkSessions(spark, str(tmp_path), buckets=5)
+    assert WorkSessions(spark, str(tmp_path)).buckets == 5
+    with pytest.raises(ValueError, match="5 buckets"):
+        WorkSessions(spark, str(tmp_path), buckets=6)
+
+
+def test_deduplication_remembers_only_keys(spark, awkward_data):
+    log, submissions = (stream_table(spark, awkward_data, t) for t in ("attempt_log", "submissions"))
+    for stream, key in (distinct_events(log), EVENT_KEY), (cluster_sizes(submissions), ["submission_id"]):
+        plan = stream._jdf.queryExecution().analyzed().toString()
+        assert set(re.findall(r"(\w+)#", re.search("Deduplicate .*", plan)[0])) == set(key)
+
+
 def test_late_hint_moves_an_episode_to_the_other_cohort(spark, tmp_path, deliver):
     job = AttemptsStudy(spark, str(tmp_path))
     wrong, hint, correct = samples.episode(1, "W0 H5 C9")
