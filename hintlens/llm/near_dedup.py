@@ -7,22 +7,22 @@ See Christiani, Pagh and Sivertsen (2018), "Scalable and Robust Set Similarity J
    Crowded nodes branch again. Similar documents tend to share a path, and independent trees are
    added until a pair at the threshold meets in some leaf with the wanted chance.
 3. Each leaf is compared exhaustively on the tokens and yields groups of likely duplicates.
-4. Groups that overlap are pooled, so that a full set is fetched about once and not once per tree.
-   All their pairs are then confirmed on full sets, and only a spanning forest leaves the task.
+4. Groups that overlap are pooled, so that a text is fetched about once and not once per tree. Their
+   pairs are confirmed on full sets, block against block, and only a spanning forest leaves the task.
 5. The confirmed links are closed into components.
 
-No step emits all pairs of a group, and every leaf and batch of sets has a bounded load.
+No step emits all pairs of a group, and every leaf and block has a bounded load.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
 from hintlens.functions.columns import named
@@ -31,6 +31,7 @@ from hintlens.llm.batches import (
     map_texts,
     offsets_of,
     raw_bytes,
+    readable,
     struct_array,
     whole_groups,
 )
@@ -55,6 +56,8 @@ MAX_BLOCKS = 32
 
 _SLICE_BYTES = 1 << 20
 _SKETCH = "n_shingles BIGINT, digest BINARY, tokens ARRAY<INT>, sketch BINARY"
+_BLOCK = pa.struct(dict.fromkeys(["ids", "sizes", "shingles", "holders"], pa.binary()))
+_LINKS = pa.list_(pa.struct({"one": pa.int64(), "other": pa.int64()}))
 
 
 def near_duplicate_classes(
@@ -87,8 +90,9 @@ def near_duplicate_classes(
     distinct = materialize(distinct.drop("row", "digest").withColumn("load", load))
 
     leaves = _leaves(distinct, percent / 100, trees_for(percent / 100, recall), seed)
-    batches = _batches(_likely_groups(leaves, distinct, percent / 100))
-    components = connected_components(_confirmed_links(batches, distinct, docs, percent, width))
+    seats = _seats(_likely_groups(leaves, distinct, percent / 100))
+    blocks = _blocks(seats.join(distinct.select("doc_id", "text_hash"), "doc_id"), docs, width)
+    components = connected_components(_confirmed_links(blocks, percent))
 
     members = members.withColumn("node", F.coalesce("first", "doc_id"))
     component = F.coalesce("component", "node")
@@ -217,74 +221,88 @@ def _compare_leaves(batches: Iterator[pa.RecordBatch], agreeing: float) -> Itera
         yield members.filter(np.bincount(root)[root] > 1)
 
 
-def _batches(groups: DataFrame) -> DataFrame:
-    """``batch`` and ``doc_id``, such that any two members of a group share a batch of bounded load.
+def _seats(groups: DataFrame) -> DataFrame:
+    """``doc_id``, its ``pool``, its ``block`` of bounded load there, and the pool's ``blocks``.
 
-    A group joins the pool of the least document that its root is grouped with anywhere. A batch is
-    two blocks of a pool. In a pool of so many blocks that this would copy each set too often, a
-    batch is one group, with the pool's own document as a hub that all its groups share.
+    A group joins the pool of the least document that its root is grouped with anywhere. A pool of
+    too many blocks to compare falls back into its groups, each of which is one block, with the
+    pool's own document as a hub that they all share. Either way no group is torn apart.
     """
     lowest = groups.groupBy("doc_id").agg(F.min("root")).toDF("root", "pool")
     groups = materialize(groups.join(materialize(lowest), "root"))
     members = groups.select("pool", "doc_id", "load").distinct()
     sizes = members.groupBy("pool").agg(F.ceil(2 * F.sum("load") / LEAF_LOAD).alias("blocks"))
-    groups = groups.join(materialize(sizes), "pool")
+    whole = f"blocks <= {MAX_BLOCKS}"
+    seat = named(
+        doc_id=f"explode(IF({whole}, array(doc_id), array(doc_id, pool)))",
+        pool=f"struct(pool, IF({whole}, NULL, xxhash64(leaf, root)) AS part)",
+        block=f"IF({whole}, pmod(xxhash64(doc_id), blocks), 0)",
+        blocks=f"IF({whole}, blocks, 1)",
+    )
+    return groups.join(materialize(sizes), "pool").select(*seat).distinct()
 
-    seat = "named_struct('batch', {}, 'doc_id', {})".format
-    in_blocks = f"""transform(
-        filter(sequence(0, blocks - 1), other -> other != block OR blocks = 1),
-        other -> {seat("xxhash64(pool, least(block, other), greatest(block, other))", "doc_id")})"""
-    in_group = f"transform(array(doc_id, pool), id -> {seat('xxhash64(leaf, root)', 'id')})"
-    seats = F.inline(F.expr(f"IF(blocks <= {MAX_BLOCKS}, {in_blocks}, {in_group})"))
-    blocked = groups.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    return materialize(blocked.select(seats).distinct())
 
+def _blocks(seats: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """A row per block, with the full ``sets`` of its documents."""
 
-def _confirmed_links(
-    batches: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, width: int
-) -> DataFrame:
-    def full_sets(texts: pa.Array) -> pa.Array:
-        found = shingle_sets(texts.cast(pa.large_binary()).to_pylist(), width)
-        sizes = np.fromiter(map(len, found), np.int64)
-        return binary_array(np.concatenate([np.zeros(0, np.uint64), *found]), offsets_of(sizes))
+    def encode(texts: pa.Array, ids: pa.Array) -> pa.Array:
+        pairs = zip(texts.cast(pa.list_(pa.large_binary())), ids)
+        encoded = (_encode(own.as_py(), shingle_sets(some.as_py(), width)) for some, own in pairs)
+        return pa.array(encoded, _BLOCK)
 
     key = ["doc_id", "text_hash"]
-    wanted = sets.select(*key).join(batches.select("doc_id").distinct(), "doc_id", "left_semi")
-    texts = lookup_join(docs, wanted, key, "left_semi").dropDuplicates(["doc_id"])
-    shingles = map_texts("text", lambda: full_sets, "BINARY", _SLICE_BYTES)
-    fetched = materialize(texts.select("doc_id", shingles.alias("shingles")))
-    rows = batches.join(fetched, "doc_id").repartition("batch")
-    confirm = partial(_confirm_batches, percent=percent)
-    return rows.sortWithinPartitions("batch", "doc_id").mapInArrow(confirm, "one LONG, other LONG")
-
-
-def _confirm_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for rows in whole_groups(batches, "batch"):
-        data, offsets = raw_bytes(rows["shingles"])
-        shingles, offsets = data.view(np.uint64), offsets // 8
-        _, counts = np.unique(rows["batch"].to_numpy(), return_counts=True)
-        root = np.arange(len(rows))
-        for first, end in pairwise(offsets_of(counts).tolist()):
-            sizes = np.diff(offsets[first : end + 1])
-            shared = _intersections(shingles[offsets[first] : offsets[end]], sizes)
-            linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
-            root[first:end] = first + local_components(end - first, *np.nonzero(linked))
-        ids = rows["doc_id"].to_numpy()
-        yield pa.record_batch({"one": ids, "other": ids[root]}).filter(ids != ids[root])
-
-
-def _intersections(shingles: np.ndarray, sizes: np.ndarray, step: int = 8192) -> np.ndarray:
-    """How many shingles any two different sets share, for sets of ``sizes`` laid end to end."""
-    order = np.argsort(shingles, kind="stable")
-    owner = np.repeat(np.arange(len(sizes)), sizes)[order]
-    fresh = np.diff(shingles[order]) != 0
-    begins, ends = np.append(True, fresh), np.append(fresh, True)
-    common = ~(begins & ends)
-    owner, column = owner[common], np.cumsum(begins[common]) - 1
-
-    shared = np.zeros((len(sizes), len(sizes)), np.int64)
-    for first, end in pairwise(offsets_of(np.bincount(column // step)).tolist()):
-        holds = np.zeros((len(sizes), column[end - 1] % step + 1), np.float32)
-        holds[owner[first:end], column[first:end] % step] = 1
-        shared += (holds @ holds.T).astype(np.int64)
-    return shared
+    seats = materialize(seats)
+    texts = lookup_join(docs, seats.select(*key).distinct(), key, "left_semi")
+    texts = materialize(texts.dropDuplicates(["doc_id"]).select("doc_id", "text"))
+    members = F.collect_list(F.struct("doc_id", readable("text").alias("text"))).alias("members")
+    blocks = seats.join(texts, "doc_id").groupBy("pool", "block", "blocks").agg(members)
+    sets = F.arrow_udf(encode, from_arrow_type(_BLOCK))("members.text", "members.doc_id")
+    return blocks.withColumn("sets", sets).drop("members")
+
+
+def _encode(ids: list[int], sets: list[np.ndarray]) -> tuple[bytes, ...]:
+    """Near copies share most shingles, so a block holds each once, with a bit for each holder."""
+    sizes = np.fromiter(map(len, sets), np.int64)
+    shingles, rows = np.unique(np.concatenate(sets), return_inverse=True)
+    holders = np.zeros((len(shingles), math.ceil(len(sets) / 8)), np.uint8)
+    for member, own in enumerate(np.split(rows, offsets_of(sizes)[1:-1])):
+        holders[own, member // 8] |= 0x80 >> member % 8
+    return tuple(each.tobytes() for each in (np.array(ids, np.int64), sizes, shingles, holders))
+
+
+def _confirmed_links(blocks: DataFrame, percent: int) -> DataFrame:
+    """Compare each block with itself and with every other block of its pool."""
+
+    def confirm(meetings: pa.Array) -> pa.Array:
+        pairs = (meeting.as_py() for meeting in meetings)
+        return pa.array((_spanning_links(pair[0], pair[-1], percent) for pair in pairs), _LINKS)
+
+    partners = blocks.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    meeting = "pool", F.least("block", "other"), F.greatest("block", "other")
+    met = partners.groupBy(*meeting).agg(F.collect_list("sets").alias("sets"))
+    return met.select(F.inline(F.arrow_udf(confirm, from_arrow_type(_LINKS))("sets")))
+
+
+def _spanning_links(one: dict, other: dict, percent: int, step: int = 8192) -> list[tuple]:
+    """A forest that connects what the links between the documents of two blocks connect."""
+    ids, sizes, shingles = (
+        [np.frombuffer(block[field], np.int64) for block in (one, other)]
+        for field in ("ids", "sizes", "shingles")
+    )
+    _, *common = np.intersect1d(*shingles, assume_unique=True, return_indices=True)
+    holders = [
+        np.frombuffer(block["holders"], np.uint8).reshape(len(own), -1)[rows]
+        for block, own, rows in zip((one, other), shingles, common)
+    ]
+    shared = np.zeros((len(ids[0]), len(ids[1])), np.int64)
+    for at in range(0, len(common[0]), step):
+        these, those = (
+            np.unpackbits(bits[at : at + step], axis=1, count=len(own)).astype(np.float32)
+            for bits, own in zip(holders, ids)
+        )
+        shared += (these.T @ those).astype(np.int64)
+
+    these, those = np.nonzero(100 * shared >= percent * (sizes[0][:, None] + sizes[1] - shared))
+    members, place = np.unique(np.concatenate(ids), return_inverse=True)
+    roots = members[local_components(len(members), place[these], place[len(ids[0]) + those])]
+    return [link for link in zip(members.tolist(), roots.tolist()) if link[0] != link[1]]
