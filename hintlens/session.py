@@ -1,6 +1,7 @@
 """Session defaults, and scratch space that outlives any one executor."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Mapping
 from urllib.parse import urlsplit
@@ -12,6 +13,9 @@ from hintlens.functions.columns import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Observed values come through Spark's listener queue, from which a busy cluster can drop them.
+OBSERVATION_WAIT_S = 10
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -70,5 +74,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
     """:func:`materialize`, and the values of the SQL ``aggregates``, taken during that write."""
-    observation = Observation()
-    return materialize(rows.observe(observation, *named(**aggregates))), observation.get
+    observation, columns = Observation(), named(**aggregates)
+    rows = materialize(rows.observe(observation, *columns))
+    deadline = time.monotonic() + OBSERVATION_WAIT_S
+    while time.monotonic() < deadline:
+        if observation._jo.future().isCompleted():
+            return rows, observation.get
+        time.sleep(0.002)
+    return rows, rows.agg(*columns).first().asDict()
