@@ -1,7 +1,8 @@
 """Finds the named queries, for the command line."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,11 +22,11 @@ from hintlens.plans import (
 TOPICS = (attempts, durations, events, logs, files, answers, effects, estimates, models, streams)
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
+def named_queries(topics: Sequence[ModuleType] = TOPICS) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the topic modules, by name."""
     return {
         name: member
-        for topic in TOPICS
+        for topic in topics
         for name, member in vars(topic).items()
         if inspect.isfunction(member)
         and member.__module__ == topic.__name__
