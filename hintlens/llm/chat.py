@@ -88,9 +88,9 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``, after one shuffle.
 
     The spans cover the escaped texts of the trained role, in code points from the part's start, end
-    excluded. Turns follow ``turn``, null last, and ties follow role and then text. Repeated rows are
-    repeated turns. A null role or text is empty, rows without ``conv_id`` are one conversation, and
-    no text is ever cut. An empty table gives no rows.
+    excluded. Turns follow ``turn``, null last, and ties follow role and then text. Repeated rows
+    are repeated turns. A null role or text is empty, rows without ``conv_id`` are one conversation,
+    and no text is ever cut. An empty table gives no rows.
     """
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(np.iinfo(np.int64).max))
     rows = turns.select(
@@ -141,7 +141,8 @@ def _assemble(parts: pa.ListArray, template: ChatTemplate) -> pa.StructArray:
     for column, segment in enumerate(segments):
         starts = offsets[column : -1 : len(segments)]
         output[ranges(starts, lengths[:, column])] = raw_bytes(segment)[0]
-    text = pa.LargeStringArray.from_buffers(len(parts), pa.py_buffer(offsets[first_segment]), buffer)
+    bounds = pa.py_buffer(offsets[first_segment])
+    text = pa.LargeStringArray.from_buffers(len(parts), bounds, buffer)
 
     chars = offsets_of(np.column_stack([pc.utf8_length(each) for each in segments]).ravel())
     places = chars[:-1].reshape(-1, len(segments))

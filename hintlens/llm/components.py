@@ -17,8 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     and hands its other links down to that neighbour, which shortens every chain by a constant
     factor. No neighbourhood is ever gathered, so a component may be of any size.
     """
-    ends = links.toDF("one", "other").where("one != other")
-    links = materialize(ends.select(*named(node="greatest(one, other)", target="least(one, other)")))
+    downward = named(node="greatest(one, other)", target="least(one, other)")
+    links = materialize(links.toDF("one", "other").where("one != other").select(*downward))
     for _ in range(MAX_PASSES):
         parents = materialize(links.groupBy("node").agg(F.min("target").alias("parent")))
         handed_down = links.join(parents, "node").where("target != parent")
@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def local_components(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each index below ``nodes``, the least that it reaches by links from ``one`` to ``other``."""
+    """For each index below ``nodes``, the least that links of ``one`` and ``other`` lead to."""
     least = np.arange(nodes)
     while len(one):
         np.minimum.at(least, np.maximum(one, other), np.minimum(one, other))

@@ -91,8 +91,8 @@ def _gather(docs: DataFrame, searches: Iterator[Column]) -> DataFrame:
         materialize(keyed.select(key, leaks.alias("leaks")).select(key, F.explode("leaks")))
         for leaks in searches
     ]
-    by_document = reduce(DataFrame.union, found).groupBy(key).agg(F.collect_set("col").alias("leaks"))
-    joined = lookup_join(keyed, by_document, [key], "left").drop(key)
+    by_document = reduce(DataFrame.union, found).groupBy(key).agg(F.collect_set("col"))
+    joined = lookup_join(keyed, by_document.toDF(key, "leaks"), [key], "left").drop(key)
     return joined.withColumn("leaks", F.sort_array(F.coalesce("leaks", F.array())))
 
 
@@ -105,12 +105,13 @@ class Shingles(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Shingles":
-        plain = (text.translate(_NO_PUNCTUATION) for text in texts.cast(pa.large_binary()).to_pylist())
-        words = Words.split(plain)
+        raw = texts.cast(pa.large_binary()).to_pylist()
+        words = Words.split(text.translate(_NO_PUNCTUATION) for text in raw)
         starts, counts = words.shingle_starts(SHINGLE_WORDS)
         letters = offsets_of(words.lengths())
         weights = letters[starts + SHINGLE_WORDS] - letters[starts]
-        return cls(window_hashes(words.hashes(), SHINGLE_WORDS)[starts], weights, offsets_of(counts))
+        hashes = window_hashes(words.hashes(), SHINGLE_WORDS)[starts]
+        return cls(hashes, weights, offsets_of(counts))
 
     def simhashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The fingerprint of each window, from running sums over the shingles in any of them."""
@@ -145,7 +146,7 @@ class HammingIndex:
         flips = np.arange(1 << BLOCK_BITS)
         self.flips = flips[np.bitwise_count(flips) <= radius // BLOCKS]
 
-    def within_radius(self, fingerprints: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    def within_radius(self, fingerprints: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
         """Pairs of a query's position and an indexed position, in order."""
         for first in range(0, len(fingerprints), _PROBED_AT_ONCE):
             some = slice(first, first + _PROBED_AT_ONCE)
@@ -196,7 +197,7 @@ class ItemIndex:
         return pa.array([list(found.values()) for found in leaks], _LEAKS)
 
     def _possible_windows(self, shingles: Shingles) -> np.ndarray:
-        """Rows of text, start, end and item size, for windows with enough weight of known shingles."""
+        """Rows of text, start, end and item size, for windows made mostly of known shingles."""
         suspects = np.flatnonzero(self.prefixes[shingles.hashes >> self.shift])
         suspect, entry = _lookup(self.known, shingles.hashes[suspects])
         positions, sizes = suspects[suspect], self.known_sizes[entry]

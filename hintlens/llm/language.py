@@ -56,7 +56,7 @@ class LanguageModel:
         if self.languages:
             by_word = self._word_scores(words)
             totals = np.array([np.bincount(text_of, each[codes], len(texts)) for each in by_word])
-            # Words of a text are not independent, so evidence grows only as the root of their count.
+            # Words of a text are not independent, so evidence grows as the root of their count.
             odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(n_words, 1)))
             best = np.where(n_words > 0, totals.argmax(axis=0), -1)
             score = np.where(n_words > 0, 1 / odds.sum(axis=0), 0.0)
@@ -82,7 +82,7 @@ class LanguageModel:
 def fit_languages(
     labelled: DataFrame, documents_per_language: int = 10_000, min_frequency: float = 1e-5
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang``. Rows whose ``lang`` is null, or without letters, add nothing.
+    """Learn from ``text`` and ``lang``. Rows without a language or a letter add nothing.
 
     Each language is fitted on a sample of about ``documents_per_language`` whole texts, drawn by a
     hash of ``doc_id`` and text, or on all its texts if it has fewer. It keeps the features that are

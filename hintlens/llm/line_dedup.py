@@ -29,9 +29,9 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 1
     """Every row of ``docs``, with repeated runs cut from ``text`` and counted in ``removed_lines``.
 
     A line goes if it lies in a substantial run that also starts earlier, in the order of ``doc_id``
-    (null first, ties by a hash of the text) and then of lines. By default, any repeat of whole lines
-    with over 50 words is substantial. Lines are compared by 64-bit hashes, without the blanks at
-    their ends; blank lines don't count, and stay or go with the line before them.
+    (null first, ties by a hash of the text) and then of lines. By default, any repeat of whole
+    lines with over 50 words is substantial. Lines are compared by 64-bit hashes, without the blanks
+    at their ends; blank lines don't count, and stay or go with the line before them.
 
     Null and empty texts stay as they are, and a text that loses all lines becomes empty. Rows with
     the same id and text are one document, and each gets that document's result.
@@ -63,7 +63,7 @@ def _substantial(first: str, lines: str, min_lines: int, min_chars: int) -> str:
 
 
 def _fingerprints(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """A row per selected line, with the hashes and lengths of the lines from ``origin`` around it."""
+    """A row per selected line, with the hashes and lengths of nearby lines from ``origin`` on."""
     reach = min_lines - 1
     enough = _substantial("i", "width", min_lines, min_chars)
     least = let(
@@ -82,7 +82,8 @@ def _fingerprints(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
         hashes="transform(trimmed, line -> xxhash64(line))",
         chars="transform(trimmed, line -> length(line))",
         # Only blank lines at the very top have no characters, and no run starts with them.
-        selected=f"array_distinct(array_compact(transform(chars, (c, i) -> IF(c > 0, {least}, NULL))))",
+        minima=f"transform(chars, (c, i) -> IF(c > 0, {least}, NULL))",
+        selected="array_distinct(array_compact(minima))",
     )
     texts = docs.select("doc_id", "text")
     keyed = texts.select(document_key().alias("document"), "text")

@@ -8,7 +8,8 @@ See Christiani, Pagh and Sivertsen (2018), "Scalable and Robust Set Similarity J
    added until a pair at the threshold meets in some leaf with the wanted chance.
 3. Each leaf is compared exhaustively on the tokens and yields groups of likely duplicates.
 4. Groups that overlap are pooled, so that a text is fetched about once and not once per tree. Their
-   pairs are confirmed on full sets, block against block, and only a spanning forest leaves the task.
+   pairs are confirmed on full sets, block against block, and only a spanning forest leaves the
+   task.
 5. The confirmed links are closed into components.
 
 No step emits all pairs of a group, and every leaf and block has a bounded load.
@@ -42,7 +43,7 @@ from hintlens.operators.skew import lookup_join
 from hintlens.session import materialize, materialize_measured
 
 TOKENS = 128
-TOKENS_PER_BRANCH = 2
+BRANCH_TOKENS = 2
 DEPTH = 3
 # Two documents are likely duplicates unless they agree on this many deviations too few tokens.
 SKETCH_DEVIATIONS = 4.5
@@ -116,7 +117,7 @@ def keep_representatives(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def trees_for(similarity: float, recall: float) -> int:
     """How many trees bring a pair of this similarity to the same deepest node at least once."""
-    together = similarity**TOKENS_PER_BRANCH
+    together = similarity**BRANCH_TOKENS
     extra, branches = math.modf(1 / together)
     survives = 1.0
     for _ in range(DEPTH - 1):
@@ -128,7 +129,7 @@ def trees_for(similarity: float, recall: float) -> int:
 
 def _sketch_documents(docs: DataFrame, width: int, seed: int) -> DataFrame:
     # Multiplying by an odd number permutes the 32-bit numbers.
-    permutations = np.random.default_rng(seed).integers(1 << 32, size=(TOKENS, 1), dtype=np.uint32) | 1
+    permutations = np.random.default_rng(seed).integers(0, 1 << 32, (TOKENS, 1), np.uint32) | 1
 
     def sketch(texts: pa.Array) -> pa.StructArray:
         sets = shingle_sets(texts.cast(pa.large_binary()).to_pylist(), width)
@@ -162,10 +163,8 @@ def _with_firsts(sketches: DataFrame) -> DataFrame:
 
 def _branch(rows: DataFrame, branches: Column) -> DataFrame:
     """Send each row from its ``node`` down ``branches`` branches, each on tokens of its own."""
-    selected = (
-        f"tokens[int(pmod(xxhash64(node, branch, {i}), {TOKENS}))]" for i in range(TOKENS_PER_BRANCH)
-    )
-    child = f"xxhash64(node, branch, {', '.join(selected)})"
+    selected = (f"int(pmod(xxhash64(node, branch, {i}), {TOKENS}))" for i in range(BRANCH_TOKENS))
+    child = f"xxhash64(node, branch, {', '.join(f'tokens[{token}]' for token in selected)})"
     rows = rows.withColumn("branches", branches)
     children = F.expr(f"transform(sequence(1, branches), branch -> {child})")
     return rows.select("doc_id", "load", F.explode(children).alias("node"))
@@ -174,7 +173,7 @@ def _branch(rows: DataFrame, branches: Column) -> DataFrame:
 def _leaves(sets: DataFrame, similarity: float, trees: int, seed: int) -> DataFrame:
     """``leaf`` and ``doc_id`` for the leaves of all trees, except those of a single document."""
     # With this many branches on average, a similar pair stays together on one of them.
-    extra, branches = math.modf(similarity**-TOKENS_PER_BRANCH)
+    extra, branches = math.modf(similarity**-BRANCH_TOKENS)
     fan_out = int(branches) + (F.pmod(F.xxhash64("node"), 1000) < 1000 * extra).cast("int")
     # A node still crowded at full depth is a mass of near copies. Each tree deals it out anew.
     leaf = F.expr(f"xxhash64(node, pmod(xxhash64(node, doc_id), ceil(total / {LEAF_LOAD})))")
@@ -195,7 +194,7 @@ def _leaves(sets: DataFrame, similarity: float, trees: int, seed: int) -> DataFr
 
 
 def _likely_groups(leaves: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The members of each group of likely duplicates, named by its ``leaf`` and least id ``root``."""
+    """The members of each group of likely duplicates, with its ``leaf`` and least id ``root``."""
     deviation = math.sqrt(TOKENS * similarity * (1 - similarity))
     compare = partial(_compare_leaves, agreeing=TOKENS * similarity - SKETCH_DEVIATIONS * deviation)
     rows = leaves.join(sets.select("doc_id", "load", "sketch"), "doc_id")

@@ -98,7 +98,7 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge weights, and the rising curve through ``knots`` and ``chances`` that calibrates them."""
+    """Ridge weights, and the curve through ``knots`` and ``chances`` that calibrates them."""
 
     features: FourierFeatures
     weights: np.ndarray
@@ -143,8 +143,8 @@ def fit_quality(
         **{f"mean{i}": f"coalesce(avg(statistics[{i}]), 0)" for i in columns},
         **{f"spread{i}": f"greatest(stddev_pop(statistics[{i}]), 0.02)" for i in columns},
     )
-    centre, spread = ([summary[f"{kind}{i}"] for i in columns] for kind in ("mean", "spread"))
-    features = FourierFeatures.draw(np.array(centre), bandwidth * np.array(spread), n_features, seed)
+    centre, spread = np.array([[summary[f"mean{i}"], summary[f"spread{i}"]] for i in columns]).T
+    features = FourierFeatures.draw(centre, bandwidth * spread, n_features, seed)
     if summary["rate"] is None:
         return QualityModel(features, np.zeros(features.size), np.zeros(1), np.ones(1))
 

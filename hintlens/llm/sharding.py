@@ -93,7 +93,8 @@ def _with_units(documents: DataFrame, heaviest: float) -> DataFrame:
     """Name the ``unit`` that moves as one: all equal texts, or one alone if they are too heavy."""
     documents = documents.withColumn("text_hash", F.col("document.text_hash"))
     weights = documents.groupBy("text_hash").agg(F.sum("size").alias("weight"))
-    marked = lookup_join(documents, weights.where(F.col("weight") > heaviest), ["text_hash"], "left")
+    heavy = weights.where(F.col("weight") > heaviest)
+    marked = lookup_join(documents, heavy, ["text_hash"], "left")
     member = F.when(F.col("weight").isNotNull(), F.col("document.doc_id"))
     return marked.withColumn("unit", F.struct("text_hash", member.alias("member")))
 
@@ -107,9 +108,9 @@ def _split(units: DataFrame, extents: dict[str, float]) -> DataFrame:
     widths = F.array(*((F.max(axis) - F.min(axis)) / whole for axis, whole in extents.items()))
     nodes = units.groupBy("shard").agg(F.sum("size").alias("weight"), widths.alias("widths"))
     along = f"array({', '.join(extents)})[int(array_position(widths, array_max(widths))) - 1]"
-    lined_up = lookup_join(units, nodes, ["shard"]).withColumn("along", F.expr(along)).drop("widths")
+    lined_up = lookup_join(units, nodes, ["shard"]).withColumn("along", F.expr(along))
     window = SplitWindow(["shard"], ["along", "unit"])
-    summed = window.scan(lined_up, below=Fold("sum", "size"))
+    summed = window.scan(lined_up.drop("widths"), below=Fold("sum", "size"))
 
     lower = "int(leaves DIV 2)"
     is_lower = f"below + size / 2 < weight * ({lower} / leaves)"

@@ -28,7 +28,7 @@ _MARKER = "committed"
 
 
 def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
-    """A row of ``COUNTS`` per row of ``docs`` and vocabulary. Null and empty texts have 0 tokens."""
+    """A row of ``COUNTS`` per row of ``docs`` and vocabulary. Null and empty texts count 0."""
     counts = [
         F.struct(F.lit(each.version).alias("tokenizer"), each.token_count("text").alias("tokens"))
         for each in vocabularies

@@ -11,6 +11,7 @@ from hintlens.llm.chat import ChatTemplate, digest_chats, format_chats
 from tests.llm import samples
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
+BRACKETS = ChatTemplate("[INST]", "[/INST]", "</s>", reserved=())
 
 
 def brute_force(rows: list[tuple]) -> dict:
@@ -47,17 +48,15 @@ def test_sample_conversations_take_one_shuffle(spark, medium_data):
     assert read_back(parts) == brute_force(samples.load(medium_data, "conversations"))
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[INST]", "[/INST]", "</s>", ())])
+@pytest.mark.parametrize("template", [ChatTemplate(), BRACKETS])
 def test_hostile_texts_nulls_ties_and_repeats(spark, template):
     rng = random.Random(0)
     bits = [*template.controls, "\\", "\\\\", "<", "[", "|", "/s>", "<\\/s>", "\n", "é😀", "\x00"]
     roles = ["user", "assistant", "assistant", "", None, template.separator]
-    rows = [
-        (rng.randrange(40), rng.randrange(-2, 5), rng.choice(roles), "".join(rng.choices(bits, k=n % 7)))
-        for n in range(400)
-    ]
-    rows += [*rows[:9], (None, None, None, None), (None, 3, "assistant", None), (1, None, "user", "")]
-    rows.append((2, 7, "assistant", "long " * 1_000_000))
+    texts = ["".join(rng.choices(bits, k=n % 7)) for n in range(400)]
+    rows = [(rng.randrange(40), rng.randrange(-2, 5), rng.choice(roles), text) for text in texts]
+    rows += [*rows[:9], (None, None, None, None), (None, 3, "assistant", None)]
+    rows += [(1, None, "user", ""), (2, 7, "assistant", "long " * 1_000_000)]
     parts = format_chats(samples.with_clashes(samples.table(spark, rows, TURNS)), template)
     assert read_back(parts, template) == brute_force(rows)
     for part in parts.collect():

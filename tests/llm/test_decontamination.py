@@ -44,8 +44,9 @@ def test_exact_edited_and_partial_passages(spark, monkeypatch, index_bytes):
         words = item.split()
         changed = [samples.edited(item, n, edits) for edits in range(3)]
         changed += [f'"{", ".join(words).upper()}"', " ".join(words[2:]), " ".join(words[:-12])]
-        texts += [f"{samples.prose(100 + n, 30)} {each} {samples.prose(200, n)}" for each in changed]
-        texts += [changed[-2], " ".join(words[: len(words) // 2]), " ".join(words[len(words) // 2 :])]
+        before, after, half = samples.prose(100 + n, 30), samples.prose(200, n), len(words) // 2
+        texts += [f"{before} {each} {after}" for each in changed]
+        texts += [changed[-2], " ".join(words[:half]), " ".join(words[half:])]
     docs = samples.table(spark, list(enumerate(texts)))
     rows = find_leaks(docs, samples.table(spark, items, BENCHMARK)).collect()
     assert len(rows) == len(texts) and 50 < sum(row.contaminated for row in rows) < 90

@@ -52,8 +52,8 @@ def test_cuts_go_along_the_widest_dimension(spark, tmp_path):
 def test_odd_rows(odd):
     rows = assign_shards(odd, 3).collect()
     assert Counter(row[:4] for row in rows) == Counter(set(samples.odd_documents()))
-    assert all(row.size == len((row.text or "").encode()) + 1 and row.unit == "mine" for row in rows)
-    assert len(weights_of(rows)) <= 3
+    assert all(row.size == len((row.text or "").encode()) + 1 for row in rows)
+    assert len(weights_of(rows)) <= 3 and {row.unit for row in rows} == {"mine"}
 
 
 def test_empty_table(empty):
