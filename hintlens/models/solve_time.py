@@ -16,7 +16,7 @@ from hintlens.models.features import (
     with_prediction,
 )
 from hintlens.operators.durations import UNDER_AN_HOUR, filter_duration
-from hintlens.operators.events import events, with_firsts
+from hintlens.operators.events import events_with_firsts
 from hintlens.schema import EPISODE, STUDENT
 from hintlens.session import materialize
 
@@ -47,7 +47,7 @@ def _described_outcomes(log: DataFrame) -> DataFrame:
         solved_already=f"correct_seq <= {anchor_seq}",
     )
     outcomes = (
-        with_firsts(events(log, "ts"), log, **firsts)
+        events_with_firsts(log, "ts", **firsts)
         .where(f"correct_ts IS NOT NULL AND seq <= {anchor_seq}")
         .groupBy(*EPISODE, "correct_ts", *episode)
         .agg(*named(steps="count(*) - 1", start_ts="min(ts)"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from hintlens.functions.columns import named
 from hintlens.functions.marks import CORRECT_TRY, GRADED_TRY
 from hintlens.models.features import STUDENT_HALF, GroupMeans, fit_chance, logit, with_prediction
-from hintlens.operators.events import events, with_firsts
+from hintlens.operators.events import events_with_firsts
 from hintlens.schema import EPISODE, QUESTION, STUDENT
 from hintlens.session import materialize
 
@@ -29,9 +29,9 @@ _FEATURES = [logit(f"{group}_{name}") for group in ("student", "question") for n
 
 def _retries(log: DataFrame) -> DataFrame:
     """Per episode with a graded try: its retries and successes with and without a hint."""
-    tries = with_firsts(
-        events(log, where=GRADED_TRY),
+    tries = events_with_firsts(
         log,
+        where=GRADED_TRY,
         opening_seq=("seq", GRADED_TRY),
         solved_seq=("seq", CORRECT_TRY),
         hint_seq=("seq", "is_hint"),

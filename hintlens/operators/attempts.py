@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
-from hintlens.operators.events import events, with_firsts
+from hintlens.operators.events import events_with_firsts
 from hintlens.operators.skew import lookup_join
 from hintlens.schema import EPISODE, LOG_COLUMNS, PROBLEM, QUESTION, STUDENT
 from hintlens.scope import ATTEMPTS_STUDY_SCOPE, Scope, select_scope, tag_scopes
@@ -26,9 +26,9 @@ _IS_ATTEMPT = "anchor_ts <= ts AND ts <= correct_ts AND (is_try OR NOT hinted)"
 
 def _anchored_events(log: DataFrame, *columns: str) -> DataFrame:
     """Events with their episode's cohort, anchor time, first correct time and first hint."""
-    return with_firsts(
-        events(log, "ts", "is_try", *columns),
+    return events_with_firsts(
         log,
+        *("ts", "is_try", *columns),
         hint=("struct(score AS content)", "is_hint"),
         hint_ts=("ts", "is_hint"),
         wrong_ts=("ts", "is_wrong"),

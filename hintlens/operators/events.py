@@ -60,11 +60,14 @@ def scan_episodes(rows: DataFrame, backward: bool = False, **folds: Fold) -> Dat
     return window.scan(with_stretch(rows), **folds).drop("stretch")
 
 
-def with_firsts(rows: DataFrame, log: DataFrame, **firsts: tuple[str, str]) -> DataFrame:
-    """Give event ``rows`` values from the first events of their episode in ``log``.
+def events_with_firsts(
+    log: DataFrame, *columns: str, where: str = "true", **firsts: tuple[str, str]
+) -> DataFrame:
+    """The :func:`events`, with values from the first events of their episode in the whole log.
 
     ``hint_ts=("ts", "is_hint")`` adds the time of the first hint. The values are found per slice,
-    settled among an episode's slices, and joined back by slice.
+    settled among an episode's slices, and joined back by slice. A slice's events travel as one set,
+    so a single shuffle both drops the copies and serves the join.
     """
     in_slice, in_episode = {}, {}
     for name, (value, condition) in firsts.items():
@@ -72,7 +75,10 @@ def with_firsts(rows: DataFrame, log: DataFrame, **firsts: tuple[str, str]) -> D
         in_slice[f"{name}_at"] = f"min(IF({condition}, seq, NULL))"
         in_episode[name] = f"min_by({name}, {name}_at) OVER (PARTITION BY {', '.join(EPISODE)})"
     slices = with_slice(flag_rows(log)).groupBy(*SLICE).agg(*named(**in_slice))
-    return with_slice(rows).join(slices.select(*SLICE, *named(**in_episode)), SLICE).drop("slice")
+    distinct = F.collect_set(F.struct("seq", *columns)).alias("events")
+    sets = with_slice(flag_rows(log).where(where)).groupBy(*SLICE).agg(distinct)
+    joined = sets.join(slices.select(*SLICE, *named(**in_episode)), SLICE)
+    return joined.select(*EPISODE, F.inline("events"), *firsts)
 
 
 def classify_events(log: DataFrame) -> DataFrame:
@@ -123,7 +129,7 @@ def rebase_events(log: DataFrame, *columns: str, origin: str = times.ORIGIN) ->
     The first stored event falls on ``origin``. It need not be the earliest, so offsets can be
     negative.
     """
-    based = with_firsts(events(log, "ts", *columns), log, base_ts=("ts", "true"))
+    based = events_with_firsts(log, "ts", *columns, base_ts=("ts", "true"))
     offsets = based.select(
         *EVENT_KEY, *columns, times.elapsed_seconds("base_ts", "ts").alias("offset_s")
     )

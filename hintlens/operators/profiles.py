@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hintlens.functions.columns import named
 from hintlens.functions.marks import CORRECT_TRY, GRADED_TRY
 from hintlens.functions.times import elapsed_seconds
-from hintlens.operators.events import events, flag_rows, with_firsts
+from hintlens.operators.events import events_with_firsts, flag_rows
 from hintlens.schema import EPISODE, QUESTION, STUDENT
 
 # Shares of a group of episodes, as aggregates over the columns of `episode_results`.
@@ -37,9 +37,9 @@ def question_difficulty(log: DataFrame) -> DataFrame:
 
     The exact median keeps one counter per distinct number of tries, not the episodes themselves.
     """
-    tries = with_firsts(
-        events(log, where=GRADED_TRY),
+    tries = events_with_firsts(
         log,
+        where=GRADED_TRY,
         solved_seq=("seq", CORRECT_TRY),
         hint_seq=("seq", "is_hint"),
     )

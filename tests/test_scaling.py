@@ -57,6 +57,14 @@ def test_studies_read_only_their_scope_and_stay_in_the_jvm(spark, small_data, st
         assert unwanted not in plan
 
 
+def test_attempts_study_shuffles_its_events_once(spark, small_data):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(attempts.attempts_per_episode(spark, small_data))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert len(shuffled) == 5 and plan.count("partial_collect_set") == 1
+    assert not any("seq#" in columns for columns in shuffled)
+
+
 def test_bounded_ranks_are_cut_before_the_shuffle(spark, small_data):
     log, submissions = (read_table(spark, small_data, t) for t in ("attempt_log", "submissions"))
     for result in (
