@@ -30,7 +30,7 @@ class SourceLedger:
 
     @contextmanager
     def unseen(self, *tables: DataFrame) -> Iterator[list[DataFrame]]:
-        """Each table's rows in new or changed files. The files count as seen once the block ends."""
+        """Each table's rows in new or changed files. They count as seen once the block ends."""
         of_table = (table.select("_metadata.*").select(*self._FILE) for table in tables)
         files = union_parts(*of_table).distinct()
         if self.is_new():

@@ -50,6 +50,7 @@ _PIECE = ["outcomes", "tries_before", "correct_before", "tries", "correct"]
 # After its log probability, a part's `expected` array holds these means over its turns: how often
 # each chance was put to the test, the slopes by the log odds, and the products of any two slopes.
 _TESTS, _SLOPES, _PRODUCTS = range(1, 5), range(5, 9), range(9, 25)
+_MEANS = (*_TESTS, *_SLOPES, *_PRODUCTS)
 
 
 class _Turns:
@@ -163,7 +164,7 @@ def _merge(parts: DataFrame, *keys: str) -> DataFrame:
     """Add up the chances of a sequence's parts, and average their means by those chances."""
     peak = F.max(F.col("expected")[0]).over(Window.partitionBy(*keys, "trial"))
     chance = "exp(expected[0] - peak)"
-    means = (f"sum({chance} * expected[{i}]) / sum({chance})" for i in (*_TESTS, *_SLOPES, *_PRODUCTS))
+    means = (f"sum({chance} * expected[{i}]) / sum({chance})" for i in _MEANS)
     return (
         parts.withColumn("peak", peak)
         .groupBy(*keys, "trial", "copies", "parameters")
@@ -172,7 +173,7 @@ def _merge(parts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _best_trials(pieces: DataFrame, problems: DataFrame) -> DataFrame:
-    """Per problem: the best ``parameters`` of its ``trials``, their log-likelihood, and new trials."""
+    """Per problem: the best ``parameters`` of its ``trials``, their likelihood, and new trials."""
     expect = F.arrow_udf(_expect_pieces, "array<double>").asNondeterministic()
     tried = problems.selectExpr(*PROBLEM, "posexplode(trials) AS (trial, parameters)")
     weighed = lookup_join(pieces, tried, PROBLEM).withColumns(

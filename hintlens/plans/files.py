@@ -2,7 +2,8 @@
 
 They read the table ``log_files`` or ``cluster_files`` at ``data``. If ``data`` holds no such table
 it is taken to be a folder of the files themselves. Which log file is the newer export is then
-decided by ``order``: SQL for a number, from a file's ``path`` or by default its ``modificationTime``.
+decided by ``order``: SQL for a number, from a file's ``path`` or by default its
+``modificationTime``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

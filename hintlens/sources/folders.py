@@ -75,7 +75,7 @@ class StagingFolder(Folder):
         self.create()
 
     def publish(self, name: str, target: Folder) -> None:
-        """Make the staged file ``name`` the new content of ``target``, which is never seen in part."""
+        """Make the staged file ``name`` the content of ``target``, which is never seen in part."""
         hadoop = self.spark._jvm.org.apache.hadoop.fs
         options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE

@@ -88,8 +88,8 @@ def decode_log_files(files: DataFrame) -> DataFrame:
     Each file and each empty list also gives a row, whose ``seq`` is null. The episode's columns are
     set wherever its key is sound, whatever is wrong with the entry.
     """
-    decoded = decode_files(files, _entry_chunks, _CHUNK_TYPE).select(*FILE, "item.*")
-    entries = nested.with_episode(decoded).selectExpr("*", "posexplode_outer(entries) AS (at, entry)")
+    lists = decode_files(files, _entry_chunks, _CHUNK_TYPE).select(*FILE, "item.*")
+    entries = nested.with_episode(lists).selectExpr("*", "posexplode_outer(entries) AS (at, entry)")
     fields = {
         name: sql if name in EPISODE else f"IF(fault IS NULL, {sql}, NULL)"
         for name, sql in nested.typed_columns().items()

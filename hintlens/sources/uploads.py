@@ -5,7 +5,8 @@ and numbers. A file that is damaged, misshapen or hostile gets a reason and neve
 One file is decoded by one task; work spreads over files.
 
 A small pickle can refer to its own parts again and again. Each part is therefore checked only once,
-and rows are made as they are sent on, so a task's memory follows the file and not what it unfolds to.
+and rows are made as they are sent on, so a task's memory follows the file and not what it unfolds
+to.
 """
 
 import io

@@ -177,8 +177,12 @@ def test_cluster_files_that_are_written_again_are_read_again(spark, tmp_path):
 
 
 def test_file_studies_keep_no_entry_outside_their_scope(spark, small_data, tmp_path, monkeypatch):
+    def recorded(rows):
+        written.append(rows)
+        return materialize(rows)
+
     written, materialize = [], studies.materialize
-    monkeypatch.setattr(studies, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    monkeypatch.setattr(studies, "materialize", recorded)
     files.attempts_study_from_files(spark, small_data, output=str(tmp_path))
     assert tuples(written[0].select("entry.week_no").distinct()) == [(5,), (None,)]
 
@@ -311,7 +315,8 @@ def test_rerun_rewrites_only_the_weeks_that_change(spark, tmp_path, query, table
         samples.write_table(tmp_path / f"{name}.parquet" / f"{len(counts)}.parquet", name, added)
         before = set(tmp_path.glob(f"out/{table}/*/*.parquet"))
         counts.append(query(spark, str(tmp_path), str(tmp_path / "out")).count())
-        return {file.parent.name for file in before ^ set(tmp_path.glob(f"out/{table}/*/*.parquet"))}
+        after = set(tmp_path.glob(f"out/{table}/*/*.parquet"))
+        return {file.parent.name for file in before ^ after}
 
     counts = []
     log = [row for week in (1, 2) for row in samples.episode(1, "W0 W1 C2", (week, 1, 1))]

@@ -277,7 +277,8 @@ def test_uplift_recovers_who_gains_from_a_hint(half_helped):
 
 
 def test_uplift_puts_no_ceiling_on_the_retries(spark):
-    story = " ".join(f"{step}{second}" for second, step in enumerate("W" * 100 + "H" + "W" * 99 + "C"))
+    steps = "W" * 100 + "H" + "W" * 99 + "C"
+    story = " ".join(f"{step}{second}" for second, step in enumerate(steps))
     rows = [row for student in range(20) for row in samples.episode(student, story)]
     estimates = uplift.hint_uplift(samples.table(spark, "attempt_log", rows))
     assert estimates.first().attempts_with_hint == pytest.approx(100, rel=0.1)

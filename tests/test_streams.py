@@ -104,11 +104,17 @@ def test_number_of_buckets_is_stored_with_the_tables(spark, tmp_path):
         WorkSessions(spark, str(tmp_path), buckets=6)
 
 
-def test_deduplication_remembers_only_keys(spark, awkward_data):
-    log, submissions = (stream_table(spark, awkward_data, t) for t in ("attempt_log", "submissions"))
-    for stream, key in (distinct_events(log), EVENT_KEY), (cluster_sizes(submissions), ["submission_id"]):
-        plan = stream._jdf.queryExecution().analyzed().toString()
-        assert set(re.findall(r"(\w+)#", re.search("Deduplicate .*", plan)[0])) == set(key)
+@pytest.mark.parametrize(
+    ("operator", "table", "key"),
+    [
+        (distinct_events, "attempt_log", EVENT_KEY),
+        (cluster_sizes, "submissions", ["submission_id"]),
+    ],
+)
+def test_deduplication_remembers_only_keys(spark, awkward_data, operator, table, key):
+    stream = operator(stream_table(spark, awkward_data, table))
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    assert set(re.findall(r"(\w+)#", re.search("Deduplicate .*", plan)[0])) == set(key)
 
 
 def test_late_hint_moves_an_episode_to_the_other_cohort(spark, tmp_path, deliver):
