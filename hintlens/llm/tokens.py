@@ -1,7 +1,7 @@
 """Tokenizes whole texts with a published vocabulary in the JSON format of ``tokenizers``.
 
 Most of a corpus is repeats of a few words. Where the tokenizer never joins a word to the blank
-after it, each distinct word of a slice is therefore encoded once and its ids are copied.
+after it, a task therefore encodes each distinct word once and copies its ids from then on.
 """
 
 import hashlib
@@ -20,12 +20,16 @@ from tokenizers import Tokenizer
 from hintlens.llm.batches import binary_array, map_texts, offsets_of, ranges, raw_bytes, text_slices
 
 MAX_VOCABULARY_BYTES = 64 << 20
-# Larger slices repeat more words. Encodings are bulky, so far less text is encoded per call.
-TOKENIZER_SLICE_BYTES = 8 << 20
-ENCODE_BYTES = 64 << 10
+# A task forgets the words that it has encoded when they and their ids outgrow this.
+MEMO_BYTES = 48 << 20
+# Encodings are bulky, so the tokenizer gets only about this much at a time.
+ENCODE_BYTES = 4 << 10
 
 TOKEN_ID = np.dtype("<u4")
 
+# Stands between words that are encoded in one call. No word holds it, since it would be cut in two.
+_SEPARATOR = "<|x >"
+
 # Normalizers that change a word in the same way whatever stands around it.
 _LOCAL_NORMALIZERS = [
     {"type": "NFC"},
@@ -55,7 +59,7 @@ class Vocabulary:
 
     def token_count(self, text: Column | str) -> Column:
         """The number of tokens in ``text``, without added special tokens. Null has none."""
-        return map_texts(text, lambda: Encoder(self).count, "bigint", TOKENIZER_SLICE_BYTES)
+        return map_texts(text, lambda: Encoder(self).count, "bigint")
 
 
 def _encodes_words_alone(content: bytes) -> bool:
@@ -93,20 +97,38 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = vocabulary.by_word
+        if self._by_word:
+            self._tokenizer.add_special_tokens([_SEPARATOR])
+        self._forget()
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of ids of each text."""
-        words, bounds = self._words(texts)
-        _, lengths = self._encode_each(words.dictionary)
-        return pa.array(np.diff(offsets_of(lengths[words.indices.to_numpy()])[bounds]))
+        codes, bounds = self._look_up(texts)
+        return pa.array(np.diff(offsets_of(self._lengths[codes])[bounds]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of the texts among them."""
+        codes, bounds = self._look_up(texts)
+        lengths = self._lengths[codes]
+        copied = ranges(offsets_of(self._lengths)[codes], lengths)
+        return self._ids[copied], offsets_of(lengths)[bounds]
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.string())
+        self._ids, self._lengths = np.zeros(0, TOKEN_ID), np.zeros(0, np.int64)
+
+    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word stands among the known ones, and the offsets of the texts' words."""
+        if self._known.nbytes + self._ids.nbytes > MEMO_BYTES:
+            self._forget()
         words, bounds = self._words(texts)
-        ids, lengths = self._encode_each(words.dictionary)
-        codes = words.indices.to_numpy()
-        copied = ranges(offsets_of(lengths)[codes], lengths[codes])
-        return ids[copied], offsets_of(lengths[codes])[bounds]
+        merged = pa.concat_arrays([self._known, words.dictionary]).dictionary_encode()
+        new, codes = merged.dictionary[len(self._known) :], merged.indices[len(self._known) :]
+        ids, lengths = zip(*(self._encode_each(new[at]) for at in text_slices(new, ENCODE_BYTES)))
+        self._known = merged.dictionary
+        self._ids = np.concatenate([self._ids, *ids])
+        self._lengths = np.concatenate([self._lengths, *lengths])
+        return codes.to_numpy()[words.indices.to_numpy()], bounds
 
     def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """Cut texts before a space or line feed that surely follows a character that is no blank.
@@ -126,10 +148,13 @@ class Encoder:
         return words.dictionary_encode(), np.searchsorted(cuts, offsets)
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], []
-        for rows in text_slices(texts, ENCODE_BYTES):
-            some = texts[rows].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids.append(np.fromiter(chain.from_iterable(each.ids for each in encodings), TOKEN_ID))
-            lengths.append(np.fromiter(map(len, encodings), np.int64))
-        return np.concatenate(ids), np.concatenate(lengths)
+        """The ids of all ``texts``, end to end, and how many each has."""
+        inputs = texts.to_numpy(zero_copy_only=False).tolist()
+        if self._by_word:
+            inputs = [_SEPARATOR.join([*inputs, ""])]
+        encodings = self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), TOKEN_ID)
+        if not self._by_word:
+            return ids, np.fromiter(map(len, encodings), np.int64)
+        ends = ids == self._tokenizer.token_to_id(_SEPARATOR)
+        return ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1
