@@ -12,10 +12,12 @@ import re
 import uuid
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hintlens.llm.tokens import Vocabulary
+from hintlens.llm.batches import TextKernel, map_texts
+from hintlens.llm.tokens import Encoder, Vocabulary
 from hintlens.session import materialize, materialize_measured
 from hintlens.sources.folders import Folder
 
@@ -29,12 +31,18 @@ _MARKER = "committed"
 
 def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
     """A row of ``COUNTS`` per row of ``docs`` and vocabulary. Null and empty texts count 0."""
-    counts = [
-        F.struct(F.lit(each.version).alias("tokenizer"), each.token_count("text").alias("tokens"))
-        for each in vocabularies
-    ]
-    counted = docs.select("doc_id", "source", "lang", F.array(*counts).alias("counts"))
-    return counted.select("doc_id", "source", "lang", F.inline("counts"))
+
+    def start() -> TextKernel:
+        encoders = [Encoder(vocabulary) for vocabulary in vocabularies]
+        return lambda texts: pa.array(
+            zip(*(encoder.count(texts).to_pylist() for encoder in encoders)), pa.list_(pa.int64())
+        )
+
+    versions = F.lit([vocabulary.version for vocabulary in vocabularies])
+    counts = F.map_from_arrays(versions, map_texts("text", start, "ARRAY<BIGINT>"))
+    counted = docs.select("doc_id", "source", "lang", counts.alias("counts"))
+    by_version = F.explode("counts").alias("tokenizer", "tokens")
+    return counted.select("doc_id", "source", "lang", by_version)
 
 
 class TokenLedger:

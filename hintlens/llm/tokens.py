@@ -14,10 +14,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from hintlens.llm.batches import binary_array, map_texts, offsets_of, ranges, raw_bytes, text_slices
+from hintlens.llm.batches import binary_array, offsets_of, ranges, raw_bytes, text_slices
 
 MAX_VOCABULARY_BYTES = 64 << 20
 # A task forgets the words that it has encoded when they and their ids outgrow this.
@@ -57,10 +57,6 @@ class Vocabulary:
         by_word = _encodes_words_alone(content)
         return cls(version, spark.sparkContext.broadcast(content), by_word)
 
-    def token_count(self, text: Column | str) -> Column:
-        """The number of tokens in ``text``, without added special tokens. Null has none."""
-        return map_texts(text, lambda: Encoder(self).count, "bigint")
-
 
 def _encodes_words_alone(content: bytes) -> bool:
     def steps(kind: str, plural: str) -> list[dict]:
