@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 
 
 class Listed(NamedTuple):
-    """A file, named from the folder that was walked."""
+    """A file, with its whole ``path`` and its ``name`` from the folder that was walked."""
 
+    path: str
     name: str
     length: int
     changed_ms: int
@@ -43,19 +44,21 @@ class Folder:
         return sorted(each.getPath().toString().removeprefix(f"{self.uri}/") for each in found)
 
     def walk(self) -> Iterator[Listed]:
-        """Every file below the folder, hidden and empty ones too."""
-        pending = [self._path]
-        while pending:
-            for status in self._files.listStatus(pending.pop()):
+        """Every file below the folder, which may be a pattern, hidden and empty ones too."""
+        for top in self._files.globStatus(self._path) or []:
+            root, pending = top.getPath().toString(), [top]
+            while pending:
+                status = pending.pop()
                 if status.isDirectory():
-                    pending.append(status.getPath())
+                    pending += self._files.listStatus(status.getPath())
                 else:
-                    name = status.getPath().toString().removeprefix(self.uri).lstrip("/")
-                    yield Listed(name, status.getLen(), status.getModificationTime())
+                    path = status.getPath().toString()
+                    name = path.removeprefix(root).lstrip("/") or path.rpartition("/")[2]
+                    yield Listed(path, name, status.getLen(), status.getModificationTime())
 
-    def copy(self, name: str, target: "Folder") -> None:
-        """Copy the file ``name`` to the new path ``target``."""
-        source = (self / name)._path
+    def copy(self, file: Listed, target: "Folder") -> None:
+        """Copy one of the folder's files to the new path ``target``."""
+        source = self._path_type(file.path)
         self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
             self._files, source, target._files, target._path, False, self._files.getConf()
         )

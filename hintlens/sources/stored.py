@@ -62,7 +62,7 @@ class StoredTable:
     def overwrite(self, rows: DataFrame, partitions: Partitions = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and empty any others of ``partitions``.
 
-        ``rows`` must not be read from this table, so that a stopped write can be repeated.
+        ``rows`` must not be read from those partitions, so that a stopped write can be repeated.
         """
         self.recover()
         if not partitions or self.is_new():

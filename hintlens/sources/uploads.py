@@ -150,10 +150,10 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
         copies = Folder(spark, new_scratch_folder(spark))
         copies.create()
         rows = []
-        for number, (name, length, changed_ms) in enumerate(overlooked):
-            if length:
-                root.copy(name, copies / str(number))
-            rows.append((f"{copies.uri}/{number}", f"{root.uri}/{name}", length, changed_ms))
+        for number, file in enumerate(overlooked):
+            if file.length:
+                root.copy(file, copies / str(number))
+            rows.append((f"{copies.uri}/{number}", file.path, file.length, file.changed_ms))
         listed = spark.createDataFrame(rows, "copy string, path string, length long, changed long")
         contents = reader.load(copies.uri).selectExpr("path AS copy", "content")
         listed = listed.withColumn("modificationTime", F.timestamp_millis("changed"))

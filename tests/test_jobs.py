@@ -138,6 +138,7 @@ def test_empty_and_hidden_files_of_a_folder_are_read_and_audited(spark, tmp_path
     contents = {name: _log_of(n) for n, name in enumerate(names)} | {"empty.pkl": b"", "_": b""}
     inbox = _fill(tmp_path / "_in", contents | {"Week1_1_cluster.pkl": _clusters_of(2)})
     assert tuples(files.read_attempt_log(spark, inbox), "student_id") == [(n,) for n in range(5)]
+    assert tuples(files.read_attempt_log(spark, f"{inbox}/*[ab].pkl"), "student_id") == [(0,), (1,)]
     audit = tuples(files.audit_source_files(spark, inbox), "path", "source", "records")
     assert sorted((path.split("/_in/")[1], *rest) for path, *rest in audit) == sorted(
         [("Week1_1_cluster.pkl", "cluster", 2)]
