@@ -89,15 +89,17 @@ def packed_pieces(spark: SparkSession, data: str, tokenizer: str = TOKENIZER) ->
     """Where each piece of every document lies in sequences of 1,024 tokens."""
     docs = read_corpus_table(spark, data, "documents")
     vocabulary = Vocabulary.load(spark, tokenizer)
-    return packing.packing_manifest(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return packing.pack_documents(
+        docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT, keep_ids=False
+    )
 
 
 def training_sequences(spark: SparkSession, data: str, tokenizer: str = TOKENIZER) -> DataFrame:
     """All documents as packed sequences of at most 1,024 token ids."""
     docs = read_corpus_table(spark, data, "documents")
     vocabulary = Vocabulary.load(spark, tokenizer)
-    pieces = packing.cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.assemble_sequences(packing.pack_pieces(pieces, SEQUENCE_TOKENS))
+    pieces = packing.pack_documents(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return packing.assemble_sequences(pieces)
 
 
 def near_duplicates(spark: SparkSession, data: str, percent: int = 85) -> DataFrame:
