@@ -49,12 +49,12 @@ CALIBRATION_STEP = 0.002
 
 def text_statistics(text: Column | str) -> Column:
     """The array of ``STATISTICS`` of a whole text. All are 0 for a null or empty text."""
+    return map_texts(text, lambda: _measure, "ARRAY<DOUBLE>")
 
-    def measure(texts: pa.Array) -> pa.Array:
-        rows = map(_statistics, texts.cast(pa.large_binary()).to_pylist())
-        return pa.array(rows, pa.list_(pa.float64()))
 
-    return map_texts(text, lambda: measure, "ARRAY<DOUBLE>")
+def _measure(texts: pa.Array) -> pa.Array:
+    rows = map(_statistics, texts.cast(pa.large_binary()).to_pylist())
+    return pa.array(rows, pa.list_(pa.float64()))
 
 
 def _statistics(text: bytes) -> list[float]:
@@ -107,12 +107,15 @@ class QualityModel:
 
     def score(self, statistics: Column | str) -> Column:
         """The chance of label 1, from :func:`text_statistics`. Never null, and no shuffle."""
+        return F.arrow_udf(lambda values: self._chance(values), "double")(statistics)
 
-        def chance(values: pa.Array) -> pa.Array:
-            ridge = self.features(values) @ self.weights
-            return pa.array(np.interp(ridge, self.knots, self.chances).clip(0, 1))
+    def score_text(self, text: Column | str) -> Column:
+        """The same chance, straight from a whole text."""
+        return map_texts(text, lambda: lambda texts: self._chance(_measure(texts)), "double")
 
-        return F.arrow_udf(chance, "double")(statistics)
+    def _chance(self, statistics: pa.Array) -> pa.Array:
+        ridge = self.features(statistics) @ self.weights
+        return pa.array(np.interp(ridge, self.knots, self.chances).clip(0, 1))
 
 
 def with_labels(measured: DataFrame, labels: DataFrame) -> DataFrame:
