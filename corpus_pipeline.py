@@ -17,11 +17,10 @@ from hintlens.session import new_scratch_folder
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to ``labels``, rejects. No labels: none go."""
-    statistics = quality_model.text_statistics("text")
-    measured = docs.select("doc_id", statistics.alias("statistics"))
+    measured = docs.select("doc_id", quality_model.text_statistics("text").alias("statistics"))
     labels = read_corpus_table(spark, sf_dir, "labels")
     model = quality_model.fit_quality(quality_model.with_labels(measured, labels))
-    return docs.where(model.score(statistics) >= MIN_QUALITY)
+    return docs.where(model.score_text("text") >= MIN_QUALITY)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +54,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence. A null text is its end marker alone."""
+    """Each piece of each document, with its token ids and its place. A null text is one end id."""
     vocabulary = Vocabulary.load(spark, TOKENIZER)
-    return packing.packing_manifest(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return packing.pack_documents(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 STAGES = [
