@@ -7,17 +7,19 @@ after it, a task therefore encodes each distinct word once and copies its ids fr
 import hashlib
 import json
 import os
+import re
 from dataclasses import dataclass
 from itertools import chain, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from hintlens.llm.batches import binary_array, offsets_of, ranges, raw_bytes, text_slices
+from hintlens.llm.batches import binary_array, offsets_of, raw_bytes, text_slices
 
 MAX_VOCABULARY_BYTES = 64 << 20
 # A task forgets the words that it has encoded when they and their ids outgrow this.
@@ -29,6 +31,7 @@ TOKEN_ID = np.dtype("<u4")
 
 # Stands between words that are encoded in one call. No word holds it, since it would be cut in two.
 _SEPARATOR = "<|x >"
+_NO_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
 # Normalizers that change a word in the same way whatever stands around it.
 _LOCAL_NORMALIZERS = [
@@ -69,15 +72,16 @@ def _encodes_words_alone(content: bytes) -> bool:
 
     definition = json.loads(content)
     splitters = steps("pre_tokenizer", "pretokenizers")
-    # Each kind of character, before and after each blank that words are cut at.
+    # Each kind of character, before and after each place where words are cut.
     words = [blank + end for blank in " \n" for pair in product("aZé1.'", repeat=2) for end in pair]
+    words += [" a", ".", " a", ","]
     return (
         [step["type"] for step in splitters] in (["ByteLevel"], ["Split", "ByteLevel"])
         and pieces(*words) == pieces("".join(words))
         and not splitters[-1]["add_prefix_space"]
         and all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
         and all(
-            token["content"].split() == [token["content"]] and not token["rstrip"]
+            not (re.search(r"[\s.,]", token["content"]) or token["rstrip"] or token["single_word"])
             for token in definition["added_tokens"]
         )
     )
@@ -95,62 +99,58 @@ class Encoder:
         self._by_word = vocabulary.by_word
         if self._by_word:
             self._tokenizer.add_special_tokens([_SEPARATOR])
-        self._forget()
+        self._memo = _NO_WORDS
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of ids of each text."""
-        codes, bounds = self._look_up(texts)
-        return pa.array(np.diff(offsets_of(self._lengths[codes])[bounds]))
+        return pa.array(np.diff(self.encode(texts)[1]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of the texts among them."""
-        codes, bounds = self._look_up(texts)
-        lengths = self._lengths[codes]
-        copied = ranges(offsets_of(self._lengths)[codes], lengths)
-        return self._ids[copied], offsets_of(lengths)[bounds]
-
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.string())
-        self._ids, self._lengths = np.zeros(0, TOKEN_ID), np.zeros(0, np.int64)
-
-    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Where each word stands among the known ones, and the offsets of the texts' words."""
-        if self._known.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._forget()
         words, bounds = self._words(texts)
-        merged = pa.concat_arrays([self._known, words.dictionary]).dictionary_encode()
-        new, codes = merged.dictionary[len(self._known) :], merged.indices[len(self._known) :]
-        ids, lengths = zip(*(self._encode_each(new[at]) for at in text_slices(new, ENCODE_BYTES)))
-        self._known = merged.dictionary
-        self._ids = np.concatenate([self._ids, *ids])
-        self._lengths = np.concatenate([self._lengths, *lengths])
-        return codes.to_numpy()[words.indices.to_numpy()], bounds
+        ids, offsets = raw_bytes(self._look_up(words.dictionary).take(words.indices))
+        return ids.view(TOKEN_ID), offsets[bounds] // TOKEN_ID.itemsize
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct ``words``, as binary."""
+        if self._memo.nbytes > MEMO_BYTES:
+            self._memo = _NO_WORDS
+        # Only the slice's words are put in a hash table, which then fits the processor's cache.
+        places = pc.index_in(self._memo["word"], words)
+        known, ids = places.drop_null().to_numpy(), self._memo["ids"].filter(places.is_valid())
+        fresh = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
+        new = words.take(fresh)
+        encoded = [self._encode_each(new[some]) for some in text_slices(new, ENCODE_BYTES)]
+        learned = pa.table({"word": new, "ids": pa.concat_arrays(encoded)})
+        self._memo = pa.concat_tables([self._memo, learned])
+        return pa.concat_arrays([*ids.chunks, *encoded]).take(np.argsort(np.append(known, fresh)))
 
     def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """Cut texts before a space or line feed that surely follows a character that is no blank.
+        """Cut texts into words. A cut that is missed only makes a longer one.
 
-        Those are the visible ASCII characters and the two-byte characters from U+00C0 on. A cut
-        that is missed only makes a longer piece.
+        A space or line feed starts a word if it follows visible ASCII or a two-byte character from
+        U+00C0 on, none of which is a blank. A full stop or comma starts one if it follows a to z.
         """
         data, offsets = raw_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
         cuts[offsets] = True
         if self._by_word:
-            blanks = np.flatnonzero((data[2:] == 0x20) | (data[2:] == 0x0A)) + 2
+            blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
             last, lead = data[blanks - 1], data[blanks - 2]
             cuts[blanks[(last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)]] = True
+            stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+            cuts[stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]] = True
         cuts = np.flatnonzero(cuts)
         words = binary_array(data, cuts).view(pa.string())
         return words.dictionary_encode(), np.searchsorted(cuts, offsets)
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts``, end to end, and how many each has."""
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
         inputs = texts.to_numpy(zero_copy_only=False).tolist()
         if self._by_word:
             inputs = [_SEPARATOR.join([*inputs, ""])]
         encodings = self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), TOKEN_ID)
         if not self._by_word:
-            return ids, np.fromiter(map(len, encodings), np.int64)
+            return binary_array(ids, offsets_of(np.fromiter(map(len, encodings), np.int64)))
         ends = ids == self._tokenizer.token_to_id(_SEPARATOR)
-        return ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1
+        return binary_array(ids[~ends], offsets_of(np.diff(np.flatnonzero(ends), prepend=-1) - 1))
