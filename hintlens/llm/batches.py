@@ -6,7 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Kernels work on about this much text at a time, or on one text if that is longer.
@@ -46,6 +47,15 @@ def map_texts(
     return F.arrow_udf(run, returns).asNondeterministic()(readable(text))
 
 
+def broadcast_kernel(spark: SparkSession, kernel: TextKernel) -> Callable[[], TextKernel]:
+    """Send a kernel and its model, of a checked size, once to each executor.
+
+    Spark would pickle a broadcast without its code, which executors need not have installed.
+    """
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(kernel))
+    return lambda: cloudpickle.loads(shared.value)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches sorted by the integer ``key`` so that none ends inside a group."""
     rest = None

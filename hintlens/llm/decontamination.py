@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from hintlens.llm.batches import map_texts, offsets_of, ranges, readable
+from hintlens.llm.batches import broadcast_kernel, map_texts, offsets_of, ranges, readable
 from hintlens.llm.corpus import document_key, unused_name
 from hintlens.llm.shingles import SHINGLE_WORDS, Words, window_hashes
 from hintlens.operators.skew import lookup_join
@@ -72,9 +72,8 @@ def find_leaks(
 
     def search(part: int) -> Column:
         held = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == part).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(held, similarity, radius))
-        returns = from_arrow_type(_LEAKS).simpleString()
-        return map_texts("text", lambda: index.value.search, returns, _SLICE_BYTES)
+        kernel = broadcast_kernel(docs.sparkSession, ItemIndex(held, similarity, radius).search)
+        return map_texts("text", kernel, from_arrow_type(_LEAKS).simpleString(), _SLICE_BYTES)
 
     if passes == 1:
         docs = docs.withColumn("leaks", F.sort_array(search(0)))

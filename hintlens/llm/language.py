@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from hintlens.llm.batches import map_texts, offsets_of, ranges, readable, struct_array, text_slices
+from hintlens.llm.batches import (
+    broadcast_kernel,
+    map_texts,
+    offsets_of,
+    ranges,
+    readable,
+    struct_array,
+    text_slices,
+)
 from hintlens.llm.corpus import with_fields
 from hintlens.llm.shingles import window_hashes
 from hintlens.operators.skew import lookup_join
@@ -120,9 +128,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only ``text`` is read, all of it. A null text, one without letters, and any text under a model
     that learned nothing get ``und`` and 0. Of languages that tie, the first by name wins.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    returns = "lang_pred STRING, score DOUBLE"
-    return with_fields(docs, map_texts("text", lambda: shared.value.predict, returns))
+    kernel = broadcast_kernel(docs.sparkSession, model.predict)
+    return with_fields(docs, map_texts("text", kernel, "lang_pred STRING, score DOUBLE"))
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

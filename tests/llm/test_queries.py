@@ -1,11 +1,16 @@
 """What holds for the corpus queries as a whole: where they run, and how they are started."""
 
 import runpy
+import subprocess
 import sys
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from hintlens.llm import queries
+from hintlens.llm.batches import broadcast_kernel
+from hintlens.llm.decontamination import ItemIndex
 from tests.llm import samples
 
 
@@ -26,6 +31,18 @@ def test_sql_operators_stay_in_the_jvm_and_join_on_keys(spark, small_data, monke
         assert unwanted not in "".join(plans)
 
 
+def test_broadcast_model_works_where_the_library_is_not_installed(tmp_path):
+    sent, index = [], ItemIndex(pa.table({"item_id": [7], "text": ["a b c d e"]}), 0.8, 19)
+    session = SimpleNamespace(sparkContext=SimpleNamespace(broadcast=sent.append))
+    broadcast_kernel(session, index.search)
+    script = (
+        "import pickle, sys, pyarrow; sys.modules['hintlens'] = None\n"
+        "print(pickle.load(sys.stdin.buffer)(pyarrow.array(['a b c d e']))[0][0]['item_id'])"
+    )
+    found = subprocess.check_output([sys.executable, "-c", script], input=sent[0], cwd=tmp_path)
+    assert int(found) == 7
+
+
 def test_command_line_saves_a_query(spark, small_data, tmp_path, monkeypatch):
     saved = str(tmp_path / "sequences")
     monkeypatch.setattr(sys, "argv", ["llm", "training_sequences", small_data, "--save", saved])
