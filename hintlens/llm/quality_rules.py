@@ -1,26 +1,31 @@
 """Quality rules whose thresholds adapt to each language and source. SQL only.
 
 What is normal differs: German words are long, and a code forum is full of symbols. So no rule has a
-cutoff of its own. Mergeable quantile sketches (Greenwald and Khanna, 2001) summarise each signal in
-every partition and merge per language and source. A document fails a rule if it lies far outside
-the quartiles of its peers, which, unlike a percentile cut, takes nothing from a clean source.
+cutoff of its own. A document fails a rule if it lies far outside the quartiles of its peers, which,
+unlike a percentile cut, takes nothing from a clean source.
+
+The quartiles come from sketches that count values in logarithmic bins (Masson, Rim and Lee, 2019,
+"DDSketch"). These merge by addition, so no task gathers those of all partitions, and the result
+does not depend on how the rows were spread or on which tasks ran twice.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hintlens.functions.columns import let
+from hintlens.functions.columns import let, named
 from hintlens.llm.corpus import BLANKS, unused_name, with_fields
 from hintlens.operators.skew import lookup_join
 from hintlens.session import materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# A sketched quantile is off by at most 1 / SKETCH_ACCURACY of the rows.
-SKETCH_ACCURACY = 1000
+# Bins are this wide on a log scale, so a sketched quantile is within half a percent of the truth.
+BIN_WIDTH = 0.01
+
+_PEERS = ["lang", "source"]
 
 
 @dataclass(frozen=True)
@@ -61,9 +66,10 @@ def _repeated_words() -> str:
     repeated = f"""filter(windows, (w, k) -> k > 0 AND {equals("windows[k - 1]")}
         OR k + 1 < size(windows) AND {equals("windows[k + 1]")})"""
     covered = let(
-        f"size(array_distinct(flatten(transform({repeated}, w -> sequence(w & low, (w & low) + 2)))))",
+        "size(array_distinct(flatten(spans)))",
         low="shiftleft(1L, length(bin(size(words)))) - 1",
         windows=f"sort_array(transform(sequence(0, size(words) - 3), i -> coalesce({window}, 0L)))",
+        spans=f"transform({repeated}, w -> sequence(w & low, (w & low) + 2))",
     )
     return f"IF(size(words) < 4, 0, {covered})"
 
@@ -72,9 +78,9 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     """Add counts over the whole of ``text`` to every row, and ``base_failed``. No shuffle.
 
     Words are what lies between ASCII blanks; a null text has none, like an empty one. The counts
-    are ``n_words``, their code points ``word_chars``, ``n_symbols``, ``n_capitals``, ``n_lines`` with
-    a word, ``n_dup_lines`` of those that equal an earlier one, and ``n_repeat_words``. A text fails
-    the base rules if it has under 50 words or more than half of them repeat.
+    are ``n_words``, their code points ``word_chars``, ``n_symbols``, ``n_capitals``, ``n_lines``
+    with a word, ``n_dup_lines`` of those that equal an earlier one, and ``n_repeat_words``. A text
+    fails the base rules if it has under 50 words or more than half of them repeat.
     """
 
     def characters(pattern: str) -> str:
@@ -100,41 +106,60 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     return with_fields(docs, F.expr(measures)).withColumn("base_failed", F.expr(failed))
 
 
+def sketch_signals(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """A ``count`` per ``lang``, ``source``, ``rule`` and ``bin``, of rows that pass the base rules.
+
+    The union of the sketches of two corpora is a sketch of both. Null is a language or source like
+    any other, and repeated rows all count.
+    """
+    signals = ", ".join(f"{rule.name!r}, double({rule.signal})" for rule in rules)
+    values = measured.where("NOT base_failed").selectExpr(
+        *_PEERS, f"stack({len(rules)}, {signals}) AS (rule, value)"
+    )
+    middle = f"exp(rint(ln(abs(value)) / {BIN_WIDTH}D) * {BIN_WIDTH}D)"
+    binned = named(bin=f"IF(value = 0, 0D, signum(value) * {middle})")
+    return values.groupBy(*_PEERS, "rule", *binned).count().where("bin IS NOT NULL")
+
+
 def fit_thresholds(
-    measured: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_peers: int = 50
+    sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_peers: int = 50
 ) -> DataFrame:
     """A row per ``lang`` and ``source``, with a struct of ``low`` and ``high`` for each rule.
 
-    Thresholds lie ``reach`` interquartile ranges beyond the quartiles of all rows that pass the
-    base rules. A pair with fewer than ``min_peers`` such rows takes those of its language, or else
-    of the corpus. Null is a language or source like any other, and repeated rows all count.
+    Thresholds lie ``reach`` interquartile ranges beyond the quartiles. A pair with fewer than
+    ``min_peers`` rows takes those of the merged sketches of its language, or else of the corpus.
     """
-    signals = {rule.name: F.expr(f"IF(base_failed, NULL, double({rule.signal}))") for rule in rules}
-    rows = measured.select("lang", "source", "base_failed", *_aliased(signals))
-    sketched = {name: F.percentile_approx(name, [0.25, 0.75], SKETCH_ACCURACY) for name in signals}
-    levels = materialize(
-        rows.rollup("lang", "source").agg(
-            F.grouping_id().alias("level"),
-            F.count_if(~F.col("base_failed")).alias("peers"),
-            F.struct(*_aliased(sketched)).alias("quartiles"),
-        )
-    )
-    trusted = F.when(F.col("peers") >= min_peers, F.col("quartiles"))
+    sketches = materialize(sketches)
     language = F.struct("lang").alias("language")
-    pairs = levels.where("level = 0").select("lang", "source", language, trusted.alias("of_pair"))
-    languages = levels.where("level = 1").select(language, trusted.alias("of_language"))
-    of_corpus = levels.where("level = 3").select("quartiles").scalar()
+    trusted = F.when(F.col("peers") >= min_peers, F.col("quartiles"))
+    pairs = _quartiles(sketches, _PEERS).select(*_PEERS, language, trusted.alias("of_pair"))
+    languages = _quartiles(sketches, ["lang"]).select(language, trusted.alias("of_language"))
+    of_corpus = _quartiles(sketches, []).select("quartiles").scalar()
     chosen = pairs.join(languages, "language", "left").withColumn(
         "quartiles", F.coalesce("of_pair", "of_language", of_corpus)
     )
 
-    thresholds = {}
+    thresholds = []
     for rule in rules:
         lower, upper = (F.col("quartiles")[rule.name][i] for i in (0, 1))
         margin = reach * F.greatest(upper - lower, F.lit(rule.least_spread))
         low = lower - margin if rule.two_sided else F.lit(float("-inf"))
-        thresholds[rule.name] = F.struct(low.alias("low"), (upper + margin).alias("high"))
-    return chosen.select("lang", "source", *_aliased(thresholds))
+        limits = F.struct(low.alias("low"), (upper + margin).alias("high"))
+        thresholds.append(limits.alias(rule.name))
+    return chosen.select(*_PEERS, *thresholds)
+
+
+def _quartiles(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the sketches of each group: its ``peers``, and a map from rule to both quartiles."""
+    merged = sketches.groupBy(*keys, "rule", "bin").agg(F.sum("count").alias("count"))
+    sketch = Window.partitionBy(*keys, "rule")
+    ranked = merged.withColumns(
+        {"rank": F.sum("count").over(sketch.orderBy("bin")), "peers": F.sum("count").over(sketch)}
+    )
+    both = ", ".join(f"min(IF(4 * rank >= {quarters} * peers, bin, NULL))" for quarters in (1, 3))
+    by_rule = ranked.groupBy(*keys, "rule", "peers").agg(*named(quartiles=f"array({both})"))
+    by_name = "map_from_entries(collect_list(struct(rule, quartiles)))"
+    return by_rule.groupBy(*keys).agg(*named(peers="max(peers)", quartiles=by_name))
 
 
 def apply_thresholds(
@@ -146,7 +171,7 @@ def apply_thresholds(
     a row whose language and source have no thresholds. An empty table stays empty.
     """
     limits = unused_name(measured)
-    peers, key = f"{limits}_", F.struct("lang", "source")
+    peers, key = f"{limits}_", F.struct(*_PEERS)
     table = thresholds.select(key.alias(peers), F.struct(*(r.name for r in rules)).alias(limits))
     failures = []
     for rule in rules:
@@ -158,7 +183,3 @@ def apply_thresholds(
         .withColumn("kept", F.expr("NOT base_failed AND failed_rules = ''"))
         .drop(peers, limits)
     )
-
-
-def _aliased(columns: dict) -> list:
-    return [column.alias(name) for name, column in columns.items()]

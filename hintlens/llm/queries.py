@@ -124,7 +124,8 @@ def rule_verdicts(spark: SparkSession, data: str) -> DataFrame:
     """Whether each document passes the quality rules of its language and source."""
     docs = read_corpus_table(spark, data, "documents").select("doc_id", "text", "lang", "source")
     measured = materialize(quality_rules.measure_texts(docs).drop("text"))
-    judged = quality_rules.apply_thresholds(measured, quality_rules.fit_thresholds(measured))
+    thresholds = quality_rules.fit_thresholds(quality_rules.sketch_signals(measured))
+    judged = quality_rules.apply_thresholds(measured, thresholds)
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 

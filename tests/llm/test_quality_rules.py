@@ -4,8 +4,16 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from hintlens.llm import queries
-from hintlens.llm.quality_rules import apply_thresholds, fit_thresholds, measure_texts
+from hintlens.llm.quality_rules import (
+    Rule,
+    apply_thresholds,
+    fit_thresholds,
+    measure_texts,
+    sketch_signals,
+)
 from hintlens.session import materialize
 from tests.llm import samples
 
@@ -26,12 +34,12 @@ def brute_force(text: str | None) -> tuple:
 
 def judge(docs):
     measured = materialize(measure_texts(docs))
-    return apply_thresholds(measured, fit_thresholds(measured))
+    return apply_thresholds(measured, fit_thresholds(sketch_signals(measured)))
 
 
 def test_counts_on_texts_of_few_distinct_words(spark):
     rng = random.Random(0)
-    parts = ["a ", "a ", "b ", "ab ", "😀\n", "a\n", "\n", "#|", "\xa0", "\t", "\r\n", "\x0b", "\x1c"]
+    parts = ["a ", "a ", "b ", "ab ", "😀\n", "a\n", "#|", "\r\n", *"\n\xa0\t\x0b\x1c"]
     docs = [(n, "".join(rng.choices(parts, k=n // 2))) for n in range(300)]
     measured = measure_texts(samples.table(spark, docs)).select("doc_id", *COUNTS)
     assert sorted(map(tuple, measured.collect())) == [(n, *brute_force(text)) for n, text in docs]
@@ -54,9 +62,21 @@ def test_thresholds_adapt_to_the_source_and_fall_back_when_it_is_small(spark, cr
 
     docs = [(n, samples.prose(n, 60), "en", "web") for n in range(300)]
     docs += [(n, marked(n), "en", None) for n in range(300, 355)]
-    docs += [(-1, marked(1), "en", "web"), (-2, marked(2), "en", "rare"), (-3, marked(3), None, None)]
-    rejected = judge(samples.table(spark, docs)).where("NOT kept").collect()
-    assert {row.doc_id: row.failed_rules for row in rejected} == dict.fromkeys([-1, -2, -3], "symbols")
+    docs += [(-1, marked(1), "en", "web"), (-2, marked(2), "en", "rare")]
+    docs += [(-3, marked(3), None, None)]
+    rejected = judge(samples.table(spark, docs)).where("NOT kept").select("doc_id", "failed_rules")
+    assert dict(rejected.collect()) == dict.fromkeys([-1, -2, -3], "symbols")
+
+
+def test_merged_sketches_give_the_quartiles_of_all_rows(spark):
+    rules = [Rule("square", "id * id", 0, two_sided=True)]
+    rows = spark.range(4000).selectExpr("id", "'en' lang", "'web' source", "false base_failed")
+    halves = [sketch_signals(rows.where(half), rules) for half in ("id % 3 = 0", "id % 3 > 0")]
+    merged, whole = (
+        fit_thresholds(sketch, rules, reach=0).first().square
+        for sketch in (halves[0].union(halves[1]), sketch_signals(rows, rules))
+    )
+    assert tuple(merged) == tuple(whole) == pytest.approx((999**2, 2999**2), rel=0.005)
 
 
 def test_odd_rows(odd):
