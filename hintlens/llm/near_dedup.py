@@ -110,7 +110,9 @@ def keep_representatives(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """One row of ``docs`` for each kept document, and one for each distinct text without an id."""
     key = unused_name(docs)
     mark = f"{key}_"
-    kept = classes.where("kept").select(F.struct("doc_id", "text_hash"), "kept").toDF(key, mark)
+    # A nullable hash would give the keys different types, and the cast would cost a second shuffle.
+    text_hash = F.coalesce("text_hash", F.lit(0)).alias("text_hash")
+    kept = classes.where("kept").select(F.struct("doc_id", text_hash), "kept").toDF(key, mark)
     marked = docs.withColumn(key, document_key()).dropDuplicates([key]).join(kept, key, "left")
     return marked.where(F.col(mark) | F.col("doc_id").isNull()).drop(key, mark)
 

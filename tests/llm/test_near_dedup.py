@@ -96,6 +96,7 @@ def test_odd_rows(odd):
     found = {row.doc_id: row.component_id for row in classes.collect()}
     assert found == {n: 1 if n == 2 else n for n, *_ in samples.odd_documents() if n is not None}
     kept = keep_representatives(odd, classes)
+    assert "hashpartitioning(cast(" not in samples.plan_of(kept), "texts are shuffled only once"
     ids = [row.doc_id for row in kept.collect()]
     assert kept.columns == odd.columns and ids.count(None) == 2
     assert sorted(filter(None, ids)) == sorted(set(found.values()))
