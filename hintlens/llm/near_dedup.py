@@ -4,19 +4,22 @@ See Christiani, Pagh and Sivertsen (2018), "Scalable and Robust Set Similarity J
 
 1. Each set is reduced to its minwise tokens, and of equal sets only one goes on.
 2. Every node of a tree selects some of the tokens, and its documents branch by their values there.
-   Crowded nodes branch again. Similar documents tend to share a path, and independent trees are
-   added until a pair at the threshold meets in some leaf with the wanted chance.
-3. Each leaf is compared exhaustively on the tokens and yields groups of likely duplicates.
-4. Groups that overlap are pooled, so that a text is fetched about once and not once per tree. Their
-   pairs are confirmed on full sets, block against block, and only a spanning forest leaves the
-   task.
-5. The confirmed links are closed into components.
-
-No step emits all pairs of a group, and every leaf and block has a bounded load.
+   A crowded node branches again, to any depth, unless its documents are so alike that this would
+   not part them; then it is a *mass*. Similar documents tend to share a path, and independent trees
+   are added until a pair at the threshold ends in one leaf or mass with the wanted chance.
+3. Each leaf is compared exhaustively on the tokens and yields groups of likely duplicates. Groups
+   and masses that overlap are pooled, so that a text is fetched about once and not once per tree.
+4. A pool is dealt into blocks, which all get its most typical document as a hub. The pairs within
+   each block are confirmed on full sets, and only a spanning forest leaves the task.
+5. That connects most of a pool into a *core*, where further links would change nothing. The other
+   documents, its *strays*, are compared with the whole pool, block against block.
+
+A pool of any size thus gets exactly the components that all its pairs would give, at a cost of its
+blocks times its blocks of strays. No step emits all pairs, and a leaf or block has a bounded load.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -39,12 +42,18 @@ from hintlens.llm.batches import (
 from hintlens.llm.components import connected_components, local_components
 from hintlens.llm.corpus import document_key, unused_name
 from hintlens.llm.shingles import SHINGLE_WORDS, shingle_sets
-from hintlens.operators.skew import lookup_join
+from hintlens.operators.skew import Lookup, lookup_join
 from hintlens.session import materialize, materialize_measured
 
 TOKENS = 128
 BRANCH_TOKENS = 2
-DEPTH = 3
+# On how many of a node's branches a pair at the threshold stays together, on average. Above 1, its
+# chance of staying together somewhere does not fade with depth.
+GROWTH = 1.25
+# In a mass, two documents are on average this share of the threshold alike. Any other node hands
+# at most GROWTH * MASS_SHARE ** 2 of its pairs down, so trees have logarithmic depth.
+MASS_SHARE = 0.75
+MAX_DEPTH = 200
 # Two documents are likely duplicates unless they agree on this many deviations too few tokens.
 SKETCH_DEVIATIONS = 4.5
 
@@ -52,11 +61,12 @@ SKETCH_DEVIATIONS = 4.5
 SHINGLES_PER_LOAD = 4096
 MAX_DOCUMENT_LOAD = 32
 LEAF_LOAD = 256
-# A pool is cut into blocks of half a leaf. Up to this many, every two blocks are compared.
-MAX_BLOCKS = 32
+# One task sends a block to at most this many others.
+PARTNERS_PER_TASK = 256
 
 _SLICE_BYTES = 1 << 20
-_SKETCH = "n_shingles BIGINT, digest BINARY, tokens ARRAY<INT>, sketch BINARY"
+_SIGNS = TOKENS // BRANCH_TOKENS
+_SKETCH = "n_shingles BIGINT, digest BINARY, tokens ARRAY<INT>, sketch BINARY, signs BIGINT"
 _BLOCK = pa.struct(dict.fromkeys(["ids", "sizes", "shingles", "holders"], pa.binary()))
 _LINKS = pa.list_(pa.struct({"one": pa.int64(), "other": pa.int64()}))
 
@@ -74,7 +84,7 @@ def near_duplicate_classes(
     words are one shingle. Documents are linked if their intersection is at least ``percent`` of
     their union, counted on 64-bit hashes of all shingles. The component is the least id that links
     reach, and that document is kept. A link at the threshold is found with a chance of ``recall``
-    even at the trees' full depth, and far more surely elsewhere.
+    however large the corpus and its groups of copies are, and a closer one far more surely.
 
     A text that is null or has no words is linked with nothing. Rows with one id are one document,
     with the text of the least hash. Rows without an id are left out. An empty table gives no rows.
@@ -90,10 +100,10 @@ def near_duplicate_classes(
     distinct = sketches.join(members.where("doc_id = first"), "row", "left_semi")
     distinct = materialize(distinct.drop("row", "digest").withColumn("load", load))
 
-    leaves = _leaves(distinct, percent / 100, trees_for(percent / 100, recall), seed)
-    seats = _seats(_likely_groups(leaves, distinct, percent / 100))
-    blocks = _blocks(seats.join(distinct.select("doc_id", "text_hash"), "doc_id"), docs, width)
-    components = connected_components(_confirmed_links(blocks, percent))
+    leaves, masses = _grow_trees(distinct, percent / 100, trees_for(percent / 100, recall), seed)
+    groups = _likely_groups(reduce(DataFrame.unionByName, leaves), distinct, percent / 100)
+    pools = _pools(reduce(DataFrame.unionByName, masses, groups))
+    components = _confirmed_components(pools, _texts_of(pools, distinct, docs), percent, width)
 
     members = members.withColumn("node", F.coalesce("first", "doc_id"))
     component = F.coalesce("component", "node")
@@ -118,11 +128,11 @@ def keep_representatives(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def trees_for(similarity: float, recall: float) -> int:
-    """How many trees bring a pair of this similarity to the same deepest node at least once."""
+    """How many trees keep a pair of this similarity together to any depth at least once."""
     together = similarity**BRANCH_TOKENS
-    extra, branches = math.modf(1 / together)
+    extra, branches = math.modf(GROWTH / together)
     survives = 1.0
-    for _ in range(DEPTH - 1):
+    for _ in range(MAX_DEPTH):
         lost = 1 - together * survives
         survives = 1 - lost**branches * (1 - extra + extra * lost)
     missed = 1 - together * survives
@@ -141,12 +151,15 @@ def _sketch_documents(docs: DataFrame, width: int, seed: int) -> DataFrame:
                 permuted = permutations * shingles[at : at + 1024].astype(np.uint32)
                 np.minimum(least, permuted.min(axis=1), out=least)
         offsets = np.arange(len(sets) + 1, dtype=np.int32) * TOKENS
+        parities = np.bitwise_count(tokens).reshape(-1, _SIGNS, BRANCH_TOKENS).sum(axis=2) % 2
         return struct_array(
             n_shingles=np.fromiter(map(len, sets), np.int64),
             digest=pa.array(map(xxh3_128_digest, sets), pa.binary()),
             tokens=pa.ListArray.from_arrays(offsets, tokens.ravel().view(np.int32)),
             # One byte of each token is enough to estimate a similarity.
             sketch=binary_array(tokens.ravel().astype(np.uint8), offsets),
+            # One bit for each branch's worth of tokens tells how alike a whole node is.
+            signs=np.packbits(parities.astype(bool)).view(np.int64),
         )
 
     measured = map_texts("text", lambda: sketch, _SKETCH, _SLICE_BYTES)
@@ -169,39 +182,63 @@ def _branch(rows: DataFrame, branches: Column) -> DataFrame:
     child = f"xxhash64(node, branch, {', '.join(f'tokens[{token}]' for token in selected)})"
     rows = rows.withColumn("branches", branches)
     children = F.expr(f"transform(sequence(1, branches), branch -> {child})")
-    return rows.select("doc_id", "load", F.explode(children).alias("node"))
+    return rows.select("doc_id", "load", "signs", F.explode(children).alias("node"))
 
 
-def _leaves(sets: DataFrame, similarity: float, trees: int, seed: int) -> DataFrame:
-    """``leaf`` and ``doc_id`` for the leaves of all trees, except those of a single document."""
-    # With this many branches on average, a similar pair stays together on one of them.
-    extra, branches = math.modf(similarity**-BRANCH_TOKENS)
+def _grow_trees(
+    sets: DataFrame, similarity: float, trees: int, seed: int
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Level by level, the members of the leaves with two or more, and those of the masses."""
+    extra, branches = math.modf(GROWTH / similarity**BRANCH_TOKENS)
     fan_out = int(branches) + (F.pmod(F.xxhash64("node"), 1000) < 1000 * extra).cast("int")
-    # A node still crowded at full depth is a mass of near copies. Each tree deals it out anew.
-    leaf = F.expr(f"xxhash64(node, pmod(xxhash64(node, doc_id), ceil(total / {LEAF_LOAD})))")
+    typicality = named(typicality=f"documents * ({_SIGNS} - bit_count(signs ^ usual_signs))")
 
-    placed, leaves = _branch(sets.withColumn("node", F.lit(seed)), F.lit(trees)), []
-    for depth in range(1, DEPTH + 1):
+    placed, leaves, masses = _branch(sets.withColumn("node", F.lit(seed)), F.lit(trees)), [], []
+    for _ in range(MAX_DEPTH):
         sizes = placed.groupBy("node").agg(*named(total="sum(load)", documents="count(*)"))
         sizes, found = materialize_measured(sizes.where("documents > 1"), most="max(total)")
         placed = placed.join(sizes, "node")
-        if depth == DEPTH or (found["most"] or 0) <= LEAF_LOAD:
-            break
+        if (found["most"] or 0) <= LEAF_LOAD:
+            return [*leaves, placed], masses
         placed = materialize(placed)
         leaves.append(placed.where(F.col("total") <= LEAF_LOAD))
-        crowded = placed.where(F.col("total") > LEAF_LOAD).select("doc_id", "node")
-        sets = materialize(sets.select("doc_id", "load", "tokens").join(crowded, "doc_id", "semi"))
-        placed = materialize(_branch(crowded.join(sets, "doc_id"), fan_out))
-    return reduce(DataFrame.unionByName, [*leaves, placed]).select(leaf.alias("leaf"), "doc_id")
+
+        crowded = placed.where(F.col("total") > LEAF_LOAD)
+        nodes, found = materialize_measured(_describe(crowded, similarity), done="bool_and(is_mass)")
+        massed = crowded.join(nodes.where("is_mass"), "node")
+        masses.append(massed.select("doc_id", "load", "root", *typicality))
+        if found["done"]:
+            return leaves, masses
+        loose = crowded.join(nodes.where("NOT is_mass"), "node").select("doc_id", "node")
+        sets = materialize(sets.drop("sketch").join(loose, "doc_id", "semi"))
+        placed = materialize(_branch(loose.join(sets, "doc_id"), fan_out))
+    raise RuntimeError(f"nodes are still crowded after {MAX_DEPTH} levels")
+
+
+def _describe(crowded: DataFrame, similarity: float) -> DataFrame:
+    """Per node: its least id ``root``, the ``usual_signs`` in it, and whether it ``is_mass``.
+
+    The mean square of the signs' means is the chance that two members stay together on a branch.
+    """
+    ones = ", ".join(f"sum(getbit(signs, {bit}))" for bit in range(_SIGNS))
+    nodes = crowded.groupBy("node", "documents").agg(
+        *named(root="min(doc_id)", ones=f"array({ones})")
+    )
+    together = f"aggregate(ones, 0D, (sum, n) -> sum + pow(2 * n / documents - 1, 2)) / {_SIGNS}"
+    usual = "aggregate(reverse(ones), 0L, (bits, n) -> shiftleft(bits, 1) | int(2 * n > documents))"
+    is_mass = F.expr(together) >= (MASS_SHARE * similarity) ** BRANCH_TOKENS
+    return nodes.select("node", "root", *named(usual_signs=usual), is_mass.alias("is_mass"))
 
 
 def _likely_groups(leaves: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The members of each group of likely duplicates, with its ``leaf`` and least id ``root``."""
+    """The members of each leaf's groups of likely duplicates, with the least id as ``root``."""
     deviation = math.sqrt(TOKENS * similarity * (1 - similarity))
     compare = partial(_compare_leaves, agreeing=TOKENS * similarity - SKETCH_DEVIATIONS * deviation)
-    rows = leaves.join(sets.select("doc_id", "load", "sketch"), "doc_id")
+    rows = leaves.select(F.col("node").alias("leaf"), "doc_id")
+    rows = rows.join(sets.select("doc_id", "load", "sketch"), "doc_id")
     rows = rows.repartition("leaf").sortWithinPartitions("leaf", "doc_id")
-    return materialize(rows.mapInArrow(compare, "leaf LONG, doc_id LONG, load LONG, root LONG"))
+    groups = rows.mapInArrow(compare, "doc_id LONG, load LONG, root LONG")
+    return groups.withColumn("typicality", F.lit(1))
 
 
 def _compare_leaves(batches: Iterator[pa.RecordBatch], agreeing: float) -> Iterator[pa.RecordBatch]:
@@ -217,70 +254,125 @@ def _compare_leaves(batches: Iterator[pa.RecordBatch], agreeing: float) -> Itera
             one.append(alike)
             other.append(alike + gap)
         root = local_components(len(batch), np.concatenate(one), np.concatenate(other))
-        members = batch.select(["leaf", "doc_id", "load"])
+        members = batch.select(["doc_id", "load"])
         members = members.append_column("root", batch["doc_id"].take(root))
         yield members.filter(np.bincount(root)[root] > 1)
 
 
-def _seats(groups: DataFrame) -> DataFrame:
-    """``doc_id``, its ``pool``, its ``block`` of bounded load there, and the pool's ``blocks``.
+def _blocks_for(load: str) -> str:
+    """SQL for how many blocks hold ``load``. Two blocks together weigh as much as a leaf."""
+    return f"ceil(2 * ({load}) / {LEAF_LOAD})"
+
 
-    A group joins the pool of the least document that its root is grouped with anywhere. A pool of
-    too many blocks to compare falls back into its groups, each of which is one block, with the
-    pool's own document as a hub that they all share. Either way no group is torn apart.
+def _pools(groups: DataFrame) -> DataFrame:
+    """``doc_id``, ``load`` and ``pool``, with the pool's number of ``blocks`` and its ``hub``.
+
+    A group joins the pool of the least document that its root is grouped with anywhere, so no group
+    is torn apart.
     """
+    groups = materialize(groups)
     lowest = groups.groupBy("doc_id").agg(F.min("root")).toDF("root", "pool")
-    groups = materialize(groups.join(materialize(lowest), "root"))
-    members = groups.select("pool", "doc_id", "load").distinct()
-    sizes = members.groupBy("pool").agg(F.ceil(2 * F.sum("load") / LEAF_LOAD).alias("blocks"))
-    whole = f"blocks <= {MAX_BLOCKS}"
+    pooled = groups.join(materialize(lowest), "root").groupBy("pool", "doc_id", "load")
+    members = materialize(pooled.agg(*named(typicality="sum(typicality)")))
+    pools = members.groupBy("pool").agg(
+        *named(blocks=_blocks_for("sum(load)"), hub="min_by(doc_id, struct(-typicality, doc_id))")
+    )
+    return materialize(members.join(materialize(pools), "pool").drop("typicality"))
+
+
+def _texts_of(pools: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    key = ["doc_id", "text_hash"]
+    texts = lookup_join(docs, sets.select(*key).join(pools, "doc_id", "semi"), key, "left_semi")
+    texts = texts.dropDuplicates(["doc_id"]).select("doc_id", readable("text").alias("text"))
+    return materialize(texts)
+
+
+def _confirmed_components(
+    pools: DataFrame, texts: DataFrame, percent: int, width: int
+) -> DataFrame:
+    """The components that the links between any two documents of a pool make."""
+    seat = named(doc_id="explode(array(doc_id, hub))", block="pmod(xxhash64(doc_id), blocks)")
+    seats = materialize(pools.select("pool", *seat).distinct())
+    components = connected_components(_links_within(seats.join(texts, "doc_id"), percent, width))
+
+    seats = Lookup(_seats_of_strays(pools.where("blocks > 1"), components), ["doc_id"])
+    if seats.is_empty():
+        return components
+    links = _links_between(seats.join_to(texts), percent, width)
+    return connected_components(components.union(links))
+
+
+def _seats_of_strays(pools: DataFrame, components: DataFrame) -> DataFrame:
+    """Each pool that has strays, dealt anew: first the blocks of strays, then those of the core.
+
+    A block has to meet the pool's first ``partners`` blocks, so those of the core never meet.
+    """
+    known = pools.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    known = known.select("pool", "doc_id", "load", *named(component="coalesce(component, doc_id)"))
+    layout = named(
+        core="min_by(component, struct(-load, component))",
+        cores=_blocks_for("max(load)"),
+        strays=_blocks_for("sum(load) - max(load)"),
+    )
+    parts = known.groupBy("pool", "component").agg(*named(load="sum(load)"))
+    layouts = materialize(parts.groupBy("pool").agg(*layout).where("strays > 0"))
+    dealt = "xxhash64(doc_id)"
     seat = named(
-        doc_id=f"explode(IF({whole}, array(doc_id), array(doc_id, pool)))",
-        pool=f"struct(pool, IF({whole}, NULL, xxhash64(leaf, root)) AS part)",
-        block=f"IF({whole}, pmod(xxhash64(doc_id), blocks), 0)",
-        blocks=f"IF({whole}, blocks, 1)",
+        block=f"IF(component = core, strays + pmod({dealt}, cores), pmod({dealt}, strays))",
+        partners="IF(component = core, strays, strays + cores)",
     )
-    return groups.join(materialize(sizes), "pool").select(*seat).distinct()
+    return known.join(layouts, "pool").select("pool", "doc_id", *seat)
 
 
-def _blocks(seats: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """A row per block, with the full ``sets`` of its documents."""
+def _map_blocks(seated: DataFrame, kernel: Callable, returns: pa.DataType, width: int) -> DataFrame:
+    """A row per block, with the ``result`` of ``kernel`` on the full sets of its documents."""
 
-    def encode(texts: pa.Array, ids: pa.Array) -> pa.Array:
+    def run(texts: pa.Array, ids: pa.Array) -> pa.Array:
         pairs = zip(texts.cast(pa.list_(pa.large_binary())), ids)
         encoded = (_encode(own.as_py(), shingle_sets(some.as_py(), width)) for some, own in pairs)
-        return pa.array(encoded, _BLOCK)
+        return pa.array(map(kernel, encoded), returns)
 
-    key = ["doc_id", "text_hash"]
-    seats = materialize(seats)
-    texts = lookup_join(docs, seats.select(*key).distinct(), key, "left_semi")
-    texts = materialize(texts.dropDuplicates(["doc_id"]).select("doc_id", "text"))
-    members = F.collect_list(F.struct("doc_id", readable("text").alias("text"))).alias("members")
-    blocks = seats.join(texts, "doc_id").groupBy("pool", "block", "blocks").agg(members)
-    sets = F.arrow_udf(encode, from_arrow_type(_BLOCK))("members.text", "members.doc_id")
-    return blocks.withColumn("sets", sets).drop("members")
+    members = F.collect_list(F.struct("doc_id", "text")).alias("members")
+    blocks = seated.groupBy(*seated.drop("doc_id", "text").columns).agg(members)
+    # The mark keeps a filter that Spark infers on the result from running the kernel twice.
+    result = F.arrow_udf(run, from_arrow_type(returns)).asNondeterministic()
+    return blocks.withColumn("result", result("members.text", "members.doc_id")).drop("members")
 
 
-def _encode(ids: list[int], sets: list[np.ndarray]) -> tuple[bytes, ...]:
+def _encode(ids: list[int], sets: list[np.ndarray]) -> dict[str, bytes]:
     """Near copies share most shingles, so a block holds each once, with a bit for each holder."""
     sizes = np.fromiter(map(len, sets), np.int64)
     shingles, rows = np.unique(np.concatenate(sets), return_inverse=True)
     holders = np.zeros((len(shingles), math.ceil(len(sets) / 8)), np.uint8)
     for member, own in enumerate(np.split(rows, offsets_of(sizes)[1:-1])):
         holders[own, member // 8] |= 0x80 >> member % 8
-    return tuple(each.tobytes() for each in (np.array(ids, np.int64), sizes, shingles, holders))
+    fields = np.array(ids, np.int64), sizes, shingles, holders
+    return {name: values.tobytes() for name, values in zip(_BLOCK.names, fields)}
 
 
-def _confirmed_links(blocks: DataFrame, percent: int) -> DataFrame:
-    """Compare each block with itself and with every other block of its pool."""
+def _links_within(seated: DataFrame, percent: int, width: int) -> DataFrame:
+    """Compare each block with itself."""
+    found = _map_blocks(seated, lambda sets: _spanning_links(sets, sets, percent), _LINKS, width)
+    return found.select(F.inline("result"))
+
+
+def _links_between(seated: DataFrame, percent: int, width: int) -> DataFrame:
+    """Compare each block with its ``partners``."""
 
     def confirm(meetings: pa.Array) -> pa.Array:
         pairs = (meeting.as_py() for meeting in meetings)
         return pa.array((_spanning_links(pair[0], pair[-1], percent) for pair in pairs), _LINKS)
 
-    partners = blocks.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    meeting = "pool", F.least("block", "other"), F.greatest("block", "other")
-    met = partners.groupBy(*meeting).agg(F.collect_list("sets").alias("sets"))
+    firsts = F.expr(f"sequence(0, partners - 1, {PARTNERS_PER_TASK})")
+    others = F.expr(f"sequence(first, least(first + {PARTNERS_PER_TASK}, partners) - 1)")
+    met = (
+        _map_blocks(seated, dict, _BLOCK, width)
+        .withColumn("first", F.explode(firsts))
+        .repartition("pool", "block", "first")
+        .withColumn("other", F.explode(others))
+        .groupBy("pool", F.least("block", "other"), F.greatest("block", "other"))
+        .agg(F.collect_list("result").alias("sets"))
+    )
     return met.select(F.inline(F.arrow_udf(confirm, from_arrow_type(_LINKS))("sets")))
 
 

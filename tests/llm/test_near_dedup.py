@@ -61,29 +61,43 @@ def test_threshold_chains_case_and_short_texts(spark):
 
 def mass_of_near_copies() -> list[tuple]:
     text = samples.prose(1, 150)
-    return [(n, samples.edited(text, n, n % 5)) for n in range(500)]
+    return [(n, samples.edited(text, n, n % 5)) for n in range(800)]
 
 
-def test_crowded_nodes_branch_again_and_large_pools_go_in_blocks(spark, monkeypatch):
+@pytest.fixture
+def meetings(monkeypatch) -> list:
+    """The blocks that go on to meet others, each with its ``partners`` and ``count`` of texts."""
+
+    def recorded(seated, *rest):
+        blocks.extend(seated.groupBy("pool", "block", "partners").count().collect())
+        return links_between(seated, *rest)
+
+    blocks, links_between = [], near_dedup._links_between
+    monkeypatch.setattr(near_dedup, "_links_between", recorded)
     monkeypatch.setattr(near_dedup, "LEAF_LOAD", 32)
+    monkeypatch.setattr(near_dedup, "PARTNERS_PER_TASK", 5)
+    return blocks
+
+
+def test_mass_of_any_size_keeps_blocks_small_and_loses_no_link(spark, meetings, crowded):
     docs = mass_of_near_copies()
     assert classes_of(spark, docs, 85) == brute_force(docs, 85)
+    assert max(block["count"] for block in meetings) <= 32
 
 
-def test_pool_of_any_size_keeps_blocks_small_and_finds_the_links(spark, monkeypatch, crowded):
-    def measured(seats, *rest):
-        largest.append(max(row["count"] for row in seats.groupBy("pool").count().collect()))
-        return blocks(seats, *rest)
+def test_copies_that_are_only_like_their_original_cost_one_block_each(spark, meetings):
+    text = samples.prose(1, 200)
+    docs = [*((n, samples.edited(text, n, 3)) for n in range(600)), (600, text)]
+    assert {component for _, _, component, _ in classes_of(spark, docs, 85)} == {0}
+    assert not meetings
 
-    largest, blocks = [], near_dedup._blocks
-    monkeypatch.setattr(near_dedup, "_blocks", measured)
-    monkeypatch.setattr(near_dedup, "LEAF_LOAD", 32)
-    monkeypatch.setattr(near_dedup, "MAX_BLOCKS", 2)
-    docs = mass_of_near_copies()
-    found, expected = classes_of(spark, docs, 85), brute_force(docs, 85)
-    assert largest[0] <= 2 * 32
-    assert all(expected[n][2] == expected[component][2] for n, _, component, _ in found)
-    assert sum(one == other for one, other in zip(found, expected, strict=True)) >= 0.99 * len(docs)
+
+def test_pairs_are_found_among_documents_that_all_share_a_passage(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LEAF_LOAD", 16)
+    passage = samples.prose(-1, 60)
+    texts = [f"{passage} {samples.prose(n + 2, 40)}" for n in range(400)]
+    docs = list(enumerate([*texts, *(samples.edited(texts[n], n, 1) for n in range(200))]))
+    assert classes_of(spark, docs, 85) == brute_force(docs, 85)
 
 
 def test_more_recall_takes_more_trees():
