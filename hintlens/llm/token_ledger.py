@@ -6,6 +6,8 @@ a batch adds the sum of its own entries to the previous totals and no text is ev
 
 Each batch is a new folder of plain Parquet, which counts only once its marker file exists. A batch
 that stopped halfway is therefore invisible, and one that is sent again is recognised and skipped.
+Now and then all entries are netted into a snapshot in the order of ``doc_id``, so that what a batch
+reads follows the documents that it touches and not the length of the history.
 """
 
 import re
@@ -46,10 +48,13 @@ def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFra
 
 
 class TokenLedger:
-    """The ledger in the subfolder ``token_ledger`` of ``folder``. It takes one writer at a time."""
+    """The ledger in the subfolder ``token_ledger`` of ``folder``. It takes one writer at a time.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+    A batch that would read over ``max_folders`` folders of entries first nets them into a snapshot.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_folders: int = 32):
+        self.spark, self.max_folders = spark, max_folders
         self.folder = Folder(spark, f"{folder}/token_ledger")
 
     def batches(self) -> list[str]:
@@ -110,13 +115,33 @@ class TokenLedger:
         )
         # The range reaches the Parquet statistics, so a batch of new ids reads no earlier entries.
         in_range = F.col("doc_id").between(ids["low"], ids["high"])
-        held = self._read(commits, "entries", ENTRIES).where(in_range)
+        held = self._read(self._compacted(commits), "entries", ENTRIES).where(in_range)
         matches = F.expr("doc_id = id AND (version IS NULL OR version = tokenizer)")
         opposite = {"documents": -F.col("documents"), "tokens": -F.col("tokens")}
         return held.join(touched, matches, "left_semi").withColumns(opposite)
 
+    def _compacted(self, commits: list[str]) -> list[str]:
+        """At most ``max_folders`` folders, whose entries add up to those of all ``commits``."""
+        folders = commits
+        if snapshots := self._marked("*/snapshot+*"):
+            covered = commits.index(snapshots[-1].split("/")[0]) + 1
+            folders = [snapshots[-1], *commits[covered:]]
+        if len(folders) <= self.max_folders:
+            return folders
+        name = f"{commits[-1]}/snapshot+{uuid.uuid4().hex}"
+        snapshot = self.folder / name
+        held = _net(self._read(folders, "entries", ENTRIES), ["doc_id", *GROUP])
+        in_order = held.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        in_order.write.parquet(f"{snapshot.uri}/entries")
+        snapshot.mark(_MARKER)
+        return [name]
+
     def _commits(self) -> list[str]:
-        return [path.removesuffix(f"/{_MARKER}") for path in self.folder.glob(f"*/{_MARKER}")]
+        return self._marked("*")
+
+    def _marked(self, pattern: str) -> list[str]:
+        markers = self.folder.glob(f"{pattern}/{_MARKER}")
+        return [path.removesuffix(f"/{_MARKER}") for path in markers]
 
     def _read(self, commits: Sequence[str], table: str, schema: str) -> DataFrame:
         paths = [f"{self.folder.uri}/{name}/{table}" for name in commits]
