@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hintlens.llm.batches import offsets_of, ranges, raw_bytes, readable, slices, struct_array
+from hintlens.operators.skew import Lookup
 
 # A part spans at most 2**10 turn numbers, and is cut again after about this many bytes.
 PART_TURN_BITS = 10
@@ -92,14 +93,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     are repeated turns. A null role or text is empty, rows without ``conv_id`` are one conversation,
     and no text is ever cut. An empty table gives no rows.
     """
-    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(np.iinfo(np.int64).max))
-    rows = turns.select(
-        F.col("conv_id").cast("bigint"),
-        F.shiftright(number, PART_TURN_BITS).alias("stretch"),
-        number.alias("turn"),
-        readable("role").alias("role"),
-        readable("text").alias("text"),
-    )
+    rows = _in_stretches(turns)
     earlier = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     size = F.octet_length("role") + F.octet_length("text") + len("".join(template.controls[:3]))
@@ -127,6 +121,17 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     return parts.select("conv_id", part, formatted).select("conv_id", "part", "formatted.*")
 
 
+def _in_stretches(turns: DataFrame) -> DataFrame:
+    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(np.iinfo(np.int64).max))
+    return turns.select(
+        F.col("conv_id").cast("bigint"),
+        F.shiftright(number, PART_TURN_BITS).alias("stretch"),
+        number.alias("turn"),
+        readable("role").alias("role"),
+        readable("text").alias("text"),
+    )
+
+
 def _assemble(parts: pa.ListArray, template: ChatTemplate) -> pa.StructArray:
     turns, n_turns = parts.flatten(), parts.value_lengths().to_numpy().astype(np.int64)
     opening, separator, closing = (pa.repeat(each, len(turns)) for each in template.controls[:3])
@@ -160,6 +165,27 @@ def digest_chats(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     ``loss_chars`` cover the unescaped text under the loss mask. SHA-256 cannot be computed in
     pieces, so one task streams through the parts of a conversation, holding a batch at a time.
     """
+    return _digest_in_place(parts.repartition("conv_id"), template)
+
+
+def round_trip(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """:func:`digest_chats` of :func:`format_chats`, with the same results for all odd rows.
+
+    Most conversations are formatted by one task, and are read back right there. Only those that
+    were spread over several tasks are shuffled a second time.
+    """
+    rows = _in_stretches(turns).withColumn("conversation", F.struct("conv_id"))
+    spans = rows.groupBy("conv_id").agg((F.min("stretch") < F.max("stretch")).alias("spread"))
+    spread = spans.where("spread").select(F.struct("conv_id").alias("conversation"))
+    spread = Lookup(spread, ["conversation"])
+    short, long = (
+        format_chats(spread.join_to(rows, how), template) for how in ("left_anti", "left_semi")
+    )
+    return _digest_in_place(short, template).unionByName(digest_chats(long, template))
+
+
+def _digest_in_place(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The digests of conversations whose ``parts`` all lie in one partition."""
 
     def digest(conv_id: int | None, own: Iterable[dict]) -> dict:
         turns, loss = hashlib.sha256(), hashlib.sha256()
@@ -182,6 +208,5 @@ def digest_chats(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         for some in batched(digests, 4096):
             yield pa.RecordBatch.from_pylist(list(some), _DIGEST)
 
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    texts = in_order.select("conv_id", "text", "loss_spans")
+    texts = parts.sortWithinPartitions("conv_id", "part").select("conv_id", "text", "loss_spans")
     return texts.mapInArrow(read_back, from_arrow_schema(_DIGEST))

@@ -7,7 +7,8 @@ from collections import defaultdict
 import pytest
 
 from hintlens.llm import chat, queries
-from hintlens.llm.chat import ChatTemplate, digest_chats, format_chats
+from hintlens.llm.chat import ChatTemplate, digest_chats, format_chats, round_trip
+from tests.compare import settings
 from tests.llm import samples
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
@@ -73,6 +74,21 @@ def test_long_conversation_comes_in_bounded_parts(spark, monkeypatch):
     assert read_back(parts) == brute_force(rows)
 
 
+def test_round_trip_gives_one_digest_however_a_conversation_is_cut(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PART_TURN_BITS", 4)
+    monkeypatch.setattr(chat, "PART_BYTES", 200)
+    numbers = {1: range(300), 2: [3] * 40, 3: range(32, 48), 4: [0, None], None: [-1, 0], 5: [0]}
+    rows = [
+        (conv_id, turn, ("user", "assistant")[n % 2], f"turn {n}" if n % 7 else None)
+        for conv_id, turns in numbers.items()
+        for n, turn in enumerate(turns)
+    ]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        digests = round_trip(samples.with_clashes(samples.table(spark, rows, TURNS))).collect()
+    assert len(digests) == len(numbers)
+    assert {row.conv_id: row[1:5] for row in digests} == brute_force(rows)
+
+
 @pytest.mark.parametrize("closing", ["\n", "<\\e>", "<<end>>", "<s>!"])
 def test_template_that_could_not_be_read_back_is_refused(closing):
     with pytest.raises(ValueError):
@@ -81,3 +97,4 @@ def test_template_that_could_not_be_read_back_is_refused(closing):
 
 def test_empty_table(spark):
     assert read_back(format_chats(samples.table(spark, [], TURNS))) == {}
+    assert round_trip(samples.table(spark, [], TURNS)).collect() == []
