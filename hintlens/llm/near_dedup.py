@@ -11,11 +11,12 @@ See Christiani, Pagh and Sivertsen (2018), "Scalable and Robust Set Similarity J
    and masses that overlap are pooled, so that a text is fetched about once and not once per tree.
 4. A pool is dealt into blocks, which all get its most typical document as a hub. The pairs within
    each block are confirmed on full sets, and only a spanning forest leaves the task.
-5. That connects most of a pool into a *core*, where further links would change nothing. The other
-   documents, its *strays*, are compared with the whole pool, block against block.
+5. That connects most of a pool into a *core*, where further links would change nothing. Of the other
+   documents, its *strays*, most have too many shingles to themselves to be linked with any member.
+   The rest are compared with the whole pool, block against block.
 
 A pool of any size thus gets exactly the components that all its pairs would give, at a cost of its
-blocks times its blocks of strays. No step emits all pairs, and a leaf or block has a bounded load.
+blocks times those of that rest. No step emits all pairs, and a leaf or block has a bounded load.
 """
 
 import math
@@ -68,6 +69,7 @@ _SLICE_BYTES = 1 << 20
 _SIGNS = TOKENS // BRANCH_TOKENS
 _SKETCH = "n_shingles BIGINT, digest BINARY, tokens ARRAY<INT>, sketch BINARY, signs BIGINT"
 _BLOCK = pa.struct(dict.fromkeys(["ids", "sizes", "shingles", "holders"], pa.binary()))
+_HOLDERS = pa.list_(pa.struct({"shingle": pa.int64(), "doc_id": pa.int64()}))
 _LINKS = pa.list_(pa.struct({"one": pa.int64(), "other": pa.int64()}))
 
 
@@ -102,8 +104,8 @@ def near_duplicate_classes(
 
     leaves, masses = _grow_trees(distinct, percent / 100, trees_for(percent / 100, recall), seed)
     groups = _likely_groups(reduce(DataFrame.unionByName, leaves), distinct, percent / 100)
-    pools = _pools(reduce(DataFrame.unionByName, masses, groups))
-    components = _confirmed_components(pools, _texts_of(pools, distinct, docs), percent, width)
+    pools = _pools(reduce(DataFrame.unionByName, masses, groups), distinct)
+    components = _confirmed_components(pools, _texts_of(pools, docs), percent, width)
 
     members = members.withColumn("node", F.coalesce("first", "doc_id"))
     component = F.coalesce("component", "node")
@@ -205,11 +207,11 @@ def _grow_trees(
 
         crowded = placed.where(F.col("total") > LEAF_LOAD)
         nodes, found = materialize_measured(_describe(crowded, similarity), done="bool_and(is_mass)")
-        massed = crowded.join(nodes.where("is_mass"), "node")
-        masses.append(massed.select("doc_id", "load", "root", *typicality))
+        crowded = lookup_join(crowded, nodes, ["node"])
+        masses.append(crowded.where("is_mass").select("doc_id", "load", "root", *typicality))
         if found["done"]:
             return leaves, masses
-        loose = crowded.join(nodes.where("NOT is_mass"), "node").select("doc_id", "node")
+        loose = crowded.where("NOT is_mass").select("doc_id", "node")
         sets = materialize(sets.drop("sketch").join(loose, "doc_id", "semi"))
         placed = materialize(_branch(loose.join(sets, "doc_id"), fan_out))
     raise RuntimeError(f"nodes are still crowded after {MAX_DEPTH} levels")
@@ -238,7 +240,7 @@ def _likely_groups(leaves: DataFrame, sets: DataFrame, similarity: float) -> Dat
     rows = rows.join(sets.select("doc_id", "load", "sketch"), "doc_id")
     rows = rows.repartition("leaf").sortWithinPartitions("leaf", "doc_id")
     groups = rows.mapInArrow(compare, "doc_id LONG, load LONG, root LONG")
-    return groups.withColumn("typicality", F.lit(1))
+    return materialize(groups).withColumn("typicality", F.lit(1))
 
 
 def _compare_leaves(batches: Iterator[pa.RecordBatch], agreeing: float) -> Iterator[pa.RecordBatch]:
@@ -264,25 +266,25 @@ def _blocks_for(load: str) -> str:
     return f"ceil(2 * ({load}) / {LEAF_LOAD})"
 
 
-def _pools(groups: DataFrame) -> DataFrame:
-    """``doc_id``, ``load`` and ``pool``, with the pool's number of ``blocks`` and its ``hub``.
+def _pools(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of each ``pool``, with its number of ``blocks`` and its ``hub``.
 
     A group joins the pool of the least document that its root is grouped with anywhere, so no group
     is torn apart.
     """
-    groups = materialize(groups)
     lowest = groups.groupBy("doc_id").agg(F.min("root")).toDF("root", "pool")
     pooled = groups.join(materialize(lowest), "root").groupBy("pool", "doc_id", "load")
     members = materialize(pooled.agg(*named(typicality="sum(typicality)")))
     pools = members.groupBy("pool").agg(
         *named(blocks=_blocks_for("sum(load)"), hub="min_by(doc_id, struct(-typicality, doc_id))")
     )
-    return materialize(members.join(materialize(pools), "pool").drop("typicality"))
+    members = members.join(materialize(pools), "pool").drop("typicality")
+    return materialize(members.join(sets.select("doc_id", "text_hash", "n_shingles"), "doc_id"))
 
 
-def _texts_of(pools: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+def _texts_of(pools: DataFrame, docs: DataFrame) -> DataFrame:
     key = ["doc_id", "text_hash"]
-    texts = lookup_join(docs, sets.select(*key).join(pools, "doc_id", "semi"), key, "left_semi")
+    texts = lookup_join(docs, pools.select(*key).distinct(), key, "left_semi")
     texts = texts.dropDuplicates(["doc_id"]).select("doc_id", readable("text").alias("text"))
     return materialize(texts)
 
@@ -296,6 +298,10 @@ def _confirmed_components(
     components = connected_components(_links_within(seats.join(texts, "doc_id"), percent, width))
 
     seats = Lookup(_seats_of_strays(pools.where("blocks > 1"), components), ["doc_id"])
+    if not seats.is_empty():
+        unsettled = pools.join(seats.table, ["pool", "doc_id"], "semi")
+        linkable = _linkable(unsettled, _private_shingles(seats.join_to(texts), width), percent)
+        seats = Lookup(_seats_of_strays(linkable, components), ["doc_id"])
     if seats.is_empty():
         return components
     links = _links_between(seats.join_to(texts), percent, width)
@@ -324,6 +330,39 @@ def _seats_of_strays(pools: DataFrame, components: DataFrame) -> DataFrame:
     return known.join(layouts, "pool").select("pool", "doc_id", *seat)
 
 
+def _private_shingles(seated: DataFrame, width: int) -> DataFrame:
+    """The ``count`` of each document's shingles that no other in its pool has, unless it is 0."""
+
+    def sole_holders(block: dict[str, bytes]) -> list[tuple]:
+        ids, shingles = (np.frombuffer(block[field], np.int64) for field in ("ids", "shingles"))
+        holders = np.frombuffer(block["holders"], np.uint8).reshape(len(shingles), -1)
+        _, bit_length = np.frexp(holders.max(axis=1))
+        member = 8 * (holders.argmax(axis=1) + 1) - bit_length
+        sole = np.where(np.bitwise_count(holders).sum(axis=1) == 1, ids[member], None)
+        return list(zip(shingles.tolist(), sole.tolist()))
+
+    held = _map_blocks(seated, sole_holders, _HOLDERS, width).select("pool", F.inline("result"))
+    shingles = held.groupBy("pool", "shingle").agg(*named(doc_id="min(doc_id)", blocks="count(*)"))
+    return shingles.where("blocks = 1 AND doc_id IS NOT NULL").groupBy("pool", "doc_id").count()
+
+
+def _linkable(members: DataFrame, private: DataFrame, percent: int) -> DataFrame:
+    """The members that their sizes and ``private`` shingles don't rule out of every link.
+
+    A document can share only the shingles that are not private, which sets a greatest size for its
+    partners, its *reach*. Two documents can be linked only if each is within the other's reach.
+    """
+    reach = f"(100 * n_shingles - {100 + percent} * coalesce(count, 0)) DIV {percent}"
+    members = members.join(private, ["pool", "doc_id"], "left").withColumn("reach", F.expr(reach))
+    members = materialize(members)
+    marks = members.selectExpr("pool", "stack(2, n_shingles, reach, reach, 0L) AS (size, reach)")
+    # One row per size: the greatest reach of any member that is no larger.
+    furthest = named(reach="size", furthest="max(reach) OVER (PARTITION BY pool ORDER BY size)")
+    sizes = marks.groupBy("pool", "size").agg(*named(reach="max(reach)"))
+    reached = lookup_join(members, sizes.select("pool", *furthest), ["pool", "reach"])
+    return reached.where("n_shingles <= furthest")
+
+
 def _map_blocks(seated: DataFrame, kernel: Callable, returns: pa.DataType, width: int) -> DataFrame:
     """A row per block, with the ``result`` of ``kernel`` on the full sets of its documents."""
 

@@ -1,7 +1,8 @@
 """Near-duplicate classes equal those from comparing all pairs of full shingle sets."""
 
 import random
-from itertools import combinations, pairwise
+from collections import Counter
+from itertools import chain, combinations, pairwise
 
 import numpy as np
 import pytest
@@ -60,8 +61,9 @@ def test_threshold_chains_case_and_short_texts(spark):
 
 
 def mass_of_near_copies() -> list[tuple]:
-    text = samples.prose(1, 150)
-    return [(n, samples.edited(text, n, n % 5)) for n in range(800)]
+    """Copies of one text, and copies of those copies that are like nothing but their parent."""
+    copies = [samples.edited(samples.prose(1, 150), n, n % 5) for n in range(800)]
+    return list(enumerate([*copies, *(samples.edited(copies[n], 800 + n, 2) for n in range(100))]))
 
 
 @pytest.fixture
@@ -92,6 +94,24 @@ def test_copies_that_are_only_like_their_original_cost_one_block_each(spark, mee
     assert not meetings
 
 
+def count_linkable(docs: list[tuple], percent: int) -> int:
+    """How many documents would have a link if they had all their shared shingles in common."""
+    sets = [shingles(text) for _, text in docs]
+    holders = Counter(chain.from_iterable(sets))
+    sizes = [(len(own), sum(holders[each] > 1 for each in own)) for own in sets]
+    return sum(
+        any((100 + percent) * min(shared, theirs) >= percent * (n + m) for m, theirs in sizes)
+        for n, shared in sizes
+    )
+
+
+def test_copies_with_too_much_of_their_own_meet_nobody(spark, meetings):
+    texts = [samples.edited(samples.prose(1, 120), n, 2) for n in range(600)]
+    docs = list(enumerate([*texts, *(f"{text} again" for text in texts[:20])]))
+    assert classes_of(spark, docs, 85) == brute_force(docs, 85)
+    assert sum(block["count"] for block in meetings) == count_linkable(docs, 85) < len(docs)
+
+
 def test_pairs_are_found_among_documents_that_all_share_a_passage(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "LEAF_LOAD", 16)
     passage = samples.prose(-1, 60)
