@@ -11,9 +11,9 @@ See Christiani, Pagh and Sivertsen (2018), "Scalable and Robust Set Similarity J
    and masses that overlap are pooled, so that a text is fetched about once and not once per tree.
 4. A pool is dealt into blocks, which all get its most typical document as a hub. The pairs within
    each block are confirmed on full sets, and only a spanning forest leaves the task.
-5. That connects most of a pool into a *core*, where further links would change nothing. Of the other
-   documents, its *strays*, most have too many shingles to themselves to be linked with any member.
-   The rest are compared with the whole pool, block against block.
+5. That connects most of a pool into a *core*, where further links would change nothing. Most other
+   documents, its *strays*, have too many shingles to themselves to be linked with any member. The
+   rest are compared with the whole pool, block against block.
 
 A pool of any size thus gets exactly the components that all its pairs would give, at a cost of its
 blocks times those of that rest. No step emits all pairs, and a leaf or block has a bounded load.
@@ -206,7 +206,7 @@ def _grow_trees(
         leaves.append(placed.where(F.col("total") <= LEAF_LOAD))
 
         crowded = placed.where(F.col("total") > LEAF_LOAD)
-        nodes, found = materialize_measured(_describe(crowded, similarity), done="bool_and(is_mass)")
+        nodes, found = materialize_measured(_describe(crowded, similarity), done="every(is_mass)")
         crowded = lookup_join(crowded, nodes, ["node"])
         masses.append(crowded.where("is_mass").select("doc_id", "load", "root", *typicality))
         if found["done"]:
