@@ -51,6 +51,7 @@ def _described_tries(log: DataFrame) -> DataFrame:
     )
     history = scan_episodes(
         rows,
+        log,
         wrong=count_before(WRONG_TRY),
         hints=count_before("is_hint"),
         solved=count_before(CORRECT_TRY),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
 from hintlens.functions.marks import GRADED_TRY
-from hintlens.operators.events import events, with_stretch
+from hintlens.operators.events import events
 from hintlens.operators.skew import SplitWindow, count_before, count_in_group, lookup_join
 from hintlens.schema import PROBLEM, SHARED_ACCOUNTS, STUDENT, STUDENT_PROBLEM
 from hintlens.session import materialize, materialize_measured
@@ -43,7 +43,7 @@ _LEAST_CURVATURES = (0.25, 0.06, 0.01)
 # No step moves a parameter's log odds by more than this.
 _LONGEST_STEP = 2.0
 
-_SEQUENCE = SplitWindow(STUDENT_PROBLEM, order=["part_no", "seq"], blocks=["part_no", "stretch"])
+_SEQUENCE = SplitWindow(STUDENT_PROBLEM, order=["part_no", "seq"])
 _SEQUENCE_KEY = [*PROBLEM, "owner", "pattern"]
 _PIECE = ["outcomes", "tries_before", "correct_before", "tries", "correct"]
 
@@ -138,7 +138,8 @@ def _pieces(log: DataFrame) -> DataFrame:
     """
     learners = log.where(~F.col("username").isin(*SHARED_ACCOUNTS))
     placed = _SEQUENCE.scan(
-        with_stretch(events(learners, "is_correct", where=GRADED_TRY)),
+        events(learners, "is_correct", where=GRADED_TRY),
+        outline=learners,
         tries_before=count_before(),
         correct_before=count_before("is_correct"),
         tries=count_in_group(),

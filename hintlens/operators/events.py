@@ -11,8 +11,8 @@ from hintlens.functions.marks import FLAGS, GRADE
 from hintlens.operators.skew import Fold, SplitWindow, count_before, count_in_group
 from hintlens.schema import EPISODE, EVENT_FIELDS, EVENT_KEY, LOG_COLUMNS, QUESTION, STUDENT
 
-# A shared account makes episodes of any length, so they are taken in stretches of 2**14 positions.
-# For joins, the stretches are dealt into a bounded number of slices. Most episodes have just one.
+# A shared account makes episodes of any length, so joins take them in stretches of 2**14 positions,
+# which are dealt into a bounded number of slices. Most episodes have just one.
 STRETCH_BITS = 14
 MAX_SLICES = 16_384
 SLICE = [*EPISODE, "slice"]
@@ -44,20 +44,21 @@ def drop_copies(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.dropDuplicates(key) if rows.isStreaming else rows.distinct()
 
 
-def with_stretch(rows: DataFrame) -> DataFrame:
-    """Add the number of the ``stretch`` of its episode that each row lies in."""
-    return rows.selectExpr("*", f"seq >> {STRETCH_BITS} AS stretch")
-
-
 def with_slice(rows: DataFrame) -> DataFrame:
     """Add the ``slice`` of its episode that each row is dealt to."""
     return rows.selectExpr("*", f"pmod(hash(seq >> {STRETCH_BITS}), {MAX_SLICES}) AS slice")
 
 
-def scan_episodes(rows: DataFrame, backward: bool = False, **folds: Fold) -> DataFrame:
-    """Add folds over each episode's event ``rows`` in stored order, or from its end backward."""
-    window = SplitWindow(keys=EPISODE, order=["seq"], blocks=["stretch"], descending=backward)
-    return window.scan(with_stretch(rows), **folds).drop("stretch")
+def scan_episodes(
+    rows: DataFrame, log: DataFrame, backward: bool = False, **folds: Fold
+) -> DataFrame:
+    """Add folds over each episode's event ``rows`` in stored order, or from its end backward.
+
+    Long episodes are cut at keys drawn from ``log``, which the rows come from, so the number of
+    their blocks is bounded whatever gaps ``seq`` has.
+    """
+    window = SplitWindow(keys=EPISODE, order=["seq"], descending=backward)
+    return window.scan(rows, outline=log, **folds)
 
 
 def events_with_firsts(

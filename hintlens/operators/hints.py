@@ -55,6 +55,7 @@ def hint_timing_effect(log: DataFrame) -> DataFrame:
     rows = events(log, "is_hint", "is_try", "is_correct", "is_wrong", where=_HINT_OR_GRADED_TRY)
     history = scan_episodes(
         rows,
+        log,
         wrong=count_before(WRONG_TRY),
         hints=count_before("is_hint"),
         solved=count_before(CORRECT_TRY),
@@ -80,6 +81,7 @@ def followed_mistakes(log: DataFrame) -> DataFrame:
     columns = ["is_hint", "is_try", "is_correct", "attempt", "score", "answer"]
     ahead = scan_episodes(
         events(log, *columns, where=_HINT_OR_GRADED_TRY),
+        log,
         backward=True,
         fixed=last_before("is_correct", "is_try"),
         hinted=last_before("is_hint"),

@@ -23,7 +23,7 @@ def log_quality_report(log: DataFrame) -> DataFrame:
 
     A backward step is timed before the episode's preceding event; a double click equals it.
     """
-    stepped = scan_episodes(flag_rows(clean_log(log)), previous=last_before(_CONTENT))
+    stepped = scan_episodes(flag_rows(clean_log(log)), log, previous=last_before(_CONTENT))
     flaws = {name: f"count_if({condition})" for name, condition in _EVENT_FLAWS.items()}
     timed = stepped.groupBy("week_no").agg(*named(events="count(*)", **flaws))
     untimed = (

@@ -141,6 +141,21 @@ def test_one_huge_episode_in_one_second_is_spread_over_tasks(spark, crowded, ope
         assert largest_task_share(operator(one_episode(spark, 20_000))) < 0.2
 
 
+@pytest.mark.parametrize("gap", [1, 1_000_003])
+def test_huge_episode_has_few_blocks_whatever_its_gaps(spark, monkeypatch, gap):
+    blocks, scan = [], skew.SplitWindow.scan
+
+    def counting_scan(window, rows, **arguments):
+        if window.blocks:
+            blocks.append(rows.select(*window.blocks).distinct().count())
+        return scan(window, rows, **arguments)
+
+    monkeypatch.setattr(skew.SplitWindow, "scan", counting_scan)
+    log = one_episode(spark, 20_000).withColumn("seq", F.col("seq") * gap)
+    assert hints.followed_mistakes(log).count() == 19_999
+    assert len(blocks) == 1 and 50 < blocks[0] < 200
+
+
 def test_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 1000)
     monkeypatch.setattr(skew, "BLOCK_BITS", 5)
