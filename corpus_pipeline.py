@@ -47,7 +47,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``. Null and empty texts hold none."""
+    """Drop the documents that hold an item of ``benchmark``, or a passage of 13 words from one.
+
+    A passage is what line deduplication may leave of an item. Null and empty texts hold none.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     searched = decontamination.find_leaks(_beside_original(docs), benchmark)
     return searched.where(~F.col("contaminated")).select("original.*")

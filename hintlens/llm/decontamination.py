@@ -2,7 +2,8 @@
 
 A window of a document, as long as an item, leaks that item if their shingles are similar enough.
 A shingle weighs as many bytes as its words have, each time it occurs, so that runs of short common
-words count for little. The similarity is the weighted Jaccard index.
+words count for little. The similarity is the weighted Jaccard index. Every *passage* of an item,
+any 13 words in a row, is indexed in the same way, so that a part of an item leaks it too.
 
 1. A window made too little of the shingles of items of its size cannot be similar to any of them.
    Running sums rule those out, which loses nothing and leaves very few.
@@ -36,9 +37,11 @@ BLOCKS = 5
 BLOCK_BITS = 12
 # At a similarity of 0.8, about 9 of the 60 bits differ, and more than 19 once in 3,000 times.
 RADIUS = 19
+# So many words in a row are not shared by chance.
+PASSAGE_WORDS = 13
 
 # One index holds about this much of the benchmark. A larger benchmark takes a pass for each.
-INDEX_BYTES = 16 << 20
+INDEX_BYTES = 4 << 20
 
 _SLICE_BYTES = 1 << 20
 _PROBED_AT_ONCE = 256
@@ -62,9 +65,12 @@ def find_leaks(
 
     ``leaks`` has, in the order of ``item_id``, the most similar window for each item that the text
     leaks: its ``similarity``, ``first_word`` from 0 and ``n_words``. Of equal windows the first is
-    named. A text shorter than an item is one window. The case of A-Z and ASCII punctuation are
-    ignored. Texts and items that are null or have under five words have no shingles and match
-    nothing. Repeated items count once, and an empty benchmark leaves every row clean.
+    named. A match of the whole item goes before one of a passage, whose ``similarity`` is that to
+    the passage alone. A text shorter than an item or a passage is one window.
+
+    The case of A-Z and ASCII punctuation are ignored. Texts and items that are null or have under
+    five words have no shingles and match nothing. Repeated items count once, and an empty benchmark
+    leaves every row clean.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), readable("text").alias("text"))
     items, found = materialize_measured(items.distinct(), size="sum(octet_length(text) + 8)")
@@ -170,9 +176,19 @@ class ItemIndex:
         self.items = Shingles.of(items["text"])
         hashes, _, offsets = self.items
         sizes = np.diff(offsets)
-        self.hamming = HammingIndex(self.items.simhashes(offsets[:-1], offsets[1:]), sizes, radius)
-
-        pairs = pa.table({"shingle": hashes, "size": np.repeat(sizes, sizes)})
+        passage = PASSAGE_WORDS - SHINGLE_WORDS + 1
+        passages = np.where(sizes > passage, sizes - passage + 1, 0)
+        # The entries are all whole items and then all their passages.
+        whole = np.arange(len(sizes))
+        self.owners = np.append(whole, np.repeat(whole, passages))
+        self.starts = np.append(offsets[:-1], ranges(offsets[:-1], passages))
+        self.ends = np.append(offsets[1:], self.starts[len(whole) :] + passage)
+        fingerprints = self.items.simhashes(self.starts, self.ends)
+        self.hamming = HammingIndex(fingerprints, self.ends - self.starts, radius)
+
+        of_item = np.repeat(sizes, sizes)
+        of_entry = np.append(of_item, np.minimum(of_item, passage))
+        pairs = pa.table({"shingle": np.tile(hashes, 2), "size": of_entry})
         pairs = pairs.group_by(["shingle", "size"]).aggregate([]).sort_by("shingle")
         self.known, self.known_sizes = pairs["shingle"].to_numpy(), pairs["size"].to_numpy()
         # A table of leading bits turns nearly all other shingles away without a binary search.
@@ -185,18 +201,23 @@ class ItemIndex:
         shingles = Shingles.of(texts)
         text, starts, ends, sizes = self._possible_windows(shingles)
         leaks: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for at, item in self.hamming.within_radius(shingles.simhashes(starts, ends), sizes):
-            whole_item = slice(*self.items.offsets[item : item + 2])
-            similarity = shingles.similarity(slice(starts[at], ends[at]), self.items, whole_item)
-            found = leaks[text[at]]
-            if similarity >= self.similarity and (item not in found or similarity > found[item][1]):
+        ranks: dict[tuple, tuple] = {}
+        for at, entry in self.hamming.within_radius(shingles.simhashes(starts, ends), sizes):
+            item, is_whole = self.owners[entry], entry < len(self.item_ids)
+            best = ranks.get((text[at], item), ())
+            if best >= (is_whole, 1):
+                continue
+            theirs = slice(self.starts[entry], self.ends[entry])
+            similarity = shingles.similarity(slice(starts[at], ends[at]), self.items, theirs)
+            if similarity >= self.similarity and (is_whole, similarity) > best:
+                ranks[text[at], item] = is_whole, similarity
                 first = starts[at] - shingles.offsets[text[at]]
                 n_words = ends[at] - starts[at] + SHINGLE_WORDS - 1
-                found[item] = (self.item_ids[item], similarity, first, n_words)
+                leaks[text[at]][item] = (self.item_ids[item], similarity, first, n_words)
         return pa.array([list(found.values()) for found in leaks], _LEAKS)
 
     def _possible_windows(self, shingles: Shingles) -> np.ndarray:
-        """Rows of text, start, end and item size, for windows made mostly of known shingles."""
+        """Rows of text, start, end and entry size, for windows made mostly of known shingles."""
         suspects = np.flatnonzero(self.prefixes[shingles.hashes >> self.shift])
         suspect, entry = _lookup(self.known, shingles.hashes[suspects])
         positions, sizes = suspects[suspect], self.known_sizes[entry]

@@ -22,19 +22,44 @@ def bag(words: list[bytes]) -> Counter:
     return weights
 
 
-def brute_force(text: str, items: list[tuple]) -> list[tuple]:
-    words, leaks = WORD.findall(text.encode().lower()), []
+def words_of(text: str) -> list[bytes]:
+    return WORD.findall(text.encode().lower())
+
+
+def whole_match(words: list[bytes], item: list[bytes]) -> tuple | None:
+    wanted, size = bag(item), min(len(item), len(words))
+    if wanted & bag(words):
+        windows = [bag(words[at : at + size]) for at in range(len(words) - size + 1)]
+        scores = [(each & wanted).total() / (each | wanted).total() for each in windows]
+        if max(scores) >= 0.8:
+            return max(scores), scores.index(max(scores)), size
+    return None
+
+
+def passage_match(words: list[bytes], item: list[bytes]) -> tuple | None:
+    if not bag(item) & bag(words):
+        return None
+    matches = filter(None, (whole_match(words, item[at : at + 13]) for at in range(len(item) - 12)))
+    return min(matches, key=lambda match: (-match[0], match[1]), default=None)
+
+
+MATCHES = (whole_match, passage_match)
+
+
+def brute_force(text: str, items: list[tuple], matches: tuple = MATCHES) -> list[tuple]:
+    words, leaks = words_of(text), []
     for item_id, item in items:
-        item = WORD.findall(item.encode().lower())
-        wanted, size = bag(item), min(len(item), len(words))
-        if wanted & bag(words):
-            windows = [bag(words[at : at + size]) for at in range(len(words) - size + 1)]
-            scores = [(each & wanted).total() / (each | wanted).total() for each in windows]
-            if max(scores) >= 0.8:
-                leaks.append((item_id, pytest.approx(max(scores)), scores.index(max(scores)), size))
+        if found := next(filter(None, (match(words, words_of(item)) for match in matches)), None):
+            leaks.append((item_id, pytest.approx(found[0]), *found[1:]))
     return leaks
 
 
+def leaked_items(spark, texts: list[str], items: list[tuple]) -> list[list[int]]:
+    docs = samples.table(spark, list(enumerate(texts)))
+    rows = find_leaks(docs, samples.table(spark, items, BENCHMARK)).collect()
+    return [[leak.item_id for leak in row.leaks] for row in sorted(rows)]
+
+
 @pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 2000])
 def test_exact_edited_and_partial_passages(spark, monkeypatch, index_bytes):
     monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
@@ -49,11 +74,20 @@ def test_exact_edited_and_partial_passages(spark, monkeypatch, index_bytes):
         texts += [changed[-2], " ".join(words[:half]), " ".join(words[half:])]
     docs = samples.table(spark, list(enumerate(texts)))
     rows = find_leaks(docs, samples.table(spark, items, BENCHMARK)).collect()
-    assert len(rows) == len(texts) and 50 < sum(row.contaminated for row in rows) < 90
+    whole = [row for row in rows if brute_force(row.text, items, (whole_match,))]
+    assert len(rows) == len(texts) and 50 < sum(row.contaminated for row in whole) < 90
+    assert len(whole) < sum(row.contaminated for row in rows) < len(rows)
     for row in rows:
         assert list(map(tuple, row.leaks)) == brute_force(row.text, items)
 
 
+def test_any_thirteen_words_in_a_row_leak_an_item_and_eight_do_not(spark):
+    item, before, after = samples.prose(1, 54), samples.prose(2, 30), samples.prose(3, 30)
+    parts = [item.split()[at : at + size] for size in (13, 8) for at in range(42)]
+    texts = [" ".join([before, *part, after]) for part in parts]
+    assert leaked_items(spark, texts, [(7, item)]) == [[7]] * 42 + [[]] * 42
+
+
 def test_sample_corpus_is_searched_without_a_shuffle(spark, medium_data):
     items = samples.load(medium_data, "benchmark")
     docs = samples.load(medium_data, "documents")

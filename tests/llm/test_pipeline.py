@@ -41,6 +41,20 @@ def test_planted_cases_go_at_their_stage(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, data).collect()} == alive
 
 
+def test_item_goes_though_line_deduplication_cut_its_middle(spark, tmp_path):
+    lines = [samples.prose(910, 20), samples.prose(911, 30), samples.prose(912, 6)]
+    item = "\n".join(lines)
+    texts = [f"{samples.prose(n, 80)} {item} {samples.prose(n + 10, 80)}" for n in range(2)]
+    texts.append(samples.prose(2, 160))
+    docs = [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)]
+    data = save_tables(tmp_path, docs, [])
+    samples.save(tmp_path, "benchmark", [(1, item)], "item_id BIGINT, text STRING")
+
+    cut = corpus_pipeline.remove_repeated_lines(spark, samples.table(spark, docs, DOCUMENTS), data)
+    assert f"{lines[0]}\n{lines[2]}" in cut.where("doc_id = 1").first().text
+    assert {row.doc_id for row in corpus_pipeline.run(spark, data).collect()} == {2}
+
+
 @pytest.mark.parametrize(("stage", "lost"), [(0, 0), (1, 1), (2, 3), (3, 0)])
 def test_filtering_stages_take_odd_rows(spark, odd, tmp_path, stage, lost):
     kept = corpus_pipeline.STAGES[stage][1](spark, odd, save_tables(tmp_path, [], []))
