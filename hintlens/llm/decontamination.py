@@ -12,6 +12,9 @@ any 13 words in a row, is indexed in the same way, so that a part of an item lea
    probing every block finds all such items (Norouzi, Punjani and Fleet, 2012).
 4. Each item within the radius is verified by the exact similarity.
 
+One changed word breaks five shingles, which may be all that a short item has. Whole items are
+therefore also compared word by word, at the same similarity: see :class:`EditIndex`.
+
 The benchmark goes to the documents, which are read in place and never shuffled.
 """
 
@@ -45,6 +48,7 @@ INDEX_BYTES = 4 << 20
 
 _SLICE_BYTES = 1 << 20
 _PROBED_AT_ONCE = 256
+_WORDS_ALIGNED_AT_ONCE = 1 << 18
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _LEAKS = pa.list_(
     pa.struct(
@@ -65,8 +69,9 @@ def find_leaks(
 
     ``leaks`` has, in the order of ``item_id``, the most similar window for each item that the text
     leaks: its ``similarity``, ``first_word`` from 0 and ``n_words``. Of equal windows the first is
-    named. A match of the whole item goes before one of a passage, whose ``similarity`` is that to
-    the passage alone. A text shorter than an item or a passage is one window.
+    named. The first of three measures to reach ``similarity`` counts: shingles against the whole
+    item; one less the words replaced, added or left out per word of the item; shingles against a
+    passage. A text shorter than an item or a passage is one window.
 
     The case of A-Z and ASCII punctuation are ignored. Texts and items that are null or have under
     five words have no shingles and match nothing. Repeated items count once, and an empty benchmark
@@ -102,11 +107,16 @@ def _gather(docs: DataFrame, searches: Iterator[Column]) -> DataFrame:
 
 
 class Shingles(NamedTuple):
-    """The shingles of some texts in reading order, their weights, and where each text starts."""
+    """The shingles of some texts in reading order, their weights, and where each text starts.
+
+    ``words`` and ``word_offsets`` are the same for the hashes of single words.
+    """
 
     hashes: np.ndarray
     weights: np.ndarray
     offsets: np.ndarray
+    words: np.ndarray
+    word_offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Shingles":
@@ -115,8 +125,9 @@ class Shingles(NamedTuple):
         starts, counts = words.shingle_starts(SHINGLE_WORDS)
         letters = offsets_of(words.lengths())
         weights = letters[starts + SHINGLE_WORDS] - letters[starts]
-        hashes = window_hashes(words.hashes(), SHINGLE_WORDS)[starts]
-        return cls(hashes, weights, offsets_of(counts))
+        single = words.hashes()
+        hashes = window_hashes(single, SHINGLE_WORDS)[starts]
+        return cls(hashes, weights, offsets_of(counts), single, offsets_of(words.counts))
 
     def simhashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The fingerprint of each window, from running sums over the shingles in any of them."""
@@ -168,13 +179,100 @@ class HammingIndex:
         return (sizes[:, None] * BLOCKS + blocks) << BLOCK_BITS | values
 
 
+class SortedHashes:
+    """Sorted hashes, among which few of those that are looked up will be found."""
+
+    def __init__(self, hashes: np.ndarray):
+        # A table of leading bits turns nearly all other hashes away without a binary search.
+        bits = len(hashes).bit_length() + 4
+        self.hashes, self.shift = hashes, np.uint64(64 - bits)
+        self.prefixes = np.zeros(1 << bits, bool)
+        self.prefixes[hashes >> self.shift] = True
+
+    def lookup(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions in ``wanted`` and among these hashes of all pairs of equal values."""
+        suspects = np.flatnonzero(self.prefixes[wanted >> self.shift])
+        suspect, entry = _lookup(self.hashes, wanted[suspects])
+        return suspects[suspect], entry
+
+
+class EditIndex:
+    """Finds all copies of items in which few enough words were replaced, added or left out.
+
+    An item that may have k edits is cut into k + 1 pieces, so every such copy holds one of them
+    unchanged (Wu and Manber, 1992). The words around it are verified by the exact edit distance.
+    """
+
+    def __init__(self, items: Shingles, similarity: float):
+        self.items, self.lengths = items, np.diff(items.word_offsets)
+        intact = np.ceil(np.round(self.lengths * similarity, 9)).astype(np.int64)
+        self.allowed = self.lengths - np.maximum(intact, 1)
+        counts = np.where(self.lengths < SHINGLE_WORDS, 0, self.allowed + 1)
+        owners = np.repeat(np.arange(len(counts)), counts)
+        widths = np.minimum(self.lengths[owners] // counts[owners], SHINGLE_WORDS)
+        before = ranges(np.zeros_like(counts), counts) * widths
+        starts = items.word_offsets[owners] + before
+        self.pieces = {}
+        for width in np.unique(widths).tolist():
+            hashes, own = window_hashes(items.words, width), np.flatnonzero(widths == width)
+            own = own[np.argsort(hashes[starts[own]])]
+            self.pieces[width] = SortedHashes(hashes[starts[own]]), owners[own], before[own]
+
+    def search(self, texts: Shingles) -> Iterator[tuple]:
+        """Text, item, similarity, first word and words of each text's closest copy of an item."""
+        places, best = self._places(texts), {}
+        items, firsts = np.unique(places[0], return_index=True)
+        for item, own in zip(items.tolist(), np.split(places[1:], firsts[1:], axis=1)):
+            step = math.ceil(_WORDS_ALIGNED_AT_ONCE / self.lengths[item])
+            for at in range(0, own.shape[1], step):
+                for text, *copy in self._align(texts, item, *own[:, at : at + step]):
+                    best[text, item] = min(copy, best.get((text, item), copy))
+        for (text, item), (edits, first, n_words) in best.items():
+            yield text, item, (self.lengths[item] - edits) / self.lengths[item], first, n_words
+
+    def _places(self, texts: Shingles) -> np.ndarray:
+        """Rows of item, text and the word where a piece has the item start, sorted by item."""
+        places = [np.zeros((3, 0), np.int64)]
+        for width, (pieces, owners, before) in self.pieces.items():
+            at, piece = pieces.lookup(window_hashes(texts.words, width))
+            text = np.searchsorted(texts.word_offsets, at, side="right") - 1
+            places.append(np.array([owners[piece], text, at - before[piece]]))
+        return np.unique(np.hstack(places), axis=1)
+
+    def _align(self, texts: Shingles, item: int, text: np.ndarray, starts: np.ndarray) -> list:
+        """Text, edits, first word and words of the closest copy near each start that has one."""
+        wanted = self.items.words[slice(*self.items.word_offsets[item : item + 2])]
+        allowed = self.allowed[item]
+        low, high = texts.word_offsets[text], texts.word_offsets[text + 1]
+        at = np.maximum(starts - allowed, low)[:, None] + np.arange(len(wanted) + 2 * allowed)
+        words, inside = texts.words.take(at, mode="clip"), at < high[:, None]
+        possible = (np.isin(words, wanted) & inside).sum(axis=1) >= len(wanted) - allowed
+        if not possible.any():
+            return []
+        words, inside, origin = words[possible], inside[possible], (at[:, 0] - low)[possible]
+
+        # A cost is its edits times ``edit`` plus its first word, so the earliest copy wins a tie.
+        edit = words.shape[1] + 1
+        added, costs = np.arange(edit) * edit, np.tile(np.arange(edit), (len(words), 1))
+        for word in wanted:
+            paired = costs[:, :-1] + edit * (words != word)
+            costs += edit
+            costs[:, 1:] = np.minimum(costs[:, 1:], paired)
+            costs = np.minimum.accumulate(costs - added, axis=1) + added
+        costs = np.where(inside, costs[:, 1:], np.iinfo(np.int64).max)
+        edits, first = np.divmod(costs.min(axis=1), edit)
+        copies = np.array([text[possible], edits, origin + first, costs.argmin(axis=1) + 1 - first])
+        return copies.T[edits <= allowed].tolist()
+
+
 class ItemIndex:
     """Some benchmark items, ready to be searched for in texts."""
 
     def __init__(self, items: pa.Table, similarity: float, radius: int):
         self.item_ids, self.similarity = items["item_id"].to_pylist(), similarity
         self.items = Shingles.of(items["text"])
-        hashes, _, offsets = self.items
+        self.edited = EditIndex(self.items, similarity)
+        hashes, offsets = self.items.hashes, self.items.offsets
         sizes = np.diff(offsets)
         passage = PASSAGE_WORDS - SHINGLE_WORDS + 1
         passages = np.where(sizes > passage, sizes - passage + 1, 0)
@@ -190,11 +288,8 @@ class ItemIndex:
         of_entry = np.append(of_item, np.minimum(of_item, passage))
         pairs = pa.table({"shingle": np.tile(hashes, 2), "size": of_entry})
         pairs = pairs.group_by(["shingle", "size"]).aggregate([]).sort_by("shingle")
-        self.known, self.known_sizes = pairs["shingle"].to_numpy(), pairs["size"].to_numpy()
-        # A table of leading bits turns nearly all other shingles away without a binary search.
-        bits = len(hashes).bit_length() + 4
-        self.shift, self.prefixes = np.uint64(64 - bits), np.zeros(1 << bits, bool)
-        self.prefixes[hashes >> self.shift] = True
+        self.known = SortedHashes(pairs["shingle"].to_numpy())
+        self.known_sizes = pairs["size"].to_numpy()
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text."""
@@ -214,14 +309,16 @@ class ItemIndex:
                 first = starts[at] - shingles.offsets[text[at]]
                 n_words = ends[at] - starts[at] + SHINGLE_WORDS - 1
                 leaks[text[at]][item] = (self.item_ids[item], similarity, first, n_words)
+        for at, item, *copy in self.edited.search(shingles):
+            is_whole, _ = ranks.get((at, item), (False, 0))
+            if not is_whole:
+                leaks[at][item] = (self.item_ids[item], *copy)
         return pa.array([list(found.values()) for found in leaks], _LEAKS)
 
     def _possible_windows(self, shingles: Shingles) -> np.ndarray:
         """Rows of text, start, end and entry size, for windows made mostly of known shingles."""
-        suspects = np.flatnonzero(self.prefixes[shingles.hashes >> self.shift])
-        suspect, entry = _lookup(self.known, shingles.hashes[suspects])
-        positions, sizes = suspects[suspect], self.known_sizes[entry]
-        weight = offsets_of(shingles.weights)
+        positions, entry = self.known.lookup(shingles.hashes)
+        sizes, weight = self.known_sizes[entry], offsets_of(shingles.weights)
 
         windows = [np.zeros((4, 0), np.int64)]
         for size in np.unique(sizes).tolist():

@@ -5,10 +5,11 @@ import string
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hintlens.llm import decontamination, queries
-from hintlens.llm.decontamination import HammingIndex, find_leaks
+from hintlens.llm.decontamination import EditIndex, HammingIndex, Shingles, find_leaks
 from tests.llm import samples
 
 BENCHMARK = "item_id BIGINT, text STRING"
@@ -43,7 +44,22 @@ def passage_match(words: list[bytes], item: list[bytes]) -> tuple | None:
     return min(matches, key=lambda match: (-match[0], match[1]), default=None)
 
 
-MATCHES = (whole_match, passage_match)
+def edited_match(words: list[bytes], item: list[bytes]) -> tuple | None:
+    allowed, copies = len(item) // 5, []
+    if len(item) < 5 or sum(word in item for word in words) < len(item) - allowed:
+        return None
+    for first in range(len(words) - len(item) + allowed + 1):
+        costs = list(range(len(item) + 1))
+        for size, word in enumerate(words[first : first + len(item) + allowed], 1):
+            above, costs = costs, [size]
+            for at, wanted in enumerate(item):
+                costs.append(min(above[at] + (word != wanted), above[at + 1] + 1, costs[at] + 1))
+            copies.append((costs[-1], first, size))
+    edits, first, size = min(copies)
+    return (1 - edits / len(item), first, size) if edits <= allowed else None
+
+
+MATCHES = (whole_match, edited_match, passage_match)
 
 
 def brute_force(text: str, items: list[tuple], matches: tuple = MATCHES) -> list[tuple]:
@@ -88,6 +104,34 @@ def test_any_thirteen_words_in_a_row_leak_an_item_and_eight_do_not(spark):
     assert leaked_items(spark, texts, [(7, item)]) == [[7]] * 42 + [[]] * 42
 
 
+@pytest.mark.parametrize("edits", [1, 2])
+def test_edited_copies_are_found_at_every_item_length(spark, edits):
+    items = [(n, samples.prose(n, n)) for n in range(5 * edits, 61)]
+    texts, expected = [], []
+    # The edits are made up for the test: a word is replaced, left out or added.
+    for n, item in items:
+        for gone, new in [(1, ["x"]), (1, []), (0, ["x"])]:
+            words = item.split()
+            for at in [n * k // (edits + 1) for k in range(edits, 0, -1)]:
+                words[at : at + gone] = new
+            texts += [" ".join(words), " ".join([samples.prose(100, 9), *words, "the end"])]
+            expected += [[n], [n]]
+    assert leaked_items(spark, texts, items) == expected
+
+
+def test_pieces_miss_no_edited_copy_among_few_distinct_words(monkeypatch):
+    monkeypatch.setattr(decontamination, "_WORDS_ALIGNED_AT_ONCE", 500)
+    rng = np.random.default_rng(0)
+    items = [" ".join(rng.choice(list("abc"), n % 20)) for n in range(40)]
+    texts = [" ".join(rng.choice(list("abc"), n % 30)) for n in range(60)]
+    index = EditIndex(Shingles.of(pa.array(items)), 0.8)
+    found = {copy[:2]: copy[2:] for copy in index.search(Shingles.of(pa.array(texts)))}
+    assert len(found) > 100
+    for at, item in np.ndindex(len(texts), len(items)):
+        expected = edited_match(words_of(texts[at]), words_of(items[item]))
+        assert found.get((at, item)) == (expected and pytest.approx(expected))
+
+
 def test_sample_corpus_is_searched_without_a_shuffle(spark, medium_data):
     items = samples.load(medium_data, "benchmark")
     docs = samples.load(medium_data, "documents")
