@@ -11,6 +11,9 @@ A run is *substantial* if it has ``min_lines`` lines or ``min_chars`` characters
    line that a million documents share makes a million rows and no pairs.
 4. Extensions stop at ``min_lines`` lines, where those of the next fingerprint take over. Together
    they cover a repeated run of any length, and all lines that they cover are deleted.
+
+A line that ``min_documents`` documents share is boilerplate, and a substantial run however short it
+is. Winnowing need not select it, so such lines are counted on their own.
 """
 
 from pyspark.sql import DataFrame
@@ -25,7 +28,9 @@ _LINES = rf"split(text, '\\n(?=[{BLANKS}&&[^\\n]]*+[^{BLANKS}])')"
 _TRIMMED = r"btrim(line, ' \t\n\u000B\u000C\r')"
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 100) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame, min_lines: int = 3, min_chars: int = 100, min_documents: int = 10
+) -> DataFrame:
     """Every row of ``docs``, with repeated runs cut from ``text`` and counted in ``removed_lines``.
 
     A line goes if it lies in a substantial run that also starts earlier, in the order of ``doc_id``
@@ -36,12 +41,14 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 1
     Null and empty texts stay as they are, and a text that loses all lines becomes empty. Rows with
     the same id and text are one document, and each gets that document's result.
     """
-    if min_lines < 1 or min_chars < 1:
-        raise ValueError("min_lines and min_chars must be positive")
+    if min(min_lines, min_chars, min_documents) < 1:
+        raise ValueError("min_lines, min_chars and min_documents must be positive")
+    boilerplate = _boilerplate(docs, min_chars, min_documents)
     positions = materialize(_fingerprints(docs, min_lines, min_chars))
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matched = positions.join(materialize(shared), "fingerprint", "left_semi")
-    removed = _later_lines(materialize(_extensions(matched, min_lines, min_chars)))
+    runs = _extensions(matched, min_lines, min_chars).unionByName(boilerplate)
+    removed = _later_lines(materialize(runs))
 
     found = unused_name(docs)
     removed = materialize(removed.select(F.struct("document", "lines").alias(found)))
@@ -111,6 +118,20 @@ def _extensions(positions: DataFrame, min_lines: int, min_chars: int) -> DataFra
     )
 
 
+def _boilerplate(docs: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
+    """A run of one line at each place of a short line that ``min_documents`` documents have."""
+    trimmed = F.expr(f"transform({_LINES}, line -> {_TRIMMED})")
+    keyed = docs.select("doc_id", "text").select(document_key().alias("document"), "text")
+    short = materialize(
+        keyed.select("document", F.posexplode(trimmed).alias("line", "trimmed"))
+        .where(f"trimmed != '' AND length(trimmed) < {min_chars}")
+        .select(*named(run="xxhash64(array(xxhash64(trimmed)))", place="struct(document, line)"))
+    )
+    spread = short.groupBy("run").agg(*named(documents="count(DISTINCT place.document)"))
+    common = materialize(spread.where(f"documents >= {min_documents}").select("run"))
+    return short.join(common, "run", "left_semi").withColumn("width", F.lit(1))
+
+
 def _later_lines(runs: DataFrame) -> DataFrame:
     """For each document that has any, the lines of runs that also start at an earlier place."""
     ends = runs.groupBy("run").agg(*named(earliest="min(place)", latest="max(place)"))

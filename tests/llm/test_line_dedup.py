@@ -12,8 +12,12 @@ from tests.llm import samples
 BLANKS = " \t\n\x0b\x0c\r"
 
 
-def brute_force(docs: list[tuple], min_lines: int = 3, min_chars: int = 100) -> dict:
-    seen, cleaned = set(), {}
+def brute_force(
+    docs: list[tuple], min_lines: int = 3, min_chars: int = 100, min_documents: int = 10
+) -> dict:
+    seen, cleaned, spread = set(), {}, Counter()
+    for _, text, *_ in docs:
+        spread.update({(line.strip(BLANKS),) for line in text.split("\n")})
     for doc_id, text, *_ in sorted(docs):
         raw = text.split("\n")
         where = [at for at, line in enumerate(raw) if line.strip(BLANKS)]
@@ -21,7 +25,8 @@ def brute_force(docs: list[tuple], min_lines: int = 3, min_chars: int = 100) ->
         for first in range(len(lines)):
             for end in range(first + 1, len(lines) + 1):
                 run = tuple(lines[first:end])
-                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
+                long = len(run) >= min_lines or sum(map(len, run)) >= min_chars
+                if run in seen and (long or spread[run] >= min_documents):
                     gone.update(range(where[first], [*where, len(raw)][end]))
                 seen.add(run)
         rest = "\n".join(line for at, line in enumerate(raw) if at not in gone)
@@ -33,13 +38,25 @@ def outcome(rows) -> dict:
     return {row.doc_id: (row.text, row.removed_lines) for row in rows.collect()}
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(3, 100), (5, 30), (1, 100)])
-def test_corpus_of_few_distinct_lines(spark, min_lines, min_chars):
+# No line is in 151 of the 150 documents, so those cases rest on winnowing alone.
+@pytest.mark.parametrize(
+    ("min_lines", "min_chars", "min_documents"),
+    [(3, 100, 151), (5, 30, 151), (1, 100, 151), (3, 100, 10), (3, 100, 80)],
+)
+def test_corpus_of_few_distinct_lines(spark, min_lines, min_chars, min_documents):
     rng = random.Random(min_lines)
     lines = ["", " \r", "a", " a\t", "b", "c", "é" * 14, "d" * 29, "e" * 70, "f" * 100]
     docs = [(n, "\n".join(rng.choices(lines, k=rng.randint(0, 14)))) for n in range(150)]
-    cleaned = remove_repeated_runs(samples.table(spark, docs), min_lines, min_chars)
-    assert outcome(cleaned) == brute_force(docs, min_lines, min_chars)
+    cleaned = remove_repeated_runs(samples.table(spark, docs), min_lines, min_chars, min_documents)
+    assert outcome(cleaned) == brute_force(docs, min_lines, min_chars, min_documents)
+
+
+def test_short_line_goes_once_ten_documents_share_it(spark):
+    common = [(n, f"top {n}\nShare this page\nend {n}") for n in range(10)]
+    rare = [(n, f"Yes.\nmiddle {n}\nYes.") for n in range(10, 19)]
+    expected = {n: (text, 0) for n, text in common + rare}
+    expected |= {n: (f"top {n}\nend {n}", 1) for n in range(1, 10)}
+    assert outcome(remove_repeated_runs(samples.table(spark, common + rare + rare))) == expected
 
 
 def test_sample_corpus(spark, medium_data):
