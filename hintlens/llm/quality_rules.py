@@ -1,8 +1,9 @@
 """Quality rules whose thresholds adapt to each language and source. SQL only.
 
-What is normal differs: German words are long, and a code forum is full of symbols. So no rule has a
-cutoff of its own. A document fails a rule if it lies far outside the quartiles of its peers, which,
-unlike a percentile cut, takes nothing from a clean source.
+What is normal differs: German words are long, and a code forum is full of symbols. So a document
+fails a rule if it lies far outside the quartiles of its peers, which, unlike a percentile cut,
+takes nothing from a clean source. Each rule has a fixed least margin: among peers that differ less
+than its ``least_spread``, the threshold moves with the quartiles but the margin is constant.
 
 The quartiles come from sketches that count values in logarithmic bins (Masson, Rim and Lee, 2019,
 "DDSketch"). These merge by addition, so no task gathers those of all partitions, and the result
