@@ -155,3 +155,10 @@ def test_components_of_chains_stars_and_random_links(spark, monkeypatch):
     monkeypatch.setattr(components, "MAX_PASSES", 1)
     with pytest.raises(RuntimeError, match="did not settle"):
         components.connected_components(table)
+
+
+def test_size_estimate_does_not_grow_with_the_passes(spark):
+    links = samples.table(spark, list(pairwise(range(20))), "a BIGINT, b BIGINT")
+    found = components.connected_components(links)
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 63
+    assert sorted(map(tuple, found.collect())) == [(node, 0) for node in range(1, 20)]
