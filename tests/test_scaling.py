@@ -169,6 +169,11 @@ def test_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch):
             assert tuples(joined) == tuples(rows.join(lookup, "key", how))
 
 
+def test_lookup_of_many_narrow_rows_is_not_broadcast(spark):
+    joined = skew.lookup_join(spark.range(-5, 5), spark.range(600_000), ["id"])
+    assert "_salt" in plan_of(joined) and joined.count() == 5
+
+
 def test_copies_of_one_row_are_salted_too(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "BLOCK_BITS", 5)
