@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hintlens.operators.attempts import attempts_per_episode
 from hintlens.operators.events import union_parts
 from hintlens.operators.skew import Lookup
-from hintlens.operators.updates import attempt_changes, newest_updates
+from hintlens.operators.updates import apply_updates, attempt_changes, newest_updates
 from hintlens.schema import EPISODE, EPISODE_SCHEMA, EVENT_KEY, LOG_COLUMNS, TABLE_SCHEMAS
 from hintlens.session import materialize
 from hintlens.sources.stored import StoredTable
@@ -82,15 +82,29 @@ class StoredAttempts:
         held = () if self._table.is_new() else self._table.partitions_of(self.read())
         self._table.overwrite(attempts_per_episode(log), held)
 
-    def refresh(self, updated_log: DataFrame, updates: DataFrame) -> DataFrame:
-        """Count again only the episodes that ``updates`` name, and return those that changed."""
+    def refresh(
+        self, updated_log: DataFrame, updates: DataFrame, pending: DataFrame | None = None
+    ) -> DataFrame:
+        """Count again only the episodes that ``updates`` name, and return those that changed.
+
+        ``pending`` are updates that the log doesn't hold yet. They are applied once the episodes
+        have been picked out, so the rest of the log is never joined with them.
+        """
         self._table.recover()
         touched = Lookup(updates.select(*EPISODE).distinct(), EPISODE)
         weeks = self._table.partitions_of(touched.table)
         old = touched.join_to(self._table.read(weeks), "left_semi")
-        in_weeks = updated_log.where(F.col("week_no").isin([week for (week,) in weeks]))
-        new = attempts_per_episode(touched.join_to(in_weeks, "left_semi"))
-        changes = materialize(attempt_changes(old, new))
+
+        def of_touched(rows: DataFrame) -> DataFrame:
+            in_weeks = rows.where(F.col("week_no").isin([week for (week,) in weeks]))
+            # What was typed is much of a row's size and has no bearing on the count.
+            narrow = in_weeks.withColumn("attempt", F.lit(None).cast("string"))
+            return materialize(touched.join_to(narrow, "left_semi"))
+
+        log = of_touched(updated_log)
+        if pending is not None:
+            log = materialize(apply_updates(log, of_touched(pending)))
+        changes = materialize(attempt_changes(old, attempts_per_episode(log)))
         counts = changes.where("change != 'removed'").selectExpr(
             *EPISODE, "new_hinted AS hinted", "new_attempts AS attempts"
         )

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from hintlens.jobs import ingest
 from hintlens.jobs.updates import SourceLedger, StoredAttempts, StoredLog
 from hintlens.operators import events
-from hintlens.operators.updates import apply_updates
 from hintlens.plans.inputs import output_folder, read_log
 from hintlens.schema import EPISODE
 from hintlens.sources import log_files, nested
@@ -61,4 +60,4 @@ def refresh_episode_attempts(
             counts.build(log)
         else:
             touched = touched.union(new_log.select(*EPISODE))
-        return counts.refresh(apply_updates(log, updates), touched)
+        return counts.refresh(log, touched, pending=updates)
