@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame
 from hintlens.jobs import updates
 from hintlens.operators import skew
 from hintlens.plans.catalog import named_queries
+from hintlens.sources.tables import read_table
 from tests import samples
 from tests.compare import settings, tuples
 from tests.test_scaling import AS_IF_LARGE, plan_of
 
+LOG_FILES = 96
+
+# Queries that sort or hash all rows of a split before they shuffle them.
+COMBINING_QUERIES = [
+    "filter_duration",
+]
+
 
 @pytest.fixture
 def as_if_large(spark):
@@ -47,3 +55,32 @@ def test_refresh_applies_updates_only_to_their_episodes(spark, tmp_path, monkeyp
     samples.write_table(tmp_path / "log_updates.parquet", "log_updates", [(1, True, *log[1])])
     (changed,) = named_queries()["refresh_episode_attempts"](spark, str(tmp_path)).collect()
     assert sizes == [3] and (changed.old_attempts, changed.new_attempts) == (3, 2)
+
+
+@pytest.fixture(scope="module")
+def many_files(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("many_files")
+    for student in range(LOG_FILES):
+        story = "W0 H5 C10" if student % 2 else "W0 C10"
+        rows = [row for n in range(1, 4) for row in samples.episode(student, story, (6, n, 1))]
+        samples.write_table(folder / f"attempt_log.parquet/{student}.parquet", "attempt_log", rows)
+    for name in ("nested_log", "log_files"):
+        samples.write_table(folder / f"{name}.parquet", name, [])
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", COMBINING_QUERIES)
+def test_task_reads_few_files_however_many_there_are(spark, many_files, query):
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first = context.dagScheduler().nextStageId()
+    named_queries()[query](spark.newSession(), many_files).collect()
+    context.listenerBus().waitUntilEmpty()
+    stages = map(tracker.getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    assert max(stage.numTasks for stage in stages if stage) >= LOG_FILES / 4
+
+
+def test_session_keeps_a_split_size_of_its_own(spark, many_files):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    read_table(session, many_files, "attempt_log")
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
