@@ -18,6 +18,7 @@ LOG_FILES = 96
 # Queries that sort or hash all rows of a split before they shuffle them.
 COMBINING_QUERIES = [
     "filter_duration",
+    "first_milestones",
 ]
 
 
