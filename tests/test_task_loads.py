@@ -19,6 +19,7 @@ LOG_FILES = 96
 COMBINING_QUERIES = [
     "filter_duration",
     "first_milestones",
+    "latest_milestones",
 ]
 
 
