@@ -20,6 +20,7 @@ COMBINING_QUERIES = [
     "filter_duration",
     "first_milestones",
     "latest_milestones",
+    "pair_milestones",
 ]
 
 
