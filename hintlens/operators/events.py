@@ -50,14 +50,15 @@ def with_slice(rows: DataFrame) -> DataFrame:
 
 
 def scan_episodes(
-    rows: DataFrame, log: DataFrame, backward: bool = False, **folds: Fold
+    rows: DataFrame, log: DataFrame, backward: bool = False, copies: bool = False, **folds: Fold
 ) -> DataFrame:
     """Add folds over each episode's event ``rows`` in stored order, or from its end backward.
 
     Long episodes are cut at keys drawn from ``log``, which the rows come from, so the number of
-    their blocks is bounded whatever gaps ``seq`` has.
+    their blocks is bounded whatever gaps ``seq`` has. With ``copies``, the rows may still be
+    repeated, which saves the shuffle of :func:`events`.
     """
-    window = SplitWindow(keys=EPISODE, order=["seq"], descending=backward)
+    window = SplitWindow(keys=EPISODE, order=["seq"], descending=backward, copies=copies)
     return window.scan(rows, outline=log, **folds)
 
 

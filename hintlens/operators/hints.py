@@ -9,7 +9,7 @@ from hintlens.functions.times import elapsed_seconds
 from hintlens.operators.answers import count_answers, with_signatures
 from hintlens.operators.attempts import episode_status
 from hintlens.operators.durations import UNDER_AN_HOUR
-from hintlens.operators.events import events, scan_episodes
+from hintlens.operators.events import events, flag_rows, scan_episodes
 from hintlens.operators.skew import SplitWindow, count_before, last_before
 from hintlens.schema import EPISODE, EVENT_FIELDS, EVENT_KEY, LOG_COLUMNS, QUESTION
 
@@ -78,11 +78,17 @@ def followed_mistakes(log: DataFrame) -> DataFrame:
     ``fixed`` says whether the next try is correct and ``hinted`` whether a hint came before it.
     ``hint_content`` is the first such hint's text.
     """
-    columns = ["is_hint", "is_try", "is_correct", "attempt", "score", "answer"]
+    texts = named(
+        attempt=f"IF({WRONG_TRY}, attempt, NULL)",
+        score="IF(is_hint, score, NULL)",
+        answer=f"IF({WRONG_TRY}, answer, NULL)",
+    )
+    rows = flag_rows(log).where(_HINT_OR_GRADED_TRY)
     ahead = scan_episodes(
-        events(log, *columns, where=_HINT_OR_GRADED_TRY),
+        rows.select(*EVENT_KEY, "is_hint", "is_try", "is_correct", *texts),
         log,
         backward=True,
+        copies=True,
         fixed=last_before("is_correct", "is_try"),
         hinted=last_before("is_hint"),
         following=last_before("struct(score)"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from hintlens.jobs import updates
-from hintlens.operators import skew
+from hintlens.operators import hints, skew
 from hintlens.plans.catalog import named_queries
 from hintlens.sources.tables import read_table
 from tests import samples
@@ -87,3 +87,26 @@ def test_session_keeps_a_split_size_of_its_own(spark, many_files):
     session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
     read_table(session, many_files, "attempt_log")
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
+def short_episodes(spark, events: int) -> DataFrame:
+    """Two wrong tries and a correct one per student, and a copy of every tenth row."""
+    ids = spark.range(events).union(spark.range(0, events, 10))
+    log = ids.selectExpr(
+        *("id DIV 3 AS student_id", "'name' AS username", "5 AS week_no", "1 AS problem_no"),
+        *("1 AS part_no", "id % 3 AS seq", "TIMESTAMP_NTZ '2024-03-04 10:00:00' AS ts"),
+        *("IF(seq = 2, '42', '7') AS attempt", "IF(seq = 2, '1', '0') AS score", "'42' AS answer"),
+    )
+    return log.checkpoint()
+
+
+def test_mistakes_are_followed_in_one_shuffle(spark, as_if_large):
+    followed = hints.followed_mistakes(short_episodes(spark, 30_000))
+    assert shuffled_rows(followed) < 40_000
+    assert dict(followed.groupBy("fixed").count().collect()) == {False: 10_000, True: 10_000}
+
+
+def test_many_copies_of_one_row_are_combined_ahead_of_the_window(spark, as_if_large):
+    log = spark.range(10_000).crossJoin(short_episodes(spark, 3).coalesce(1)).drop("id")
+    followed = hints.followed_mistakes(log.checkpoint())
+    assert shuffled_rows(followed) < 3000 and followed.count() == 2
