@@ -16,7 +16,7 @@ from hintlens.models.features import STUDENT_HALF
 from hintlens.operators.answers import look_up_signatures
 from hintlens.operators.hints import followed_mistakes
 from hintlens.operators.profiles import graded_episodes
-from hintlens.operators.skew import lookup_join
+from hintlens.operators.skew import Lookup
 from hintlens.schema import QUESTION, STUDENT
 from hintlens.session import materialize
 
@@ -55,7 +55,7 @@ def situated_mistakes(log: DataFrame) -> DataFrame:
     worded = F.expr("IF(try_cast(hint_content AS double) IS NULL, hint_content, NULL)")
     mistakes = materialize(followed_mistakes(log).withColumn("hint_content", worded))
     signed = look_up_signatures(mistakes, mistakes).drop("expected", "attempt", "matches")
-    return lookup_join(signed, _histories(log), [*STUDENT, "week_no"])
+    return Lookup(_histories(log), [*STUDENT, "week_no"]).join_to(signed, outline=mistakes)
 
 
 def _over(*keys: str) -> str:

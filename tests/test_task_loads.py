@@ -110,3 +110,9 @@ def test_many_copies_of_one_row_are_combined_ahead_of_the_window(spark, as_if_la
     log = spark.range(10_000).crossJoin(short_episodes(spark, 3).coalesce(1)).drop("id")
     followed = hints.followed_mistakes(log.checkpoint())
     assert shuffled_rows(followed) < 3000 and followed.count() == 2
+
+
+def test_hot_keys_are_found_without_computing_outlined_rows(spark, crowded):
+    outline, lookup = spark.range(100), skew.Lookup(spark.range(10), ["id"])
+    lookup.join_to(outline.where("assert_true(id < 0) IS NULL"), outline=outline)
+    assert tuples(lookup.join_to(spark.range(8, 20), outline=outline)) == [(8,), (9,)]
