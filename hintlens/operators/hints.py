@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
-from hintlens.functions.marks import CORRECT_TRY, GRADED_TRY, WRONG_TRY
+from hintlens.functions.marks import CORRECT_TRY, GRADED_TRY, HINT_ANSWER, WRONG_TRY
 from hintlens.functions.times import elapsed_seconds
 from hintlens.operators.answers import count_answers, with_signatures
 from hintlens.operators.attempts import episode_status
 from hintlens.operators.durations import UNDER_AN_HOUR
 from hintlens.operators.events import events, flag_rows, scan_episodes
 from hintlens.operators.skew import SplitWindow, count_before, last_before
-from hintlens.schema import EPISODE, EVENT_FIELDS, EVENT_KEY, LOG_COLUMNS, QUESTION
+from hintlens.schema import EPISODE, EVENT_KEY, LOG_COLUMNS, QUESTION
 
 # The timing table's last row and column stand for this many or more.
 MANY_WRONG_TRIES = 10
@@ -115,16 +115,29 @@ def hint_effect_by_signature(log: DataFrame) -> DataFrame:
 
 
 def struggle_evidence(log: DataFrame, tries: int = STRUGGLE_TRIES) -> DataFrame:
-    """The log reduced to each episode's first few wrong tries, correct tries and hints.
+    """The log reduced to each episode's first few wrong tries, first correct try and first hint.
 
+    Only wrong tries keep what was typed, and ``score`` and ``answer`` say no more than the kind.
     :func:`struggle_alerts` is the same on this as on the whole log, whatever is added later.
     """
-    kind = F.expr("CASE WHEN is_hint THEN 'hint' WHEN is_correct THEN 'correct' ELSE 'wrong' END")
-    rows = events(log, *EVENT_FIELDS, "is_hint", "is_correct", where=_HINT_OR_GRADED_TRY)
-    place = F.row_number().over(Window.partitionBy(*EPISODE, "kind").orderBy("seq"))
+    place = F.row_number().over(Window.partitionBy(*EPISODE).orderBy("seq"))
     # Spark turns the bound on the rank into a top-n within each task, ahead of the shuffle.
-    placed = rows.withColumn("kind", kind).select(*LOG_COLUMNS, "kind", place.alias("place"))
-    return placed.where(F.col("place") <= tries)
+    wrong = (
+        events(log, "ts", "attempt", where=WRONG_TRY)
+        .withColumns({"kind": F.lit("wrong"), "place": place})
+        .where(F.col("place") <= tries)
+    )
+    relief = (
+        flag_rows(log)
+        .where(f"is_hint OR {CORRECT_TRY}")
+        .groupBy(*EPISODE, *named(kind="IF(is_hint, 'hint', 'correct')"))
+        .agg(*named(seq="min(seq)", ts="min_by(ts, seq)", attempt="string(NULL)", place="1"))
+    )
+    marks = named(
+        score="CASE kind WHEN 'wrong' THEN '0' WHEN 'correct' THEN '1' END",
+        answer=f"IF(kind = 'hint', '{HINT_ANSWER}', '')",
+    )
+    return wrong.unionByName(relief).select("*", *marks).select(*LOG_COLUMNS, "kind", "place")
 
 
 def struggle_alerts(log: DataFrame, tries: int = STRUGGLE_TRIES) -> DataFrame:
@@ -138,6 +151,7 @@ def struggle_alerts(log: DataFrame, tries: int = STRUGGLE_TRIES) -> DataFrame:
     )
     return (
         struggle_evidence(log, tries)
+        .where(f"kind != 'wrong' OR {is_alert}")
         .groupBy(*EPISODE)
         .agg(*verdict)
         .where("alert IS NOT NULL AND (relief_seq IS NULL OR relief_seq > alert.seq)")

@@ -116,3 +116,12 @@ def test_hot_keys_are_found_without_computing_outlined_rows(spark, crowded):
     outline, lookup = spark.range(100), skew.Lookup(spark.range(10), ["id"])
     lookup.join_to(outline.where("assert_true(id < 0) IS NULL"), outline=outline)
     assert tuples(lookup.join_to(spark.range(8, 20), outline=outline)) == [(8,), (9,)]
+
+
+def test_struggle_evidence_holds_only_what_decides_an_alert(spark):
+    log = samples.table(spark, "attempt_log", samples.episode(1, "W0 W1 W2 W3 H4 H5 C6 C7") * 2)
+    evidence = hints.struggle_evidence(log)
+    kept = sorted((row.kind, row.attempt is not None) for row in evidence.collect())
+    assert kept == [("correct", False), ("hint", False), *[("wrong", True)] * 3]
+    (alert,) = hints.struggle_alerts(evidence.select(*log.columns)).collect()
+    assert (alert.alert_ts, alert.hinted_later, alert.solved_later) == (samples.at(2), True, True)
