@@ -19,7 +19,7 @@ jobs work it out once per distinct pair of texts.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hintlens.functions.arithmetic import nodes_of, value_of
+from hintlens.functions.arithmetic import nodes_of, nodes_of_each, value_of
 from hintlens.functions.columns import let, named
 from hintlens.functions.times import whole_seconds
 from hintlens.operators.events import drop_copies
@@ -135,7 +135,9 @@ def _pairs() -> str:
 
 def _with_nodes(rows: DataFrame) -> DataFrame:
     return (
-        rows.withColumns({f"{side}_nodes": nodes_of(side) for side in _TEXTS})
+        rows.withColumn("_nodes", nodes_of_each(**{side: side for side in _TEXTS}))
+        .withColumns({f"{side}_nodes": F.col("_nodes")[side] for side in _TEXTS})
+        .drop("_nodes")
         .selectExpr("*", *(f"{side}_nodes[0].value AS {side}_value" for side in _TEXTS))
         .select("*", *named(correct=_CORRECT))
     )

@@ -2,11 +2,13 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from hintlens.functions import arithmetic
 from hintlens.jobs import updates
-from hintlens.operators import hints, skew
+from hintlens.operators import answers, hints, skew
 from hintlens.plans.catalog import named_queries
 from hintlens.sources.tables import read_table
 from tests import samples
@@ -125,3 +127,19 @@ def test_struggle_evidence_holds_only_what_decides_an_alert(spark):
     assert kept == [("correct", False), ("hint", False), *[("wrong", True)] * 3]
     (alert,) = hints.struggle_alerts(evidence.select(*log.columns)).collect()
     assert (alert.alert_ts, alert.hinted_later, alert.solved_later) == (samples.at(2), True, True)
+
+
+def test_both_texts_of_an_answer_are_read_by_one_python_process(spark):
+    rows = spark.range(0, 80, 1, 1).selectExpr(
+        "id", "IF(id = 0, NULL, '40') AS expected", "rpad(id || '+0', 1000, ' ') AS attempt"
+    )
+    signed = answers.with_signatures(rows)
+    assert plan_of(signed).count(") ArrowEvalPython") == 1
+    expected = dict.fromkeys(range(80), "No_Match") | {0: "Invalid", 40: "['R']"}
+    assert {row.id: row.signature for row in signed.collect()} == expected
+
+
+def test_long_texts_are_read_a_few_at_a_time():
+    batch = pa.array([{"text": text} for text in ["1+" * 499 + "1", None, "7"] * 1000])
+    slices = list(arithmetic._slices(batch))
+    assert max(map(len, slices)) < 120 and pa.concat_arrays(slices) == batch
