@@ -23,6 +23,7 @@ COMBINING_QUERIES = [
     "first_milestones",
     "latest_milestones",
     "pair_milestones",
+    "first_event_per_student",
 ]
 
 
