@@ -24,6 +24,7 @@ COMBINING_QUERIES = [
     "latest_milestones",
     "pair_milestones",
     "first_event_per_student",
+    "submission_events",
 ]
 
 
