@@ -15,7 +15,7 @@ from hintlens.operators.answers import (
     with_grades,
     with_pairs,
 )
-from hintlens.operators.events import events
+from hintlens.operators.events import drop_copies, flag_rows
 from hintlens.operators.skew import lookup_join
 from hintlens.schema import EVENT_KEY, QUESTION
 from hintlens.session import materialize
@@ -131,16 +131,16 @@ def borrowed_answers(submissions: DataFrame) -> DataFrame:
 
 
 def regrade_disagreements(log: DataFrame) -> DataFrame:
-    """Tries whose recorded mark disagrees with the value of what was typed."""
-    tries = events(log, "attempt", "score", "answer", "is_correct", where=GRADED_TRY)
-    return (
-        with_grades(tries.withColumnRenamed("answer", "expected"))
-        .where("correct != is_correct")
-        .selectExpr(
-            *EVENT_KEY,
-            "score",
-            "expected_value",
-            "attempt_value",
-            "IF(correct, 'under_marked', 'over_marked') AS verdict",
-        )
+    """Tries whose recorded mark disagrees with the value of what was typed.
+
+    Tries are graded where they are read, and only those that disagree are shuffled to drop copies.
+    """
+    columns = ["attempt", "score", "answer AS expected", "is_correct"]
+    graded = with_grades(flag_rows(log).where(GRADED_TRY).selectExpr(*EVENT_KEY, *columns))
+    return drop_copies(graded.where("correct != is_correct"), EVENT_KEY).selectExpr(
+        *EVENT_KEY,
+        "score",
+        "expected_value",
+        "attempt_value",
+        "IF(correct, 'under_marked', 'over_marked') AS verdict",
     )

@@ -5,10 +5,11 @@ import re
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hintlens.functions import arithmetic
 from hintlens.jobs import updates
-from hintlens.operators import answers, hints, skew
+from hintlens.operators import answers, hints, mistakes, skew
 from hintlens.plans.catalog import named_queries
 from hintlens.sources.tables import read_table
 from tests import samples
@@ -145,3 +146,10 @@ def test_long_texts_are_read_a_few_at_a_time():
     batch = pa.array([{"text": text} for text in ["1+" * 499 + "1", None, "7"] * 1000])
     slices = list(arithmetic._slices(batch))
     assert max(map(len, slices)) < 120 and pa.concat_arrays(slices) == batch
+
+
+def test_regrading_shuffles_only_the_disagreements(spark, as_if_large):
+    log = short_episodes(spark, 3000).withColumn("score", F.expr("IF(student_id = 0, '1', score)"))
+    found = mistakes.regrade_disagreements(log)
+    assert shuffled_rows(found) <= 3
+    assert tuples(found.select("seq", "verdict")) == [(0, "over_marked"), (1, "over_marked")]
