@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from hintlens.functions.columns import named
-from hintlens.operators.events import clean_log, flag_rows, scan_episodes
+from hintlens.operators.events import flag_rows, scan_episodes
 from hintlens.operators.skew import last_before
-from hintlens.schema import EVENT_KEY
+from hintlens.schema import EVENT_KEY, LOG_COLUMNS
 
 _CONTENT = "struct(ts, attempt, score, answer)"
 
@@ -23,7 +23,8 @@ def log_quality_report(log: DataFrame) -> DataFrame:
 
     A backward step is timed before the episode's preceding event; a double click equals it.
     """
-    stepped = scan_episodes(flag_rows(clean_log(log)), log, previous=last_before(_CONTENT))
+    rows = flag_rows(log).select(*LOG_COLUMNS)
+    stepped = flag_rows(scan_episodes(rows, log, copies=True, previous=last_before(_CONTENT)))
     flaws = {name: f"count_if({condition})" for name, condition in _EVENT_FLAWS.items()}
     timed = stepped.groupBy("week_no").agg(*named(events="count(*)", **flaws))
     untimed = (

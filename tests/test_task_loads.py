@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hintlens.functions import arithmetic
 from hintlens.jobs import updates
-from hintlens.operators import answers, hints, mistakes, skew
+from hintlens.operators import answers, hints, mistakes, quality, skew
 from hintlens.plans.catalog import named_queries
 from hintlens.sources.tables import read_table
 from tests import samples
@@ -153,3 +153,10 @@ def test_regrading_shuffles_only_the_disagreements(spark, as_if_large):
     found = mistakes.regrade_disagreements(log)
     assert shuffled_rows(found) <= 3
     assert tuples(found.select("seq", "verdict")) == [(0, "over_marked"), (1, "over_marked")]
+
+
+def test_quality_report_shuffles_its_events_once(spark, as_if_large):
+    report = quality.log_quality_report(short_episodes(spark, 30_000))
+    assert shuffled_rows(report) < 40_000
+    (week,) = report.collect()
+    assert (week.repeated_rows, week.events, week.double_clicks) == (3000, 30_000, 10_000)
