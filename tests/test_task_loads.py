@@ -26,6 +26,7 @@ COMBINING_QUERIES = [
     "pair_milestones",
     "first_event_per_student",
     "submission_events",
+    "union_logs",
 ]
 
 
