@@ -27,6 +27,7 @@ COMBINING_QUERIES = [
     "first_event_per_student",
     "submission_events",
     "union_logs",
+    "hinted_outcomes",
 ]
 
 
