@@ -28,6 +28,7 @@ COMBINING_QUERIES = [
     "submission_events",
     "union_logs",
     "hinted_outcomes",
+    "unhinted_outcomes",
 ]
 
 
