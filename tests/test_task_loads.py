@@ -29,6 +29,7 @@ COMBINING_QUERIES = [
     "union_logs",
     "hinted_outcomes",
     "unhinted_outcomes",
+    "write_outcomes_json",
 ]
 
 
