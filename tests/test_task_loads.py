@@ -30,6 +30,7 @@ COMBINING_QUERIES = [
     "hinted_outcomes",
     "unhinted_outcomes",
     "write_outcomes_json",
+    "stream_time_study",
 ]
 
 
