@@ -10,7 +10,9 @@ import pickle
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from itertools import chain, islice
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -31,6 +33,7 @@ from hintlens.sources.uploads import (
     each_once,
     is_text,
     list_folder,
+    load_plain,
     require,
     size_of,
 )
@@ -56,6 +59,18 @@ RECORDS_PER_FILE = 25_000
 _SHARD_NAME = f"shard_%d_of_%d/{FILE_NAME}"
 _SHARD_PATTERN = r"/(shard_[0-9]+_of_[0-9]+/Week[0-9]+_[0-9]+_cluster\.pkl)\z"
 
+# Each rename waits on the file system, so this many are under way at once.
+_RENAMES_AT_ONCE = 8
+
+# A text pickle that only lists records. It has no lengths, references or nested tuples, and its one
+# call is `defaultdict(list)`, so the C unpickler is safe on it.
+_TEXT = r"V[^\n]*+\n"
+_MATCH = rf"\({_TEXT}F[-+.0-9e]++\n{_TEXT}{_TEXT}ta"
+_RECORD = rf"\({_TEXT}{_TEXT}(?:\(l(?:{_MATCH})*+(?:{_TEXT}|N)\(l(?:{_TEXT}|N))?+ta"
+_NEW_CLUSTERS = r"ccollections\ndefaultdict\n\(c__builtin__\nlist\ntR"
+_PART = rf"{_TEXT}{_NEW_CLUSTERS}(?:{_TEXT}\(l(?:{_RECORD})*+s)*+s"
+_ONLY_RECORDS = re.compile(rf"\(d(?:{_PART})*+\.".encode())
+
 
 def number_cluster_files(listed: DataFrame) -> DataFrame:
     """A listed folder as a table of cluster files. Ids are hashes of the paths."""
@@ -73,6 +88,14 @@ def with_problem(files: DataFrame) -> DataFrame:
     return files.withColumns(dict(zip(PROBLEM, numbers)))
 
 
+def _load(content: bytes | None):
+    """The same as :func:`load_plain`, but far quicker on a file that is seen to be harmless."""
+    if content and _ONLY_RECORDS.fullmatch(content):
+        with suppress(ValueError, OverflowError):
+            return pickle.loads(content)
+    return load_plain(content)
+
+
 def _are_tuples(values: list, *sizes: int) -> bool:
     return all(isinstance(value, tuple) and len(value) in sizes for value in values)
 
@@ -124,7 +147,7 @@ def decode_cluster_files(files: DataFrame) -> DataFrame:
     well_named = is_well_named()
     opened = files.withColumn("content", F.when(well_named, F.col("content")))
     reason = F.when(well_named, F.col("reason")).otherwise("not named like a cluster file")
-    return decode_files(opened, _records, _RECORD_TYPE).withColumn("reason", reason)
+    return decode_files(opened, _records, _RECORD_TYPE, _load).withColumn("reason", reason)
 
 
 def cluster_members(decoded: DataFrame) -> DataFrame:
@@ -155,15 +178,32 @@ def audit_cluster_files(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _encode(members: list[dict]) -> bytes:
+def _values(column: pa.Array | pa.ChunkedArray) -> list:
+    """Texts, or numbers without nulls, as a list. Far quicker than Arrow's scalar per value."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def _parts(members: pa.Table) -> dict:
+    """One file's data. Dated members come first, by time; the undated follow by id."""
+    members = members.sort_by([("ts", "ascending"), ("submission_id", "ascending")])
+    lists = members["matches"].combine_chunks()
+    matches = zip(*map(_values, lists.flatten().flatten()))
+    columns = (
+        members["part_no"].cast(pa.string()),
+        lists.value_lengths().fill_null(-1),
+        *members.select(["signature", "expected", "attempt", "username", "ts"]).columns,
+    )
+    parts = defaultdict(lambda: defaultdict(list))
+    for part, count, signature, expected, attempt, username, ts in zip(*map(_values, columns)):
+        record = (expected, attempt)
+        if count >= 0:
+            record += (list(islice(matches, count)), username, [], ts)
+        parts[str(part)][signature].append(record)
+    return dict(parts)
+
+
+def _encode(parts: dict) -> bytes:
     """One file's content, as a text pickle that Python 2 can read too."""
-    parts = {}
-    for row in sorted(members, key=lambda row: (not row["ts"], row["ts"], row["submission_id"])):
-        record = (row["expected"], row["attempt"])
-        if row["matches"] is not None:
-            matches = [tuple(match.values()) for match in row["matches"]]
-            record += (matches, row["username"], [], row["ts"])
-        parts.setdefault(str(row["part_no"]), defaultdict(list))[row["signature"]].append(record)
     content = io.BytesIO()
     pickler = pickle.Pickler(content, protocol=0)
     pickler.fast = True  # Without a memo the file is smaller and quicker to read.
@@ -178,16 +218,19 @@ def _write_files(members: DataFrame, target: Folder) -> None:
     """
 
     def encode(key: tuple, rows: pa.Table) -> pa.Table:
-        records = rows.to_pylist() if "submission_id" in rows.column_names else []
-        return pa.table({"name": pa.repeat(key[0], 1), "content": [_encode(records)]})
+        parts = _parts(rows) if "submission_id" in rows.column_names else {}
+        return pa.table({"name": pa.repeat(key[0], 1), "content": [_encode(parts)]})
+
+    def publish(part: str) -> None:
+        staged.publish(part, target / unquote(part.split("/")[1].removeprefix("name=")))
 
     encoded = members.groupBy("name").applyInArrow(encode, "name string, content binary")
     staged = StagingFolder(target / "_staged")
     try:
         writer = encoded.selectExpr("name", "string(content)").write.partitionBy("name")
         writer.text(f"{staged.uri}/files", compression="none")
-        for part in staged.glob("files/name=*/part-*"):
-            staged.publish(part, target / unquote(part.split("/")[1].removeprefix("name=")))
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(publish, staged.glob("files/name=*/part-*")))
     finally:
         staged.discard()
 

@@ -170,7 +170,9 @@ def _is_hidden(name: str) -> bool:
     )
 
 
-def decode_files(files: DataFrame, unpack: Unpack, item_type: str) -> DataFrame:
+def decode_files(
+    files: DataFrame, unpack: Unpack, item_type: str, load: Callable = load_plain
+) -> DataFrame:
     """Rows of ``file_id``, ``path``, ``reason`` and ``item`` for a table of files.
 
     Each file gives one header row, whose ``item`` is null and whose ``reason`` is null if the file
@@ -183,7 +185,7 @@ def decode_files(files: DataFrame, unpack: Unpack, item_type: str) -> DataFrame:
         for file in chain.from_iterable(zip(*batch.columns) for batch in batches):
             file_id, path, content = (field.as_py() for field in file)
             try:
-                reason, items = None, unpack(load_plain(content))
+                reason, items = None, unpack(load(content))
             except UnreadableFile as error:
                 reason, items = str(error), []
             header_size = size_of([path, reason])

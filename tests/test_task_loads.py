@@ -1,6 +1,7 @@
 """How much a query reads in one task, and how much it moves between tasks."""
 
 import re
+from collections import defaultdict
 
 import pyarrow as pa
 import pytest
@@ -11,6 +12,7 @@ from hintlens.functions import arithmetic
 from hintlens.jobs import updates
 from hintlens.operators import answers, hints, mistakes, quality, skew
 from hintlens.plans.catalog import named_queries
+from hintlens.sources import cluster_files, uploads
 from hintlens.sources.tables import read_table
 from tests import samples
 from tests.compare import settings, tuples
@@ -165,3 +167,44 @@ def test_quality_report_shuffles_its_events_once(spark, as_if_large):
     assert shuffled_rows(report) < 40_000
     (week,) = report.collect()
     assert (week.repeated_rows, week.events, week.double_clicks) == (3000, 30_000, 10_000)
+
+
+def test_cluster_records_are_built_from_whole_columns():
+    early, late = "2024-03-04 10:00:00", "2024-03-05 10:00:00"
+    left, right = ("R.0", 1.0, "1", "1"), ("R.1", 2.0, "2", "2")
+    fields = ["path", "value", "expected_text", "attempt_text"]
+    match = pa.struct([(name, pa.float64() if name == "value" else pa.string()) for name in fields])
+    members = pa.table(
+        {
+            "submission_id": [1, 2, 3],
+            "part_no": [1, 2, 1],
+            "signature": ["['R.0']", "Digits", "['R.0']"],
+            "expected": ["1+2"] * 3,
+            "attempt": ["1*2", "5", "1+7"],
+            "matches": pa.array([[left, right], None, [left]], pa.list_(match)),
+            "username": [None, "b", "c"],
+            "ts": [None, early, late],
+        }
+    )
+    dated = ("1+2", "1+7", [left], "c", [], late)
+    undated = ("1+2", "1*2", [left, right], None, [], None)
+    parts = cluster_files._parts(pa.concat_tables([members[:1], members[1:]]))
+    assert parts == {"1": {"['R.0']": [dated, undated]}, "2": {"Digits": [("1+2", "5")]}}
+
+
+def test_only_harmless_cluster_files_skip_the_guarded_reader(monkeypatch):
+    matched = ("1+2", "é\n\\", [("R.0", -1e-07, "1", "")] * 2, None, [], "2024-03-04 10:00:00")
+    parts = {"1": defaultdict(list, {"['R.0']": [matched] * 2, "Digits": [("1+2", "5")]})}
+    content = cluster_files._encode(parts)
+    # The damage and the hostile calls are made up for the test.
+    for damaged in (
+        content[:-1],
+        content.replace(b"__builtin__\nlist", b"os\ngetcwd"),
+        content[:-1] + b"cos\ngetcwd\n(tR.",
+        content.replace(b"Digits", b"\\u12"),
+    ):
+        with pytest.raises(uploads.UnreadableFile):
+            cluster_files._load(damaged)
+    assert uploads.load_plain(content) == parts
+    monkeypatch.setattr(cluster_files, "load_plain", None)
+    assert cluster_files._load(content) == parts
