@@ -88,7 +88,10 @@ def many_files(tmp_path_factory) -> str:
 def test_task_reads_few_files_however_many_there_are(spark, many_files, query):
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     first = context.dagScheduler().nextStageId()
-    named_queries()[query](spark.newSession(), many_files).collect()
+    session = spark.newSession()
+    # A job that lists the files has a task for each, and would be mistaken for the scan.
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 2 * LOG_FILES)
+    named_queries()[query](session, many_files).collect()
     context.listenerBus().waitUntilEmpty()
     stages = map(tracker.getStageInfo, range(first, context.dagScheduler().nextStageId()))
     assert max(stage.numTasks for stage in stages if stage) >= LOG_FILES / 4
