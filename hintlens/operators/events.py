@@ -49,6 +49,16 @@ def with_slice(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"pmod(hash(seq >> {STRETCH_BITS}), {MAX_SLICES}) AS slice")
 
 
+def spread_episodes(rows: DataFrame) -> DataFrame:
+    """``rows`` in tasks of a bounded size, ahead of an aggregate by episode.
+
+    Such an aggregate sorts or hashes all that its task reads, and a file's split or row group can
+    hold millions of rows. Rebalancing sizes the tasks by their real bytes. It divides a huge
+    episode, and keeps an ordinary one together, so that it is combined before the next shuffle.
+    """
+    return with_slice(rows).hint("rebalance", *SLICE).drop("slice")
+
+
 def scan_episodes(
     rows: DataFrame, log: DataFrame, backward: bool = False, copies: bool = False, **folds: Fold
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 A unit's *anchor* is its hint if it has one, otherwise its wrong event. The unit is *resolved* if it
 also has a correct event. The two are picked independently, so a duration can be negative.
 
-Every step is an aggregate with a fixed-size result, combined before the shuffle.
+Every step is an aggregate with a fixed-size result, combined in tasks of a bounded size.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hintlens.functions import times
 from hintlens.functions.columns import named
-from hintlens.operators.events import events, flag_rows
+from hintlens.operators.events import events, flag_rows, spread_episodes
 from hintlens.schema import EPISODE, EVENT_FIELDS, QUESTION
 
 Pick = Literal["first", "latest"]
@@ -45,7 +45,8 @@ def pick_milestones(log: DataFrame, pick: Pick) -> DataFrame:
         for kind in KINDS
         for field, value in fields.items()
     }
-    return flag_rows(log).groupBy(*EPISODE).agg(*named(base_ts="min_by(ts, seq)", **picked))
+    rows = spread_episodes(flag_rows(log))
+    return rows.groupBy(*EPISODE).agg(*named(base_ts="min_by(ts, seq)", **picked))
 
 
 def first_milestones(log: DataFrame) -> DataFrame:

@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from hintlens.functions import arithmetic
 from hintlens.jobs import updates
-from hintlens.operators import answers, hints, mistakes, quality, skew
+from hintlens.operators import answers, hints, milestones, mistakes, quality, skew
+from hintlens.operators.events import spread_episodes
 from hintlens.plans.catalog import named_queries
 from hintlens.sources import cluster_files, uploads
 from hintlens.sources.tables import read_table
 from tests import samples
 from tests.compare import settings, tuples
-from tests.test_scaling import AS_IF_LARGE, plan_of
+from tests.test_scaling import AS_IF_LARGE, largest_task_share, one_episode, plan_of
 
 LOG_FILES = 96
 
-# Queries that sort or hash all rows of a split before they shuffle them.
+# Queries that sort or hash all the rows that they read.
 COMBINING_QUERIES = [
     "filter_duration",
     "first_milestones",
@@ -35,6 +36,11 @@ COMBINING_QUERIES = [
     "stream_time_study",
 ]
 
+# Those of them whose scan of the log is in the plan of their result.
+LAZY_QUERIES = [
+    "first_milestones",
+]
+
 
 @pytest.fixture
 def as_if_large(spark):
@@ -104,6 +110,33 @@ def test_session_keeps_a_split_size_of_its_own(spark, many_files):
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
 
 
+def steps_holding_a_split(result: DataFrame) -> list[str]:
+    """The sorts and aggregates between each file scan and the first shuffle after it."""
+    tree = plan_of(result).partition("\n\n")[0]
+    *above_scans, _ = tree.split("Scan parquet")
+    assert above_scans
+    stages = " ".join(steps.rpartition("Exchange")[2] for steps in above_scans)
+    return re.findall(r"\w*Aggregate|Sort", stages)
+
+
+@pytest.mark.parametrize("query", LAZY_QUERIES)
+def test_no_task_holds_a_whole_split(spark, awkward_data, query):
+    assert steps_holding_a_split(named_queries()[query](spark, awkward_data)) == []
+
+
+def test_huge_episode_in_one_split_is_picked_from_in_many_tasks(spark, as_if_large, crowded):
+    log = one_episode(spark, 20_000).coalesce(1)
+    assert largest_task_share(spread_episodes(log)) < 0.2
+    assert tuples(milestones.first_milestones(log), "wrong_seq") == [(0,)]
+
+
+def test_copies_of_one_row_are_picked_from_in_many_tasks(spark):
+    log = spark.range(0, 40_000, 1, 20).crossJoin(F.broadcast(one_episode(spark, 1))).drop("id")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        assert largest_task_share(spread_episodes(log)) < 0.2
+        assert tuples(milestones.first_milestones(log), "wrong_seq") == [(0,)]
+
+
 def short_episodes(spark, events: int) -> DataFrame:
     """Two wrong tries and a correct one per student, and a copy of every tenth row."""
     ids = spark.range(events).union(spark.range(0, events, 10))
