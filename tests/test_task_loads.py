@@ -39,6 +39,7 @@ COMBINING_QUERIES = [
 # Those of them whose scan of the log is in the plan of their result.
 LAZY_QUERIES = [
     "first_milestones",
+    "latest_milestones",
 ]
 
 
@@ -137,6 +138,11 @@ def test_copies_of_one_row_are_picked_from_in_many_tasks(spark):
         assert tuples(milestones.first_milestones(log), "wrong_seq") == [(0,)]
 
 
+def test_tie_in_time_is_settled_across_the_tasks_of_an_episode(spark, as_if_large, crowded):
+    latest = milestones.latest_milestones(one_episode(spark, 2000).coalesce(1))
+    assert tuples(latest, "wrong_seq") == [(1999,)]
+
+
 def short_episodes(spark, events: int) -> DataFrame:
     """Two wrong tries and a correct one per student, and a copy of every tenth row."""
     ids = spark.range(events).union(spark.range(0, events, 10))
