@@ -172,7 +172,7 @@ def first_event_per_student(log: DataFrame) -> DataFrame:
     """The first stored event of each episode, with the student's key as an array of text."""
     first = F.min_by(F.struct("seq", *EVENT_FIELDS), "seq").alias("first")
     return (
-        flag_rows(log)
+        spread_episodes(flag_rows(log))
         .groupBy(*EPISODE)
         .agg(first)
         .select(*EPISODE, "first.*", *named(student="array(string(student_id), username)"))
