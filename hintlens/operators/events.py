@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hintlens.functions import times
 from hintlens.functions.columns import named
 from hintlens.functions.marks import FLAGS, GRADE
-from hintlens.operators.skew import Fold, SplitWindow, count_before, count_in_group
+from hintlens.operators.skew import Fold, SplitWindow, count_before, count_in_group, thin_copies
 from hintlens.schema import EPISODE, EVENT_FIELDS, EVENT_KEY, LOG_COLUMNS, QUESTION, STUDENT
 
 # A shared account makes episodes of any length, so joins take them in stretches of 2**14 positions,
@@ -34,9 +34,13 @@ def flag_rows(log: DataFrame) -> DataFrame:
 def events(log: DataFrame, *columns: str, where: str = "true") -> DataFrame:
     """Each event that meets ``where`` once, with its key and ``columns``. Works on a stream.
 
-    Rows with the same key are copies, so only the columns asked for need to be shuffled.
+    Rows with the same key are copies, so only the columns asked for need to be shuffled. Most rows
+    have no copy, so they are shuffled first: combining them would hold a whole split for nothing.
     """
-    return drop_copies(flag_rows(log).where(where).select(*EVENT_KEY, *columns), EVENT_KEY)
+    rows = flag_rows(log).where(where).select(*EVENT_KEY, *columns)
+    if not rows.isStreaming:
+        rows = with_slice(thin_copies(rows, rows.columns)).repartition(*SLICE)
+    return drop_copies(rows, EVENT_KEY).drop("slice")
 
 
 def drop_copies(rows: DataFrame, key: list[str]) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from hintlens.operators.activity import hourly_activity
 from hintlens.operators.answers import cluster_sizes
 from hintlens.operators.archive import CLUSTER
+from hintlens.operators.skew import thin_copies
 from hintlens.schema import PROBLEM, QUESTION_SCHEMA
 from hintlens.sources.stored import StoredTable
 from hintlens.streaming.base import StreamJob
-from hintlens.streaming.runner import distinct_events, start_job, thin_copies
+from hintlens.streaming.runner import distinct_events, start_job
 
 
 class ProblemActivity(StreamJob):

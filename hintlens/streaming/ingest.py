@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hintlens.jobs.ingest import BLOCK_ENTRIES_SCHEMA, BLOCK_QUARANTINE_SCHEMA
+from hintlens.operators.skew import thin_copies
 from hintlens.session import materialize
 from hintlens.sources import nested
 from hintlens.streaming.base import StreamJob
-from hintlens.streaming.runner import BatchTable, start_job, thin_copies
+from hintlens.streaming.runner import BatchTable, start_job
 
 
 class LogIngest(StreamJob):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hintlens.functions import arithmetic
 from hintlens.jobs import updates
 from hintlens.operators import answers, hints, milestones, mistakes, quality, skew
-from hintlens.operators.events import spread_episodes
+from hintlens.operators.events import spread_episodes, submission_events
 from hintlens.plans.catalog import named_queries
 from hintlens.sources import cluster_files, uploads
 from hintlens.sources.tables import read_table
@@ -41,6 +41,7 @@ LAZY_QUERIES = [
     "first_milestones",
     "latest_milestones",
     "first_event_per_student",
+    "submission_events",
 ]
 
 
@@ -144,6 +145,18 @@ def test_tie_in_time_is_settled_across_the_tasks_of_an_episode(spark, as_if_larg
     assert tuples(latest, "wrong_seq") == [(1999,)]
 
 
+def test_copies_of_a_try_are_thinned_ahead_of_its_only_shuffle(spark, as_if_large):
+    copies = spark.range(10_000).crossJoin(short_episodes(spark, 3).coalesce(1)).drop("id")
+    tries = submission_events(short_episodes(spark, 3000).union(copies).checkpoint())
+    assert shuffled_rows(tries) < 4000 and tries.count() == 3000
+
+
+def test_thinning_keeps_tries_that_share_only_their_key(spark):
+    (row,) = samples.episode(1, "W0")
+    log = samples.table(spark, "attempt_log", [row, (*row[:-1], "other"), row]).coalesce(1)
+    assert submission_events(log).count() == 2
+
+
 def short_episodes(spark, events: int) -> DataFrame:
     """Two wrong tries and a correct one per student, and a copy of every tenth row."""
     ids = spark.range(events).union(spark.range(0, events, 10))
