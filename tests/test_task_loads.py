@@ -42,6 +42,7 @@ LAZY_QUERIES = [
     "latest_milestones",
     "first_event_per_student",
     "submission_events",
+    "pair_milestones",
 ]
 
 
