@@ -43,6 +43,7 @@ LAZY_QUERIES = [
     "first_event_per_student",
     "submission_events",
     "pair_milestones",
+    "hinted_outcomes",
 ]
 
 
