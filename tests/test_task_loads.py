@@ -13,7 +13,7 @@ from hintlens.jobs import updates
 from hintlens.operators import answers, hints, milestones, mistakes, quality, skew
 from hintlens.operators.events import spread_episodes, submission_events
 from hintlens.plans.catalog import named_queries
-from hintlens.sources import cluster_files, uploads
+from hintlens.sources import cluster_files, exports, uploads
 from hintlens.sources.tables import read_table
 from tests import samples
 from tests.compare import settings, tuples
@@ -160,6 +160,17 @@ def test_thinning_keeps_tries_that_share_only_their_key(spark):
     assert submission_events(log).count() == 2
 
 
+def test_no_task_of_the_export_holds_a_whole_split(spark, awkward_data, monkeypatch):
+    def recorded(outcomes):
+        held.append(steps_holding_a_split(outcomes))
+        return materialize(outcomes)
+
+    held, materialize = [], exports.materialize
+    monkeypatch.setattr(exports, "materialize", recorded)
+    named_queries()["write_outcomes_json"](spark, awkward_data)
+    assert held == [[]]
+
+
 def short_episodes(spark, events: int) -> DataFrame:
     """Two wrong tries and a correct one per student, and a copy of every tenth row."""
     ids = spark.range(events).union(spark.range(0, events, 10))
