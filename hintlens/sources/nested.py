@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
 from hintlens.functions.times import parse_timestamp
+from hintlens.operators.skew import thin_copies
 from hintlens.schema import EPISODE, EVENT_FIELDS, QUESTION
 
 POSITION = ["block_id", "student_pos", "seq"]
@@ -77,6 +78,9 @@ def explode_blocks(blocks: DataFrame) -> DataFrame:
 
 def flatten_attempt_log(nested: DataFrame) -> DataFrame:
     """One row per entry, faulty ones included. A repeated block counts once."""
+    if not nested.isStreaming:
+        # Spark would otherwise sort all the blocks of a split before it shuffles them.
+        nested = thin_copies(nested, ["block_id"]).repartition("block_id")
     return explode_blocks(nested.dropDuplicates(["block_id"]))
 
 

@@ -13,7 +13,7 @@ from hintlens.jobs import updates
 from hintlens.operators import answers, hints, milestones, mistakes, quality, skew
 from hintlens.operators.events import spread_episodes, submission_events
 from hintlens.plans.catalog import named_queries
-from hintlens.sources import cluster_files, exports, uploads
+from hintlens.sources import cluster_files, exports, nested, uploads
 from hintlens.sources.tables import read_table
 from tests import samples
 from tests.compare import settings, tuples
@@ -45,6 +45,7 @@ LAZY_QUERIES = [
     "pair_milestones",
     "hinted_outcomes",
     "unhinted_outcomes",
+    "union_logs",
 ]
 
 
@@ -171,6 +172,14 @@ def test_no_task_of_the_export_holds_a_whole_split(spark, awkward_data, monkeypa
     assert held == [[]]
 
 
+def test_copies_of_a_block_are_thinned_ahead_of_its_only_shuffle(spark, as_if_large):
+    students = [("1", "name", [["2024-03-04 10:00:00", "7", "0", "42"], None])]
+    blocks = [(block % 2, "5", "1", "1", students) for block in range(2000)]
+    entries = nested.flatten_attempt_log(samples.table(spark, "nested_log", blocks).coalesce(1))
+    assert shuffled_rows(entries) == 2
+    assert tuples(entries, "block_id", "seq") == [(0, 0), (0, 1), (1, 0), (1, 1)]
+
+
 def short_episodes(spark, events: int) -> DataFrame:
     """Two wrong tries and a correct one per student, and a copy of every tenth row."""
     ids = spark.range(events).union(spark.range(0, events, 10))
