@@ -74,7 +74,7 @@ def deciding_events(log: DataFrame) -> DataFrame:
     event = f"struct(seq, {', '.join(EVENT_FIELDS)})"
     latest = (_picked("latest", event, f"is_{kind}", "ts", "seq") for kind in KINDS)
     kept = f"array_distinct(array_compact(array(min_by({event}, seq), {', '.join(latest)})))"
-    episodes = flag_rows(log).groupBy(*EPISODE).agg(*named(kept=kept))
+    episodes = spread_episodes(flag_rows(log)).groupBy(*EPISODE).agg(*named(kept=kept))
     return episodes.select(*EPISODE, F.inline("kept"))
 
 

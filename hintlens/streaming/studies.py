@@ -75,7 +75,8 @@ class TimeStudy(UnitJob):
     unit = STUDENT_PROBLEM
 
     def remember(self, batch: DataFrame) -> DataFrame:
-        return deciding_events(batch)
+        # What was typed has no bearing on the times, so it is neither shuffled nor kept.
+        return deciding_events(batch.withColumn("attempt", F.lit(None).cast("string")))
 
     def compute(self, history: DataFrame) -> DataFrame:
         return durations.student_outcomes(history, STUDENT_PROBLEM)

@@ -15,6 +15,7 @@ from hintlens.operators.events import spread_episodes, submission_events
 from hintlens.plans.catalog import named_queries
 from hintlens.sources import cluster_files, exports, nested, uploads
 from hintlens.sources.tables import read_table
+from hintlens.streaming.studies import TimeStudy
 from tests import samples
 from tests.compare import settings, tuples
 from tests.test_scaling import AS_IF_LARGE, largest_task_share, one_episode, plan_of
@@ -180,6 +181,15 @@ def test_copies_of_a_block_are_thinned_ahead_of_its_only_shuffle(spark, as_if_la
     assert tuples(entries, "block_id", "seq") == [(0, 0), (0, 1), (1, 0), (1, 1)]
 
 
+def test_streamed_time_study_holds_no_split_and_no_typed_text(spark, awkward_data, tmp_path):
+    job, log = TimeStudy(spark, str(tmp_path)), read_table(spark, awkward_data, "attempt_log")
+    history = job.remember(log)
+    assert steps_holding_a_split(history) == steps_holding_a_split(job.compute(log)) == []
+    assert history.columns == log.columns and history.where("attempt IS NOT NULL").isEmpty()
+    stored = job.read().columns
+    assert tuples(job.compute(history), *stored) == tuples(job.compute(log), *stored)
+
+
 def short_episodes(spark, events: int) -> DataFrame:
     """Two wrong tries and a correct one per student, and a copy of every tenth row."""
     ids = spark.range(events).union(spark.range(0, events, 10))
