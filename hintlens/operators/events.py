@@ -1,5 +1,6 @@
 """From raw log rows to events: cleaning, flags, order and pooling."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,15 @@ from pyspark.sql import functions as F
 from hintlens.functions import times
 from hintlens.functions.columns import named
 from hintlens.functions.marks import FLAGS, GRADE
-from hintlens.operators.skew import Fold, SplitWindow, count_before, count_in_group, thin_copies
+from hintlens.operators.skew import (
+    Fold,
+    SplitWindow,
+    count_before,
+    count_in_group,
+    partitions_for,
+    reduce_groups,
+    thin_copies,
+)
 from hintlens.schema import EPISODE, EVENT_FIELDS, EVENT_KEY, LOG_COLUMNS, QUESTION, STUDENT
 
 # A shared account makes episodes of any length, so joins take them in stretches of 2**14 positions,
@@ -57,10 +66,20 @@ def spread_episodes(rows: DataFrame) -> DataFrame:
     """``rows`` in tasks of a bounded size, ahead of an aggregate by episode.
 
     Such an aggregate sorts or hashes all that its task reads, and a file's split or row group can
-    hold millions of rows. Rebalancing sizes the tasks by their real bytes. It divides a huge
-    episode, and keeps an ordinary one together, so that it is combined before the next shuffle.
+    hold millions of rows. A ``_piece`` keeps together what one split has of one slice, so a huge
+    episode is divided, into at most ``MAX_SLICES`` pieces, even if it is all copies of one row.
     """
-    return with_slice(rows).hint("rebalance", *SLICE).drop("slice")
+    piece = F.hash(*EPISODE, F.pmod(F.hash("slice", F.spark_partition_id()), MAX_SLICES))
+    pieces = with_slice(rows).withColumn("_piece", piece).drop("slice")
+    return pieces.hint("rebalance", partitions_for(rows), "_piece")
+
+
+def reduce_episodes(
+    rows: DataFrame, in_piece: Mapping[str, str], in_episode: Mapping[str, str]
+) -> DataFrame:
+    """One row per episode: the SQL aggregates ``in_episode`` of the aggregates ``in_piece``."""
+    pieces = spread_episodes(rows).groupBy("_piece", *EPISODE).agg(*named(**in_piece))
+    return reduce_groups(pieces, EPISODE, **in_episode)
 
 
 def scan_episodes(
@@ -174,10 +193,6 @@ def student_timeline(log: DataFrame) -> DataFrame:
 
 def first_event_per_student(log: DataFrame) -> DataFrame:
     """The first stored event of each episode, with the student's key as an array of text."""
-    first = F.min_by(F.struct("seq", *EVENT_FIELDS), "seq").alias("first")
-    return (
-        spread_episodes(flag_rows(log))
-        .groupBy(*EPISODE)
-        .agg(first)
-        .select(*EPISODE, "first.*", *named(student="array(string(student_id), username)"))
-    )
+    first = f"min_by(struct(seq, {', '.join(EVENT_FIELDS)}), seq)"
+    found = reduce_episodes(flag_rows(log), {"event": first}, {"event": "min_by(event, event.seq)"})
+    return found.select(*EPISODE, "event.*", *named(student="array(string(student_id), username)"))

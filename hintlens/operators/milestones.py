@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hintlens.functions import times
 from hintlens.functions.columns import named
-from hintlens.operators.events import events, flag_rows, spread_episodes
+from hintlens.operators.events import events, flag_rows, reduce_episodes
 from hintlens.schema import EPISODE, EVENT_FIELDS, QUESTION
 
 Pick = Literal["first", "latest"]
@@ -26,6 +26,8 @@ def _picked(pick: Pick, value: str, condition: str, ts: str, stored_order: str)
     """SQL for ``value`` on the first stored, or the latest, row that meets ``condition``."""
     if pick not in PICKS:
         raise ValueError(f"pick must be one of {PICKS}, not {pick!r}")
+    if pick == "first" and value == stored_order:
+        return f"min(IF({condition}, {stored_order}, NULL))"
     if pick == "first":
         return f"min_by({value}, IF({condition}, {stored_order}, NULL))"
     if value == ts:
@@ -40,13 +42,15 @@ def pick_milestones(log: DataFrame, pick: Pick) -> DataFrame:
     answer). ``first`` takes the lowest ``seq``; ``latest`` the greatest time, then ``seq``.
     """
     fields = {"seq": "seq", "ts": "ts", "text": "struct(attempt, score, answer)"}
-    picked = {
-        f"{kind}_{field}": _picked(pick, value, f"is_{kind}", "ts", "seq")
-        for kind in KINDS
-        for field, value in fields.items()
-    }
-    rows = spread_episodes(flag_rows(log))
-    return rows.groupBy(*EPISODE).agg(*named(base_ts="min_by(ts, seq)", **picked))
+    in_piece = {"base_ts": "min_by(ts, seq)", "base_seq": "min(seq)"}
+    in_episode = {"base_ts": "min_by(base_ts, base_seq)"}
+    for kind in KINDS:
+        ts, seq = f"{kind}_ts", f"{kind}_seq"
+        for field, value in fields.items():
+            column = f"{kind}_{field}"
+            in_piece[column] = _picked(pick, value, f"is_{kind}", "ts", "seq")
+            in_episode[column] = _picked(pick, column, f"{ts} IS NOT NULL", ts, seq)
+    return reduce_episodes(flag_rows(log), in_piece, in_episode)
 
 
 def first_milestones(log: DataFrame) -> DataFrame:
@@ -72,9 +76,12 @@ def deciding_events(log: DataFrame) -> DataFrame:
     :func:`latest_milestones` is the same on this as on the whole log, whatever is added later.
     """
     event = f"struct(seq, {', '.join(EVENT_FIELDS)})"
-    latest = (_picked("latest", event, f"is_{kind}", "ts", "seq") for kind in KINDS)
-    kept = f"array_distinct(array_compact(array(min_by({event}, seq), {', '.join(latest)})))"
-    episodes = spread_episodes(flag_rows(log)).groupBy(*EPISODE).agg(*named(kept=kept))
+    in_piece, latest = {"base": f"min_by({event}, seq)"}, []
+    for kind in KINDS:
+        in_piece[kind] = _picked("latest", event, f"is_{kind}", "ts", "seq")
+        latest.append(_picked("latest", kind, f"{kind} IS NOT NULL", f"{kind}.ts", f"{kind}.seq"))
+    kept = f"array_distinct(array_compact(array(min_by(base, base.seq), {', '.join(latest)})))"
+    episodes = reduce_episodes(flag_rows(log), in_piece, {"kept": kept})
     return episodes.select(*EPISODE, F.inline("kept"))
 
 
