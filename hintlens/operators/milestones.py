@@ -6,7 +6,7 @@ also has a correct event. The two are picked independently, so a duration can be
 Every step is an aggregate with a fixed-size result, combined in tasks of a bounded size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,15 @@ Pick = Literal["first", "latest"]
 PICKS: tuple[Pick, ...] = ("first", "latest")
 KINDS = ("hint", "wrong", "correct")
 
+# The texts that each kind of milestone has, and those of them that an outcome shows.
+Texts = Mapping[str, Sequence[str]]
+ALL_TEXTS: Texts = dict.fromkeys(KINDS, ("attempt", "score", "answer"))
+OUTCOME_TEXTS: Texts = {
+    "hint": ("attempt", "score"),
+    "wrong": ("attempt", "answer"),
+    "correct": ("answer",),
+}
+
 
 def _picked(pick: Pick, value: str, condition: str, ts: str, stored_order: str) -> str:
     """SQL for ``value`` on the first stored, or the latest, row that meets ``condition``."""
@@ -35,17 +44,17 @@ def _picked(pick: Pick, value: str, condition: str, ts: str, stored_order: str)
     return f"max_by({value}, IF({condition}, struct({ts}, {stored_order}), NULL))"
 
 
-def pick_milestones(log: DataFrame, pick: Pick) -> DataFrame:
+def pick_milestones(log: DataFrame, pick: Pick, texts: Texts = ALL_TEXTS) -> DataFrame:
     """Per episode: ``base_ts`` of its first stored event, and one milestone of each kind.
 
-    A milestone is the columns ``KIND_seq``, ``KIND_ts`` and ``KIND_text`` (attempt, score and
-    answer). ``first`` takes the lowest ``seq``; ``latest`` the greatest time, then ``seq``.
+    A milestone is the columns ``KIND_seq``, ``KIND_ts`` and ``KIND_text`` (a struct of its
+    ``texts``). ``first`` takes the lowest ``seq``; ``latest`` the greatest time, then ``seq``.
     """
-    fields = {"seq": "seq", "ts": "ts", "text": "struct(attempt, score, answer)"}
     in_piece = {"base_ts": "min_by(ts, seq)", "base_seq": "min(seq)"}
     in_episode = {"base_ts": "min_by(base_ts, base_seq)"}
     for kind in KINDS:
         ts, seq = f"{kind}_ts", f"{kind}_seq"
+        fields = {"seq": "seq", "ts": "ts", "text": f"struct({', '.join(texts[kind])})"}
         for field, value in fields.items():
             column = f"{kind}_{field}"
             in_piece[column] = _picked(pick, value, f"is_{kind}", "ts", "seq")
@@ -142,4 +151,4 @@ def to_outcomes(milestones: DataFrame, unit: Sequence[str]) -> DataFrame:
 
 def pair_milestones(log: DataFrame, pick: Pick = "first") -> DataFrame:
     """The outcome of each resolved episode, in the log's own times."""
-    return to_outcomes(pick_milestones(log, pick), EPISODE)
+    return to_outcomes(pick_milestones(log, pick, OUTCOME_TEXTS), EPISODE)

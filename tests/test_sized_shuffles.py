@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hintlens.operators import events, milestones
 from tests.compare import settings, tuples
@@ -54,3 +55,25 @@ def test_pick_is_the_same_for_episodes_scattered_over_splits(log, pick):
     against_seq = "make_timestamp_ntz(2024, 3, 4, 10, pmod(hash(student_id, seq), 2), 0) AS ts"
     rows = log.where("student_id < 50").drop("ts").selectExpr("*", against_seq)
     assert tuples(pick(rows.union(rows).repartition(7))) == tuples(pick(rows.repartition(1)))
+
+
+def with_long_correct_attempts(log: DataFrame) -> DataFrame:
+    """16 MB of typed text that no outcome shows."""
+    return log.withColumn("attempt", F.expr("IF(seq = 3, repeat('0', 4096), attempt)"))
+
+
+def large_shuffles(result: DataFrame) -> int:
+    result.collect()
+    sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([0-9.]+) MiB", plan_of(result))
+    return sum(float(size) > 8 for size in sizes)
+
+
+def test_pairs_are_merged_in_sized_tasks_without_unused_texts(log):
+    pairs = milestones.pair_milestones(with_long_correct_attempts(log))
+    assert_sized(pairs)
+    assert large_shuffles(pairs) == 1
+    shown = ("hinted", "hint_content", "wrong_attempt", "answer", "duration_s")
+    assert tuples(pairs.groupBy(*shown).count()) == [
+        (False, None, "0", "3", 180, STUDENTS // 2),
+        (True, "Add them", "2", "3", 60, STUDENTS // 2),
+    ]
