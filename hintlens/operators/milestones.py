@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hintlens.functions import times
 from hintlens.functions.columns import named
 from hintlens.operators.events import events, flag_rows, reduce_episodes
+from hintlens.operators.skew import reduce_groups
 from hintlens.schema import EPISODE, EVENT_FIELDS, QUESTION
 
 Pick = Literal["first", "latest"]
@@ -126,7 +127,7 @@ def pool_milestones(milestones: DataFrame, unit: Sequence[str], pick: Pick) -> D
         for kind in KINDS
         for column in (f"{kind}_ts", f"{kind}_text")
     }
-    return milestones.groupBy(*unit).agg(*named(**picked))
+    return reduce_groups(milestones, unit, **picked)
 
 
 def to_outcomes(milestones: DataFrame, unit: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hintlens.operators import events, milestones
+from hintlens.operators import durations, events, milestones
 from tests.compare import settings, tuples
 from tests.test_scaling import AS_IF_LARGE, largest_task_share, plan_of
 
@@ -77,3 +77,10 @@ def test_pairs_are_merged_in_sized_tasks_without_unused_texts(log):
         (False, None, "0", "3", 180, STUDENTS // 2),
         (True, "Add them", "2", "3", 60, STUDENTS // 2),
     ]
+
+
+def test_hinted_students_are_pooled_in_sized_tasks(log):
+    hinted = durations.hinted_outcomes(durations.student_outcomes(log))
+    assert_sized(hinted)
+    records = hinted.groupBy("hint_content", "wrong_attempt", "answer", "length").count()
+    assert tuples(records) == [("Add them", "2", "3", "0:01:00", STUDENTS // 2)]
