@@ -50,7 +50,8 @@ def student_outcomes(
     log: DataFrame, unit: Sequence[str] = STUDENT, pick: Pick = "latest"
 ) -> DataFrame:
     """The outcome of each resolved ``unit``, in shifted times."""
-    shifted = milestones.rebase_milestones(milestones.pick_milestones(log, pick))
+    picked = milestones.pick_milestones(log, pick, milestones.OUTCOME_TEXTS)
+    shifted = milestones.rebase_milestones(picked)
     return milestones.to_outcomes(milestones.pool_milestones(shifted, unit, pick), unit)
 
 

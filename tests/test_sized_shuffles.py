@@ -84,3 +84,12 @@ def test_hinted_students_are_pooled_in_sized_tasks(log):
     assert_sized(hinted)
     records = hinted.groupBy("hint_content", "wrong_attempt", "answer", "length").count()
     assert tuples(records) == [("Add them", "2", "3", "0:01:00", STUDENTS // 2)]
+
+
+def test_unhinted_students_are_pooled_in_sized_tasks_without_unused_texts(log):
+    outcomes = durations.student_outcomes(with_long_correct_attempts(log))
+    unhinted = durations.unhinted_outcomes(outcomes)
+    assert_sized(unhinted)
+    assert large_shuffles(unhinted) == 1
+    records = unhinted.groupBy("wrong_attempt", "answer", "length").count()
+    assert tuples(records) == [("2", "3", "0:01:00", STUDENTS // 2)]
