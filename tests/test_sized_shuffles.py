@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hintlens.operators import durations, events, milestones
+from hintlens.sources import exports
 from tests.compare import settings, tuples
 from tests.test_scaling import AS_IF_LARGE, largest_task_share, plan_of
 
@@ -93,3 +94,12 @@ def test_unhinted_students_are_pooled_in_sized_tasks_without_unused_texts(log):
     assert large_shuffles(unhinted) == 1
     records = unhinted.groupBy("wrong_attempt", "answer", "length").count()
     assert tuples(records) == [("2", "3", "0:01:00", STUDENTS // 2)]
+
+
+def test_export_is_computed_in_sized_tasks(spark, log, tmp_path):
+    exports.write_outcomes_json(durations.student_outcomes(log), str(tmp_path))
+    for cohort in (exports.HINTED_FOLDER, exports.UNHINTED_FOLDER):
+        records = [part.read_text().count("\n") for part in (tmp_path / cohort).glob("part-*")]
+        assert max(records) < LARGEST_SHARE * sum(records)
+    read = exports.read_outcomes_json(spark, str(tmp_path)).groupBy("hinted", "duration_s").count()
+    assert tuples(read) == [(False, 60, STUDENTS // 2), (True, 60, STUDENTS // 2)]
