@@ -14,8 +14,8 @@ from hintlens.operators.skew import (
     SplitWindow,
     count_before,
     count_in_group,
-    partitions_for,
     reduce_groups,
+    spread_splits,
     thin_copies,
 )
 from hintlens.schema import EPISODE, EVENT_FIELDS, EVENT_KEY, LOG_COLUMNS, QUESTION, STUDENT
@@ -71,7 +71,7 @@ def spread_episodes(rows: DataFrame) -> DataFrame:
     """
     piece = F.hash(*EPISODE, F.pmod(F.hash("slice", F.spark_partition_id()), MAX_SLICES))
     pieces = with_slice(rows).withColumn("_piece", piece).drop("slice")
-    return pieces.hint("rebalance", partitions_for(rows), "_piece")
+    return spread_splits(pieces, "_piece")
 
 
 def reduce_episodes(

@@ -6,16 +6,22 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hintlens.operators import durations, events, milestones
+from hintlens.operators import durations, events, milestones, skew
 from hintlens.sources import exports
 from tests.compare import settings, tuples
-from tests.test_scaling import AS_IF_LARGE, largest_task_share, plan_of
+from tests.test_scaling import AS_IF_LARGE, largest_task_share, one_episode, plan_of
 
 STUDENTS = 4096
 
 # The session's eight partitions would each hold an eighth.
 LARGEST_SHARE = 1 / 16
 
+# A task that shuffles to more than 200 partitions holds all of its rows in memory first.
+MANY_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "240",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+}
+
 EPISODE_PICKS = [
     milestones.latest_milestones,
     milestones.first_milestones,
@@ -103,3 +109,42 @@ def test_export_is_computed_in_sized_tasks(spark, log, tmp_path):
         assert max(records) < LARGEST_SHARE * sum(records)
     read = exports.read_outcomes_json(spark, str(tmp_path)).groupBy("hinted", "duration_s").count()
     assert tuples(read) == [(False, 60, STUDENTS // 2), (True, 60, STUDENTS // 2)]
+
+
+def partitions_from_the_scan_on(result: DataFrame) -> list[int]:
+    return list(map(int, re.findall(r"hashpartitioning\(.*, ([0-9]+)\)", plan_of(result))))
+
+
+@pytest.mark.parametrize(
+    ("partition_bytes", "partitions"),
+    [(16 << 20, [200, 240, 240]), (2 << 20, [200, 257, 257, 257])],
+    ids=["small_log", "large_log"],
+)
+def test_export_streams_its_splits_however_many_partitions_it_has(
+    spark, log, tmp_path, monkeypatch, partition_bytes, partitions
+):
+    monkeypatch.setattr(skew, "PARTITION_BYTES", partition_bytes)
+    with settings(spark, MANY_PARTITIONS):
+        outcomes = durations.student_outcomes(log)
+        assert partitions_from_the_scan_on(outcomes) == partitions
+        exports.write_outcomes_json(outcomes, str(tmp_path))
+    read = exports.read_outcomes_json(spark, str(tmp_path)).groupBy("hinted", "duration_s").count()
+    assert tuples(read) == [(False, 60, STUDENTS // 2), (True, 60, STUDENTS // 2)]
+
+
+def test_log_of_unknown_size_is_streamed_and_gets_the_sessions_partitions(spark):
+    episode = one_episode(spark, 10)
+    with settings(spark, MANY_PARTITIONS):
+        picked = milestones.latest_milestones(spark.createDataFrame(episode.rdd, episode.schema))
+        assert partitions_from_the_scan_on(picked) == [200, 240, 240]
+        assert tuples(picked, "wrong_seq") == [(9,)]
+
+
+def test_copies_of_one_row_stay_in_many_tasks_when_dealt_twice(spark, monkeypatch):
+    monkeypatch.setattr(skew, "PARTITION_BYTES", 1 << 10)
+    log = spark.range(0, 40_000, 1, 20).crossJoin(F.broadcast(one_episode(spark, 1))).drop("id")
+    with settings(spark, AS_IF_LARGE):
+        spread = events.spread_episodes(log)
+        streamed, sized = partitions_from_the_scan_on(spread)
+        assert streamed == 200 < sized
+        assert largest_task_share(spread) < 0.2
