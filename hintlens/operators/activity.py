stream_work_sessions: merge spans into sessions day by day

Symptom: Keeping work sessions current shuffled 443 MB for a 47 MB log.
Evidence: About half of it came after the spans were stored: they were scanned twice, joined back to their numbered hours and shuffled twice more to count distinct questions (9 exchanges in all).
Fix: Shuffle the spans once by student and day, in partitions that follow the history's size, and merge them there. Only each day's sessions go on to be joined across midnight, so a shared account stays spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1327 -> 1092 s, shuffle 5.26 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.85 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 377 -> 75 MB; at 6 GB of input CPU 5711 -> 4906 s, shuffle 36.53 -> 24.59 GB, spill 0.00 -> 0.00 GB, read 8.69 -> 5.72 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 336 -> 168 MB; with hot keys, at 1 GB of input CPU 1115 -> 1038 s, shuffle 5.25 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.85 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 377 -> 75 MB.

@@ -1,16 +1,22 @@
 """When students work: hourly activity and work sessions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hintlens.functions.columns import named
 from hintlens.functions.marks import CORRECT_TRY
 from hintlens.functions.times import elapsed_seconds
+from hintlens.operators.skew import partitions_for
 from hintlens.schema import EPISODE, PROBLEM, QUESTION, STUDENT
 
 # A break of this many seconds or more ends a session.
 SESSION_GAP = 3600
 
+# Sessions are first found within periods of this many slots: a day, at the usual gap.
+PERIOD_SLOTS = 24
+
 
 def hourly_activity(events: DataFrame) -> DataFrame:
     """Counts of distinct, flagged ``events`` per problem and clock hour. Works on a stream."""
@@ -46,26 +52,37 @@ def work_spans(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 def work_sessions(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Merge each student's :func:`work_spans`, which may overlap, into sessions.
 
-    Breaks are found among the student's busy slots, of which there is at most one per ``gap`` of
-    the calendar. However many spans a shared account has, they never meet in one task.
+    Spans are shuffled once, by student and period, and merged there. However many a shared account
+    has, only each period's sessions and their sets of questions meet in one task, to be joined up.
+    Spans without a student are left out, and a question counts only if it has all three numbers.
     """
-    spans = spans.select("*", F.window("first_ts", f"{gap} seconds").start.alias("slot"))
-    slots = spans.groupBy(*STUDENT, "slot").agg(*named(begun="min(first_ts)", ended="max(last_ts)"))
-    by_time = Window.partitionBy(*STUDENT).orderBy("slot")
-    after_break = elapsed_seconds(F.lag("ended").over(by_time), "begun") >= gap
-    session = F.count_if("after_break").over(by_time).alias("session")
-    sessions = slots.withColumn("after_break", after_break).select(*STUDENT, "slot", session)
+    period = F.window("first_ts", f"{PERIOD_SLOTS * gap} seconds").start.alias("period")
+    question = named(question=" || '.' || ".join(QUESTION))
+    labelled = spans.dropna(subset=STUDENT).select("*", period, *question)
+    by_period = [*STUDENT, "period"]
+    dealt = labelled.repartition(partitions_for(spans), *by_period)
+    pieces = _merge_spans(dealt, by_period, gap, questions="collect_set(question)")
+    distinct = "bigint(size(array_distinct(flatten(collect_list(questions)))))"
+    sessions = _merge_spans(pieces, STUDENT, gap, questions=distinct)
+    return sessions.withColumnsRenamed({"first_ts": "session_start", "last_ts": "session_end"})
+
+
+def _merge_spans(spans: DataFrame, keys: Sequence[str], gap: int, questions: str) -> DataFrame:
+    """One span per ``keys`` and stretch without a break, with the SQL aggregate ``questions``."""
+    by_time = Window.partitionBy(*keys).orderBy("first_ts")
+    ended = F.max("last_ts").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.join(sessions, [*STUDENT, "slot"])
-        .groupBy(*STUDENT, "session")
+        spans.withColumn("after_break", elapsed_seconds(ended, "first_ts") >= gap)
+        .withColumn("session", F.count_if("after_break").over(by_time))
+        .groupBy(*keys, "session")
         .agg(
             *named(
-                session_start="min(first_ts)",
-                session_end="max(last_ts)",
+                first_ts="min(first_ts)",
+                last_ts="max(last_ts)",
                 events="sum(events)",
                 hints="sum(hints)",
                 correct_tries="sum(correct_tries)",
-                questions=f"count(DISTINCT {', '.join(QUESTION)})",
+                questions=questions,
             )
         )
         .drop("session")
