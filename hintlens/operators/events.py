student_timeline: drop copies in the shuffle that orders the events

Symptom: Numbering a 47 MB log wrote 399 MB of shuffle and read 608 MB.
Evidence: Every full-width row was shuffled once to drop copies (209 MB) and again to be ordered (189 MB), and the first shuffle was read a second time just to count the blocks of a few large accounts.
Fix: Drop an ordinary student's copies in the ordering window's own shuffle and sort, holding one event at a time. Only accounts that are cut into blocks are cleaned beforehand, so they stay spread over tasks.
Effect: at 1 GB of input CPU 767 -> 674 s, shuffle 3.87 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.27 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 3722 -> 2284 s, shuffle 26.97 -> 13.52 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 8.91 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 671 -> 772 MB; with hot keys, at 1 GB of input CPU 700 -> 525 s, shuffle 3.92 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.27 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 537 -> 269 MB.

@@ -1,6 +1,6 @@
 """From raw log rows to events: cleaning, flags, order and pooling."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -26,8 +26,6 @@ STRETCH_BITS = 14
 MAX_SLICES = 16_384
 SLICE = [*EPISODE, "slice"]
 
-_STUDENT_BY_TIME = SplitWindow(keys=STUDENT, order=["ts", *QUESTION, "seq"])
-
 
 def flag_rows(log: DataFrame) -> DataFrame:
     """Rows that have a time, cut to whole seconds, with their ``grade`` and flags.
@@ -121,9 +119,9 @@ def classify_events(log: DataFrame) -> DataFrame:
     return events(log, "is_hint", "is_try", "grade", "is_correct", "is_wrong")
 
 
-def clean_log(log: DataFrame, where: str = "true") -> DataFrame:
-    """The events that meet ``where``, with the log's own columns."""
-    return events(log, *EVENT_FIELDS, where=where)
+def clean_log(log: DataFrame, where: str = "true", extra: Sequence[str] = ()) -> DataFrame:
+    """The events that meet ``where``, with the log's own columns and any ``extra`` ones."""
+    return events(log, *EVENT_FIELDS, *extra, where=where)
 
 
 def hint_events(log: DataFrame) -> DataFrame:
@@ -181,11 +179,18 @@ def rebase_timestamps(log: DataFrame, origin: str = times.ORIGIN) -> DataFrame:
 def student_timeline(log: DataFrame) -> DataFrame:
     """Number each student's events by time: ``position`` newest first, ``position_asc`` oldest.
 
-    Events in the same second are ordered by question and ``seq``.
+    Events in the same second are ordered by question and ``seq``. One shuffle both orders an
+    ordinary student's rows and drops their copies. Only accounts that are cut into blocks are
+    cleaned first, since their blocks have to be counted.
     """
-    counted = _STUDENT_BY_TIME.scan(
-        clean_log(log), outline=log, earlier=count_before(), total=count_in_group()
+    by_time = SplitWindow(
+        keys=STUDENT,
+        order=["ts", *QUESTION, "seq"],
+        copies=True,
+        distinct=lambda heavy: clean_log(heavy, extra=heavy.drop(*LOG_COLUMNS).columns),
     )
+    timed = flag_rows(log).select(*LOG_COLUMNS)
+    counted = by_time.scan(timed, outline=log, earlier=count_before(), total=count_in_group())
     return counted.select(
         *LOG_COLUMNS, *named(position="total - earlier", position_asc="earlier + 1")
     )

@@ -5,7 +5,7 @@ table. Plain aggregates cope, because Spark combines rows before it shuffles the
 or join would send such a group to a single task, so the library uses the tools here instead.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -93,7 +93,8 @@ class SplitWindow:
     columns that rise with ``order`` and bound a block's size. Without them, the rows are first
     sorted across the cluster and counted off, which costs a shuffle but suits any ties and gaps.
     ``divided`` is SQL that holds at least for the groups with several blocks; no others are summed
-    up. With ``copies``, equal rows count once, and are dropped in the window's own shuffle.
+    up. With ``copies``, equal rows count once, and are dropped in the window's own shuffle. Only
+    the divided groups lose theirs earlier, through ``distinct``, which must keep every column.
     """
 
     keys: Sequence[str]
@@ -102,6 +103,7 @@ class SplitWindow:
     descending: bool = False
     divided: str = "true"
     copies: bool = False
+    distinct: Callable[[DataFrame], DataFrame] = DataFrame.distinct
 
     def scan(self, rows: DataFrame, outline: DataFrame | None = None, **folds: Fold) -> DataFrame:
         """Add one column per fold to ``rows``.
@@ -116,13 +118,15 @@ class SplitWindow:
             return window.scan(cut, **folds).drop("_block", "_divided")
         block = [*self.keys, *self.blocks]
         # The join would infer this for one side only, and the sides could then not share a shuffle.
-        rows = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in block))
+        keyed = " AND ".join(f"{column} IS NOT NULL" for column in block)
+        rows = rows.where(keyed)
         heavy = rows.where(self.divided)
         if self.copies:
             # A row with very many copies makes its group heavy, so they are combined before they
             # could meet in one task.
-            heavy = heavy.distinct()
-            rows = self._first_copies(rows.where(f"NOT ({self.divided})").union(heavy), block)
+            heavy = self.distinct(heavy).where(keyed)
+            light = rows.where(f"NOT ({self.divided})")
+            rows = self._first_copies(light.union(heavy).drop("_divided"), block)
 
         summaries = {name: self._summary(fold) for name, fold in folds.items()}
         across = self._window(self.keys, self.blocks)
@@ -145,9 +149,12 @@ class SplitWindow:
 
     def _first_copies(self, rows: DataFrame, block: Sequence[str]) -> DataFrame:
         others = [column for column in rows.columns if column not in (*block, *self.order)]
-        in_order = self._window(block, [*self.order, *others])
+        # A window holds a whole partition, so each place in the order gets its own. Spark sorts
+        # partitions ascending, though, which would cost a descending window a second sort.
+        held = block if self.descending else [*block, *self.order]
+        in_order = self._window(held, [*self.order, *others])
         first = named(_first=f"rank() OVER ({in_order}) = row_number() OVER ({in_order})")
-        return rows.select("*", *first).where("_first").drop("_first")
+        return rows.repartition(*block).select("*", *first).where("_first").drop("_first")
 
     def _cut(self, rows: DataFrame) -> DataFrame:
         position = [*self.keys, *self.order]
